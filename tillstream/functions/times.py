@@ -43,6 +43,14 @@ def elapsed(start: Column, end: Column, unit: timedelta = MILLISECOND) -> Column
     return F.call_function("div", end - start, interval(unit))
 
 
+def epoch_micros(time: Column) -> Column:
+    return elapsed(moment(EPOCH), time, MICROSECOND)
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    return moment(EPOCH) + micros * interval(MICROSECOND)
+
+
 def event_time(text: Column) -> Column:
     """The time of a sale, cut to milliseconds; null unless spelled exactly as producers should."""
     return F.when(text.rlike(_EXACT), _to_milliseconds(text))
@@ -56,8 +64,9 @@ def lenient_event_time(text: Column) -> Column:
     return F.when(utc.between(moment(datetime.min), moment(datetime.max)), utc)
 
 
-def cut_to_milliseconds(time: Column) -> Column:
-    excess = F.pmod(elapsed(moment(EPOCH), time, MICROSECOND), F.lit(1000))
+def floor_time(time: Column, size: timedelta) -> Column:
+    """The start of the epoch-aligned period of that size which holds a time."""
+    excess = F.pmod(epoch_micros(time), F.lit(size // MICROSECOND))
     return time - excess * interval(MICROSECOND)
 
 

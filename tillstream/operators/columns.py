@@ -1,4 +1,4 @@
-"""Adding expensive columns without having them computed twice."""
+"""Derived columns that many steps need."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,3 +23,8 @@ def with_event_time(rows: DataFrame) -> DataFrame:
 def timed(rows: DataFrame) -> DataFrame:
     """The rows that have a readable date, with it as `event_time`."""
     return with_event_time(rows).where("event_time IS NOT NULL")
+
+
+def sale_day() -> Column:
+    """The date of a row of the transaction table."""
+    return F.col("transactiondatetime").cast("date").alias("sale_day")

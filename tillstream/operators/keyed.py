@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.schemas import ARRIVAL, POSITION, Keep, Table
@@ -24,6 +24,17 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: Iterable[str], pick
     return picked.selectExpr(*(name if name in key else f"row.{name}" for name in rows.columns))
 
 
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], places: int) -> DataFrame:
+    """Each key's first rows, numbered in `place`. Spark cuts each task's rows before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
+def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs among the others."""
+    return rows.join(others.select(*key).distinct(), list(key), "left_semi")
+
+
 def winning_arrivals(rows: DataFrame, table: Table) -> DataFrame:
     """Of the rows that compete by arrival for a key of the table, the one that it keeps."""
     if table.keep is Keep.FIRST_ARRIVAL:

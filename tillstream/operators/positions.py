@@ -4,6 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 POSITION_SET = {"log_partition": "bigint", "word": "bigint", "bits": "bigint"}
+BLOCK_OFFSETS = 65_536
+
+
+def offset_block(offsets: int = BLOCK_OFFSETS) -> Column:
+    """Numbers the pieces into which a log partition is cut when it has to be read in order."""
+    return F.expr(f"log_offset DIV {offsets}")
 
 
 def pack_positions(rows: DataFrame) -> DataFrame:

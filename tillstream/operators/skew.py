@@ -54,8 +54,9 @@ def split_hot_keys(
     """Separate the rows of ordinary keys from those of keys too large for one task, if any.
 
     Hot keys are cut into stretches of neighbouring rows, numbered along `order` in the column
-    `stretch`; callers work on each stretch and then mend the seams. `key` must not be null. A
-    sample only decides which keys are cut, so every row is in exactly one of the two results.
+    `stretch`; callers work on each stretch and then mend the seams. `key` must not be null. Rows
+    that tie in `order` must be copies, and as no cut could part those, a hot key's are folded.
+    A sample only decides which keys are cut, so no result depends on it.
     """
     total = rows.count()
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -72,5 +73,20 @@ def split_hot_keys(
 
     is_hot = F.col(key).isin(*sampled_rows)
     stretches = int(sum(sampled_rows.values()) / fraction / stretch_rows) + 1
-    hot = rows.where(is_hot).repartitionByRange(stretches, key, *order)
+    hot = rows.where(is_hot).distinct().repartitionByRange(stretches, key, *order)
     return rows.where(~is_hot), materialize(hot.withColumn("stretch", F.spark_partition_id()))
+
+
+def with_previous(
+    rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], stretch_rows: int = STRETCH_ROWS
+) -> DataFrame:
+    """Add `previous`, the given columns of the row before within the key, as `lag` would."""
+    values = F.struct(*columns)
+    ordinary, hot = split_hot_keys(rows, key, order, stretch_rows)
+    result = ordinary.withColumn("previous", F.lag(values).over(Window.partitionBy(key).orderBy(*order)))
+    if hot is None:
+        return result
+    ends = hot.groupBy(key, "stretch").agg(F.max_by(values, F.struct(*order)).alias("previous"))
+    seams = ends.withColumn("previous", F.lag("previous").over(Window.partitionBy(key).orderBy("stretch")))
+    previous = F.coalesce(F.lag(values).over(Window.partitionBy(key, "stretch").orderBy(*order)), F.col("previous"))
+    return result.unionByName(hot.join(seams, [key, "stretch"]).withColumn("previous", previous).drop("stretch"))

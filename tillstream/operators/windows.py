@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import EPOCH, MICROSECOND, duration, elapsed, interval, moment
+from tillstream.functions.times import MICROSECOND, duration, epoch_micros, from_epoch_micros
 
 WINDOW_SIZE = timedelta(minutes=5)
 WATERMARK_DELAY = timedelta(seconds=15)
@@ -67,12 +67,12 @@ def overall_totals(category_windows: DataFrame) -> DataFrame:
 
 def stream_clock(time: Column) -> Column:
     """A zone-less time as the instant that watermarks work on."""
-    return F.timestamp_micros(elapsed(moment(EPOCH), time, MICROSECOND) + CLOCK_LEAD // MICROSECOND)
+    return F.timestamp_micros(epoch_micros(time) + CLOCK_LEAD // MICROSECOND)
 
 
 def wall_time(clock: Column) -> Column:
     """The inverse of `stream_clock`."""
-    return moment(EPOCH) + (F.unix_micros(clock) - CLOCK_LEAD // MICROSECOND) * interval(MICROSECOND)
+    return from_epoch_micros(F.unix_micros(clock) - CLOCK_LEAD // MICROSECOND)
 
 
 def watermarked(sales: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:

@@ -63,13 +63,14 @@ class FolderStore:
         """The table's present content."""
         return self.read_with_origin(table).selectExpr(*table.columns)
 
-    def read_with_origin(self, table: Table, after: str = "") -> DataFrame:
-        """The content with each row's `commit` and, where the table goes by it, its arrival.
-
-        Given an earlier `version` as `after`, only the commits made since are read.
-        """
-        commits = [commit for commit in self._live(table) if str(commit) > after]
-        return self._merge(table, commits)
+    def read_with_origin(self, table: Table) -> DataFrame:
+        """The content with each row's `commit` and, where the table goes by it, its arrival."""
+        return self._merge(table, self._live(table))
+
+    def written_by(self, table: Table, write_id: str) -> DataFrame:
+        """The rows that one write added."""
+        commits = [commit for commit in self._commits(table) if (commit.kind, commit.write_id) == (_ADD, write_id)]
+        return self._merge(table, commits).selectExpr(*table.columns)
 
     def version(self, table: Table) -> str:
         """The newest commit, as text that sorts by age; empty if there is none."""

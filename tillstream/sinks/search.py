@@ -17,7 +17,7 @@ from http.client import HTTPException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import EPOCH, MICROSECOND, elapsed, moment
+from tillstream.functions.times import epoch_micros
 from tillstream.operators.encode import bulk_action, json_object
 from tillstream.operators.keyed import winning_arrivals
 from tillstream.schemas import Keep, Table
@@ -96,7 +96,7 @@ class SearchSink:
         document_id = F.when(usable, key).otherwise(F.concat(F.lit("sha256:"), F.sha2(key, 256)))
         details = []
         if table.by_arrival:
-            version = F.greatest(elapsed(moment(EPOCH), F.col("arrived_at"), MICROSECOND), F.lit(0))
+            version = F.greatest(epoch_micros(F.col("arrived_at")), F.lit(0))
             details = [version.alias("version"), F.lit("external_gte").alias("version_type")]
         return bulk_action(self.names.get(table.name, table.name), document_id, *details)
 

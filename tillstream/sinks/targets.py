@@ -1,14 +1,13 @@
 """What jobs need from the places they write to."""
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol, Self
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.schemas import Table
-from tillstream.session import new_folder
+from tillstream.session import in_parallel, new_folder
 from tillstream.sinks.folder import FolderStore
 
 
@@ -48,11 +47,6 @@ class Targets:
 
 
 def write_all(write_id: str | None, *writes: tuple[Sink, Table, DataFrame]) -> None:
-    """Run independent writes side by side, and raise the first error once all have ended."""
-    with ThreadPoolExecutor(len(writes)) as pool:
-        running = [
-            pool.submit(inheritable_thread_target(rows.sparkSession)(sink.write), table, rows, write_id)
-            for sink, table, rows in writes
-        ]
-    for write in running:
-        write.result()
+    """Write to several tables side by side, so that a slow target does not hold up the others."""
+    spark = writes[0][2].sparkSession
+    in_parallel(spark, *(partial(sink.write, table, rows, write_id) for sink, table, rows in writes))

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import EPOCH, MICROSECOND, interval, moment
+from tillstream.functions.times import from_epoch_micros
 from tillstream.sources.consumer import Consumer
 
 SALES_TOPIC = "financial_transactions"
@@ -44,7 +44,7 @@ class KafkaSource:
 
 def _messages(records: DataFrame) -> DataFrame:
     return records.select(
-        (moment(EPOCH) + F.unix_micros("timestamp") * interval(MICROSECOND)).alias("arrived_at"),
+        from_epoch_micros(F.unix_micros("timestamp")).alias("arrived_at"),
         F.col("partition").cast("bigint").alias("log_partition"),
         F.col("offset").alias("log_offset"),
         F.col("key").cast("string").alias("msg_key"),
