@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.jobs.aggregation import WINDOW_FIELDS
 from tillstream.operators.columns import timed
 from tillstream.operators.decode import BAD_TIME, accepted, screen
-from tillstream.operators.keyed import without_copies
+from tillstream.operators.keyed import join_nullable, without_copies
 from tillstream.operators.positions import POSITION_SET, except_positions, pack_positions, still_held
 from tillstream.operators.windows import Windowing, closed_windows, id_marker, merged_totals, order_totals, window_totals
 from tillstream.schemas import CATEGORY_WINDOWS, ORDER_TOTALS, TIME, Table
@@ -65,5 +65,4 @@ def archive_to_live_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
     cutover = partial(start_cutover, archive=recorded(spark, data_dir, ARCHIVE))
     targets = run_backlog(cutover, spark, data_dir, MESSAGES)
     windows, live = targets.database.read(CATEGORY_WINDOWS), targets.files.read(LIVE_SHARES)
-    same_row = [windows[name].eqNullSafe(live[name]) for name in ("event_hour", "productcategory")]
-    return windows.join(live, same_row).select(windows["*"], "live_orders")
+    return join_nullable(windows, live, ["event_hour", "productcategory"])

@@ -1,4 +1,4 @@
-"""One row per key. All of these aggregate before they shuffle, so a hot key burdens no task."""
+"""Picking and matching rows by key. Rows are folded before the shuffle, so a hot key burdens no task."""
 
 from collections.abc import Iterable, Sequence
 
@@ -35,6 +35,13 @@ def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFram
     return rows.join(others.select(*key).distinct(), list(key), "left_semi")
 
 
+def join_nullable(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on columns in which null is a value like any other."""
+    right = right.withColumnsRenamed({name: f"_right_{name}" for name in key})
+    joined = left.join(right, [F.col(name).eqNullSafe(F.col(f"_right_{name}")) for name in key], how)
+    return joined.drop(*(f"_right_{name}" for name in key))
+
+
 def winning_arrivals(rows: DataFrame, table: Table) -> DataFrame:
     """Of the rows that compete by arrival for a key of the table, the one that it keeps."""
     if table.keep is Keep.FIRST_ARRIVAL:

@@ -26,7 +26,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
 def over_earlier_rows(
     rows: DataFrame,
     key: str,
-    order: Sequence[str],
+    order: Sequence[str | Column],
     block: Column,
     measures: Mapping[str, tuple[Callable[[Column], Column], Column]],
 ) -> DataFrame:
@@ -48,6 +48,15 @@ def over_earlier_rows(
     return rows.join(carried, [key, "_block"]).withColumns(running).drop("_block")
 
 
+def in_stretches(rows: DataFrame, order: Sequence[str | Column], stretches: int | None = None) -> DataFrame:
+    """Cut rows into even stretches along an order, numbered in the column `stretch`.
+
+    The cuts come from a sample, so the result is written down to keep them from moving.
+    """
+    ranges = rows.repartitionByRange(stretches, *order) if stretches else rows.repartitionByRange(*order)
+    return materialize(ranges.withColumn("stretch", F.spark_partition_id()))
+
+
 def split_hot_keys(
     rows: DataFrame, key: str, order: Sequence[str], stretch_rows: int = STRETCH_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -73,8 +82,7 @@ def split_hot_keys(
 
     is_hot = F.col(key).isin(*sampled_rows)
     stretches = int(sum(sampled_rows.values()) / fraction / stretch_rows) + 1
-    hot = rows.where(is_hot).distinct().repartitionByRange(stretches, key, *order)
-    return rows.where(~is_hot), materialize(hot.withColumn("stretch", F.spark_partition_id()))
+    return rows.where(~is_hot), in_stretches(rows.where(is_hot).distinct(), [key, *order], stretches)
 
 
 def with_previous(
