@@ -19,6 +19,10 @@ class SharedFiles:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder; none if it does not exist."""
+        return self._system.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
     def rename(self, old: str, new: str) -> None:
         if not self._system.rename(self._path(old), self._path(new)):
             raise OSError(f"could not rename {old} to {new}")

@@ -1,9 +1,9 @@
 """Strict JSON on top of `from_json`, without leaving the JVM.
 
-Left alone, `from_json` stops at the end of the first value and ignores whatever follows. So the
-text is parsed as the middle item of a three-item array whose outer items, the seals, hold the
-text's own hash. Both seals come back in place only if the text is exactly one JSON value, and a
-message cannot imitate them without containing its own hash.
+`from_json` stops at the end of the first value and ignores whatever follows. Where that could
+matter, the text is parsed as the middle item of a three-item array whose outer items, the seals,
+hold the text's own hash. Both seals come back in place only if the text is exactly one JSON value,
+and a message cannot imitate them without containing its own hash.
 """
 
 from collections.abc import Mapping
@@ -15,38 +15,45 @@ from tillstream.schemas import ddl
 
 STRING_MARK = " "
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
+_DAMAGE = "_damage"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
+
+
+def parse(text: Column, members: Mapping[str, str]) -> Column:
+    """The given members of the text's first value; null for those that are not of their type."""
+    return F.from_json(text, ddl({**members, _DAMAGE: "string"}), _STRICT)
+
+
+def is_damaged(parsed: Column) -> Column:
+    """Whether the parser met bad syntax or a member of the wrong type."""
+    return parsed[_DAMAGE].isNotNull()
+
+
+def ends_at_first_brace(text: Column) -> Column:
+    """A cheap proof that nothing follows an object, which holds for most flat ones."""
+    return F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
 
 
 def parse_sealed(text: Column, members: Mapping[str, str] | None = None) -> Column:
-    """Parse an object into the given typed members, or into a map of all its members as text.
+    """Parse the whole text into the given members, or into a map of all its members as text.
 
-    Read the result with `is_object`, `is_damaged` and `content`.
+    Read the result with `is_object` and `content`.
     """
     item = f"struct<{ddl({**members, 'seal': 'string'})}>" if members else "map<string, string>"
     seal = F.concat(F.lit('{"seal":"'), _hash(text), F.lit('"}'))
     document = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    return F.from_json(document, f"items array<{item}>, damage string", _STRICT)
-
+    return parse(document, {"items": f"array<{item}>"})
 
-def content(parsed: Column) -> Column:
-    """The parsed object. Members that could not be read as their type are null."""
-    return F.get(parsed["items"], 1)
 
+def content(sealed: Column) -> Column:
+    return F.get(sealed["items"], 1)
 
-def is_object(parsed: Column, text: Column) -> Column:
-    """Whether `text` was one object with nothing before or after it. Never null."""
-    opening, closing = (F.get(parsed["items"], place)["seal"] for place in (0, 2))
-    return opening.eqNullSafe(_hash(text)) & opening.eqNullSafe(closing) & content(parsed).isNotNull()
 
-
-def is_damaged(parsed: Column) -> Column:
-    """Whether the parser met bad syntax or a member of the wrong type."""
-    return parsed["damage"].isNotNull()
+def is_object(sealed: Column, text: Column) -> Column:
+    """Whether `text` was one strict JSON object with nothing before or after it. Never null."""
+    opening, closing = (F.get(sealed["items"], place)["seal"] for place in (0, 2))
+    intact = opening.eqNullSafe(_hash(text)) & opening.eqNullSafe(closing) & ~is_damaged(sealed)
+    return intact & content(sealed).isNotNull()
 
 
 def mark_strings(text: Column) -> Column:

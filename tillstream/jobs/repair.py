@@ -49,7 +49,7 @@ def repair_messages(rejects: DataFrame, targets: Targets) -> None:
 def _attempt_repair(rejects: DataFrame) -> DataFrame:
     value = F.col("msg_value")
     text_members = {member: kind for member, kind in MEMBERS.items() if member not in NUMBER_MEMBERS}
-    rows = computed_once(rejects, "text", json_text.content(json_text.parse_sealed(value, text_members)))
+    rows = computed_once(rejects, "text", json_text.parse(value, text_members))
     rows = computed_once(rows, "numbers", parse_numbers(value))
 
     spelled = {member: spelled_number(F.col("numbers"), member) for member in NUMBER_MEMBERS}

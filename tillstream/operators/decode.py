@@ -6,7 +6,7 @@ and whose quantity is a 32-bit integer, each unless null or absent. Jobs add the
 """
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -38,21 +38,14 @@ def decode(messages: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
     """
     wanted = {*fields, "transactiondate"}
     members = {m: kind for m, kind in MEMBERS.items() if m.lower() in wanted or m in NUMBER_MEMBERS}
-    text = F.col("msg_value").cast("string")
-    typed, spelled = F.col("_typed"), F.col("_spelled")
+    rows = messages.withColumn("_typed", json_text.parse(message_text(), members))
+    rows = computed_once(rows.withColumn("_spelled", _second_reading()), "reason", _malformation())
+    columns = (f"IF(reason IS NULL, _typed.{member}, NULL) AS {member.lower()}" for member in members)
+    return with_event_time(rows.selectExpr("* EXCEPT (_typed, _spelled)", *columns))
 
-    # Only the few messages that trouble the typed parse are read again, to learn what is wrong.
-    rows = computed_once(messages, "_typed", json_text.parse_sealed(text, members))
-    rows = computed_once(rows, "_spelled", F.when(json_text.is_damaged(typed), parse_numbers(text)))
-    reason = (
-        F.when(text.isNull(), NO_VALUE)
-        .when(~json_text.is_object(typed, text) | json_text.is_damaged(spelled), NOT_OBJECT)
-        .when(_has_wrong_number(typed, spelled), WRONG_TYPE)
-    )
-    rows = computed_once(rows, "reason", reason)
-    rows = rows.withColumn("_sale", F.when(F.isnull("reason"), json_text.content(typed)))
-    columns = [f"_sale.{member} AS {member.lower()}" for member in members]
-    return with_event_time(rows.selectExpr("*", *columns).drop("_typed", "_spelled", "_sale"))
+
+def message_text() -> Column:
+    return F.col("msg_value").cast("string")
 
 
 def parse_numbers(text: Column) -> Column:
@@ -66,17 +59,30 @@ def spelled_number(parsed: Column, member: str) -> Column:
     return json_text.content(parsed)[json_text.STRING_MARK + member]
 
 
-def _has_wrong_number(typed: Column, spelled: Column) -> Column:
-    sale = json_text.content(typed)
-    faults = []
-    for member, kind in NUMBER_MEMBERS.items():
-        spelling = r"\A-?\d+\z" if kind == "int" else r"\A-?\d"
-        number = spelled_number(spelled, member)
-        unreadable = number.isNotNull() & (~number.rlike(spelling) | number.try_cast(kind).isNull())
-        faults.append(unreadable | sale[member].isin(float("inf"), float("-inf")))
-    return reduce(or_, faults)
+@cache
+def _second_reading() -> Column:
+    """Only the few messages that the typed parse leaves in doubt are read again."""
+    text = message_text()
+    return F.when(json_text.is_damaged(F.col("_typed")) | ~json_text.ends_at_first_brace(text), parse_numbers(text))
+
+
+@cache
+def _malformation() -> Column:
+    text, spelled = message_text(), F.col("_spelled")
+    return (
+        F.when(text.isNull(), NO_VALUE)
+        .when(spelled.isNotNull() & ~json_text.is_object(spelled, json_text.mark_strings(text)), NOT_OBJECT)
+        .when(reduce(or_, map(_is_wrong_number, NUMBER_MEMBERS)), WRONG_TYPE)
+    )
+
+
+def _is_wrong_number(member: str) -> Column:
+    kind, number = NUMBER_MEMBERS[member], spelled_number(F.col("_spelled"), member)
+    readable = number.rlike(r"\A-?\d+\z" if kind == "int" else r"\A-?\d") & number.try_cast(kind).isNotNull()
+    return (number.isNotNull() & ~readable) | F.col("_typed")[member].isin(float("inf"), float("-inf"))
 
 
+@cache
 def first_fault(*demands: str) -> Column:
     """The first of the given reasons that applies to a decoded sale, or null."""
     tests = {
@@ -92,7 +98,7 @@ def first_fault(*demands: str) -> Column:
 def _lacks_a_member() -> Column:
     """A JSON null is present, so the names are listed, but only where some field reads as null."""
     some_null = F.expr(" OR ".join(f"{field} IS NULL" for field in FIELDS))
-    present = F.json_object_keys(F.col("msg_value").cast("string"))
+    present = F.json_object_keys(message_text())
     return some_null & (F.size(F.array_except(F.lit(list(MEMBERS)), present)) > 0)
 
 

@@ -35,7 +35,7 @@ def member_usage(messages: DataFrame) -> DataFrame:
     text = json_text.mark_strings(F.col("msg_value").cast("string"))
     parsed = F.col("parsed")
     objects = computed_once(messages, "parsed", json_text.parse_sealed(text))
-    objects = objects.where(json_text.is_object(parsed, text) & ~json_text.is_damaged(parsed))
+    objects = objects.where(json_text.is_object(parsed, text))
 
     # The parser keeps every occurrence of a repeated name, of which only the last counts.
     members = json_text.content(parsed)

@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.schemas import Table, ddl
+from tillstream.files import SharedFiles
+from tillstream.schemas import POSITION, Table, ddl
 from tillstream.sources.consumer import LATEST, Consumer
 
 _SKIPPED_FILES = Table("skipped_files", {"file_path": "string"})
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 512 * 1024
 
 
 @dataclass(frozen=True)
@@ -22,7 +25,7 @@ class FolderSource:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(ddl(self.table.columns)).parquet(self._pattern(), recursiveFileLookup=True)
+        return self._spread(self._scan())
 
     def stream(self, consumer: Consumer) -> DataFrame:
         reader = self.spark.readStream.schema(ddl(self.table.columns))
@@ -30,7 +33,18 @@ class FolderSource:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         rows = reader.parquet(self._pattern(), recursiveFileLookup=True)
         skipped = self._skipped_files(consumer)
-        return rows.where(~F.col("_metadata.file_path").isin(skipped)) if skipped else rows
+        return self._spread(rows.where(~F.col("_metadata.file_path").isin(skipped)) if skipped else rows)
+
+    def _scan(self) -> DataFrame:
+        return self.spark.read.schema(ddl(self.table.columns)).parquet(self._pattern(), recursiveFileLookup=True)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Messages compress so well that files too small for Spark to split still take long to parse."""
+        if "msg_value" not in self.table.columns:
+            return rows
+        size = SharedFiles(self.spark, self.path).size(self.path)
+        tasks = min(size // _BYTES_WORTH_A_TASK, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks, *POSITION) if tasks > 2 * (size // _SMALLEST_SPLIT + 1) else rows
 
     def _skipped_files(self, consumer: Consumer) -> list[str]:
         """What the folder held if the consumer first started at its end. They are never opened."""
@@ -38,7 +52,7 @@ class FolderSource:
         if not tables.version(_SKIPPED_FILES):
             if consumer.start != LATEST or consumer.has_started(self.spark):
                 return []
-            tables.write(_SKIPPED_FILES, self.read().select("_metadata.file_path").distinct())
+            tables.write(_SKIPPED_FILES, self._scan().select("_metadata.file_path").distinct())
         return [row.file_path for row in tables.read(_SKIPPED_FILES).collect()]
 
     def _pattern(self) -> str:

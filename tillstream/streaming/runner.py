@@ -19,14 +19,16 @@ from tillstream.sources.recorded import recorded_source
 
 Job = Callable[[Source, Consumer, Targets], StreamingQuery]
 
-# These apply unless the session has a value of its own. State lives off the heap, and sessions are
-# merged before the shuffle so that a shared account does not send all its rows to one task.
+# These apply unless the session has a value of its own. State lives off the heap, sessions are merged
+# before the shuffle so that a shared account does not send all its rows to one task, and cached
+# batches are too short-lived to be worth compressing.
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 # On a mounted file system a plain rename is atomic, and the default manager starts several
 # processes for each one.
