@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.operators.decode import BAD_TIME, accepted, rejected, screen
+from tillstream.operators.decode import accepted, dated_sales, rejected, undated_messages
 from tillstream.operators.windows import Windowing, closed_windows, overall_totals, window_totals
 from tillstream.schemas import CATEGORY_WINDOWS, OVERALL_WINDOWS, Table, reject_table
 from tillstream.sinks.targets import Store, Targets, write_all
@@ -26,9 +26,9 @@ def start_aggregation_job(
     All categories of a window close in the same batch, so the overall row is their sum and needs no
     state of its own. Rejects travel in the same query, which leaves the job with one position.
     """
-    messages = screen(source.stream(consumer), BAD_TIME, fields=WINDOW_FIELDS)
-    windows = closed_windows(accepted(messages), ["productcategory"], windowing=windowing)
-    rejects = count_rejects(AGGREGATION_REJECTS.conform(rejected(messages)))
+    messages = source.stream(consumer)
+    windows = closed_windows(dated_sales(messages, WINDOW_FIELDS), ["productcategory"], windowing=windowing)
+    rejects = count_rejects(AGGREGATION_REJECTS.conform(undated_messages(messages)))
 
     def append(batch: DataFrame, write_id: str) -> None:
         write_all(
@@ -47,7 +47,7 @@ def start_window_index(source: Source, consumer: Consumer, targets: Targets) ->
     No window ever closes, so open windows show and late sales count. The state is one row per
     document, and a batch rewrites only the documents that it changed.
     """
-    sales = accepted(screen(source.stream(consumer), BAD_TIME, fields=WINDOW_FIELDS))
+    sales = dated_sales(source.stream(consumer), WINDOW_FIELDS)
     documents = window_totals(sales, ["productcategory"]).withColumn("document_id", _document_id())
     return start_stream(documents, consumer, writing_to(targets.search, WINDOW_INDEX), "update")
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.jobs.aggregation import WINDOW_FIELDS
 from tillstream.operators.columns import timed
-from tillstream.operators.decode import BAD_TIME, accepted, screen
+from tillstream.operators.decode import dated_sales
 from tillstream.operators.keyed import join_nullable, without_copies
 from tillstream.operators.positions import POSITION_SET, except_positions, pack_positions, still_held
 from tillstream.operators.windows import Windowing, closed_windows, id_marker, merged_totals, order_totals, window_totals
@@ -46,7 +46,7 @@ def start_cutover(
 
     consumer = replace(consumer, start=EARLIEST)
     history = FolderSource(source.spark, tables.folder(_HISTORY), _HISTORY).stream(consumer)
-    live = accepted(screen(source.stream(consumer), BAD_TIME, fields=WINDOW_FIELDS))
+    live = dated_sales(source.stream(consumer), WINDOW_FIELDS)
     is_order = F.isnotnull("transactionid").cast("bigint")
     live = except_positions(live, tables.read(_OVERLAP)).withColumns(
         {"num_orders": is_order, "total_amount": F.col("totalamount"), "live_orders": is_order}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.routine import is_routine
 from tillstream.operators.decode import (
     BAD_TIME,
     MISSING_FIELD,
@@ -12,6 +13,7 @@ from tillstream.operators.decode import (
     accepted,
     decode,
     fail_on_reject,
+    message_text,
     reason_counts,
     rejected,
     screen,
@@ -68,13 +70,12 @@ def load_until_malformed(messages: DataFrame, targets: Targets) -> DataFrame:
 
     A first pass finds the halts by aggregation, so no partition has to be read in order by one task.
     """
-    is_malformed = F.isnotnull("reason")
-    halts = decode(messages, fields=()).groupBy("log_partition").agg(
-        F.min(F.when(is_malformed, F.col("log_offset"))).alias("halted_at_offset"),
-        F.count("*").alias("messages"),
-        F.count_if(is_malformed).alias("malformed"),
+    malformed = rejected(decode(messages.where(~is_routine(message_text())), fields=()))
+    stops = malformed.groupBy("log_partition").agg(
+        F.min("log_offset").alias("halted_at_offset"), F.count("*").alias("malformed")
     )
-    targets.files.replace(HALTS, halts)
+    sizes = messages.groupBy("log_partition").agg(F.count("*").alias("messages"))
+    targets.files.replace(HALTS, sizes.join(stops, "log_partition", "left").fillna({"malformed": 0}))
     halts = targets.files.read(HALTS)
 
     limits = broadcast_if_small(halts.select("log_partition", "halted_at_offset"))

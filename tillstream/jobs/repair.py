@@ -19,9 +19,8 @@ from tillstream.operators.decode import (
     NUMBER_MEMBERS,
     WRONG_TYPE,
     parse_numbers,
-    rejected,
-    screen,
     spelled_number,
+    undated_messages,
 )
 from tillstream.operators.encode import json_object
 from tillstream.schemas import ARRIVAL, FIELDS, MEMBERS, PAYLOAD, POSITION, TIME, Table, reject_table
@@ -77,7 +76,7 @@ def _lenient_number(spelled: Column, kind: str) -> Column:
 def repair_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the recorded messages that are malformed or undated, and return the recovered ones."""
     targets = Targets.in_folder(spark)
-    rejects = rejected(screen(recorded(spark, data_dir, MESSAGES), BAD_TIME, fields=()))
+    rejects = undated_messages(recorded(spark, data_dir, MESSAGES))
     repair_messages(BEYOND_REPAIR.conform(rejects), targets)
     numbers = map(str.lower, NUMBER_MEMBERS)
     recovered = targets.files.read(RECOVERED)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import json_text
 from tillstream.functions.money import oversized
+from tillstream.functions.routine import is_routine
 from tillstream.operators.columns import computed_once, with_event_time
 from tillstream.schemas import FIELDS, MEMBERS, PAYLOAD
 
@@ -121,6 +122,16 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL")
 
 
+def dated_sales(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """The given fields of the messages that are well-formed and have an event time."""
+    return decode(messages, fields).where("event_time IS NOT NULL").drop("reason", *PAYLOAD)
+
+
+def undated_messages(messages: DataFrame) -> DataFrame:
+    """The messages that `dated_sales` leaves out, with the reason. Routine ones are not even parsed."""
+    return rejected(screen(messages.where(~is_routine(message_text())), BAD_TIME, fields=()))
+
+
 def reason_counts(screened: DataFrame) -> DataFrame:
     """The number of rejected messages per reason."""
     return rejected(screened).groupBy("reason").agg(F.count("*").alias("messages"))

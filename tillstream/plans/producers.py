@@ -1,11 +1,13 @@
 """Checks on what producers send: totals that do not add up and members that were never declared."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions import json_text
 from tillstream.functions.money import finite, line_total
+from tillstream.functions.routine import is_routine
 from tillstream.operators.columns import computed_once
+from tillstream.operators.decode import message_text
 from tillstream.schemas import MEMBERS, POSITION
 from tillstream.sources.recorded import ARCHIVE, MESSAGES, recorded
 
@@ -31,27 +33,48 @@ def wrong_totals(archive: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
 
 def member_usage(messages: DataFrame) -> DataFrame:
-    """Which top-level members occur with which JSON types, how often and between which arrivals."""
-    text = json_text.mark_strings(F.col("msg_value").cast("string"))
-    parsed = F.col("parsed")
-    objects = computed_once(messages, "parsed", json_text.parse_sealed(text))
-    objects = objects.where(json_text.is_object(parsed, text))
+    """Which top-level members occur with which JSON types, how often and between which arrivals.
 
-    # The parser keeps every occurrence of a repeated name, of which only the last counts.
+    Routine messages all have the same members, so they are counted together instead of parsed.
+    """
+    seen = [
+        F.count("*").alias("messages"),
+        F.min("arrived_at").alias("first_arrival"),
+        F.max("arrived_at").alias("last_arrival"),
+    ]
+    marked = computed_once(messages, "routine", is_routine(message_text()))
+    uses = _with_members(marked.withColumn("text", F.when(~F.col("routine"), json_text.mark_strings(message_text()))))
+    use = F.struct(json_text.unmark(F.col("key")).alias("member_name"), "json_type")
+    usage = uses.groupBy("routine", "key", json_text.json_type(F.col("value")).alias("json_type")).agg(*seen)
+    usage = usage.where("routine OR key IS NOT NULL").select(
+        F.inline(F.when(F.col("routine"), _declared_uses()).otherwise(F.array(use))),
+        "messages",
+        "first_arrival",
+        "last_arrival",
+    )
+    return usage.groupBy("member_name", "json_type").agg(
+        F.col("member_name").isin(*MEMBERS).alias("declared"),
+        F.sum("messages").alias("messages"),
+        F.min("first_arrival").alias("first_arrival"),
+        F.max("last_arrival").alias("last_arrival"),
+    )
+
+
+def _with_members(rows: DataFrame) -> DataFrame:
+    """A row with `key` and `value` for each member of the marked `text`; one with nulls if it has none."""
+    text, parsed = F.col("text"), F.col("parsed")
     members = json_text.content(parsed)
+    # The parser keeps every occurrence of a repeated name, of which only the last counts.
     names, entries = F.reverse(F.map_keys(members)), F.map_entries(members)
     last_entries = F.filter(F.reverse(entries), lambda entry, place: F.array_position(names, entry["key"]) == place + 1)
     has_repeats = F.size(F.array_distinct(F.map_keys(members))) < F.size(members)
-    uses = objects.select("arrived_at", F.inline(F.when(has_repeats, last_entries).otherwise(entries)))
+    counted = F.when(~json_text.is_object(parsed, text), None).when(has_repeats, last_entries).otherwise(entries)
+    return computed_once(rows, "parsed", json_text.parse_sealed(text)).select("*", F.inline_outer(counted))
 
-    name = json_text.unmark(F.col("key"))
-    usage = uses.groupBy("key", json_text.json_type(F.col("value")).alias("json_type")).agg(
-        name.isin(*MEMBERS).alias("declared"),
-        F.count("*").alias("messages"),
-        F.min("arrived_at").alias("first_arrival"),
-        F.max("arrived_at").alias("last_arrival"),
-    )
-    return usage.select(name.alias("member_name"), "*").drop("key")
+
+def _declared_uses() -> Column:
+    types = {name: "string" if kind == "string" else "number" for name, kind in MEMBERS.items()}
+    return F.array(*(F.struct(F.lit(name).alias("member_name"), F.lit(types[name]).alias("json_type")) for name in types))
 
 
 def total_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:

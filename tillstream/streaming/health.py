@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.sketches import percentiles
 from tillstream.functions.times import HOUR, MILLISECOND, elapsed, floor_time, interval
-from tillstream.operators.decode import BAD_TIME, accepted, decode, screen
+from tillstream.operators.decode import dated_sales, decode
 from tillstream.operators.windows import WATERMARK_DELAY, period_start
 from tillstream.schemas import TIME, Table
 from tillstream.sinks.targets import Targets
@@ -51,7 +51,7 @@ def start_feed_health(messages: Source, consumer: Consumer, targets: Targets) ->
 
 def start_arrival_delays(messages: Source, consumer: Consumer, targets: Targets) -> StreamingQuery:
     """Per hour, how long sales took to reach the topic, to judge the watermark's delay."""
-    sales = accepted(screen(messages.stream(consumer), BAD_TIME, fields=()))
+    sales = dated_sales(messages.stream(consumer), fields=())
     delay = elapsed(F.col("event_time"), floor_time(F.col("arrived_at"), MILLISECOND))
     delays = sales.select(period_start("arrived_at", HOUR).alias("arrival_hour"), delay.alias("delay"))
     hours = delays.groupBy("arrival_hour").agg(

@@ -4,12 +4,14 @@ A repeat may come weeks later, so these jobs never forget what they have seen. T
 by key over off-heap state stores, and a batch only touches the entries of its own rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import interval
-from tillstream.operators.decode import BAD_TIME, NO_ID, accepted, screen
+from tillstream.functions.times import interval, moment
+from tillstream.operators.decode import dated_sales
 from tillstream.operators.keyed import first_sightings
 from tillstream.operators.windows import Windowing, merged_totals, window_totals
 from tillstream.schemas import ARRIVAL, CATEGORY_WINDOWS, FIELDS, TIME, Table
@@ -53,29 +55,34 @@ def start_deduplicated_totals(
     """
     state = consumer.tables(messages.spark)
     closes_at = F.col("event_hour") + interval(windowing.size + windowing.delay)
-
-    def is_closed_by(windows: DataFrame):
-        return F.coalesce(closes_at <= windows.agg(F.max("newest_event")).scalar(), F.lit(False))
+    newest_event = F.max("newest_event").alias("newest_event")
+    measures = [
+        F.count_if("is_new").alias("num_orders"),
+        F.sum(F.when(F.col("is_new"), F.col("totalamount"))).alias("total_amount"),
+        newest_event,
+    ]
 
     def advance(transactions: DataFrame, write_id: str) -> None:
-        measures = [
-            F.count_if("is_new").alias("num_orders"),
-            F.sum(F.when(F.col("is_new"), F.col("totalamount"))).alias("total_amount"),
-            F.max("newest_event").alias("newest_event"),
-        ]
         were_open = state.read(_OPEN_WINDOWS)
         parts = window_totals(transactions, ["productcategory"], measures, windowing.size).union(were_open)
-        with cached(parts.groupBy("event_hour", "productcategory").agg(*merged_totals(), measures[-1])) as windows:
-            closing = windows.where(is_closed_by(windows) & ~is_closed_by(were_open) & (F.col("num_orders") > 0))
+        with cached(parts.groupBy("event_hour", "productcategory").agg(*merged_totals(), newest_event)) as windows:
+            before, now = _newest_event(were_open), _newest_event(windows)
+            closing = windows.where((before < closes_at) & (closes_at <= now) & (F.col("num_orders") > 0))
             write_all(
                 write_id,
                 (targets.database, DEDUPLICATED_WINDOWS, closing),
                 (targets.files, DISCARDED_REPEATS, transactions.where("repeats > 0")),
             )
-            state.replace(_OPEN_WINDOWS, windows.where(~is_closed_by(windows)), write_id)
+            # The newest event may be a repeat in a window that just closed; it must not be forgotten.
+            state.replace(_OPEN_WINDOWS, windows.where((closes_at > now) | (F.col("newest_event") == now)), write_id)
+
+    sales = dated_sales(messages.stream(consumer), ["transactionid", "productcategory"])
+    return start_stream(_first_messages(sales.where("transactionid IS NOT NULL")), consumer, advance, "update")
+
 
-    sales = accepted(screen(messages.stream(consumer), NO_ID, BAD_TIME, fields=["transactionid", "productcategory"]))
-    return start_stream(_first_messages(sales), consumer, advance, "update")
+def _newest_event(windows: DataFrame) -> Column:
+    newest = windows.agg(F.max("newest_event").cast("string")).first()[0]
+    return moment(datetime.fromisoformat(newest) if newest else datetime.min)
 
 
 def _first_messages(sales: DataFrame) -> DataFrame:

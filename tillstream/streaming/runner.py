@@ -12,21 +12,22 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.files import SharedFiles
 from tillstream.functions.times import duration
 from tillstream.schemas import Table
-from tillstream.session import cached
+from tillstream.session import cached, is_single_machine
 from tillstream.sinks.targets import Sink, Targets
 from tillstream.sources.consumer import Consumer, Source
 from tillstream.sources.recorded import recorded_source
 
 Job = Callable[[Source, Consumer, Targets], StreamingQuery]
 
-# These apply unless the session has a value of its own. State lives off the heap, sessions are merged
-# before the shuffle so that a shared account does not send all its rows to one task, and cached
-# batches are too short-lived to be worth compressing.
+# These apply unless the session has a value of its own. State lives off the heap and is written
+# without a second look-up just to count it. Sessions are merged before the shuffle, so that a shared
+# account does not send all its rows to one task. Cached batches are too short-lived to compress.
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
@@ -37,6 +38,7 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+_FEWEST_CLUSTER_PARTITIONS = 200
 _starting = threading.Lock()
 
 
@@ -67,8 +69,7 @@ def start_stream(
 
     trigger = {"processingTime": duration(consumer.interval)} if consumer.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(on_batch).trigger(**trigger)
-    mounted = SharedFiles(rows.sparkSession, consumer.checkpoint).scheme == "file"
-    with _defaults(rows.sparkSession, _STREAM_SETTINGS | (_MOUNTED_CHECKPOINT_SETTINGS if mounted else {})):
+    with _defaults(rows.sparkSession, _stream_settings(rows.sparkSession, consumer)):
         query = writer.start(outputMode=output_mode, queryName=consumer.name, checkpointLocation=consumer.checkpoint)
     query_id.set_result(query.id)
     return query
@@ -91,6 +92,16 @@ def run_backlog(
     return targets
 
 
+def _stream_settings(spark: SparkSession, consumer: Consumer) -> dict[str, str]:
+    """A stream keeps its first number of state partitions for good, and a cluster may yet grow."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_single_machine(spark) else max(cores, _FEWEST_CLUSTER_PARTITIONS)
+    settings = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    if SharedFiles(spark, consumer.checkpoint).scheme == "file":
+        settings |= _MOUNTED_CHECKPOINT_SETTINGS
+    return settings
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need to hold only that long."""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.money import cents, exact_sum, oversized
 from tillstream.functions.times import DAY, HOUR, floor_time, interval
 from tillstream.operators.columns import timed
-from tillstream.operators.decode import BAD_TIME, accepted, screen
+from tillstream.operators.decode import dated_sales
 from tillstream.operators.keyed import last_per_key
 from tillstream.operators.windows import WINDOW_SIZE, closed_periods, closed_windows, merged_totals, sliding_windows
 from tillstream.schemas import MONEY_TOTAL, ORDER_TOTALS, TIME, Table
@@ -52,7 +52,7 @@ def start_settlement_totals(messages: Source, consumer: Consumer, targets: Targe
     Totals too large to be stored are left out of the sum and counted as `oversized`.
     """
     keys = ["currency", "paymentmethod"]
-    sales = accepted(screen(messages.stream(consumer), BAD_TIME, fields=["transactionid", *keys]))
+    sales = dated_sales(messages.stream(consumer), ["transactionid", *keys])
     measures = [
         F.count("transactionid").alias("num_orders"),
         exact_sum(cents(F.col("totalamount"))).alias("total_amount"),
