@@ -13,6 +13,9 @@ MILLISECOND = timedelta(milliseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# How far a till's clock may be ahead of the broker's and still be believed.
+CLOCK_TOLERANCE = timedelta(seconds=15)
+
 # How producers spell a sale's time, and how republished records spell it.
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 RECORD_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.operators.decode import accepted, dated_sales, rejected, undated_messages
+from tillstream.operators.decode import BAD_TIME, FUTURE_TIME, accepted, dated_sales, rejected, screen, undated_messages
 from tillstream.operators.windows import Windowing, closed_windows, overall_totals, window_totals
 from tillstream.schemas import CATEGORY_WINDOWS, OVERALL_WINDOWS, Table, reject_table
 from tillstream.sinks.targets import Store, Targets, write_all
@@ -23,12 +23,34 @@ def start_aggregation_job(
 ) -> StreamingQuery:
     """Append each window to both window tables once, when the watermark closes it.
 
-    All categories of a window close in the same batch, so the overall row is their sum and needs no
-    state of its own. Rejects travel in the same query, which leaves the job with one position.
+    Messages that are malformed or undated are kept aside; sales for a closed window are dropped.
     """
     messages = source.stream(consumer)
-    windows = closed_windows(dated_sales(messages, WINDOW_FIELDS), ["productcategory"], windowing=windowing)
-    rejects = count_rejects(AGGREGATION_REJECTS.conform(undated_messages(messages)))
+    return _start_windows(dated_sales(messages, WINDOW_FIELDS), undated_messages(messages), consumer, targets, windowing)
+
+
+def start_guarded_aggregation(
+    source: Source, consumer: Consumer, targets: Targets, windowing: Windowing = Windowing()
+) -> StreamingQuery:
+    """A stand-in for the aggregation job that also keeps aside sales dated well after their arrival.
+
+    A single such sale would move the watermark ahead of real time, and all sales would be dropped
+    as late until real time had caught up.
+    """
+    messages = screen(source.stream(consumer), BAD_TIME, FUTURE_TIME, fields=WINDOW_FIELDS)
+    return _start_windows(accepted(messages), rejected(messages), consumer, targets, windowing)
+
+
+def _start_windows(
+    sales: DataFrame, rejects: DataFrame, consumer: Consumer, targets: Targets, windowing: Windowing
+) -> StreamingQuery:
+    """Rejects travel in the same query as the windows, which leaves the job with one position.
+
+    All categories of a window close in the same batch, so the overall row is their sum and needs no
+    state of its own.
+    """
+    windows = closed_windows(sales, ["productcategory"], windowing=windowing)
+    rejects = count_rejects(AGGREGATION_REJECTS.conform(rejects))
 
     def append(batch: DataFrame, write_id: str) -> None:
         write_all(
@@ -72,6 +94,11 @@ def aggregation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_tables(run_backlog(start_aggregation_job, spark, data_dir, MESSAGES).database)
 
 
+def guarded_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed windows of the recorded topic when sales from fast clocks are kept aside."""
+    return window_tables(run_backlog(start_guarded_aggregation, spark, data_dir, MESSAGES).database)
+
+
 def window_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the recorded topic into an empty window index, and return its documents."""
     return run_backlog(start_window_index, spark, data_dir, MESSAGES).search.read(WINDOW_INDEX)

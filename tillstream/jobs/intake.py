@@ -18,7 +18,7 @@ from tillstream.operators.decode import (
     rejected,
     screen,
 )
-from tillstream.operators.skew import broadcast_if_small
+from tillstream.operators.skew import look_up
 from tillstream.schemas import ARRIVAL, FIELDS, POSITION, TIME, Table, reject_table
 from tillstream.sinks.targets import Targets, write_all
 from tillstream.sources.consumer import Consumer, Source
@@ -78,8 +78,8 @@ def load_until_malformed(messages: DataFrame, targets: Targets) -> DataFrame:
     targets.files.replace(HALTS, sizes.join(stops, "log_partition", "left").fillna({"malformed": 0}))
     halts = targets.files.read(HALTS)
 
-    limits = broadcast_if_small(halts.select("log_partition", "halted_at_offset"))
-    reached = messages.join(limits, "log_partition").where("halted_at_offset IS NULL OR log_offset < halted_at_offset")
+    limited = look_up(messages, halts.select("log_partition", "halted_at_offset"), ["log_partition"])
+    reached = limited.where("halted_at_offset IS NULL OR log_offset < halted_at_offset")
     targets.files.replace(STRICT_SALES, decode(reached))
 
     loaded = targets.files.read(STRICT_SALES).groupBy("log_partition")

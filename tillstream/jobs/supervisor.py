@@ -6,7 +6,8 @@ from contextlib import suppress
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,6 +50,7 @@ class Supervisor:
         self.targets = targets
         self.jobs = jobs
         self.queries: dict[str, StreamingQuery] = {}
+        self._start_errors: dict[str, Exception] = {}
 
     def start(self, *names: str) -> None:
         """Start, or restart from their checkpoints, the named jobs; all if none is named."""
@@ -57,17 +59,21 @@ class Supervisor:
         for name in names or self.jobs:
             shared = self.consumer
             own = replace(shared, name=f"{shared.name}-{name}", checkpoint=f"{shared.checkpoint}/{name}")
-            self.queries[name] = self.jobs[name](self.source, own, self.targets)
+            self._start_errors.pop(name, None)
+            try:
+                self.queries[name] = self.jobs[name](self.source, own, self.targets)
+            except (PySparkException, Py4JJavaError) as error:
+                self._start_errors[name] = error
 
     def stop(self, *names: str) -> None:
         """Stop the named jobs; all if none is named."""
         for name in names or self.queries:
             self.queries[name].stop()
 
-    def failures(self) -> dict[str, StreamingQueryException]:
-        """The errors of the jobs that have failed so far."""
+    def failures(self) -> dict[str, Exception]:
+        """The errors of the jobs that have failed, or could not be started."""
         errors = {name: query.exception() for name, query in self.queries.items()}
-        return {name: error for name, error in errors.items() if error}
+        return {name: error for name, error in errors.items() if error} | self._start_errors
 
     def wait(self) -> None:
         """Wait until all jobs have ended, logging each failure as it happens and raising at the end."""

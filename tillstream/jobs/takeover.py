@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.keyed import last_per_key
-from tillstream.operators.skew import broadcast_if_small
+from tillstream.operators.skew import look_up
 from tillstream.schemas import ARRIVAL, PAYLOAD, POSITION, Table
-from tillstream.sinks.targets import Targets, write_all
+from tillstream.sinks.targets import Targets
 from tillstream.sources.consumer import EARLIEST, Consumer, Source
 from tillstream.sources.recorded import MESSAGES, OFFSET_COMMITS, recorded
 from tillstream.streaming.runner import run_backlog, start_stream
@@ -43,17 +43,15 @@ def start_group_takeover(source: Source, consumer: Consumer, targets: Targets, c
     starts.replace(GROUP_OFFSETS, _furthest(committed_positions(commits), saved), write_id="first-start")
 
     def deliver(batch: DataFrame, write_id: str) -> None:
+        unread = look_up(batch, starts.read(GROUP_OFFSETS), ["log_partition"]).where("log_offset >= next_offset")
         output = F.concat(F.lit("group-"), F.url_encode("consumer_group"))
-        reached = batch.selectExpr(*_READER, "log_offset + 1 AS next_offset")
-        write_all(
-            write_id,
-            (targets.files, GROUP_DELIVERIES, batch.withColumn("output", output)),
-            (targets.files, GROUP_OFFSETS, _furthest(reached, targets.files.read(GROUP_OFFSETS))),
-        )
-
-    messages = source.stream(replace(consumer, start=EARLIEST))
-    unread = messages.join(broadcast_if_small(starts.read(GROUP_OFFSETS)), "log_partition")
-    return start_stream(unread.where("log_offset >= next_offset"), consumer, deliver)
+        targets.files.write(GROUP_DELIVERIES, unread.withColumn("output", output), write_id)
+        # Offsets are saved after the messages, so that they never claim more than was delivered.
+        delivered = targets.files.written_by(GROUP_DELIVERIES, write_id)
+        reached = delivered.selectExpr(*_READER, "log_offset + 1 AS next_offset")
+        targets.files.replace(GROUP_OFFSETS, _furthest(reached, targets.files.read(GROUP_OFFSETS)), write_id)
+
+    return start_stream(source.stream(replace(consumer, start=EARLIEST)), consumer, deliver, single_pass=True)
 
 
 def _furthest(offsets: DataFrame, others: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.sketches import percentiles
 from tillstream.operators.decode import accepted, decode
+from tillstream.operators.skew import look_up
 from tillstream.schemas import POSITION, Table
 from tillstream.session import in_parallel
 from tillstream.sinks.folder import FolderStore
@@ -52,7 +53,7 @@ SCORED_SALES = Table(
 )
 
 
-def learn_norms(transactions: DataFrame, models: FolderStore) -> None:
+def learn_norms(transactions: DataFrame, targets: Targets) -> None:
     """Save what is normal for the shop, for each product and for each customer."""
     sales = _sizes(transactions)
     shop = sales.selectExpr(
@@ -75,14 +76,14 @@ def learn_norms(transactions: DataFrame, models: FolderStore) -> None:
         F.max("purchases").alias("home_purchases"),
     )
     norms = ((SHOP_NORMS, shop), (PRICE_NORMS, prices), (CUSTOMER_NORMS, customers))
-    in_parallel(transactions.sparkSession, *(partial(models.replace, table, rows) for table, rows in norms))
+    in_parallel(transactions.sparkSession, *(partial(targets.files.replace, table, rows) for table, rows in norms))
 
 
 def score_sales(sales: DataFrame, models: FolderStore) -> DataFrame:
     """Add `score` and its `main_sign`. A sign that lacks a value or a norm counts as normal."""
     shop = {name: models.read(SHOP_NORMS).select(name).scalar() for name in SHOP_NORMS.columns}
-    rows = _sizes(sales).join(models.read(PRICE_NORMS), ["productid", "currency"], "left")
-    rows = rows.join(models.read(CUSTOMER_NORMS), "customerid", "left").withColumns(shop)
+    rows = look_up(_sizes(sales), models.read(PRICE_NORMS), ["productid", "currency"], "left")
+    rows = look_up(rows, models.read(CUSTOMER_NORMS), ["customerid"], "left").withColumns(shop)
 
     purchases = F.zeroifnull("purchases") + HABIT_PRIOR
     usual_square = F.col("amount_variance") + F.col("usual_amount") ** 2
@@ -96,9 +97,9 @@ def score_sales(sales: DataFrame, models: FolderStore) -> DataFrame:
         "currency": F.when(F.col("currency") != F.col("home_currency"), F.sqrt(-2 * F.log(chance_abroad))),
     }
     rows = rows.withColumns({f"{name}_sign": F.zeroifnull(sign) for name, sign in signs.items()})
-    strongest = F.greatest(*(F.struct(F.col(f"{name}_sign").alias("size"), F.lit(name).alias("name")) for name in signs))
+    named = (F.struct(F.col(f"{name}_sign").alias("size"), F.lit(name).alias("name")) for name in signs)
     score = F.sqrt(sum(F.col(f"{name}_sign") ** 2 for name in signs))
-    return rows.withColumns({"score": score, "main_sign": F.when(score > 0, strongest["name"])})
+    return rows.withColumns({"score": score, "main_sign": F.when(score > 0, F.greatest(*named)["name"])})
 
 
 def _sizes(sales: DataFrame) -> DataFrame:
@@ -120,11 +121,11 @@ def start_scoring(messages: Source, consumer: Consumer, targets: Targets) -> Str
 
     fields = ["transactionid", "customerid", "productid", "currency", "productprice", "productquantity", "totalamount"]
     sales = accepted(decode(messages.stream(consumer), fields)).select(*POSITION, *fields)
-    return start_stream(sales, consumer, append, single_pass=True)
+    return start_stream(sales, consumer, append)
 
 
 def unusual_transaction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn norms from the stored table, and score every sale on the recorded topic."""
     targets = Targets.in_folder(spark)
-    learn_norms(recorded(spark, data_dir, STORED_TRANSACTIONS), targets.files)
+    learn_norms(recorded(spark, data_dir, STORED_TRANSACTIONS), targets)
     return run_backlog(start_scoring, spark, data_dir, MESSAGES, targets).database.read(SCORED_SALES)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import terms
 from tillstream.functions.times import moment
+from tillstream.operators.skew import look_up
 from tillstream.schemas import Table
 from tillstream.session import materialize
 from tillstream.sinks.folder import FolderStore
@@ -57,14 +58,14 @@ def predict_categories(transactions: DataFrame, model: DataFrame) -> DataFrame:
     """Add `predicted_category`. Each distinct name, brand and price band is scored only once."""
     sales = transactions.select("*", _offer())
     features = sales.select("offer").distinct().withColumn("feature", F.explode(_features()))
-    matches = features.join(model, "feature").repartition("offer")
+    matches = look_up(features, model, ["feature"]).repartition("offer")
     known = F.max("feature_no").over(Window.partitionBy("offer")) - 1
     matches = matches.withColumn("feature_no", F.dense_rank().over(Window.partitionBy("offer").orderBy("feature")))
     scores = matches.withColumn("known", known).groupBy("offer", "category").agg(
         F.round(F.max("known") * F.max("cost_per_feature") - F.sum("weight"), 9).alias("cost")
     )
     best = scores.groupBy("offer").agg(F.min(F.struct("cost", "category"))["category"].alias("predicted_category"))
-    return sales.join(materialize(best), "offer", "left").drop("offer")
+    return look_up(sales, materialize(best), ["offer"], "left").drop("offer")
 
 
 def accuracy(training: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -103,7 +104,9 @@ def _features() -> Column:
     return F.concat(F.array_compact(whole), words)
 
 
-def evaluate_categories(transactions: DataFrame, models: FolderStore, training_end: datetime = TRAINING_END) -> DataFrame:
+def evaluate_categories(
+    transactions: DataFrame, models: FolderStore, training_end: datetime = TRAINING_END
+) -> DataFrame:
     """Save a model of the categorised sales before `training_end`, and predict all other rows."""
     before_end = F.coalesce(F.col("transactiondatetime") < moment(training_end), F.lit(False))
     is_training = F.isnotnull("productcategory") & before_end

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import moment
 from tillstream.operators.keyed import top_per_key
-from tillstream.operators.skew import in_stretches, over_earlier_rows
+from tillstream.operators.skew import in_stretches, look_up, over_earlier_rows
 from tillstream.schemas import Table
 from tillstream.session import materialize
 from tillstream.sinks.folder import FolderStore
@@ -63,12 +63,12 @@ def learn_shelves(owned: DataFrame) -> DataFrame:
 def candidates(owned: DataFrame, shelves: DataFrame, places: int) -> DataFrame:
     """Unowned products that include each customer's best `places`, by score and by `shop_rank`."""
     on_shop_shelf = F.col("shelf") == _WHOLE_SHOP
-    tastes = owned.join(shelves, "productid").groupBy("customerid", "shelf").agg(F.count("*").alias("on_shelf"))
+    tastes = look_up(owned, shelves, ["productid"]).groupBy("customerid", "shelf").agg(F.count("*").alias("on_shelf"))
     tastes = tastes.withColumn("in_all", F.max("on_shelf").over(Window.partitionBy("customerid")))
     reach = tastes.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("on_shelf") + places)))
     own_taste = F.when(on_shop_shelf, 0).otherwise(F.col("on_shelf") * F.col("shelf_share"))
     score = (own_taste + TASTE_PRIOR * F.col("shop_share")) / (F.col("in_all") + TASTE_PRIOR)
-    scored = reach.join(shelves, ["shelf", "rank"]).groupBy(*_PAIR).agg(
+    scored = look_up(reach, shelves, ["shelf", "rank"]).groupBy(*_PAIR).agg(
         F.max(score).alias("score"), F.max(F.when(on_shop_shelf, F.col("rank"))).alias("shop_rank")
     )
     return scored.join(owned, _PAIR, "left_anti")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillstream.functions import json_text
 from tillstream.functions.money import oversized
 from tillstream.functions.routine import is_routine
+from tillstream.functions.times import CLOCK_TOLERANCE, interval
 from tillstream.operators.columns import computed_once, with_event_time
 from tillstream.schemas import FIELDS, MEMBERS, PAYLOAD
 
@@ -24,8 +25,9 @@ WRONG_TYPE = "wrong_type"
 MISSING_FIELD = "missing_field"
 NO_ID = "no_id"
 BAD_TIME = "bad_time"
+FUTURE_TIME = "future_time"
 MONEY_OVERFLOW = "money_overflow"
-REASONS = (NO_VALUE, NOT_OBJECT, WRONG_TYPE, MISSING_FIELD, NO_ID, BAD_TIME, MONEY_OVERFLOW)
+REASONS = (NO_VALUE, NOT_OBJECT, WRONG_TYPE, MISSING_FIELD, NO_ID, BAD_TIME, FUTURE_TIME, MONEY_OVERFLOW)
 
 NUMBER_MEMBERS = {member: kind for member, kind in MEMBERS.items() if kind != "string"}
 
@@ -90,6 +92,7 @@ def first_fault(*demands: str) -> Column:
         MISSING_FIELD: _lacks_a_member,
         NO_ID: lambda: F.isnull("transactionid"),
         BAD_TIME: lambda: F.isnull("event_time"),
+        FUTURE_TIME: lambda: F.col("event_time") > F.col("arrived_at") + interval(CLOCK_TOLERANCE),
         MONEY_OVERFLOW: lambda: oversized(F.col("productprice")) | oversized(F.col("totalamount")),
     }
     faults = [F.when(tests[reason](), reason) for reason in demands]

@@ -10,17 +10,28 @@ from tillstream.session import materialize
 BROADCAST_BYTES = 32 * 1024 * 1024
 STRETCH_ROWS = 100_000
 
+_SALTS_PER_TASK = 4
 _SAMPLED_ROWS_PER_STRETCH = 200
 _COMBINE = {F.max: F.greatest, F.sum: lambda left, right: F.coalesce(left + right, left, right)}
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure stored rows and mark them for broadcast if they fit.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure stored rows. The size of their files will not do, as it says little once compressed."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join to a stored table, in which one key may hold any share of `rows`.
 
-    Larger ones are left to a shuffled join, whose hot keys adaptive execution splits.
+    A table too large to broadcast is joined on the key and a salt. Its rows are repeated only for
+    the salts that occur, so a hot key reaches all tasks while a rare one costs nothing extra.
     """
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS_PER_TASK * _tasks(rows))))
+    repeated = salted.select(*key, "_salt").distinct().join(lookup, list(key))
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
 def over_earlier_rows(
@@ -68,12 +79,11 @@ def split_hot_keys(
     A sample only decides which keys are cut, so no result depends on it.
     """
     total = rows.count()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stretch_rows = max(stretch_rows, total // (4 * tasks))
+    stretch_rows = max(stretch_rows, total // (4 * _tasks(rows)))
     if total <= stretch_rows:
         return rows, None
 
-    # A hot key holds at least a quarter of a task's share, so there are about 4 * tasks at most.
+    # A hot key holds at least a quarter of a task's share, so there are about four per task at most.
     fraction = min(1.0, _SAMPLED_ROWS_PER_STRETCH / stretch_rows)
     sampled = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
     sampled_rows = dict(sampled.where(F.col("count") > stretch_rows * fraction).collect())
@@ -98,3 +108,7 @@ def with_previous(
     seams = ends.withColumn("previous", F.lag("previous").over(Window.partitionBy(key).orderBy("stretch")))
     previous = F.coalesce(F.lag(values).over(Window.partitionBy(key, "stretch").orderBy(*order)), F.col("previous"))
     return result.unionByName(hot.join(seams, [key, "stretch"]).withColumn("previous", previous).drop("stretch"))
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

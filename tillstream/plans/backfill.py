@@ -26,6 +26,7 @@ from tillstream.session import in_parallel, materialize
 from tillstream.sinks.targets import Targets, write_all
 from tillstream.sources.recorded import (
     ARCHIVE,
+    INDEXED_TRANSACTIONS,
     STORED_CATEGORY_WINDOWS,
     STORED_OVERALL_WINDOWS,
     STORED_TRANSACTIONS,
@@ -73,6 +74,12 @@ def backfill_transactions(archive: DataFrame, targets: Targets, write_id: str |
     )
 
 
+def backfill_index(archive: DataFrame, indexed_ids: DataFrame, targets: Targets) -> None:
+    """Upsert the last archive row of each transaction that the index lacks, sparing it a full rebuild."""
+    latest = last_per_key(archive.where("transactionid IS NOT NULL"), ["transactionid"])
+    targets.search.write(TRANSACTION_INDEX, latest.join(indexed_ids, "transactionid", "left_anti"))
+
+
 def backfill_windows(archive: DataFrame, targets: Targets) -> None:
     """Replace every window that the archive covers, and rid the others of repeated rows.
 
@@ -129,6 +136,13 @@ def transaction_table_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.database.written_by(TRANSACTION_TABLE, "backfill")
 
 
+def search_index_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that a backfill from the recorded archive sends to the stored index."""
+    targets, indexed_ids = Targets.in_folder(spark), recorded(spark, data_dir, INDEXED_TRANSACTIONS)
+    backfill_index(recorded(spark, data_dir, ARCHIVE), indexed_ids, targets)
+    return targets.search.read(TRANSACTION_INDEX)
+
+
 def window_tables_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heal copies of the stored window tables from the recorded archive, and return both."""
     targets = Targets.in_folder(spark)

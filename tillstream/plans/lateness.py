@@ -8,14 +8,14 @@ so what it loses also depends on its timing; the replay does not.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import elapsed, interval
+from tillstream.functions.times import CLOCK_TOLERANCE, elapsed, floor_time, interval
 from tillstream.operators.columns import timed
 from tillstream.operators.keyed import without_copies
 from tillstream.operators.positions import BLOCK_OFFSETS, offset_block
-from tillstream.operators.skew import over_earlier_rows
+from tillstream.operators.skew import fits_broadcast, over_earlier_rows
 from tillstream.operators.windows import WATERMARK_DELAY, WINDOW_SIZE, id_marker, period_start
 from tillstream.schemas import POSITION, TIME, Table
 from tillstream.session import materialize
@@ -44,7 +44,10 @@ def late_sales(archive: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFr
     watermark = F.col("newest_before") - interval(delay)
     missed_by = elapsed(F.col("event_hour") + interval(WINDOW_SIZE), watermark)
     late = replay(archive).where(_is_late(delay)).withColumns({"watermark": watermark, "missed_by_ms": missed_by})
-    return archive.join(materialize(late.select(*POSITION, *_LATENESS)), list(POSITION)).distinct()
+    late = materialize(late.select(*POSITION, *_LATENESS))
+    if fits_broadcast(late):
+        return archive.join(F.broadcast(late), list(POSITION)).distinct()
+    return archive.dropDuplicates(list(POSITION)).join(late, list(POSITION))
 
 
 def on_time_totals(archive: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
@@ -77,6 +80,51 @@ def delay_losses(archive: DataFrame, delay_seconds: Sequence[int] = CANDIDATE_DE
     return windows.agg(F.array(*overall).alias("losses")).select(F.inline("losses"))
 
 
+def fast_clocks(archive: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
+    """The sales dated well after their own arrival, with the messages lost while they held the watermark.
+
+    One till with a fast clock closes windows that are still filling. Of several sales with the same
+    time, the last is blamed.
+    """
+    sale = F.struct("event_time", "log_offset", "arrived_at")
+    messages = without_copies(timed(archive), "event_time", "arrived_at", "totalamount")
+    replayed = over_earlier_rows(messages, "log_partition", ["log_offset"], offset_block(), {"holder": (F.max, sale)})
+    replayed = replayed.withColumns(
+        {"event_hour": floor_time(F.col("event_time"), WINDOW_SIZE), "newest_before": F.col("holder.event_time")}
+    )
+    # Each message appears once for itself, and once for the sale that it may have been lost to.
+    roles = F.stack(F.lit(2), sale, F.lit(False), F.col("holder"), _is_late(delay)).alias("sale", "is_loss")
+    sales = replayed.select("log_partition", "totalamount", roles).select("*", "sale.*")
+    ahead = sales.where(F.col("event_time") > F.col("arrived_at") + interval(CLOCK_TOLERANCE))
+    ahead_by = elapsed(F.col("arrived_at"), F.col("event_time")).alias("ahead_by_ms")
+    return ahead.groupBy(*POSITION, "arrived_at", ahead_by).agg(
+        F.count_if("is_loss").alias("late_messages"),
+        F.sum(F.when(F.col("is_loss"), F.col("totalamount"))).alias("late_amount"),
+    )
+
+
+def closing_delays(archive: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
+    """When each log partition's watermark closed each of its windows, and how long after their end.
+
+    That wait is the price of the watermark's delay. It is long in a quiet partition, negative where a
+    fast clock closed the window early, and null while the window is open.
+    """
+    event_time = F.col("event_time")
+    window = floor_time(event_time, WINDOW_SIZE).alias("event_hour")
+    reached = floor_time(event_time - interval(delay), WINDOW_SIZE).alias("reached")
+    pieces = timed(archive).groupBy("log_partition", window, reached).agg(F.min("arrived_at").alias("arrived_at"))
+    marks = pieces.selectExpr(
+        "log_partition", "stack(2, event_hour, true, NULL, reached, false, arrived_at) AS (event_hour, used, reached_at)"
+    )
+    windows = marks.groupBy("log_partition", "event_hour").agg(
+        F.max("used").alias("used"), F.min("reached_at").alias("reached_at")
+    )
+    later = Window.partitionBy("log_partition").orderBy(F.desc("event_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    closed = windows.withColumn("closed_at", F.min("reached_at").over(later)).where("used")
+    wait = elapsed(F.col("event_hour") + interval(WINDOW_SIZE), F.col("closed_at"))
+    return closed.select("log_partition", "event_hour", "closed_at", wait.alias("wait_ms"))
+
+
 def _is_late(delay: timedelta) -> Column:
     closed_by = F.col("event_hour") + interval(WINDOW_SIZE + delay)
     return F.isnotnull("newest_before") & (F.col("newest_before") >= closed_by)
@@ -97,3 +145,13 @@ def on_time_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_delay_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """What delays from none to one hour would have lost of the recorded archive."""
     return delay_losses(recorded(spark, data_dir, ARCHIVE))
+
+
+def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The future-dated sales of the recorded archive that made other messages late."""
+    return fast_clocks(recorded(spark, data_dir, ARCHIVE))
+
+
+def window_closing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the windows of the recorded archive waited for the watermark."""
+    return closing_delays(recorded(spark, data_dir, ARCHIVE))

@@ -1,8 +1,8 @@
-"""Checks on log positions: holes in the archive, and how far consumers were behind."""
+"""Checks on the log: holes in the archive, consumers that fall behind and partitions out of balance."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import elapsed, floor_time
@@ -72,6 +72,27 @@ def group_lag(commits: DataFrame, messages: DataFrame, block_time: timedelta = B
     )
 
 
+def partition_balance(messages: DataFrame) -> DataFrame:
+    """Each log partition's load, the key that sends it most, and its keys that other partitions share.
+
+    The broker keeps order only within a partition, so the messages of a shared key can overtake
+    each other.
+    """
+    keys = messages.groupBy("log_partition", "msg_key").agg(
+        F.count("*").alias("messages"), F.sum(F.zeroifnull(F.octet_length("msg_value"))).alias("value_bytes")
+    )
+    keys = keys.withColumn("is_shared", F.count("msg_key").over(Window.partitionBy("msg_key")) > 1)
+    busiest = F.max(F.when(F.isnotnull("msg_key"), F.struct("messages", "msg_key")))
+    return keys.groupBy("log_partition").agg(
+        F.sum("messages").alias("messages"),
+        F.sum("value_bytes").alias("value_bytes"),
+        F.count("msg_key").alias("distinct_keys"),
+        F.count_if("is_shared").alias("shared_keys"),
+        busiest["msg_key"].alias("busiest_key"),
+        busiest["messages"].alias("busiest_key_messages"),
+    )
+
+
 def archive_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and repeated offset ranges of the recorded archive."""
     return offset_gaps(recorded(spark, data_dir, ARCHIVE))
@@ -80,3 +101,8 @@ def archive_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lag of the recorded consumer groups behind the recorded topic, at each of their commits."""
     return group_lag(recorded(spark, data_dir, OFFSET_COMMITS), recorded(spark, data_dir, MESSAGES))
+
+
+def log_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the messages and keys of the recorded topic are spread over its log partitions."""
+    return partition_balance(recorded(spark, data_dir, MESSAGES))

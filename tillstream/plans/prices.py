@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.columns import sale_day
+from tillstream.operators.skew import look_up
 from tillstream.session import materialize
 from tillstream.sources.recorded import STORED_TRANSACTIONS, recorded
 
@@ -48,7 +49,7 @@ def clip_prices(transactions: DataFrame, deviations: int = 3, passes: int = 5) -
 
     # The first range holds all of a product's prices, and each pass adds the one that it left.
     clipped = remaining.where(F.element_at("ranges", 1) != F.element_at("ranges", -1))
-    return sales.join(materialize(clipped), "product").where(~_in_range(F.element_at("ranges", -1))).select(
+    return look_up(sales, materialize(clipped), ["product"]).where(~_in_range(F.element_at("ranges", -1))).select(
         "transactionid",
         "productid",
         "currency",

@@ -1,6 +1,8 @@
-"""Checks on what producers send: totals that do not add up and members that were never declared."""
+"""Checks on what producers send: totals that do not add up, undeclared members and stray spellings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import json_text
@@ -9,7 +11,9 @@ from tillstream.functions.routine import is_routine
 from tillstream.operators.columns import computed_once
 from tillstream.operators.decode import message_text
 from tillstream.schemas import MEMBERS, POSITION
-from tillstream.sources.recorded import ARCHIVE, MESSAGES, recorded
+from tillstream.sources.recorded import ARCHIVE, MESSAGES, STORED_TRANSACTIONS, recorded
+
+GROUPING_FIELDS = ("productcategory", "productbrand", "currency", "paymentmethod")
 
 
 def wrong_totals(archive: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -73,8 +77,22 @@ def _with_members(rows: DataFrame) -> DataFrame:
 
 
 def _declared_uses() -> Column:
-    types = {name: "string" if kind == "string" else "number" for name, kind in MEMBERS.items()}
-    return F.array(*(F.struct(F.lit(name).alias("member_name"), F.lit(types[name]).alias("json_type")) for name in types))
+    uses = ((name, "string" if kind == "string" else "number") for name, kind in MEMBERS.items())
+    return F.array(*(F.struct(F.lit(name).alias("member_name"), F.lit(kind).alias("json_type")) for name, kind in uses))
+
+
+def stray_spellings(transactions: DataFrame, fields: Sequence[str] = GROUPING_FIELDS) -> DataFrame:
+    """The values that differ from a commoner one only in case or spaces, with their orders.
+
+    Totals group by exact text, so each of these splits off a group of its own.
+    """
+    values = transactions.unpivot([], list(fields), "field_name", "spelling").where("spelling IS NOT NULL")
+    spellings = values.groupBy("field_name", "spelling").agg(F.count("*").alias("num_orders"))
+    alike = Window.partitionBy("field_name", F.lower(F.replace("spelling", F.lit(" "))))
+    compared = spellings.withColumn("usual", F.max(F.struct("num_orders", "spelling")).over(alike))
+    return compared.where("spelling != usual.spelling").selectExpr(
+        *spellings.columns, "usual.spelling AS usual_spelling", "usual.num_orders AS usual_orders"
+    )
 
 
 def total_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +103,8 @@ def total_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and types that occur on the recorded topic."""
     return member_usage(recorded(spark, data_dir, MESSAGES))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of categories, brands, currencies and payment methods in the stored table."""
+    return stray_spellings(recorded(spark, data_dir, STORED_TRANSACTIONS))

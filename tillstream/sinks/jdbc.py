@@ -36,7 +36,10 @@ POSTGRES_TYPES = {
 
 @dataclass(frozen=True)
 class JdbcSettings:
-    """How to reach a database and how hard to press it. Its JDBC jar must be on the class path."""
+    """How to reach a database and how hard to press it. Its JDBC jar must be on the class path.
+
+    `names` renames tables from their declared names.
+    """
 
     url: str
     user: str | None = None
@@ -46,6 +49,7 @@ class JdbcSettings:
     retries: int = 5
     retry_wait_seconds: float = 1.0
     connections: int = 16
+    names: Mapping[str, str] = field(default_factory=dict)
     column_types: Mapping[str, str] = field(default_factory=POSTGRES_TYPES.copy)
 
 
@@ -54,12 +58,11 @@ class StagingMiscount(RuntimeError):
 
 
 class JdbcStore:
-    """A database. Missing tables are created; `names` renames tables from their declared names."""
+    """A database. Missing tables are created."""
 
-    def __init__(self, spark: SparkSession, settings: JdbcSettings, names: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, settings: JdbcSettings):
         self.spark = spark
         self.settings = settings
-        self._names = dict(names or {})
         self._prepared: set[str] = set()
 
     def write(self, table: Table, rows: DataFrame, write_id: str | None = None) -> None:
@@ -180,7 +183,7 @@ class JdbcStore:
         return [f"{column} IS NULL OR {column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
 
     def _name(self, table: Table, suffix: str = "") -> str:
-        return _quoted(self._names.get(table.name, table.name) + suffix)
+        return _quoted(self.settings.names.get(table.name, table.name) + suffix)
 
     def _login(self) -> dict[str, str]:
         login = {"user": self.settings.user, "password": self.settings.password}

@@ -28,7 +28,7 @@ MAX_ID_BYTES = 512
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """How to reach a search server, and how large a request may grow."""
+    """How to reach a search server, and how large a request may grow. `names` renames indexes."""
 
     url: str
     user: str | None = None
@@ -38,6 +38,7 @@ class SearchSettings:
     retries: int = 5
     retry_wait_seconds: float = 1.0
     timeout_seconds: float = 60.0
+    names: Mapping[str, str] = field(default_factory=dict)
 
 
 class DocumentsRefused(RuntimeError):
@@ -62,10 +63,9 @@ def post_bulk(settings: SearchSettings, body: bytes) -> dict:
 
 @dataclass(frozen=True)
 class SearchSink:
-    """A search server. `names` renames indexes from their declared names."""
+    """A search server. Another `post` can bring a client with its own kind of authentication."""
 
     settings: SearchSettings
-    names: Mapping[str, str] = field(default_factory=dict)
     post: Callable[[SearchSettings, bytes], dict] = post_bulk
 
     def write(self, table: Table, rows: DataFrame, write_id: str | None = None) -> None:
@@ -98,7 +98,7 @@ class SearchSink:
         if table.by_arrival:
             version = F.greatest(epoch_micros(F.col("arrived_at")), F.lit(0))
             details = [version.alias("version"), F.lit("external_gte").alias("version_type")]
-        return bulk_action(self.names.get(table.name, table.name), document_id, *details)
+        return bulk_action(self.settings.names.get(table.name, table.name), document_id, *details)
 
 
 def _requests(entries: Iterable[bytes], settings: SearchSettings) -> Iterator[list[bytes]]:

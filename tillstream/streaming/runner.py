@@ -67,7 +67,7 @@ def start_stream(
             if batch.count():
                 handle(batch, write_id)
 
-    trigger = {"processingTime": duration(consumer.interval)} if consumer.interval else {"availableNow": True}
+    trigger = {"availableNow": True} if consumer.interval is None else {"processingTime": duration(consumer.interval)}
     writer = rows.writeStream.foreachBatch(on_batch).trigger(**trigger)
     with _defaults(rows.sparkSession, _stream_settings(rows.sparkSession, consumer)):
         query = writer.start(outputMode=output_mode, queryName=consumer.name, checkpointLocation=consumer.checkpoint)
