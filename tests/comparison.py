@@ -19,7 +19,9 @@ def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     expected = run_sql(statement, data_dir)
     assert result.columns == expected.columns
-    assert_same_rows(result.collect(), expected.fetchall())
+    rows = expected.fetchall()
+    assert rows, "an empty result would prove nothing"
+    assert_same_rows(result.collect(), rows)
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:

@@ -3,7 +3,7 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,22 +38,28 @@ def start_group_takeover(source: Source, consumer: Consumer, targets: Targets, c
     One read of the topic serves all groups. A group gets nothing from a log partition in which it
     never committed. Offsets saved by an earlier takeover count too, so nothing is delivered again.
     """
-    starts = consumer.tables(source.spark)
-    saved = targets.files.read(GROUP_OFFSETS)
-    starts.replace(GROUP_OFFSETS, _furthest(committed_positions(commits), saved), write_id="first-start")
+    state = consumer.tables(source.spark)
+    known = _furthest(committed_positions(commits), targets.files.read(GROUP_OFFSETS))
+    state.replace(GROUP_OFFSETS, known, write_id="first-start")
+    starts = state.read(GROUP_OFFSETS)
 
     def deliver(batch: DataFrame, write_id: str) -> None:
-        unread = look_up(batch, starts.read(GROUP_OFFSETS), ["log_partition"]).where("log_offset >= next_offset")
-        output = F.concat(F.lit("group-"), F.url_encode("consumer_group"))
-        targets.files.write(GROUP_DELIVERIES, unread.withColumn("output", output), write_id)
+        addressed = look_up(batch, starts.withColumn("output", _folder_name()), ["log_partition"])
+        targets.files.write(GROUP_DELIVERIES, addressed.where("log_offset >= next_offset"), write_id)
         # Offsets are saved after the messages, so that they never claim more than was delivered.
         delivered = targets.files.written_by(GROUP_DELIVERIES, write_id)
-        reached = delivered.selectExpr(*_READER, "log_offset + 1 AS next_offset")
+        reached = delivered.selectExpr(*_READER, "log_offset + 1 AS next_offset").union(starts)
         targets.files.replace(GROUP_OFFSETS, _furthest(reached, targets.files.read(GROUP_OFFSETS)), write_id)
 
     return start_stream(source.stream(replace(consumer, start=EARLIEST)), consumer, deliver, single_pass=True)
 
 
+def _folder_name() -> Column:
+    """A name that any file system takes, however long or odd the group's own; the hash keeps it unique."""
+    readable = F.regexp_extract("consumer_group", r"[\w-]{1,64}", 0)
+    return F.concat_ws("-", readable, F.sha2("consumer_group", 224))
+
+
 def _furthest(offsets: DataFrame, others: DataFrame) -> DataFrame:
     return offsets.unionByName(others).groupBy(*_READER).agg(F.max("next_offset").alias("next_offset"))
 

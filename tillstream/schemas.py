@@ -4,7 +4,7 @@ Nothing in the library infers a schema: every read and every write goes through
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame
@@ -77,7 +77,7 @@ class Table:
     """
 
     name: str
-    columns: Mapping[str, str]
+    columns: Mapping[str, str] = field(hash=False)
     key: tuple[str, ...] = ()
     keep: Keep = Keep.LAST_WRITE
     deletes: bool = False

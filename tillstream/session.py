@@ -20,6 +20,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         builder = builder.master(master)
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.schemas import PAYLOAD, Table
+from tillstream.sources.kafka import CONNECTOR
 
 
 @dataclass(frozen=True)
@@ -38,4 +39,4 @@ class KafkaSink:
             "topic": self.names.get(table.name, table.name),
             **self.options,
         }
-        records.write.format("kafka").options(**options).mode("append").save()
+        records.write.format(CONNECTOR).options(**options).mode("append").save()

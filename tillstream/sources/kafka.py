@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import from_epoch_micros
 from tillstream.sources.consumer import Consumer
 
+CONNECTOR = "kafka"
 SALES_TOPIC = "financial_transactions"
 
 
@@ -26,11 +27,11 @@ class KafkaSource:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self) -> DataFrame:
-        return _messages(self.spark.read.format("kafka").options(**self._options()).load())
+        return _messages(self.spark.read.format(CONNECTOR).options(**self._options()).load())
 
     def stream(self, consumer: Consumer) -> DataFrame:
         options = self._options(startingOffsets=consumer.start, groupIdPrefix=consumer.name)
-        return _messages(self.spark.readStream.format("kafka").options(**options).load())
+        return _messages(self.spark.readStream.format(CONNECTOR).options(**options).load())
 
     def _options(self, **position: str) -> dict[str, str]:
         return {
