@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -31,6 +31,18 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[str, str], None]]:
+    """Changes settings of the session until the test ends."""
+    before = spark.conf.getAll
+    yield spark.conf.set
+    for name, _ in spark.conf.getAll.items() - before.items():
+        if name in before:
+            spark.conf.set(name, before[name])
+        else:
+            spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds recorded tables at three scales."""

@@ -6,6 +6,7 @@ It takes the server address for a folder, in which each topic is one log partiti
 import fcntl
 import json
 import pickle
+from dataclasses import dataclass
 from datetime import UTC
 from pathlib import Path
 
@@ -31,35 +32,49 @@ class FileBroker(DataSource):
         return "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 
     def reader(self, schema):
-        return _Topic(self.options, "subscribe")
+        return _Reader(*self._address("subscribe"))
 
     def streamReader(self, schema):
-        topic = _Topic(self.options, "subscribe")
-        (topic.folder / "stream_options.json").write_text(json.dumps(dict(self.options)))
-        return topic
+        reader = _StreamReader(*self._address("subscribe"))
+        (reader.folder / "stream_options.json").write_text(json.dumps(dict(self.options)))
+        return reader
 
     def writer(self, schema, overwrite):
-        return _Topic(self.options, "topic")
+        return _Writer(*self._address("topic"))
 
+    def _address(self, topic_option: str) -> tuple[Path, str]:
+        return Path(self.options["kafka.bootstrap.servers"]), self.options[topic_option]
 
-class _Topic(DataSourceReader, DataSourceStreamReader, DataSourceWriter):
-    def __init__(self, options, naming_option: str):
-        self.folder, self.topic = Path(options["kafka.bootstrap.servers"]), options[naming_option]
 
+@dataclass
+class _Topic:
+    folder: Path
+    topic: str
+
+    def read(self, partition):
+        records = list(enumerate(topic_records(self.folder, self.topic)))
+        for offset, record in records[partition.value]:
+            key, value = (record[part] and record[part].encode() for part in ("key", "value"))
+            yield key, value, 0, offset, NOON.replace(tzinfo=UTC)
+
+
+class _Reader(_Topic, DataSourceReader):
+    def partitions(self):
+        return [InputPartition(slice(None))]
+
+
+class _StreamReader(_Topic, DataSourceStreamReader):
     def initialOffset(self) -> dict:
         return {"offset": 0}
 
     def latestOffset(self) -> dict:
         return {"offset": len(topic_records(self.folder, self.topic))}
 
-    def partitions(self, start=None, end=None):
-        return [InputPartition(slice(start["offset"], end["offset"]) if end else slice(None))]
+    def partitions(self, start, end):
+        return [InputPartition(slice(start["offset"], end["offset"]))]
 
-    def read(self, partition):
-        for offset, record in list(enumerate(topic_records(self.folder, self.topic)))[partition.value]:
-            key, value = (record[part] and record[part].encode() for part in ("key", "value"))
-            yield key, value, 0, offset, NOON.replace(tzinfo=UTC)
 
+class _Writer(_Topic, DataSourceWriter):
     def write(self, rows):
         records = [row.asDict(recursive=True) for row in rows]
         with open(self.folder / "lock", "w") as lock:

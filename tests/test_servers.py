@@ -46,10 +46,19 @@ def test_mistakes_in_the_file_are_named(tmp_path, text, complaint):
         Servers.from_file(str(tmp_path / "servers.toml"))
 
 
-def test_a_recording_goes_through_broker_and_database(spark, topic, tmp_path, monkeypatch):
+@pytest.fixture
+def file_broker(spark, configure, monkeypatch):
     spark.dataSource.register(FileBroker)
     for side in ("sources", "sinks"):
         monkeypatch.setattr(f"tillstream.{side}.kafka.CONNECTOR", FileBroker.name())
+    # Unlike the real connector, a Python data source needs help to catch up and stop, and Spark finds
+    # it only on the stream's own thread.
+    configure("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
+    monkeypatch.setattr("tillstream.sinks.targets.in_parallel", lambda _, *actions: [action() for action in actions])
+
+
+@pytest.mark.usefixtures("file_broker")
+def test_a_recording_goes_through_broker_and_database(spark, topic, tmp_path):
     broker = BrokerSettings(str(tmp_path), {"financial_transactions": "sales"}, {"maxOffsetsPerTrigger": "100"})
     servers = Servers(broker, embedded_database())
     topic.send(sale("a", totalamount=1.005, msg_key="a"), "broken", sale("a", totalamount=2.0), sale("b", at(6)))

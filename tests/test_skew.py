@@ -31,19 +31,11 @@ def steps(spark) -> DataFrame:
 
 
 @pytest.fixture
-def nothing_fits_broadcast(spark, monkeypatch):
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "8",
-    }
-    before = {name: spark.conf.get(name) for name in settings}
+def nothing_fits_broadcast(configure, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "8")
 
 
 def plan(rows: DataFrame, capsys) -> str:

@@ -53,12 +53,15 @@ def _start_windows(
     rejects = count_rejects(AGGREGATION_REJECTS.conform(rejects))
 
     def append(batch: DataFrame, write_id: str) -> None:
-        write_all(
-            write_id,
-            (targets.database, CATEGORY_WINDOWS, accepted(batch)),
-            (targets.database, OVERALL_WINDOWS, overall_totals(accepted(batch))),
-            (targets.files, AGGREGATION_REJECTS, rejected(batch)),
-        )
+        has_windows, has_rejects = batch.selectExpr("any(reason IS NULL)", "any(reason IS NOT NULL)").first()
+        if has_rejects:
+            targets.files.write(AGGREGATION_REJECTS, rejected(batch), write_id)
+        if has_windows:
+            write_all(
+                write_id,
+                (targets.database, CATEGORY_WINDOWS, accepted(batch)),
+                (targets.database, OVERALL_WINDOWS, overall_totals(accepted(batch))),
+            )
 
     return start_stream(windows.drop("window").unionByName(rejects, allowMissingColumns=True), consumer, append)
 

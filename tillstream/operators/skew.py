@@ -26,6 +26,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "
 
     A table too large to broadcast is joined on the key and a salt. Its rows are repeated only for
     the salts that occur, so a hot key reaches all tasks while a rare one costs nothing extra.
+    That reads `rows` twice, so they must come out the same each time.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)

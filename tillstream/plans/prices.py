@@ -38,7 +38,8 @@ def clip_prices(transactions: DataFrame, deviations: int = 3, passes: int = 5) -
     remains is always a range of prices, so the passes work on counts per price and hand on just one
     row per product; the sales themselves are read again only to be compared with the ranges.
     """
-    sales = transactions.dropna(subset=["productid", "productprice"]).withColumns(
+    shown = ("transactionid", "productid", "currency", "productprice")
+    sales = transactions.select(*shown).dropna(subset=["productid", "productprice"]).withColumns(
         {"product": F.struct("productid", "currency"), "cents": (F.col("productprice") * 100).cast("bigint")}
     )
     counts = materialize(sales.groupBy("product", "cents").agg(F.count("*").alias("sales")))
@@ -50,10 +51,7 @@ def clip_prices(transactions: DataFrame, deviations: int = 3, passes: int = 5) -
     # The first range holds all of a product's prices, and each pass adds the one that it left.
     clipped = remaining.where(F.element_at("ranges", 1) != F.element_at("ranges", -1))
     return look_up(sales, materialize(clipped), ["product"]).where(~_in_range(F.element_at("ranges", -1))).select(
-        "transactionid",
-        "productid",
-        "currency",
-        "productprice",
+        *shown,
         F.size(F.filter("ranges", _in_range)).alias("removed_in_round"),
         (F.col("total").cast("double") / F.col("n").cast("double") / 100).alias("usual_price"),
     )

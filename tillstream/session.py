@@ -20,9 +20,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         builder = builder.master(master)
     defaults = {
         "spark.sql.session.timeZone": "UTC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Streams plan the same steps for every batch, so planning should be cheap and its code kept.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 

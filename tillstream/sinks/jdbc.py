@@ -87,6 +87,8 @@ class JdbcStore:
     def _deliver(self, table: Table, rows: DataFrame, write_id: str, replace: bool) -> None:
         with cached(winning_arrivals(table.conform(rows), table)) as batch:
             count = batch.count()
+            if not count and not replace:
+                return
             with_retries(
                 lambda: self._attempt(table, batch, count, write_id, replace),
                 (Py4JJavaError, PySparkException, StagingMiscount),

@@ -1,5 +1,6 @@
 """Starting streams whose batches are handed to a function, and running jobs over recorded data."""
 
+import math
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
@@ -19,17 +20,20 @@ from tillstream.sources.recorded import recorded_source
 
 Job = Callable[[Source, Consumer, Targets], StreamingQuery]
 
-# These apply unless the session has a value of its own. State lives off the heap and is written
-# without a second look-up just to count it. Sessions are merged before the shuffle, so that a shared
-# account does not send all its rows to one task. Cached batches are too short-lived to compress.
+# These apply unless the session has a value of its own.
 _STREAM_SETTINGS = {
+    # State lives off the heap, and is written without a second look-up just to count it.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Sessions are merged before the shuffle, so that a shared account does not flood one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Cached batches are too short-lived to be worth compressing.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # With a class loader of its own, each stream would compile the same decoding code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 # On a mounted file system a plain rename is atomic, and the default manager starts several
 # processes for each one.
@@ -39,6 +43,8 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
     ),
 }
 _FEWEST_CLUSTER_PARTITIONS = 200
+# A few closed windows from a thousand state partitions should not become a thousand files.
+_ROWS_WORTH_A_TASK = 4000
 _starting = threading.Lock()
 
 
@@ -64,8 +70,8 @@ def start_stream(
             handle(batch, write_id)
             return
         with cached(batch):
-            if batch.count():
-                handle(batch, write_id)
+            if size := batch.count():
+                handle(batch.coalesce(math.ceil(size / _ROWS_WORTH_A_TASK)), write_id)
 
     trigger = {"availableNow": True} if consumer.interval is None else {"processingTime": duration(consumer.interval)}
     writer = rows.writeStream.foreachBatch(on_batch).trigger(**trigger)
