@@ -73,9 +73,11 @@ def arrow_table(columns: Mapping[str, str], rows: Iterable[Mapping]) -> pa.Table
     return pa.Table.from_pylist(list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()}))
 
 
-def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFrame:
-    """Rows with the columns that are written to a table; those not given are null."""
-    return spark.createDataFrame(arrow_table(table.written_columns, rows), ddl(table.written_columns))
+def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping | tuple]) -> DataFrame:
+    """Rows with the columns that are written to a table, by name or in order; those not given are null."""
+    columns = table.written_columns
+    named = (row if isinstance(row, Mapping) else dict(zip(columns, row)) for row in rows)
+    return spark.createDataFrame(arrow_table(columns, named), ddl(columns))
 
 
 def values(rows: DataFrame, *columns: str) -> list:

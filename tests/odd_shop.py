@@ -102,7 +102,7 @@ def odd_rows() -> dict[Table, list[dict]]:
     sales = logged(odd_sales(), 2**33 - 100, partition=90)
     tied = [logged([sale("tied", totalamount=float(partition))], partition=partition)[0] for partition in (92, 91)]
     texts = logged([*UNUSUAL_TEXTS, *WRONGLY_TYPED_TEXTS, *BROKEN_TEXTS], partition=93)
-    unwritable = [sale(f"{number}", at(400 + 5 * n), totalamount=number) for n, number in enumerate([math.inf, math.nan])]
+    unwritable = [sale("inf", at(400), totalamount=math.inf), sale("nan", at(405), totalamount=math.nan)]
     commit = {"consumer_group": "odd/group=%" * 40, "log_partition": 93, "committed_at": at(seconds=5)}
     window = {"event_hour": datetime(2020, 1, 1), "num_orders": 3}
     return {

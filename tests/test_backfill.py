@@ -42,7 +42,7 @@ def test_nothing_is_inserted_into_a_table_of_another_layout(spark, targets):
 def test_recomputed_windows_replace_all_their_stored_rows(spark, either_targets):
     database = either_targets.database
     old = [(NOON, "stale", 9, 9.0), (at(5), None, 1, None), (at(5), None, 1, -1.0)]
-    database.write(CATEGORY_WINDOWS, frame(spark, CATEGORY_WINDOWS, (dict(zip(CATEGORY_WINDOWS.columns, r)) for r in old)))
+    database.write(CATEGORY_WINDOWS, frame(spark, CATEGORY_WINDOWS, old))
     archive = frame(spark, ARCHIVE, 2 * logged([sale("a"), sale("undated", transactiondate="")]))
     for _ in range(2):
         backfill.backfill_windows(archive, either_targets)

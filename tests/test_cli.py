@@ -4,7 +4,7 @@ from tests.builders import NOON, at, sale, values
 from tillstream import catalog
 from tillstream.cli import main
 from tillstream.jobs.supervisor import target_counts
-from tillstream.schemas import OVERALL_WINDOWS
+from tillstream.schemas import CATEGORY_WINDOWS, OVERALL_WINDOWS
 from tillstream.streaming.customers import PROFILES
 
 
@@ -32,6 +32,13 @@ def test_a_job_on_typed_sales_can_read_the_topic(topic, targets, places):
     assert values(targets.database.read(PROFILES), "num_orders") == [2]
 
 
+def test_a_cutover_starts_from_the_given_archive(topic, archive, targets, places):
+    archive.send(sale("archived"), partition=1)
+    topic.send(sale("live"), sale("closing", at(6)))
+    assert main(["stream", "cutover", "--messages", str(topic.folder), "--input", str(archive.folder), *places]) == 0
+    assert values(targets.database.read(CATEGORY_WINDOWS), "num_orders") == [2]
+
+
 def test_a_failed_job_gives_an_error_status(topic, places, tmp_path, caplog):
     servers = tmp_path / "servers.toml"
     servers.write_text('[database]\nurl = "jdbc:nothing"\ndriver = "no.such.Database"\nretries = 0')

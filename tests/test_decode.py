@@ -15,6 +15,7 @@ from tillstream.jobs.intake import register_sales
 from tillstream.operators import decode as decoding
 from tillstream.operators.decode import dated_sales, decode, screen, undated_messages
 from tillstream.schemas import MEMBERS
+from tillstream.session import new_folder
 from tillstream.sources.recorded import MESSAGES
 
 
@@ -118,5 +119,5 @@ def test_a_decoded_stream_can_be_queried_by_name(spark, topic):
     topic.send(sale("a"), "broken", sale("b"))
     register_sales(topic.source.stream(topic.consumer), "live_sales")
     ids = spark.sql("SELECT transactionid FROM live_sales WHERE well_formed").writeStream.format("memory")
-    ids.trigger(availableNow=True).start(queryName="ids", checkpointLocation=topic.consumer.checkpoint).awaitTermination()
+    ids.queryName("ids").trigger(availableNow=True).start(checkpointLocation=new_folder(spark)).awaitTermination()
     assert values(spark.table("ids")) == ["a", "b"]

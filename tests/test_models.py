@@ -51,7 +51,7 @@ def test_categories_are_predicted_about_as_well_as_by_name_alone(spark, data_dir
 
 def test_an_unseen_product_is_filed_by_the_words_of_its_name(spark, targets):
     training = [("Red kite", "toys"), ("Blue kite", "toys"), *[("Steel pan", "kitchen")] * 3]
-    rows = [stored(str(n), IN_TRAINING, productname=name, productcategory=kind) for n, (name, kind) in enumerate(training)]
+    rows = [stored("known", IN_TRAINING, productname=name, productcategory=category) for name, category in training]
     rows += [stored("new", productname="Green KITE", productcategory=None), {"transactionid": "unknown"}]
     predicted = categories.evaluate_categories(frame(spark, STORED_TRANSACTIONS, rows), targets.files)
     assert values(predicted) == [("new", None, "toys"), ("unknown", None, "kitchen")]
@@ -77,10 +77,17 @@ def test_the_forecast_is_no_worse_than_hourly_means(spark, data_dir, targets):
     assert values(targets.files.read(forecast.FORECAST_ERRORS)) == [pytest.approx(errors)]
 
 
+def test_the_forecast_follows_a_sharp_daily_peak(spark, targets):
+    sales = [sale(time=datetime(2025, 3, day, 9)) for day in range(3, 15) for _ in range(100)]
+    rows = forecast.backtest(frame(spark, ARCHIVE, logged(sales)), targets.files).collect()
+    assert all(row.predicted_orders == pytest.approx(100 * (row.hour_start.hour == 9), abs=1) for row in rows)
+
+
 def test_the_forecast_ignores_rows_outside_training(spark, odd_shop, targets):
     archive = recorded(spark, odd_shop, ARCHIVE)
     training = archive.where("transactiondate BETWEEN '2025-03-03' AND '2025-03-15'")
-    assert_same_rows(*(forecast.backtest(rows, targets.files).drop("actual_orders").collect() for rows in (archive, training)))
+    forecasts = (forecast.backtest(rows, targets.files).drop("actual_orders").collect() for rows in (archive, training))
+    assert_same_rows(*forecasts)
 
 
 def test_recommendations_are_new_and_hit_about_as_often_as_best_sellers(spark, data_dir, targets):
@@ -92,8 +99,8 @@ def test_recommendations_are_new_and_hit_about_as_often_as_best_sellers(spark, d
     buyers = Counter(product for products in owned.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
 
-    offered = defaultdict(list)
-    for row in sorted(recommendations.recommend(recorded(spark, data_dir, STORED_TRANSACTIONS), targets.files).collect()):
+    offered, transactions = defaultdict(list), recorded(spark, data_dir, STORED_TRANSACTIONS)
+    for row in sorted(recommendations.recommend(transactions, targets.files).collect()):
         offered[row.customerid].append(row)
     model_hits = baseline_hits = 0
     for customer, products in owned.items():

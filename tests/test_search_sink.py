@@ -5,20 +5,22 @@ import json
 import urllib.error
 import urllib.request
 import uuid
+from datetime import UTC
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from tests.builders import frame, logged, sale
 from tillstream.schemas import MEMBERS, OVERALL_WINDOWS, TRANSACTION_INDEX
-from tillstream.sinks.search import DocumentsRefused, SearchSettings, SearchSink, post_bulk
+from tillstream.sinks.search import RequestRefused, SearchSettings, SearchSink, call_server
 
 settings = partial(SearchSettings, "https://search.invalid/", retry_wait_seconds=0)
 
 
-def save_request(folder: Path, _: SearchSettings, body: bytes) -> dict:
-    (folder / uuid.uuid4().hex).write_bytes(body)
+def save_request(folder: Path, _: SearchSettings, method: str, path: str, body: bytes) -> dict:
+    (folder / f"{method}-{path}-{uuid.uuid4().hex}").write_bytes(body)
     return answer(*[201] * (body.count(b"\n") // 2))
 
 
@@ -32,7 +34,7 @@ class ScriptedServer:
     def __init__(self, *answers):
         self.answers, self.requests = iter(answers), []
 
-    def __call__(self, _: SearchSettings, body: bytes) -> dict:
+    def __call__(self, _: SearchSettings, method: str, path: str, body: bytes) -> dict:
         self.requests.append(body)
         if isinstance(result := next(self.answers), Exception):
             raise result
@@ -44,15 +46,25 @@ def test_executors_post_each_ids_last_arrival_with_a_version(spark, tmp_path):
     sink = SearchSink(settings(names={"transactions": "sales-v2"}), partial(save_request, tmp_path))
     sink.write(TRANSACTION_INDEX, frame(spark, TRANSACTION_INDEX, sales))
 
-    lines = [json.loads(line) for request in tmp_path.iterdir() for line in request.read_bytes().splitlines()]
+    lines = [json.loads(line) for file in tmp_path.glob("POST-_bulk-*") for line in file.read_bytes().splitlines()]
     sent = {document["transactionId"]: (action["index"], document) for action, document in zip(lines[::2], lines[1::2])}
     action, document = sent["a"]
     assert len(lines) == 6
-    assert action == {"_index": "sales-v2", "_id": "a", "version": 1_742_212_801_000_000, "version_type": "external_gte"}
+    arrival_micros = sales[1]["arrived_at"].replace(tzinfo=UTC).timestamp() * 1e6
+    assert action == {"_index": "sales-v2", "_id": "a", "version": arrival_micros, "version_type": "external_gte"}
     assert document == {name: sales[1][name.lower()] for name in MEMBERS}
     assert all(0 < len(action["_id"]) <= 512 for action, _ in sent.values())
 
 
+def test_an_index_is_declared_once_with_the_date_as_text():
+    server = ScriptedServer(RequestRefused("resource_already_exists_exception"))
+    sink = SearchSink(settings(), server)
+    for _ in range(2):
+        sink.declare(TRANSACTION_INDEX)
+    (types,) = (json.loads(request)["mappings"]["properties"] for request in server.requests)
+    assert list(types) == list(MEMBERS) and types["transactionDate"]["type"] == "text"
+
+
 def test_requests_are_bounded_in_documents_and_bytes():
     server = ScriptedServer(answer(201, 201), answer(201), answer(201), answer(201))
     SearchSink(settings(batch_documents=2, batch_bytes=5), server).send([b"a", b"b", b"c", b"too long", b"d"])
@@ -73,7 +85,7 @@ def test_the_write_fails_when_retries_run_out():
 
 
 def test_a_refused_document_fails_the_write_at_once():
-    with pytest.raises(DocumentsRefused):
+    with pytest.raises(RequestRefused):
         SearchSink(settings(), ScriptedServer(answer(400))).send([b"a"])
 
 
@@ -83,19 +95,20 @@ def test_a_table_without_a_key_is_no_index(spark):
 
 
 def test_a_request_carries_address_and_login(monkeypatch):
-    requests = []
-    monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: requests.append(request) or io.BytesIO(b"{}"))
+    urlopen = Mock(return_value=io.BytesIO(b"{}"))
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     # The login is made up for the test.
-    post_bulk(settings(user="a", password="b"), b"body")
-    assert requests[0].full_url == "https://search.invalid/_bulk"
-    assert requests[0].get_header("Authorization") == "Basic YTpi"
+    call_server(settings(user="a", password="b"), "POST", "_bulk", b"body")
+    (request,) = urlopen.call_args.args
+    assert (request.method, request.full_url) == ("POST", "https://search.invalid/_bulk")
+    assert request.get_header("Authorization") == "Basic YTpi"
 
 
-@pytest.mark.parametrize(("status", "raised"), [(401, DocumentsRefused), (503, OSError)])
+@pytest.mark.parametrize(("status", "raised"), [(401, RequestRefused), (503, OSError)])
 def test_only_passing_http_errors_are_left_to_be_retried(monkeypatch, status, raised):
     def refuse(request, timeout):
-        raise urllib.error.HTTPError(request.full_url, status, "refused", {}, None)
+        raise urllib.error.HTTPError(request.full_url, status, "refused", {}, io.BytesIO(b"reason"))
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     with pytest.raises(raised):
-        post_bulk(settings(), b"body")
+        call_server(settings(), "POST", "_bulk", b"body")

@@ -26,8 +26,7 @@ def steps(spark) -> DataFrame:
     """Half of the rows have the same key."""
     chance = random.Random(1)
     keys = (chance.choice(["hot", f"key-{chance.randrange(300)}"]) for _ in range(ROWS))
-    rows = ({"key": key, "step": n, "amount": chance.choice([None, chance.randrange(n + 1)])} for n, key in enumerate(keys))
-    return frame(spark, STEPS, rows)
+    return frame(spark, STEPS, ((key, n, chance.choice([None, chance.randrange(n + 1)])) for n, key in enumerate(keys)))
 
 
 @pytest.fixture
@@ -60,7 +59,8 @@ def test_a_hot_key_is_cut_into_even_stretches(steps):
 
 def test_previous_rows_are_found_across_the_seams_of_a_hot_key(steps):
     plain = steps.withColumn("previous", F.lag(F.struct("amount")).over(Window.partitionBy("key").orderBy("step")))
-    assert values(skew.with_previous(steps, "key", ["step"], ["amount"], stretch_rows=1), *plain.columns) == values(plain)
+    in_stretches = skew.with_previous(steps, "key", ["step"], ["amount"], stretch_rows=1)
+    assert values(in_stretches, *plain.columns) == values(plain)
 
 
 def test_versions_of_a_hot_transaction_are_numbered_across_seams(spark):
@@ -85,10 +85,7 @@ def test_offset_runs_continue_across_blocks(spark):
 def test_a_packed_set_holds_exactly_its_positions(spark):
     everything = [(partition, 2**40 + offset) for partition in (0, 1) for offset in range(-70, 70)]
     members = random.Random(1).sample(everything, 140)
-    rows, packed = (
-        frame(spark, Table("positions", POSITION), (dict(zip(POSITION, position)) for position in positions))
-        for positions in (everything, members)
-    )
+    rows, packed = (frame(spark, Table("positions", POSITION), positions) for positions in (everything, members))
     assert values(except_positions(rows, pack_positions(packed)), *POSITION) == sorted({*everything} - {*members})
 
 

@@ -20,7 +20,8 @@ from tillstream.streaming.repeats import (
 
 
 def test_a_correction_moves_a_sale_and_leaves_no_rounding_error(archive, targets):
-    archive.send(sale("moved", productcategory=None), sale("mistyped", totalamount=1e20), sale("small", totalamount=0.1))
+    archive.send(sale("moved", productcategory=None))
+    archive.send(sale("mistyped", totalamount=1e20), sale("small", totalamount=0.1))
     archive.run(start_corrected_totals)
     archive.send(sale("moved", at(5)), sale("mistyped", transactiondate=None))
     archive.run(start_corrected_totals)
@@ -48,7 +49,8 @@ def test_a_transaction_counts_once_across_restarts(topic, targets):
     topic.run(start_deduplicated_totals)
     topic.send(sale("a", at(7)), sale("c", at(8)), sale("late", at(1)), sale("b", at(10, 15)))
     topic.run(start_deduplicated_totals)
-    assert values(targets.database.read(DEDUPLICATED_WINDOWS)) == [(NOON, "kitchen", 1, 10.0), (at(5), "kitchen", 2, 20.0)]
+    windows = values(targets.database.read(DEDUPLICATED_WINDOWS))
+    assert windows == [(NOON, "kitchen", 1, 10.0), (at(5), "kitchen", 2, 20.0)]
     assert values(targets.files.read(DISCARDED_REPEATS)) == [("a", 2), ("b", 1)]
 
 

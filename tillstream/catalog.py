@@ -6,14 +6,25 @@ from importlib import import_module
 from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import jobs, models, plans, streaming
-from tillstream.jobs import aggregation, archiving, intake, publishing, repair, supervisor, transactions
+from tillstream.jobs import (
+    aggregation,
+    archiving,
+    cutover,
+    intake,
+    publishing,
+    repair,
+    supervisor,
+    takeover,
+    transactions,
+)
 from tillstream.models import anomalies
 from tillstream.plans import backfill
 from tillstream.schemas import Table
 from tillstream.sinks.targets import Targets
-from tillstream.sources.recorded import ARCHIVE, MESSAGES, STORED_TRANSACTIONS
+from tillstream.sources.recorded import ARCHIVE, MESSAGES, OFFSET_COMMITS, STORED_TRANSACTIONS
 from tillstream.streaming import alerts, corrections, customers, health, leaders, repeats, totals
 from tillstream.streaming.runner import Job
 
@@ -53,11 +64,18 @@ SALES_JOBS: dict[str, Job] = {
     "spike-watch": alerts.start_spike_watch,
 }
 
-# Batch work on the targets, each with the layout of the files that it reads.
-TASKS: dict[str, tuple[Task, Table]] = {
+# Jobs on messages that start from a Parquet table of the given layout.
+HANDOVER_JOBS: dict[str, tuple[Callable[..., StreamingQuery], Table]] = {
+    "cutover": (cutover.start_cutover, ARCHIVE),
+    "takeover": (takeover.start_group_takeover, OFFSET_COMMITS),
+}
+
+# Batch work on the targets, each with the layout of its Parquet input; none for lines of text.
+TASKS: dict[str, tuple[Task, Table | None]] = {
     "backfill-transactions": (backfill.backfill_transactions, ARCHIVE),
     "backfill-windows": (backfill.backfill_windows, ARCHIVE),
     "rebuild-index": (backfill.rebuild_index_files, ARCHIVE),
+    "replay-lines": (backfill.replay_lines, None),
     "refill-topic": (publishing.refill_topic, STORED_TRANSACTIONS),
     "repair": (repair.repair_messages, intake.QUARANTINE),
     "strict-load": (intake.load_until_malformed, MESSAGES),

@@ -2,20 +2,23 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import catalog
 from tillstream.jobs.supervisor import DELIVERY_JOBS, JobsFailed, Supervisor
+from tillstream.schemas import Table
 from tillstream.servers import Servers
 from tillstream.session import build_session
 from tillstream.sinks.console import ConsoleSink
 from tillstream.sources.consumer import EARLIEST, FLUSH_INTERVAL, LATEST, Consumer, Source
 from tillstream.sources.decoded import DecodedSource
 from tillstream.sources.folder import FolderSource
+from tillstream.sources.lines import read_lines
 from tillstream.sources.recorded import ARCHIVE, MESSAGES
 from tillstream.streaming.monitoring import ProgressLog
 from tillstream.streaming.runner import Job
@@ -57,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     source = stream.add_mutually_exclusive_group()
     source.add_argument("--messages", help="read this Parquet folder of messages instead of the broker")
     source.add_argument("--archive", help="read this Parquet folder of typed sales instead of the broker")
+    stream.add_argument("--input", help="the archive for cutover, or the offset commits for takeover")
     stream.add_argument("--files-per-batch", type=int, help="bound the batches taken from a folder")
     pace = stream.add_mutually_exclusive_group()
     pace.add_argument("--interval", type=_seconds, default=FLUSH_INTERVAL, help="seconds between batches")
@@ -66,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
 
     task = commands.add_parser("task", parents=[targets], help="run a maintenance task on the targets")
     task.add_argument("task", choices=catalog.TASKS)
-    task.add_argument("--input", required=True, help="the Parquet file or folder to work from")
+    task.add_argument("--input", required=True, help="the file or folder to work from")
     task.set_defaults(run=_task)
 
     query = commands.add_parser("query", help="run a query over a folder of recorded tables")
@@ -92,6 +96,7 @@ def _list(options: argparse.Namespace) -> None:
     sections = {
         "Jobs on messages": catalog.MESSAGE_JOBS,
         "Jobs on messages or an archive": catalog.SALES_JOBS,
+        "Jobs on messages that need --input": {name: job for name, (job, _) in catalog.HANDOVER_JOBS.items()},
         "Tasks": {name: task for name, (task, _) in catalog.TASKS.items()},
         "Queries": catalog.queries(),
     }
@@ -104,7 +109,7 @@ def _list(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     jobs, names = _jobs(options), options.jobs or DELIVERY_JOBS
     if unknown := set(names) - set(jobs):
-        raise UsageError(f"this source has no job {sorted(unknown)}; choose from {', '.join(jobs)}")
+        raise UsageError(f"these arguments allow no job {sorted(unknown)}; choose from {', '.join(jobs)}")
     if not (options.messages or options.archive or options.servers.broker):
         raise UsageError("name a source: --messages, --archive or a broker in --servers")
 
@@ -125,13 +130,25 @@ def _jobs(options: argparse.Namespace) -> dict[str, Job]:
     if options.archive:
         return catalog.SALES_JOBS
     jobs = catalog.MESSAGE_JOBS | {name: _decoding(job) for name, job in catalog.SALES_JOBS.items()}
-    return jobs | {"raw": partial(jobs["raw"], console=ConsoleSink())} if options.print else jobs
+    if options.input:
+        jobs |= {name: _given(job, options.input, layout) for name, (job, layout) in catalog.HANDOVER_JOBS.items()}
+    if options.print:
+        jobs["raw"] = partial(jobs["raw"], console=ConsoleSink())
+    return jobs
 
 
 def _decoding(job: Job) -> Job:
     return lambda messages, consumer, targets: job(DecodedSource(messages), consumer, targets)
 
 
+def _given(job: Callable[..., StreamingQuery], path: str, layout: Table) -> Job:
+    return lambda source, consumer, targets: job(source, consumer, targets, _read(source.spark, path, layout))
+
+
+def _read(spark: SparkSession, path: str, layout: Table | None) -> DataFrame:
+    return FolderSource(spark, path, layout).read() if layout else read_lines(spark, path)
+
+
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     if options.archive:
         return FolderSource(spark, options.archive, ARCHIVE, options.files_per_batch)
@@ -143,7 +160,7 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
 def _task(options: argparse.Namespace) -> None:
     spark = build_session()
     task, layout = catalog.TASKS[options.task]
-    report = task(FolderSource(spark, options.input, layout).read(), options.servers.targets(spark, options.folder))
+    report = task(_read(spark, options.input, layout), options.servers.targets(spark, options.folder))
     if report is not None:
         report.show()
 

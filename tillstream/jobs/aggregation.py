@@ -26,7 +26,8 @@ def start_aggregation_job(
     Messages that are malformed or undated are kept aside; sales for a closed window are dropped.
     """
     messages = source.stream(consumer)
-    return _start_windows(dated_sales(messages, WINDOW_FIELDS), undated_messages(messages), consumer, targets, windowing)
+    sales, rejects = dated_sales(messages, WINDOW_FIELDS), undated_messages(messages)
+    return _start_windows(sales, rejects, consumer, targets, windowing)
 
 
 def start_guarded_aggregation(

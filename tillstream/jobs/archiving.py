@@ -19,14 +19,17 @@ ARCHIVE_REJECTS = reject_table("archive_rejects")
 def start_archive_job(source: Source, consumer: Consumer, targets: Targets) -> StreamingQuery:
     """Save each well-formed message once, in the folder of its event day, however late it came.
 
-    Rebalancing gathers a day's stragglers into one file and splits a busy day over many tasks.
+    Sales that arrive on their own day are written where they were read. Only the stragglers are
+    shuffled, so that they do not leave a tiny file per task in every older day.
     """
 
     def save(batch: DataFrame, write_id: str) -> None:
         sales = accepted(batch).withColumn("event_day", F.col("event_time").cast("date"))
+        same_day = F.col("event_day").eqNullSafe(F.col("arrived_at").cast("date"))
+        stragglers = sales.where(~same_day).hint("rebalance", "event_day")
         write_all(
             write_id,
-            (targets.files, DAILY_ARCHIVE, sales.hint("rebalance", "event_day")),
+            (targets.files, DAILY_ARCHIVE, sales.where(same_day).union(stragglers)),
             (targets.files, ARCHIVE_REJECTS, rejected(batch)),
         )
 

@@ -12,7 +12,14 @@ from tillstream.operators.columns import timed
 from tillstream.operators.decode import dated_sales
 from tillstream.operators.keyed import join_nullable, without_copies
 from tillstream.operators.positions import POSITION_SET, except_positions, pack_positions, still_held
-from tillstream.operators.windows import Windowing, closed_windows, id_marker, merged_totals, order_totals, window_totals
+from tillstream.operators.windows import (
+    Windowing,
+    closed_windows,
+    id_marker,
+    merged_totals,
+    order_totals,
+    window_totals,
+)
 from tillstream.schemas import CATEGORY_WINDOWS, ORDER_TOTALS, TIME, Table
 from tillstream.sinks.targets import Targets, write_all
 from tillstream.sources.consumer import EARLIEST, Consumer, Source

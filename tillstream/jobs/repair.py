@@ -79,5 +79,5 @@ def repair_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = undated_messages(recorded(spark, data_dir, MESSAGES))
     repair_messages(BEYOND_REPAIR.conform(rejects), targets)
     numbers = map(str.lower, NUMBER_MEMBERS)
-    recovered = targets.files.read(RECOVERED)
-    return recovered.selectExpr(*POSITION, "transactionid", *numbers, "transactiondate AS transactiondatetime", *_REPAIRS)
+    recovered = targets.files.read(RECOVERED).withColumnRenamed("transactiondate", "transactiondatetime")
+    return recovered.select(*POSITION, "transactionid", *numbers, "transactiondatetime", *_REPAIRS)

@@ -4,7 +4,6 @@ The rhythm is a harmonic regression. Over whole days its least-squares coefficie
 so all categories are fitted at once by one aggregation, and hours without orders need no rows.
 """
 
-import math
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +23,8 @@ TRAINING_START = date(2025, 3, 3)
 TRAINING_DAYS = 12
 FORECAST_DAYS = 2
 
-HARMONICS = 6
+# Twelve waves can follow any pattern of 24 hours; those that the data does not support fade out.
+HARMONICS = 12
 # A kind of day needs about this many orders before its own level outweighs the overall one.
 LEVEL_PRIOR_ORDERS = 20
 
@@ -59,10 +59,12 @@ def fit_demand(hours: DataFrame, start: date, days: int) -> DataFrame:
 
 
 def _fit(hours: DataFrame, days: int, weekend_days: int) -> DataFrame:
+    # The shortest wave merely alternates from hour to hour, which halves its coefficient.
+    scales = {k: 2 if k < HARMONICS else 1 for k in range(1, HARMONICS + 1)}
     waves = ", ".join(
-        f"struct(2 * sum(orders * cos({k} * {_ANGLE})) / sum(orders) AS cosine,"
-        f" 2 * sum(orders * sin({k} * {_ANGLE})) / sum(orders) AS sine)"
-        for k in range(1, HARMONICS + 1)
+        f"struct({scale} * sum(orders * cos({k} * {_ANGLE})) / sum(orders) AS cosine,"
+        f" {scale} * sum(orders * sin({k} * {_ANGLE})) / sum(orders) AS sine)"
+        for k, scale in scales.items()
     )
     sums = hours.groupBy("productcategory").agg(
         F.sum("orders").alias("total"),
@@ -75,8 +77,8 @@ def _fit(hours: DataFrame, days: int, weekend_days: int) -> DataFrame:
         return total / (24 * days) * (orders + LEVEL_PRIOR_ORDERS) / (total * own_days / days + LEVEL_PRIOR_ORDERS)
 
     def shrink(wave: Column) -> Column:
-        """Chance alone gives a wave the power 4 / total, so only the power beyond that is kept."""
-        power, chance = wave["cosine"] ** 2 + wave["sine"] ** 2, 4 / total
+        """Chance alone seldom gives a wave more power than 8 / total, so only the power beyond that is kept."""
+        power, chance = wave["cosine"] ** 2 + wave["sine"] ** 2, 8 / total
         kept = 1 - chance / F.greatest(power, chance)
         return F.struct((wave["cosine"] * kept).alias("cosine"), (wave["sine"] * kept).alias("sine"))
 

@@ -15,7 +15,8 @@ WITH objects AS (
            map_from_entries(list((name, text)) FILTER (name IS NOT NULL)) AS member,
            coalesce(bool_and(CASE
                WHEN kind = 'NULL' THEN true
-               WHEN name = 'productQuantity' THEN kind IN ('BIGINT', 'UBIGINT') AND try_cast(text AS INTEGER) IS NOT NULL
+               WHEN name = 'productQuantity'
+                   THEN kind IN ('BIGINT', 'UBIGINT') AND try_cast(text AS INTEGER) IS NOT NULL
                WHEN name IN ('productPrice', 'totalAmount')
                    THEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(try_cast(text AS DOUBLE))
            END), true) AS numbers_fit

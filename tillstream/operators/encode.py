@@ -12,13 +12,18 @@ from tillstream.schemas import FIELDS, MEMBERS, MONEY, RELATIONAL_FIELDS
 _MEMBER_OF = {member.lower(): member for member in (*MEMBERS, "transactionDatetime")}
 
 
+def member_name(column: str) -> str:
+    """A column's name in JSON: a sales field is spelled as producers spell it."""
+    return _MEMBER_OF.get(column, column)
+
+
 def json_object(columns: Mapping[str, str], time_format: str = MESSAGE_TIME_FORMAT) -> Column:
-    """One line of JSON with a member per column, sales fields spelled as producers spell them.
+    """One line of JSON with a member per column.
 
     Nulls are written out, and so are non-finite doubles, which JSON cannot express, as null.
     """
     members = [
-        (finite(F.col(name)) if kind == "double" else F.col(name)).alias(_MEMBER_OF.get(name, name))
+        (finite(F.col(name)) if kind == "double" else F.col(name)).alias(member_name(name))
         for name, kind in columns.items()
     ]
     options = {"ignoreNullFields": "false", "timestampNTZFormat": time_format}

@@ -16,7 +16,8 @@ TRANSACTION_HISTORY = Table("transaction_history", {**_VALIDITY, **_VALUES})
 
 def versions(archive: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
     """One row per version. A retry adds to its `sends`; any changed field starts the next one."""
-    rows = archive.where("transactionid IS NOT NULL").select("transactionid", *ARRIVAL, F.struct(*_VALUES).alias("sale"))
+    sale = F.struct(*_VALUES).alias("sale")
+    rows = archive.where("transactionid IS NOT NULL").select("transactionid", *ARRIVAL, sale)
     ordinary, hot = split_hot_keys(rows, "transactionid", list(ARRIVAL), stretch_rows)
     history = _versions_within(ordinary, "transactionid")
     if hot is not None:

@@ -114,7 +114,8 @@ def closing_delays(archive: DataFrame, delay: timedelta = WATERMARK_DELAY) -> Da
     reached = floor_time(event_time - interval(delay), WINDOW_SIZE).alias("reached")
     pieces = timed(archive).groupBy("log_partition", window, reached).agg(F.min("arrived_at").alias("arrived_at"))
     marks = pieces.selectExpr(
-        "log_partition", "stack(2, event_hour, true, NULL, reached, false, arrived_at) AS (event_hour, used, reached_at)"
+        "log_partition",
+        "stack(2, event_hour, true, NULL, reached, false, arrived_at) AS (event_hour, used, reached_at)"
     )
     windows = marks.groupBy("log_partition", "event_hour").agg(
         F.max("used").alias("used"), F.min("reached_at").alias("reached_at")

@@ -48,9 +48,9 @@ def group_lag(commits: DataFrame, messages: DataFrame, block_time: timedelta = B
     Commits and arrivals are laid on one time line per log partition, along which the end offset is
     carried forward; that avoids pairing each commit with all earlier messages.
     """
-    commits = commits.distinct()
+    commits = commits.distinct().withColumn("at", F.col("committed_at"))
     next_messages = messages.selectExpr("log_partition", "log_offset AS next_offset", "arrived_at AS waiting_since")
-    marks = commits.join(next_messages, ["log_partition", "next_offset"], "left").withColumn("at", F.col("committed_at"))
+    marks = commits.join(next_messages, ["log_partition", "next_offset"], "left")
     arrivals = messages.groupBy("log_partition", F.col("arrived_at").alias("at"))
     arrivals = arrivals.agg((F.max("log_offset") + 1).alias("reached"))
     # Arrivals have no group and nulls sort first, so a commit sees the arrivals of its own instant.

@@ -8,7 +8,8 @@ WITH RECURSIVE clipping AS (
     SELECT transactionid, productid, currency, productprice, cents, pass + 1,
            (n * cents - total) * (n * cents - total) * (n - 1) > 9 * n * (n * squares - total * total)
     FROM (
-        SELECT *, count(*) OVER product AS n, sum(cents) OVER product AS total, sum(cents * cents) OVER product AS squares
+        SELECT *, count(*) OVER product AS n, sum(cents) OVER product AS total,
+               sum(cents * cents) OVER product AS squares
         FROM clipping
         WHERE NOT removed AND pass < 5
         WINDOW product AS (PARTITION BY productid, currency)

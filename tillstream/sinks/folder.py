@@ -95,9 +95,10 @@ class FolderStore:
         return [self._commit_folder(table, commit) for commit in self._live(table)]
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders that new readers no longer open."""
+        """The folders that new readers no longer open. A replay may need the last write, so it stays."""
         commits = self._commits(table)
-        return [self._commit_folder(table, commit) for commit in commits[: _first_live(commits)]]
+        older = (commit for commit in commits[: _first_live(commits)] if commit.number < commits[-1].number)
+        return [self._commit_folder(table, commit) for commit in older]
 
     def _merge(self, table: Table, commits: list[_Commit]) -> DataFrame:
         columns = {**table.written_columns, "commit": "string"}

@@ -18,13 +18,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import epoch_micros
-from tillstream.operators.encode import bulk_action, json_object
+from tillstream.operators.encode import bulk_action, json_object, member_name
 from tillstream.operators.keyed import winning_arrivals
-from tillstream.schemas import Keep, Table
+from tillstream.schemas import TIME, Keep, Table
 from tillstream.sinks.retry import with_retries
 
 MAX_ID_BYTES = 512
 
+_BULK = "_bulk"
+# Text can be searched by word, and grouped by its exact value through `<field>.keyword`.
+_FIELD_TYPES = {
+    "string": {"type": "text", "fields": {"keyword": {"type": "keyword", "ignore_above": 256}}},
+    "int": {"type": "integer"},
+    "bigint": {"type": "long"},
+    "double": {"type": "double"},
+    TIME: {"type": "date"},
+}
+
 
 @dataclass(frozen=True)
 class SearchSettings:
@@ -41,40 +51,58 @@ class SearchSettings:
     names: Mapping[str, str] = field(default_factory=dict)
 
 
-class DocumentsRefused(RuntimeError):
+class RequestRefused(RuntimeError):
     """The server refused a request or a document for a reason that waiting will not cure."""
 
 
-def post_bulk(settings: SearchSettings, body: bytes) -> dict:
-    """Send one bulk request and return the answer."""
-    headers = {"Content-Type": "application/x-ndjson"}
+def call_server(settings: SearchSettings, method: str, path: str, body: bytes) -> dict:
+    """Send one request and return the answer."""
+    headers = {"Content-Type": "application/x-ndjson" if path == _BULK else "application/json"}
     if settings.user:
         login = base64.b64encode(f"{settings.user}:{settings.password or ''}".encode()).decode()
         headers["Authorization"] = f"Basic {login}"
-    request = urllib.request.Request(f"{settings.url.rstrip('/')}/_bulk", body, headers)
+    request = urllib.request.Request(f"{settings.url.rstrip('/')}/{path}", body, headers, method=method)
     try:
         with urllib.request.urlopen(request, timeout=settings.timeout_seconds) as response:
             return json.load(response)
     except urllib.error.HTTPError as error:
         if _may_pass(error.code):
             raise
-        raise DocumentsRefused(f"bulk request refused with status {error.code}") from error
+        raise RequestRefused(f"{method} {path} got status {error.code}: {error.read().decode()}") from error
 
 
 @dataclass(frozen=True)
 class SearchSink:
-    """A search server. Another `post` can bring a client with its own kind of authentication."""
+    """A search server. Another `call` can bring a client with its own kind of authentication."""
 
     settings: SearchSettings
-    post: Callable[[SearchSettings, bytes], dict] = post_bulk
+    call: Callable[[SearchSettings, str, str, bytes], dict] = call_server
+    _declared: set[str] = field(default_factory=set, init=False, repr=False)
 
     def write(self, table: Table, rows: DataFrame, write_id: str | None = None) -> None:
         if len(table.key) != 1 or table.keep is Keep.FIRST_ARRIVAL or table.deletes:
             raise ValueError(f"{table.name} is not an index: one key column whose latest row counts")
+        self.declare(table)
         documents = winning_arrivals(table.conform(rows), table)
         entry = F.concat(self._action(table), F.lit("\n"), json_object(table.columns), F.lit("\n"))
         documents.select(entry.cast("binary")).foreachPartition(lambda part: self.send(row[0] for row in part))
 
+    def declare(self, table: Table) -> None:
+        """Create the index with the table's types, unless it exists.
+
+        Left to guess, the server would take the date text for a date and refuse every misspelled one.
+        """
+        if table.name in self._declared:
+            return
+        types = {member_name(name): _FIELD_TYPES[kind] for name, kind in table.columns.items()}
+        body = json.dumps({"mappings": {"properties": types}}).encode()
+        try:
+            self._retrying(lambda: self.call(self.settings, "PUT", self._index(table), body))
+        except RequestRefused as refusal:
+            if "resource_already_exists_exception" not in str(refusal):
+                raise
+        self._declared.add(table.name)
+
     def send(self, entries: Iterable[bytes]) -> None:
         """Post entries, each an action line and a document line, in requests of bounded size."""
         for request in _requests(entries, self.settings):
@@ -82,13 +110,19 @@ class SearchSink:
 
     def _send_request(self, pending: list[bytes]) -> None:
         def attempt() -> None:
-            items = self.post(self.settings, b"".join(pending))["items"]
+            items = self.call(self.settings, "POST", _BULK, b"".join(pending))["items"]
             pending[:] = [entry for entry, item in zip(pending, items, strict=True) if _must_resend(item["index"])]
             if pending:
                 raise ConnectionError(f"the server was too busy for {len(pending)} documents")
 
+        self._retrying(attempt)
+
+    def _retrying(self, attempt: Callable[[], object]) -> None:
         with_retries(attempt, (OSError, HTTPException), self.settings.retries, self.settings.retry_wait_seconds)
 
+    def _index(self, table: Table) -> str:
+        return self.settings.names.get(table.name, table.name)
+
     def _action(self, table: Table) -> Column:
         key = F.col(table.key[0])
         # The server takes neither empty nor very long ids; the document keeps the key as it was.
@@ -98,7 +132,7 @@ class SearchSink:
         if table.by_arrival:
             version = F.greatest(epoch_micros(F.col("arrived_at")), F.lit(0))
             details = [version.alias("version"), F.lit("external_gte").alias("version_type")]
-        return bulk_action(self.settings.names.get(table.name, table.name), document_id, *details)
+        return bulk_action(self._index(table), document_id, *details)
 
 
 def _requests(entries: Iterable[bytes], settings: SearchSettings) -> Iterator[list[bytes]]:
@@ -120,7 +154,7 @@ def _must_resend(result: Mapping) -> bool:
         return False
     if _may_pass(status):
         return True
-    raise DocumentsRefused(f"document {result.get('_id')!r} refused: {result.get('error')}")
+    raise RequestRefused(f"document {result.get('_id')!r} refused: {result.get('error')}")
 
 
 def _may_pass(status: int) -> bool:

@@ -34,7 +34,7 @@ BURST_ALERTS = Table(
     key=("customerid", "alert_time"),
 )
 
-_PURCHASES = Table("purchases", {"customerid": "string", "transactionid": "string", "micros": "bigint"})
+PURCHASES = Table("purchases", {"customerid": "string", "transactionid": "string", "micros": "bigint"})
 
 
 def start_spike_watch(
@@ -72,9 +72,9 @@ def start_burst_watch(
     slot = _slot(span_micros)
 
     def alert(batch: DataFrame, write_id: str) -> None:
-        earlier = state.read(_PURCHASES)
-        state.write(_PURCHASES, batch, write_id)
-        new = state.written_by(_PURCHASES, write_id)
+        earlier = state.read(PURCHASES)
+        state.write(PURCHASES, batch, write_id)
+        new = state.written_by(PURCHASES, write_id)
         around = new.select("customerid", F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"))
         nearby = matching(earlier.withColumn("slot", slot), around, ["customerid", "slot"]).drop("slot")
         purchases = new.withColumn("is_new", F.lit(True)).unionByName(nearby.withColumn("is_new", F.lit(False)))
@@ -83,7 +83,7 @@ def start_burst_watch(
 
     rows = timed(sales.stream(consumer).where("customerid IS NOT NULL AND transactionid IS NOT NULL"))
     purchases = rows.withColumn("micros", epoch_micros(F.col("event_time")))
-    return start_stream(_PURCHASES.conform(purchases), consumer, alert, single_pass=True)
+    return start_stream(PURCHASES.conform(purchases), consumer, alert, single_pass=True)
 
 
 def _trailing_purchases(purchases: DataFrame, span_micros: int) -> DataFrame:
@@ -92,7 +92,7 @@ def _trailing_purchases(purchases: DataFrame, span_micros: int) -> DataFrame:
     Time is cut into slots as long as the span, and a task sees one customer's slot together with
     the one before, at one row per instant. That bounds its work even for a shared account.
     """
-    distinct = purchases.groupBy(*_PURCHASES.columns).agg(F.max("is_new").alias("is_new"))
+    distinct = purchases.groupBy(*PURCHASES.columns).agg(F.max("is_new").alias("is_new"))
     moments = distinct.groupBy("customerid", "micros").agg(F.count("*").alias("sold"), F.max("is_new").alias("is_new"))
     slot = _slot(span_micros)
     in_order = Window.partitionBy("customerid", "slot").orderBy("micros")

@@ -21,8 +21,8 @@ from tillstream.streaming.runner import run_backlog, start_stream
 
 _GROUP = ("event_hour", "productcategory")
 _VERSION = {**ARRIVAL, "event_hour": TIME, "productcategory": "string", "totalamount": "double"}
-_LEDGER = Table("ledger", {"transactionid": "string", **_VERSION, "taken_back": "boolean"})
 
+LEDGER = Table("ledger", {"transactionid": "string", **_VERSION, "taken_back": "boolean"})
 CORRECTED_WINDOWS = Table("corrected_windows", CATEGORY_WINDOWS.columns, _GROUP, deletes=True)
 
 
@@ -34,8 +34,8 @@ def start_corrected_totals(sales: Source, consumer: Consumer, targets: Targets)
     state = consumer.tables(sales.spark)
 
     def correct(batch: DataFrame, write_id: str) -> None:
-        state.write(_LEDGER, _ledger_entries(batch, state.read(_LEDGER)), write_id)
-        totals = _recount(state.read(_LEDGER), state.written_by(_LEDGER, write_id))
+        state.write(LEDGER, _ledger_entries(batch, state.read(LEDGER)), write_id)
+        totals = _recount(state.read(LEDGER), state.written_by(LEDGER, write_id))
         targets.database.write(CORRECTED_WINDOWS, totals, write_id)
 
     rows = with_event_time(sales.stream(consumer).where("transactionid IS NOT NULL"))

@@ -47,7 +47,7 @@ SESSIONS = Table(
     },
 )
 
-_COUNTED_POSITIONS = Table("counted_positions", POSITION_SET)
+COUNTED_POSITIONS = Table("counted_positions", POSITION_SET)
 
 
 def start_profiles(sales: Source, consumer: Consumer, targets: Targets) -> StreamingQuery:
@@ -61,7 +61,7 @@ def start_profiles(sales: Source, consumer: Consumer, targets: Targets) -> Strea
 
     def update(batch: DataFrame, write_id: str) -> None:
         positions = pack_positions(batch)
-        counted = merge_position_sets(matching(state.read(_COUNTED_POSITIONS), positions, ["log_partition", "word"]))
+        counted = merge_position_sets(matching(state.read(COUNTED_POSITIONS), positions, ["log_partition", "word"]))
         purchases = except_positions(batch.distinct(), counted).selectExpr(
             *PROFILES.key,
             "nvl2(transactionid, 1L, 0L) AS num_orders",
@@ -73,7 +73,7 @@ def start_profiles(sales: Source, consumer: Consumer, targets: Targets) -> Strea
         )
         stored = matching(targets.database.read(PROFILES), batch, ["customerid"])
         targets.database.write(PROFILES, _merge_profiles(purchases.unionByName(stored)), write_id)
-        state.write(_COUNTED_POSITIONS, positions, write_id)
+        state.write(COUNTED_POSITIONS, positions, write_id)
 
     rows = timed(sales.stream(consumer).where("customerid IS NOT NULL"))
     amount = cents(F.col("totalamount")).alias("amount")

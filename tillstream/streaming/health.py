@@ -19,14 +19,14 @@ from tillstream.sources.recorded import MESSAGES
 from tillstream.streaming.runner import run_backlog, start_stream, writing_to
 
 _HEALTH_COUNTS = ("messages", "value_bytes", "malformed", "no_id", "no_time", "wrong_key", "delayed")
-_DELAY_PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+_PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 FEED_HEALTH = Table(
     "feed_health", {"arrival_window": TIME, **dict.fromkeys(_HEALTH_COUNTS, "bigint")}, key=("arrival_window",)
 )
 ARRIVAL_DELAYS = Table(
     "arrival_delays",
-    {"arrival_hour": TIME, "messages": "bigint", "max_delay_ms": "bigint", **dict.fromkeys(_DELAY_PERCENTILES, "double")},
+    {"arrival_hour": TIME, "messages": "bigint", "max_delay_ms": "bigint", **dict.fromkeys(_PERCENTILES, "double")},
     key=("arrival_hour",),
 )
 
@@ -50,12 +50,12 @@ def start_feed_health(messages: Source, consumer: Consumer, targets: Targets) ->
 
 
 def start_arrival_delays(messages: Source, consumer: Consumer, targets: Targets) -> StreamingQuery:
-    """Per hour, how long sales took to reach the topic, to judge the watermark's delay."""
+    """Per hour, how long sales took to reach the topic, to check the watermark's delay."""
     sales = dated_sales(messages.stream(consumer), fields=())
     delay = elapsed(F.col("event_time"), floor_time(F.col("arrived_at"), MILLISECOND))
     delays = sales.select(period_start("arrived_at", HOUR).alias("arrival_hour"), delay.alias("delay"))
     hours = delays.groupBy("arrival_hour").agg(
-        F.count("*").alias("messages"), F.max("delay").alias("max_delay_ms"), *percentiles("delay", _DELAY_PERCENTILES)
+        F.count("*").alias("messages"), F.max("delay").alias("max_delay_ms"), *percentiles("delay", _PERCENTILES)
     )
     return start_stream(hours, consumer, writing_to(targets.database, ARRIVAL_DELAYS), "update")
 
