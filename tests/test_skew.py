@@ -29,12 +29,17 @@ def steps(spark) -> DataFrame:
     return frame(spark, STEPS, ((key, n, chance.choice([None, chance.randrange(n + 1)])) for n, key in enumerate(keys)))
 
 
+@pytest.fixture(autouse=True)
+def eight_tasks(configure):
+    """With fewer, a key that holds half of the rows would not count as hot."""
+    configure("spark.sql.shuffle.partitions", "8")
+
+
 @pytest.fixture
 def nothing_fits_broadcast(configure, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.shuffle.partitions", "8")
 
 
 def plan(rows: DataFrame, capsys) -> str:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.columns import sale_day
-from tillstream.schemas import Table, ddl
-from tillstream.session import cached, materialize
+from tillstream.schemas import Table
+from tillstream.session import materialize
 from tillstream.sinks.folder import FolderStore
 from tillstream.sinks.targets import Targets
 from tillstream.sources.recorded import STORED_TRANSACTIONS, recorded
@@ -33,14 +33,16 @@ def buying_habits(transactions: DataFrame) -> DataFrame:
 def learn_segments(habits: DataFrame, models: FolderStore, segments: int = 5) -> None:
     """Save the centres of up to that many segments; fewer if there are fewer different customers."""
     # Habits come from small whole numbers, so very many customers share the same point.
-    with cached(habits.groupBy(*FEATURES).agg(F.count("*").alias("customers"))) as points:
-        centres = points.select(*FEATURES).take(segments + 1)
-        if len(centres) > segments:
-            # Each seeding step finds at least one new point, and the fit fails with fewer seeds than segments.
-            k_means = KMeans(k=segments, weightCol="customers", initSteps=segments - 1, maxIter=50, tol=0.01, seed=0)
-            centres = k_means.fit(points.withColumn("features", array_to_vector(F.array(*FEATURES)))).clusterCenters()
-    numbered = [(segment, *map(float, centre)) for segment, centre in enumerate(sorted(map(tuple, centres)))]
-    models.replace(SEGMENT_CENTRES, habits.sparkSession.createDataFrame(numbered, ddl(SEGMENT_CENTRES.columns)))
+    points = materialize(habits.groupBy(*FEATURES).agg(F.count("*").alias("customers")))
+    centres = points.select(*FEATURES).take(segments + 1)
+    if len(centres) > segments:
+        # The fit fails with fewer seeds than segments, and a seeding step may find just one.
+        k_means = KMeans(k=segments, weightCol="customers", initSteps=segments - 1, maxIter=50, tol=0.01, seed=0)
+        centres = k_means.fit(points.withColumn("features", array_to_vector(F.array(*FEATURES)))).clusterCenters()
+    in_order = F.lit(sorted(list(map(float, centre)) for centre in centres)).cast("array<array<double>>")
+    numbered = habits.sparkSession.tvf.posexplode(in_order).toDF("segment", "centre")
+    coordinates = {name: F.col("centre")[place] for place, name in enumerate(FEATURES)}
+    models.replace(SEGMENT_CENTRES, numbered.withColumns(coordinates))
 
 
 def assign_segments(habits: DataFrame, models: FolderStore) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillstream.session import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-STRETCH_ROWS = 100_000
+STRETCH_ROWS = 20_000
 
-_SALTS_PER_TASK = 4
-_SAMPLED_ROWS_PER_STRETCH = 200
+# Salts and stretches are hashed to tasks, which evens out only if there are several for each.
+_PIECES_PER_TASK = 4
+_SAMPLED_ROWS_OF_HOT_KEY = 200
 _COMBINE = {F.max: F.greatest, F.sum: lambda left, right: F.coalesce(left + right, left, right)}
 
 
@@ -30,7 +31,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS_PER_TASK * _tasks(rows))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_PIECES_PER_TASK * _tasks(rows))))
     repeated = salted.select(*key, "_salt").distinct().join(lookup, list(key))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
@@ -79,20 +80,20 @@ def split_hot_keys(
     that tie in `order` must be copies, and as no cut could part those, a hot key's are folded.
     A sample only decides which keys are cut, so no result depends on it.
     """
+    # A hot key has more rows than a task's fair share, so there are fewer of them than tasks.
     total = rows.count()
-    stretch_rows = max(stretch_rows, total // (4 * _tasks(rows)))
-    if total <= stretch_rows:
+    hot_rows = max(stretch_rows, total // _tasks(rows))
+    if total <= hot_rows:
         return rows, None
 
-    # A hot key holds at least a quarter of a task's share, so there are about four per task at most.
-    fraction = min(1.0, _SAMPLED_ROWS_PER_STRETCH / stretch_rows)
+    fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / hot_rows)
     sampled = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    sampled_rows = dict(sampled.where(F.col("count") > stretch_rows * fraction).collect())
+    sampled_rows = dict(sampled.where(F.col("count") > hot_rows * fraction).collect())
     if not sampled_rows:
         return rows, None
 
     is_hot = F.col(key).isin(*sampled_rows)
-    stretches = int(sum(sampled_rows.values()) / fraction / stretch_rows) + 1
+    stretches = int(sum(sampled_rows.values()) / fraction / max(stretch_rows, hot_rows // _PIECES_PER_TASK)) + 1
     return rows.where(~is_hot), in_stretches(rows.where(is_hot).distinct(), [key, *order], stretches)
 
 

@@ -11,8 +11,8 @@ from tillstream.operators.skew import over_earlier_rows
 from tillstream.schemas import POSITION
 from tillstream.sources.recorded import ARCHIVE, MESSAGES, OFFSET_COMMITS, recorded
 
-# Arrivals are folded to one row per microsecond, so even a flood leaves a block ten million at most.
-BLOCK_TIME = timedelta(seconds=10)
+# Arrivals are folded to one row per microsecond, which bounds a block even in a flood.
+BLOCK_TIME = timedelta(minutes=1)
 
 
 def offset_gaps(archive: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.times import floor_time
 from tillstream.operators.columns import with_event_time
 from tillstream.operators.keyed import last_per_key
+from tillstream.operators.skew import look_up
 from tillstream.operators.windows import WINDOW_SIZE, order_totals
 from tillstream.schemas import ARRIVAL, CATEGORY_WINDOWS, POSITION, TIME, Table
 from tillstream.sinks.targets import Targets
@@ -57,7 +58,7 @@ def _ledger_entries(batch: DataFrame, ledger: DataFrame) -> DataFrame:
 def _recount(ledger: DataFrame, entries: DataFrame) -> DataFrame:
     """The present totals of the windows that new ledger entries touch."""
     touched = entries.where("event_hour IS NOT NULL")
-    nearby = ledger.join(touched.select("event_hour").distinct(), "event_hour", "left_semi")
+    nearby = look_up(ledger, touched.select("event_hour").distinct(), ["event_hour"])
     counted = nearby.where("NOT taken_back").join(nearby.where("taken_back"), list(POSITION), "left_anti")
     maybe_empty = touched.where("taken_back").select(*_GROUP)
     totals = counted.unionByName(maybe_empty, allowMissingColumns=True).groupBy(*_GROUP).agg(*order_totals())
