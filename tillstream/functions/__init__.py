@@ -1 +1 @@
-"""Column expressions for JSON text, zone-less time and money."""
+"""Column expressions for JSON text, zone-less time, money, words and sketches."""

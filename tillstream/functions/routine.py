@@ -1,7 +1,7 @@
 """Recognising flawless messages without parsing them.
 
 Nearly all messages come from one producer library and so have the same shape. Matching that shape
-costs a third of a parse, which pays wherever only the exceptions are of interest. A message that
+costs far less than a parse, which pays wherever only the exceptions are of interest. A message that
 does not match may be flawless too; it just has to be parsed to find out.
 """
 

@@ -33,7 +33,7 @@ def start_aggregation_job(
 def start_guarded_aggregation(
     source: Source, consumer: Consumer, targets: Targets, windowing: Windowing = Windowing()
 ) -> StreamingQuery:
-    """A stand-in for the aggregation job that also keeps aside sales dated well after their arrival.
+    """Like the aggregation job, but also keep aside sales dated well after their arrival.
 
     A single such sale would move the watermark ahead of real time, and all sales would be dropped
     as late until real time had caught up.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import terms
 from tillstream.functions.times import moment
+from tillstream.models.evaluation import report_scores
 from tillstream.operators.skew import look_up
 from tillstream.schemas import Table
 from tillstream.session import materialize
@@ -113,7 +114,7 @@ def evaluate_categories(
     training = transactions.where(is_training)
     models.replace(CATEGORY_MODEL, learn_categories(training))
     predictions = predict_categories(transactions.where(~is_training), models.read(CATEGORY_MODEL))
-    models.replace(CATEGORY_ACCURACY, accuracy(training, predictions))
+    report_scores(models, CATEGORY_ACCURACY, accuracy(training, predictions))
     return predictions.select("transactionid", "productcategory", "predicted_category")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import DAY, HOUR, interval, moment
+from tillstream.models.evaluation import report_scores
 from tillstream.operators.columns import timed
 from tillstream.operators.keyed import join_nullable, without_copies
 from tillstream.operators.windows import period_start
@@ -129,7 +130,7 @@ def backtest(
     )
     errors = {"model_rmse": "predicted_orders", "baseline_rmse": "baseline_orders"}
     rmse = (F.sqrt(F.avg((F.col(guess) - F.col("actual_orders")) ** 2)).alias(name) for name, guess in errors.items())
-    models.replace(FORECAST_ERRORS, forecast.agg(*rmse))
+    report_scores(models, FORECAST_ERRORS, forecast.agg(*rmse))
     return forecast
 
 

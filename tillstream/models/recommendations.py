@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import moment
+from tillstream.models.evaluation import report_scores
 from tillstream.operators.keyed import top_per_key
 from tillstream.operators.skew import in_stretches, look_up, over_earlier_rows
 from tillstream.schemas import Table
@@ -92,7 +93,7 @@ def recommend(
     both = best.withColumn("by_model", F.lit(True)).union(best_sellers.withColumn("by_model", F.lit(False)))
     hits = both.join(ownership(purchases.where(~is_training)), _PAIR, "left_semi").select("customerid", "by_model")
     report = hits.distinct().selectExpr("count_if(by_model) AS model_hits", "count_if(NOT by_model) AS baseline_hits")
-    models.replace(RECOMMENDATION_HITS, report)
+    report_scores(models, RECOMMENDATION_HITS, report)
     return best.select("customerid", "place", "productid", "score")
 
 

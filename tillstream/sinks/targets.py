@@ -1,8 +1,9 @@
 """What jobs need from the places they write to."""
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, fields
 from functools import partial
-from typing import Protocol, Self
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from tillstream.schemas import Table
 from tillstream.session import in_parallel, new_folder
 from tillstream.sinks.folder import FolderStore
 
+log = logging.getLogger(__name__)
+
 
 class Sink(Protocol):
     def write(self, table: Table, rows: DataFrame, write_id: str | None = None) -> None:
@@ -39,11 +42,21 @@ class Targets:
     topics: Sink
     files: FolderStore
 
-    @classmethod
-    def in_folder(cls, spark: SparkSession, root: str | None = None) -> Self:
+    @staticmethod
+    def in_folder(spark: SparkSession, root: str | None = None) -> "FolderTargets":
         """Targets in which folders stand in for all servers; by default in a new shared folder."""
         root = root or new_folder(spark)
-        return cls(*(FolderStore(spark, f"{root}/{name}") for name in ("database", "search", "topics", "files")))
+        log.info("tables are kept in %s", root)
+        return FolderTargets(*(FolderStore(spark, f"{root}/{place.name}") for place in fields(Targets)))
+
+
+@dataclass(frozen=True)
+class FolderTargets(Targets):
+    """Targets that are all folders, and so can all be read back."""
+
+    database: FolderStore
+    search: FolderStore
+    topics: FolderStore
 
 
 def write_all(write_id: str | None, *writes: tuple[Sink, Table, DataFrame]) -> None:

@@ -47,7 +47,10 @@ class FolderSource:
         return rows.repartition(tasks, *POSITION) if tasks > 2 * (size // _SMALLEST_SPLIT + 1) else rows
 
     def _skipped_files(self, consumer: Consumer) -> list[str]:
-        """What the folder held if the consumer first started at its end. They are never opened."""
+        """What the folder held if the consumer first started at its end. These files are never opened.
+
+        Only their names are fetched, which Spark's file source holds in memory anyway.
+        """
         tables = consumer.tables(self.spark)
         if not tables.version(_SKIPPED_FILES):
             if consumer.start != LATEST or consumer.has_started(self.spark):

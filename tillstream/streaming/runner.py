@@ -14,7 +14,7 @@ from tillstream.files import SharedFiles
 from tillstream.functions.times import duration
 from tillstream.schemas import Table
 from tillstream.session import cached, is_single_machine
-from tillstream.sinks.targets import Sink, Targets
+from tillstream.sinks.targets import FolderTargets, Sink, Targets
 from tillstream.sources.consumer import Consumer, Source
 from tillstream.sources.recorded import recorded_source
 
@@ -87,8 +87,8 @@ def writing_to(sink: Sink, table: Table) -> Callable[[DataFrame, str], None]:
 
 
 def run_backlog(
-    job: Job, spark: SparkSession, data_dir: str, table: Table, targets: Targets | None = None
-) -> Targets:
+    job: Job, spark: SparkSession, data_dir: str, table: Table, targets: FolderTargets | None = None
+) -> FolderTargets:
     """Stream a recorded table through a job, by default into new folders, and return the targets.
 
     All rows are there when the stream starts, so none of them is late.
