@@ -1,7 +1,7 @@
 """Streaming jobs end with the same tables whether or not they were stopped, or crashed, on the way.
 
-Each job gets its input in two parts. It crashes after writing the second but before Spark has noted
-that, so the restart replays a batch whose writes are all in place already.
+Each job gets its input in two parts and crashes during the second, so the restart replays a batch
+whose writes are in place already, all of them or only the first.
 """
 
 import random
@@ -18,6 +18,7 @@ from tests.comparison import assert_matches_sql
 from tillstream.catalog import queries
 from tillstream.definitions import sql_definition
 from tillstream.schemas import ARRIVAL
+from tillstream.sinks.folder import FolderStore
 from tillstream.sinks.targets import Targets
 from tillstream.streaming.runner import start_stream
 
@@ -65,16 +66,38 @@ CUTS = {
 }
 
 
-def start_crashing_stream(rows, consumer, handle, *arguments, **options):
-    def write_then_crash(batch, write_id):
-        handle(batch, write_id)
+def crash_after_batch(patch, module) -> None:
+    def start_crashing_stream(rows, consumer, handle, *arguments, **options):
+        return start_stream(rows, consumer, _then_crash(handle), *arguments, **options)
+
+    patch.setattr(module, "start_stream", start_crashing_stream)
+
+
+def crash_after_first_write(patch, module) -> None:
+    patch.setattr(FolderStore, "write", _then_crash(FolderStore.write))
+
+
+def _then_crash(action):
+    def act_then_crash(*arguments):
+        action(*arguments)
         raise RuntimeError("crash made up for the test")
 
-    return start_stream(rows, consumer, write_then_crash, *arguments, **options)
+    return act_then_crash
+
+
+# These jobs write their tables one after the other.
+STEPWISE = (
+    "aggregation_job",
+    "corrected_window_totals",
+    "customer_running_totals",
+    "purchase_burst_alerts",
+    "resume_from_group_offsets",
+)
+CRASHES = [(name, crash_after_batch) for name in CUTS] + [(name, crash_after_first_write) for name in STEPWISE]
 
 
-@pytest.mark.parametrize("name", CUTS)
-def test_a_stop_and_a_replayed_batch_change_nothing(spark, odd_shop, tmp_path, monkeypatch, name):
+@pytest.mark.parametrize(("name", "crash"), CRASHES)
+def test_a_stop_and_a_replayed_batch_change_nothing(spark, odd_shop, tmp_path, monkeypatch, name, crash):
     query = queries()[name]
     module = sys.modules[query.__module__]
 
@@ -84,8 +107,8 @@ def test_a_stop_and_a_replayed_batch_change_nothing(spark, odd_shop, tmp_path, m
         pipeline.add(first)
         pipeline.run(job)
         pipeline.add(second)
-        with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException, match="crash made up"):
-            crashing.setattr(module, "start_stream", start_crashing_stream)
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash made up"):
+            crash(patch, module)
             pipeline.run(job)
         pipeline.run(job)
         return pipeline.targets

@@ -5,7 +5,12 @@ from collections import Counter
 from dataclasses import replace
 from functools import partial
 
+import pytest
+
 from tests.builders import NOON, at, sale, values
+from tests.embedded_database import embedded_database
+from tillstream.servers import Servers
+from tillstream.sources.consumer import Consumer
 from tillstream.streaming.alerts import BURST_ALERTS, start_burst_watch
 from tillstream.streaming.corrections import CORRECTED_WINDOWS, start_corrected_totals
 from tillstream.streaming.leaders import VALUE_COUNTERS, start_value_counters
@@ -17,6 +22,7 @@ from tillstream.streaming.repeats import (
     start_deduplicated_totals,
     start_retry_filter,
 )
+from tillstream.streaming.totals import DAY_TO_DATE, start_day_to_date
 
 
 def test_a_correction_moves_a_sale_and_leaves_no_rounding_error(archive, targets):
@@ -75,3 +81,15 @@ def test_value_counters_stay_few_and_within_their_error_over_batches(archive, ta
     assert kept.pop(None) == len(customers) and len(kept) <= counters
     for customer, count in Counter(customers).items():
         assert 0 <= count - kept.get(customer, 0) <= len(customers) / (counters + 1)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(start_day_to_date, DAY_TO_DATE), (start_corrected_totals, CORRECTED_WINDOWS)]
+)
+def test_jobs_that_build_on_their_tables_give_the_same_in_a_database(spark, archive, targets, job, table):
+    in_database, consumer = Servers(database=embedded_database()).targets(spark), Consumer.for_backlog(spark)
+    for sales in ([sale("a"), sale("b", at(6), currency=None)], [sale("a", at(7)), sale("c", at(20), currency=None)]):
+        archive.send(*sales)
+        archive.run(job)
+        job(archive.source, consumer, in_database).awaitTermination()
+    assert values(in_database.database.read(table)) == values(targets.database.read(table)) != []

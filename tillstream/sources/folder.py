@@ -12,6 +12,7 @@ from tillstream.sources.consumer import LATEST, Consumer
 
 _SKIPPED_FILES = Table("skipped_files", {"file_path": "string"})
 _SMALLEST_SPLIT = 4 * 1024 * 1024
+_LARGEST_ROW_GROUP = 128 * 1024 * 1024
 _BYTES_WORTH_A_TASK = 512 * 1024
 
 
@@ -32,19 +33,24 @@ class FolderSource:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         rows = reader.parquet(self._pattern(), recursiveFileLookup=True)
-        skipped = self._skipped_files(consumer)
-        return self._spread(rows.where(~F.col("_metadata.file_path").isin(skipped)) if skipped else rows)
+        if skipped := self._skipped_files(consumer):
+            rows = rows.where(~F.col("_metadata.file_path").isin(skipped))
+        # What the folder holds now says nothing about the batches of a job that keeps running.
+        return self._spread(rows) if consumer.interval is None else rows
 
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(ddl(self.table.columns)).parquet(self._pattern(), recursiveFileLookup=True)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """Messages compress so well that files too small for Spark to split still take long to parse."""
+        """Shuffle messages whose files split into too few pieces to keep the cores busy parsing."""
         if "msg_value" not in self.table.columns:
             return rows
         size = SharedFiles(self.spark, self.path).size(self.path)
         tasks = min(size // _BYTES_WORTH_A_TASK, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks, *POSITION) if tasks > 2 * (size // _SMALLEST_SPLIT + 1) else rows
+        if size >= tasks * _LARGEST_ROW_GROUP:
+            return rows
+        pieces = self._scan().select(F.spark_partition_id()).distinct().count() if size > _SMALLEST_SPLIT else 1
+        return rows.repartition(tasks, *POSITION) if tasks > 2 * pieces else rows
 
     def _skipped_files(self, consumer: Consumer) -> list[str]:
         """What the folder held if the consumer first started at its end. These files are never opened.
