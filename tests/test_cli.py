@@ -47,6 +47,12 @@ def test_a_failed_job_gives_an_error_status(topic, places, tmp_path, caplog):
     assert "raw failed" in caplog.text
 
 
+def test_a_strict_run_ends_at_a_malformed_message(topic, places, caplog):
+    topic.send("broken")
+    assert main(["stream", "raw", "--strict", "--messages", str(topic.folder), *places]) == 1
+    assert "not_object at partition 0, offset 0" in caplog.text
+
+
 @pytest.mark.parametrize("arguments", [["raw"], ["raw", "--archive", "sales"], ["--servers", "missing.toml"]])
 def test_unusable_arguments_are_refused(places, arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -16,7 +16,7 @@ from tillstream.servers import Servers
 from tillstream.session import build_session
 from tillstream.sinks.console import ConsoleSink
 from tillstream.sources.consumer import EARLIEST, FLUSH_INTERVAL, LATEST, Consumer, Source
-from tillstream.sources.decoded import DecodedSource
+from tillstream.sources.decoded import decoded, strict
 from tillstream.sources.folder import FolderSource
 from tillstream.sources.lines import read_lines
 from tillstream.sources.recorded import ARCHIVE, MESSAGES
@@ -65,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     pace = stream.add_mutually_exclusive_group()
     pace.add_argument("--interval", type=_seconds, default=FLUSH_INTERVAL, help="seconds between batches")
     pace.add_argument("--once", action="store_true", help="work off what is waiting, then stop")
+    stream.add_argument("--strict", action="store_true", help="fail on a malformed message instead of going on")
     stream.add_argument("--print", action="store_true", help="let the raw job print its records")
     stream.set_defaults(run=_stream)
 
@@ -112,10 +113,13 @@ def _stream(options: argparse.Namespace) -> None:
         raise UsageError(f"these arguments allow no job {sorted(unknown)}; choose from {', '.join(jobs)}")
     if not (options.messages or options.archive or options.servers.broker):
         raise UsageError("name a source: --messages, --archive or a broker in --servers")
+    if options.strict and options.archive:
+        raise UsageError("--strict applies to messages, not to an archive")
 
     spark = build_session()
     consumer = Consumer(options.name, options.checkpoint, options.start, None if options.once else options.interval)
-    supervisor = Supervisor(_source(spark, options), consumer, options.servers.targets(spark, options.folder), jobs)
+    source, targets = _source(spark, options), options.servers.targets(spark, options.folder)
+    supervisor = Supervisor(strict(source) if options.strict else source, consumer, targets, jobs)
     progress = ProgressLog()
     spark.streams.addListener(progress)
     try:
@@ -138,7 +142,7 @@ def _jobs(options: argparse.Namespace) -> dict[str, Job]:
 
 
 def _decoding(job: Job) -> Job:
-    return lambda messages, consumer, targets: job(DecodedSource(messages), consumer, targets)
+    return lambda messages, consumer, targets: job(decoded(messages), consumer, targets)
 
 
 def _given(job: Callable[..., StreamingQuery], path: str, layout: Table) -> Job:

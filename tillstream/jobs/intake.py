@@ -12,7 +12,6 @@ from tillstream.operators.decode import (
     NO_ID,
     accepted,
     decode,
-    fail_on_reject,
     message_text,
     reason_counts,
     rejected,
@@ -43,10 +42,9 @@ def register_sales(messages: DataFrame, name: str = "sales") -> DataFrame:
     return messages.sparkSession.table(name)
 
 
-def start_typed_load(source: Source, consumer: Consumer, targets: Targets, strict: bool = False) -> StreamingQuery:
-    """Append the well-formed messages as typed rows. With `strict`, any other fails the job."""
-    messages = decode(source.stream(consumer))
-    sales = fail_on_reject(messages) if strict else accepted(messages)
+def start_typed_load(source: Source, consumer: Consumer, targets: Targets) -> StreamingQuery:
+    """Append the well-formed messages as typed rows."""
+    sales = accepted(decode(source.stream(consumer)))
     return start_stream(TYPED_SALES.conform(sales), consumer, writing_to(targets.files, TYPED_SALES), single_pass=True)
 
 

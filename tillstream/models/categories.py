@@ -26,7 +26,8 @@ TRAINING_END = datetime(2025, 2, 27)
 SMOOTHING_SHARE = 0.02
 
 CATEGORY_MODEL = Table(
-    "category_model", {"feature": "string", "category": "string", "weight": "double", "cost_per_feature": "double"}
+    "category_model",
+    {"feature": "string", "category": "string", "share": "double", "weight": "double", "cost_per_feature": "double"},
 )
 CATEGORY_ACCURACY = Table(
     "category_accuracy", {"labelled_rows": "bigint", "model_accuracy": "double", "baseline_accuracy": "double"}
@@ -45,11 +46,13 @@ def learn_categories(transactions: DataFrame) -> DataFrame:
     offers = labelled.groupBy(_offer(), F.col("productcategory").alias("category")).count()
     counts = offers.withColumn("feature", F.explode(_features())).groupBy("feature", "category")
     counts = counts.agg(F.sum("count").alias("sales"))
-    sales, smoothing = F.col("sales"), SMOOTHING_SHARE * F.sum("sales").over(Window.partitionBy("feature"))
-    evidence, is_prior = F.log1p(sales / smoothing), F.col("feature") == _EVERY_SALE
+    sales = F.col("sales")
+    share = sales / F.sum(sales).over(Window.partitionBy("feature"))
+    evidence, is_prior = F.log1p(share / SMOOTHING_SHARE), F.col("feature") == _EVERY_SALE
     return counts.select(
         "feature",
         "category",
+        share.alias("share"),
         F.when(is_prior, F.log(sales)).otherwise(evidence).alias("weight"),
         F.when(is_prior, evidence).alias("cost_per_feature"),
     )
@@ -59,12 +62,11 @@ def predict_categories(transactions: DataFrame, model: DataFrame) -> DataFrame:
     """Add `predicted_category`. Each distinct name, brand and price band is scored only once."""
     sales = transactions.select("*", _offer())
     features = sales.select("offer").distinct().withColumn("feature", F.explode(_features()))
-    matches = look_up(features, model, ["feature"]).repartition("offer")
-    known = F.max("feature_no").over(Window.partitionBy("offer")) - 1
-    matches = matches.withColumn("feature_no", F.dense_rank().over(Window.partitionBy("offer").orderBy("feature")))
-    scores = matches.withColumn("known", known).groupBy("offer", "category").agg(
-        F.round(F.max("known") * F.max("cost_per_feature") - F.sum("weight"), 9).alias("cost")
-    )
+    sums = (F.sum(name).alias(name) for name in ("share", "weight", "cost_per_feature"))
+    matches = look_up(features, model, ["feature"]).groupBy("offer", "category").agg(*sums)
+    # Each feature's shares add up to one, so their sum counts the features that the model knows.
+    known = F.rint(F.sum("share").over(Window.partitionBy("offer"))) - 1
+    scores = matches.withColumn("cost", F.round(known * F.col("cost_per_feature") - F.col("weight"), 9))
     best = scores.groupBy("offer").agg(F.min(F.struct("cost", "category"))["category"].alias("predicted_category"))
     return look_up(sales, materialize(best), ["offer"], "left").drop("offer")
 

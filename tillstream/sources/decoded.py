@@ -1,30 +1,39 @@
-"""The live topic in the shape of the archive, so that jobs on typed sales can run on either."""
+"""Views of a source of messages that any job can read in its place."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.operators.decode import accepted, decode
+from tillstream.operators.decode import accepted, decode, fail_on_reject
 from tillstream.sources.consumer import Consumer, Source
-from tillstream.sources.recorded import ARCHIVE
+from tillstream.sources.recorded import ARCHIVE, MESSAGES
 
 
-@dataclass(frozen=True)
-class DecodedSource:
-    """The well-formed messages of a source as typed sales. The quarantine job keeps the others."""
+def decoded(source: Source) -> Source:
+    """The well-formed messages as typed sales, so that a job on the archive can run on the live topic."""
+    return _View(source, lambda messages: ARCHIVE.conform(accepted(decode(messages))))
+
+
+def strict(source: Source) -> Source:
+    """The same messages, but a malformed one fails the job instead of being kept aside.
+
+    This costs a second parse. Nothing of the failed batch is written.
+    """
+    return _View(source, lambda messages: MESSAGES.conform(fail_on_reject(decode(messages, fields=()))))
 
-    messages: Source
+
+@dataclass(frozen=True)
+class _View:
+    source: Source
+    step: Callable[[DataFrame], DataFrame]
 
     @property
     def spark(self) -> SparkSession:
-        return self.messages.spark
+        return self.source.spark
 
     def read(self) -> DataFrame:
-        return _sales(self.messages.read())
+        return self.step(self.source.read())
 
     def stream(self, consumer: Consumer) -> DataFrame:
-        return _sales(self.messages.stream(consumer))
-
-
-def _sales(messages: DataFrame) -> DataFrame:
-    return ARCHIVE.conform(accepted(decode(messages)))
+        return self.step(self.source.stream(consumer))
