@@ -101,7 +101,7 @@ def test_a_stop_and_a_replayed_batch_change_nothing(spark, odd_shop, tmp_path, m
     query = queries()[name]
     module = sys.modules[query.__module__]
 
-    def run_with_interruptions(job, spark, data_dir, table, targets=None):
+    def run_with_interruptions(job, spark, data_dir, table, targets=None, in_batches=False):
         pipeline = Pipeline(spark, tmp_path, table, targets or Targets.in_folder(spark))
         first, second = CUTS[name](plain_python.table_rows(data_dir, table))
         pipeline.add(first)

@@ -8,6 +8,7 @@ import pytest
 from tests.builders import Pipeline, arrow_table, logged, sale, values
 from tillstream.jobs.intake import TYPED_SALES, start_typed_load
 from tillstream.sources.recorded import MESSAGES
+from tillstream.streaming import runner
 
 
 def is_shuffled(rows, capsys) -> bool:
@@ -39,3 +40,14 @@ def test_batches_can_be_bounded_by_files(topic):
     for name in "abc":
         topic.send(sale(name))
     assert [report.numInputRows for report in topic.run(start_typed_load).recentProgress] == [2, 1]
+
+
+@pytest.mark.parametrize(("in_batches", "writes"), [(False, 1), (True, 3)])
+def test_a_large_backlog_is_cut_into_batches_only_on_request(spark, topic, tmp_path, monkeypatch, in_batches, writes):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 1)
+    for name in "abc":
+        topic.send(sale(name))
+    (tmp_path / f"{MESSAGES.name}.parquet").symlink_to(topic.folder)
+    files = runner.run_backlog(start_typed_load, spark, str(tmp_path), MESSAGES, in_batches=in_batches).files
+    assert values(files.read(TYPED_SALES), "transactionid") == ["a", "b", "c"]
+    assert len(files.current(TYPED_SALES)) == writes

@@ -49,4 +49,5 @@ def archived_days(archive: DataFrame) -> DataFrame:
 
 def archive_topic_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the recorded topic, and return a summary of each day in the written folder."""
-    return archived_days(run_backlog(start_archive_job, spark, data_dir, MESSAGES).files.read(DAILY_ARCHIVE))
+    targets = run_backlog(start_archive_job, spark, data_dir, MESSAGES, in_batches=True)
+    return archived_days(targets.files.read(DAILY_ARCHIVE))

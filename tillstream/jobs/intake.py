@@ -95,7 +95,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the recorded topic, and return the quarantined messages."""
-    targets = run_backlog(start_quarantine_job, spark, data_dir, MESSAGES)
+    targets = run_backlog(start_quarantine_job, spark, data_dir, MESSAGES, in_batches=True)
     return targets.files.read(QUARANTINE).drop("arrived_at")
 
 

@@ -39,7 +39,8 @@ def refill_topic(transactions: DataFrame, targets: Targets) -> None:
 
 def republish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the recorded topic, and return the new messages with three members read back."""
-    published = run_backlog(start_republish_job, spark, data_dir, MESSAGES).topics.read(RECORD_TOPIC)
+    targets = run_backlog(start_republish_job, spark, data_dir, MESSAGES, in_batches=True)
+    published = targets.topics.read(RECORD_TOPIC)
     members = F.json_tuple("msg_value", "transactionId", "transactionDatetime", "totalAmount")
     shown = published.select(*POSITION, "msg_value", members.alias("transactionid", "datetime_text", "totalamount"))
     return shown.withColumn("totalamount", F.col("totalamount").cast("double"))

@@ -40,4 +40,5 @@ def start_raw_job(
 
 def raw_insert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the recorded topic into an empty raw table, and return it."""
-    return run_backlog(start_raw_job, spark, data_dir, MESSAGES).database.read(RAW_TABLE)
+    targets = run_backlog(start_raw_job, spark, data_dir, MESSAGES, in_batches=True)
+    return targets.database.read(RAW_TABLE)

@@ -80,7 +80,7 @@ def merge_outcomes(store: FolderStore, table: Table, before: DataFrame) -> DataF
 
 def transaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the recorded topic into an empty table and index, and return the rows of both."""
-    targets = run_backlog(start_transaction_job, spark, data_dir, MESSAGES)
+    targets = run_backlog(start_transaction_job, spark, data_dir, MESSAGES, in_batches=True)
     index = targets.search.read(TRANSACTION_INDEX).selectExpr("'index' AS target", "*")
     table = targets.database.read(TRANSACTION_TABLE).selectExpr("'table' AS target", "*")
     return index.unionByName(table, allowMissingColumns=True)
@@ -90,7 +90,7 @@ def transaction_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the recorded topic into a copy of the stored table, and return it with outcomes."""
     stored, targets = recorded(spark, data_dir, STORED_TRANSACTIONS), Targets.in_folder(spark)
     targets.database.replace(MERGED_TABLE, without_arrival(stored))
-    run_backlog(start_table_merge, spark, data_dir, MESSAGES, targets)
+    run_backlog(start_table_merge, spark, data_dir, MESSAGES, targets, in_batches=True)
     return merge_outcomes(targets.database, MERGED_TABLE, stored)
 
 
@@ -98,5 +98,5 @@ def search_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the recorded topic into a copy of the stored index, and return it with outcomes."""
     indexed, targets = recorded(spark, data_dir, INDEXED_TRANSACTIONS), Targets.in_folder(spark)
     targets.search.replace(TRANSACTION_INDEX, without_arrival(indexed))
-    run_backlog(start_index_upsert, spark, data_dir, MESSAGES, targets)
+    run_backlog(start_index_upsert, spark, data_dir, MESSAGES, targets, in_batches=True)
     return merge_outcomes(targets.search, TRANSACTION_INDEX, indexed)

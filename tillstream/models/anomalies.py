@@ -128,4 +128,5 @@ def unusual_transaction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn norms from the stored table, and score every sale on the recorded topic."""
     targets = Targets.in_folder(spark)
     learn_norms(recorded(spark, data_dir, STORED_TRANSACTIONS), targets)
-    return run_backlog(start_scoring, spark, data_dir, MESSAGES, targets).database.read(SCORED_SALES)
+    run_backlog(start_scoring, spark, data_dir, MESSAGES, targets, in_batches=True)
+    return targets.database.read(SCORED_SALES)

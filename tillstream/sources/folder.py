@@ -18,12 +18,16 @@ _BYTES_WORTH_A_TASK = 512 * 1024
 
 @dataclass(frozen=True)
 class FolderSource:
-    """A Parquet file, or a folder to which complete files are added, with the columns of `table`."""
+    """A Parquet file, or a folder to which complete files are added, with the columns of `table`.
+
+    A stream takes all waiting files as one batch, unless one of the two limits is set.
+    """
 
     spark: SparkSession
     path: str
     table: Table
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
     def read(self) -> DataFrame:
         return self._spread(self._scan())
@@ -32,6 +36,8 @@ class FolderSource:
         reader = self.spark.readStream.schema(ddl(self.table.columns))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         rows = reader.parquet(self._pattern(), recursiveFileLookup=True)
         if skipped := self._skipped_files(consumer):
             rows = rows.where(~F.col("_metadata.file_path").isin(skipped))

@@ -82,4 +82,5 @@ def top_products_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's dominant customers, products and brands: all with 1% of the rows, none under 0.5%."""
-    return frequent_values(run_backlog(start_value_counters, spark, data_dir, ARCHIVE).files.read(VALUE_COUNTERS))
+    targets = run_backlog(start_value_counters, spark, data_dir, ARCHIVE, in_batches=True)
+    return frequent_values(targets.files.read(VALUE_COUNTERS))

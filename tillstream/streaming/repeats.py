@@ -106,7 +106,8 @@ def _first_messages(sales: DataFrame) -> DataFrame:
 
 def drop_producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct sends of the recorded archive."""
-    return run_backlog(start_retry_filter, spark, data_dir, ARCHIVE).database.read(DISTINCT_SENDS)
+    targets = run_backlog(start_retry_filter, spark, data_dir, ARCHIVE, in_batches=True)
+    return targets.database.read(DISTINCT_SENDS)
 
 
 def deduplicated_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from tillstream.sources.recorded import recorded_source
 
 Job = Callable[[Source, Consumer, Targets], StreamingQuery]
 
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
 # These apply unless the session has a value of its own.
 _STREAM_SETTINGS = {
     # State lives off the heap, and is written without a second look-up just to count it.
@@ -42,7 +45,7 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
-_FEWEST_CLUSTER_PARTITIONS = 200
+_FEWEST_CLUSTER_CORES = 200
 # A few closed windows from a thousand state partitions should not become a thousand files.
 _ROWS_WORTH_A_TASK = 4000
 _starting = threading.Lock()
@@ -87,22 +90,33 @@ def writing_to(sink: Sink, table: Table) -> Callable[[DataFrame, str], None]:
 
 
 def run_backlog(
-    job: Job, spark: SparkSession, data_dir: str, table: Table, targets: FolderTargets | None = None
+    job: Job,
+    spark: SparkSession,
+    data_dir: str,
+    table: Table,
+    targets: FolderTargets | None = None,
+    in_batches: bool = False,
 ) -> FolderTargets:
     """Stream a recorded table through a job, by default into new folders, and return the targets.
 
-    All rows are there when the stream starts, so none of them is late.
+    The table comes as one batch, so that no row is late. A job to which no row can be late may take
+    it `in_batches` of a size that the cluster can cache.
     """
-    targets = targets or Targets.in_folder(spark)
-    job(recorded_source(spark, data_dir, table), Consumer.for_backlog(spark), targets).awaitTermination()
+    source, targets = recorded_source(spark, data_dir, table), targets or Targets.in_folder(spark)
+    if in_batches:
+        source = replace(source, bytes_per_batch=BATCH_BYTES_PER_CORE * _expected_cores(spark))
+    job(source, Consumer.for_backlog(spark), targets).awaitTermination()
     return targets
 
 
-def _stream_settings(spark: SparkSession, consumer: Consumer) -> dict[str, str]:
-    """A stream keeps its first number of state partitions for good, and a cluster may yet grow."""
+def _expected_cores(spark: SparkSession) -> int:
+    """A cluster that has only just started may yet grow."""
     cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_single_machine(spark) else max(cores, _FEWEST_CLUSTER_PARTITIONS)
-    settings = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    return cores if is_single_machine(spark) else max(cores, _FEWEST_CLUSTER_CORES)
+
+
+def _stream_settings(spark: SparkSession, consumer: Consumer) -> dict[str, str]:
+    settings = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(_expected_cores(spark))}
     if SharedFiles(spark, consumer.checkpoint).scheme == "file":
         settings |= _MOUNTED_CHECKPOINT_SETTINGS
     return settings
