@@ -1,6 +1,7 @@
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import NOON, at, sale, values
+from tests.builders import NOON, arrow_table, as_json, at, logged, sale, values
 from tillstream import catalog
 from tillstream.cli import main
 from tillstream.jobs.supervisor import target_counts
@@ -19,11 +20,12 @@ def test_the_listing_describes_everything_that_can_be_run(capsys):
     assert listed >= {*catalog.MESSAGE_JOBS, *catalog.SALES_JOBS, *catalog.TASKS, *catalog.queries()}
 
 
-def test_the_three_delivery_jobs_run_by_default(topic, targets, places):
-    topic.send(sale("a"), sale("a"), sale("b", at(6)))
+def test_the_three_delivery_jobs_run_by_default(topic, targets, places, caplog):
+    topic.send(sale("a"), sale("a"), sale("b", at(6)), None)
     assert main(["stream", "--messages", str(topic.folder), "--start", "earliest", *places]) == 0
     counts = {"transaction": 2, "index": 2, "transactions": 3, "order_by_product": 1, "order_by_window": 1}
     assert dict(values(target_counts(targets))) == counts
+    assert caplog.text.count("unused {'no_value': 1}") == 3
 
 
 def test_a_job_on_typed_sales_can_read_the_topic(topic, targets, places):
@@ -47,6 +49,11 @@ def test_a_failed_job_gives_an_error_status(topic, places, tmp_path, caplog):
     assert "raw failed" in caplog.text
 
 
+def test_scoring_refuses_to_run_without_norms(topic, places, caplog):
+    assert main(["stream", "scoring", "--messages", str(topic.folder), *places]) == 1
+    assert "no norms" in caplog.text
+
+
 def test_a_strict_run_ends_at_a_malformed_message(topic, places, caplog):
     topic.send("broken")
     assert main(["stream", "raw", "--strict", "--messages", str(topic.folder), *places]) == 1
@@ -65,6 +72,17 @@ def test_a_task_works_on_the_targets(archive, targets, places):
     assert values(targets.database.read(OVERALL_WINDOWS)) == [(NOON, 1, 10.0)]
 
 
+@pytest.mark.parametrize("task", catalog.TASKS)
+def test_every_task_can_read_its_input(task, places, tmp_path):
+    _, layout = catalog.TASKS[task]
+    if layout:
+        pq.write_table(arrow_table(layout.columns, logged([{"transactionid": "a"}])), tmp_path / "input")
+    else:
+        (tmp_path / "input").write_text(as_json(sale()))
+    assert main(["task", task, "--input", str(tmp_path / "input"), *places[:2]]) == 0
+    assert list((tmp_path / "targets").rglob("commit=*"))
+
+
 def test_a_query_writes_its_whole_result(spark, odd_shop, tmp_path):
     assert main(["query", "amount_histogram", "--data", odd_shop, "--output", str(tmp_path / "result")]) == 0
     expected = catalog.queries()["amount_histogram"](spark, odd_shop)

@@ -127,6 +127,7 @@ def _stream(options: argparse.Namespace) -> None:
         supervisor.wait()
     finally:
         supervisor.stop()
+        progress.flush()
         spark.streams.removeListener(progress)
 
 

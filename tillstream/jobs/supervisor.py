@@ -62,7 +62,7 @@ class Supervisor:
             self._start_errors.pop(name, None)
             try:
                 self.queries[name] = self.jobs[name](self.source, own, self.targets)
-            except (PySparkException, Py4JJavaError) as error:
+            except (PySparkException, Py4JJavaError, ValueError) as error:
                 self._start_errors[name] = error
 
     def stop(self, *names: str) -> None:

@@ -115,6 +115,8 @@ def _deviations(value: Column, usual: Column, spread: Column) -> Column:
 
 def start_scoring(messages: Source, consumer: Consumer, targets: Targets) -> StreamingQuery:
     """Score each well-formed message. Norms that are learned anew apply from the next batch on."""
+    if not targets.files.version(SHOP_NORMS):
+        raise ValueError(f"there are no norms in {targets.files.root}; learn them first")
 
     def append(batch: DataFrame, write_id: str) -> None:
         targets.database.write(SCORED_SALES, score_sales(batch, targets.files), write_id)

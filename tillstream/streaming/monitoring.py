@@ -1,8 +1,10 @@
 """What a running job reports about the messages that it did not use."""
 
 import logging
-from collections import Counter
+import threading
+from collections import Counter, defaultdict
 from collections.abc import Iterable
+from uuid import UUID
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,16 @@ def losses(reports: Iterable[StreamingQueryProgress]) -> Counter:
 class ProgressLog(StreamingQueryListener):
     """Logs one line for each batch of every query in the session."""
 
+    def __init__(self):
+        self._ended: defaultdict[UUID, threading.Event] = defaultdict(threading.Event)
+
+    def flush(self, timeout_seconds: float = 10) -> None:
+        """Wait for the last lines of the stopped queries, which Spark hands over a moment later."""
+        for ended in list(self._ended.values()):
+            ended.wait(timeout_seconds)
+
     def onQueryStarted(self, event) -> None:
+        self._ended[event.runId].clear()
         log.info("%s started", event.name)
 
     def onQueryProgress(self, event) -> None:
@@ -43,3 +54,4 @@ class ProgressLog(StreamingQueryListener):
 
     def onQueryTerminated(self, event) -> None:
         log.info("query %s ended", event.id)
+        self._ended[event.runId].set()
