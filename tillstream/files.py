@@ -16,6 +16,13 @@ class SharedFiles:
         """The kind of file system, such as `file` or `hdfs`."""
         return self._system.getUri().getScheme()
 
+    def uri(self, path: str) -> str:
+        """A path with its scheme and host, as libraries other than Hadoop need it."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
