@@ -8,7 +8,15 @@ import pyarrow as pa
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The indexes of several ranges, one range after the other."""
-    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+    indexes = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    indexes += np.arange(len(indexes))
+    return indexes
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's place among the distinct values, and those. Faster than sorting where values repeat heavily."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.indices.to_numpy().astype(int), encoded.dictionary.to_numpy()
 
 
 def runs(flags: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillstream.llm.arrays import in_portions, ranges
+from tillstream.llm.arrays import in_portions, numbered, ranges
 from tillstream.llm.frames import BATCH_BYTES, batch_function, text_bytes
 from tillstream.llm.pretokens import word_rule
 
@@ -117,7 +117,7 @@ class BytePairTokenizer:
         """The ids of all fragments in a row, and how many each has."""
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         spelling = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode().indices
-        kind, kinds = pd.factorize(spelling.to_numpy() * 2 + ends_word)
+        kind, kinds = numbered(spelling.to_numpy() * 2 + ends_word)
         example = np.empty(len(kinds), int)
         example[kind] = np.arange(len(kind))
 

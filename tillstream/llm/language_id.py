@@ -5,13 +5,12 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import in_portions
+from tillstream.llm.arrays import in_portions, numbered
 from tillstream.llm.frames import BATCH_BYTES, batch_function, map_batches, record_batch, store, text_bytes, with_fields
 from tillstream.llm.ppm import MAX_ORDER, STRETCH_BYTES, ContextTree, gram_stretches
 
@@ -31,7 +30,7 @@ class LanguageModels:
         """The bits that each language needs for each whole text, a row for each text."""
         lengths = np.zeros((len(texts), len(self.trees)))
         for rows, stretches in _gram_portions(texts, self.order):
-            gram, distinct = pd.factorize(np.concatenate(stretches))
+            gram, distinct = numbered(np.concatenate(stretches))
             starts = np.cumsum([0, *map(len, stretches[:-1])])
             for language, tree in enumerate(self.trees.values()):
                 np.add.at(lengths[:, language], rows, np.add.reduceat(tree.bits(distinct).take(gram), starts))
