@@ -64,7 +64,7 @@ def test_held_out_posts_get_calibrated_scores_and_evidence(spark, model):
 
 def test_document_frequencies_cover_unlabelled_documents_too(model):
     holders = sum("grumbo" in post(n) for n in [*range(700), 8])
-    rarity = model.space.rarity[model.space.numbers["grumbo"]]
+    rarity = model.space.rarity[model.space.vocabulary.index("grumbo")]
     assert rarity == pytest.approx(1 + np.log((1 + 701 + len(odd_rows(0, ""))) / (1 + holders)))
 
 
@@ -79,4 +79,4 @@ def test_odd_rows_are_scored_whole_beside_clashing_columns(spark, model):
 def test_empty_tables_give_a_model_that_scores_everything_alike(spark):
     empty = learn_toxicity(documents(spark, []), labels(spark, []))
     assert score_toxicity(documents(spark, []), empty).collect() == []
-    assert empty.judge(b"grumbo") == (pytest.approx(0.1), [])
+    assert score_toxicity(documents(spark, [(1, "grumbo")]), empty).first()[2:] == (pytest.approx(0.1), [])

@@ -5,11 +5,8 @@ The TF-IDF space therefore consists of the terms that the labels show to lean to
 it the search is exact. Votes are weighted by closeness and calibrated on examples kept aside for that.
 """
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.block_max import BlockMaxIndex, SparseVector
-from tillstream.llm.frames import batch_function, expand_rows, map_batches, record_batch, store, text_bytes, with_fields
+from tillstream.llm.frames import batch_function, map_batches, record_batch, store, text_bytes, with_fields
+from tillstream.llm.terms import TermSpace, count_pairs, term_frequencies, terms_of
 
-_WORD = re.compile(r"\w+")
-_STEM_LETTERS = 4
 _CALIBRATION_ONE_IN = 5
 # A term is used if its toxic share, less this many standard errors, is this far from the overall share towards 1.
 _STANDARD_ERRORS, _MIN_LEANING = 2.0, 1 / 3
@@ -28,25 +24,11 @@ _STANDARD_ERRORS, _MIN_LEANING = 2.0, 1 / 3
 _CLOSENESS_POWER = 3
 
 _TERM_COUNTS = "term string, holders long, toxic long"
+_POSTINGS = "doc_id long, is_toxic boolean, calibrates boolean, term long, weight double"
 _VERDICT = "score double, evidence array<struct<doc_id: long, similarity: double, toxic: boolean>>"
 _EVIDENCE = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
 
 
-@dataclass(frozen=True)
-class TermSpace:
-    """Numbered terms and their inverse document frequencies."""
-
-    numbers: dict[str, int]
-    rarity: np.ndarray
-
-    def vector(self, text: bytes) -> SparseVector:
-        """The unit TF-IDF vector of a text, with logarithmic term frequencies."""
-        counts = Counter(filter(self.numbers.__contains__, terms_of(text)))
-        terms = np.array([self.numbers[term] for term in counts], int)
-        weights = (1 + np.log(list(counts.values()))) * self.rarity[terms]
-        return SparseVector(terms, weights / np.linalg.norm(weights))
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     space: TermSpace
@@ -58,9 +40,9 @@ class ToxicityModel:
     slope: float = 1.0
     intercept: float = 0.0
 
-    def judge(self, text: bytes) -> tuple[float, list[tuple[int, float, bool]]]:
+    def judge(self, vector: SparseVector) -> tuple[float, list[tuple[int, float, bool]]]:
         """A text's score, and the id, similarity and label of each example that voted."""
-        vote, evidence, vector = self.toxic_share, [], self.space.vector(text)
+        vote, evidence = self.toxic_share, []
         if len(vector.terms):
             rows, similarities, _ = self.index.nearest(vector, self.neighbours)
             weights, is_toxic = similarities**_CLOSENESS_POWER, self.example_is_toxic[rows]
@@ -69,12 +51,6 @@ class ToxicityModel:
         return _logistic(self.slope * _log_odds(vote) + self.intercept), evidence
 
 
-def terms_of(text: bytes) -> list[str]:
-    """The lower-case words of a text, and the stems of the longer ones, which unseen inflections share."""
-    words = _WORD.findall(text.decode(errors="replace").lower())
-    return words + [word[:_STEM_LETTERS] + "-" for word in words if len(word) > _STEM_LETTERS]
-
-
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, neighbours: int = 15, max_examples: int = 50_000, max_terms: int = 2_000
 ) -> ToxicityModel:
@@ -90,12 +66,12 @@ def learn_toxicity(
     toxic_share = (toxic + 0.1) / (count + 1)
     space = _term_space(docs, _telling_terms(teaching, toxic_share, max_terms))
 
-    def postings(doc_id: int, is_toxic: bool, calibrates: bool, text: bytes) -> list[np.ndarray]:
-        vector = space.vector(text)
-        return [*(np.full(len(vector.terms), value) for value in (doc_id, is_toxic, calibrates)), *vector]
+    def postings(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, terms, weights = space.postings(batch["text"])
+        return record_batch(_POSTINGS, *batch.drop_columns("text").take(rows).columns, terms, weights)
 
-    schema = "doc_id long, is_toxic boolean, calibrates boolean, term long, weight double"
-    indexed = expand_rows(examples.select("doc_id", "is_toxic", "calibrates", text_bytes()), postings, schema).toArrow()
+    texts = examples.select("doc_id", "is_toxic", "calibrates", text_bytes().alias("text"))
+    indexed = map_batches(texts, lambda batches: map(postings, batches), _POSTINGS).toArrow()
     trial = _model(space, indexed.filter(~indexed["calibrates"].to_numpy()), toxic_share, neighbours)
     votes = score_toxicity(calibrating, trial).select("score", "is_toxic").toArrow()
     slope, intercept = _calibration(votes["score"].to_numpy(), votes["is_toxic"].to_numpy())
@@ -112,7 +88,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def judge(texts: pa.Array) -> pa.Array:
         verdict = pa.struct({"score": pa.float64(), "evidence": pa.list_(_EVIDENCE)})
-        return pa.array(map(model.judge, texts.to_pylist()), verdict)
+        return pa.array(map(model.judge, model.space.vectors(texts)), verdict)
 
     return with_fields(docs, batch_function(docs.sparkSession, judge, _VERDICT)(text_bytes()))
 
@@ -139,32 +115,29 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> l
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        holders, toxic = Counter(), Counter()
-        for text, is_toxic in zip(batch["text"].to_pylist(), batch["is_toxic"].to_pylist()):
-            terms = set(terms_of(text))
-            holders.update(terms)
-            toxic.update(terms if is_toxic else ())
-        if holders:
-            yield record_batch(_TERM_COUNTS, list(holders), list(holders.values()), [toxic.get(t, 0) for t in holders])
-
+        rows, terms = terms_of(batch["text"])
+        numbered = terms.dictionary_encode()
+        rows, numbers, _ = count_pairs(rows, numbered.indices.to_numpy())
+        holders, is_toxic = np.bincount(numbers), batch["is_toxic"].to_numpy(zero_copy_only=False)
+        toxic = np.bincount(numbers[is_toxic[rows]], minlength=len(holders))
+        yield record_batch(_TERM_COUNTS, numbered.dictionary, holders, toxic)
 
-def _term_space(docs: DataFrame, terms: list[str]) -> TermSpace:
-    numbers = {term: number for number, term in enumerate(terms)}
-    held = expand_rows(docs.select(text_bytes()), partial(_terms_held, numbers), "term long")
-    counts = held.groupBy("term").count().toArrow()
-    holders = np.bincount(counts["term"].to_numpy(), counts["count"].to_numpy(), len(terms))
-    return TermSpace(numbers, 1 + np.log((1 + docs.count()) / (1 + holders)))
 
+def _term_space(docs: DataFrame, vocabulary: list[str]) -> TermSpace:
+    def terms_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield record_batch("term long", term_frequencies(batch[0], vocabulary)[1])
 
-def _terms_held(numbers: dict[str, int], text: bytes) -> list[np.ndarray]:
-    return [np.array([numbers[term] for term in numbers.keys() & terms_of(text)], np.int64)]
+    counts = map_batches(docs.select(text_bytes()), terms_held, "term long").groupBy("term").count().toArrow()
+    holders = np.bincount(counts["term"].to_numpy(), counts["count"].to_numpy(), len(vocabulary))
+    return TermSpace(vocabulary, 1 + np.log((1 + docs.count()) / (1 + holders)))
 
 
 def _model(space: TermSpace, postings: pa.Table, toxic_share: float, neighbours: int) -> ToxicityModel:
     postings = postings.sort_by([("doc_id", "ascending"), ("term", "ascending")])
     ids, starts = np.unique(postings["doc_id"].to_numpy(), return_index=True)
     terms, weights = (np.split(postings[name].to_numpy(), starts)[1:] for name in ("term", "weight"))
-    index = BlockMaxIndex(list(map(SparseVector, terms, weights)), len(space.numbers))
+    index = BlockMaxIndex(list(map(SparseVector, terms, weights)), len(space.vocabulary))
     return ToxicityModel(space, index, ids, postings["is_toxic"].to_numpy()[starts], toxic_share, neighbours)
 
 
