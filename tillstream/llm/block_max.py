@@ -29,8 +29,9 @@ class BlockMaxIndex:
     """An index of non-empty vectors with positive weights, whose terms are numbered below `n_terms`."""
 
     def __init__(self, vectors: list[SparseVector], n_terms: int, block_rows: int = 32):
-        # Bounds are tighter when the vectors of a block share their heaviest term.
-        self._rows = np.argsort([vector.terms[vector.weights.argmax()] for vector in vectors], kind="stable")
+        # Bounds are tighter when the vectors of a block share their heaviest term and weigh it alike.
+        heaviest = [(vector.terms[vector.weights.argmax()], vector.weights.max()) for vector in vectors]
+        self._rows = np.array(sorted(range(len(vectors)), key=heaviest.__getitem__), int)
         placed = [vectors[row] for row in self._rows]
         terms = np.concatenate([np.empty(0, int), *(vector.terms for vector in placed)])
         by_term = np.argsort(terms, kind="stable")

@@ -3,55 +3,74 @@
 import re
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tillstream.llm.arrays import ranges
 from tillstream.llm.block_max import SparseVector
 
-_STEM_LETTERS = 4
+_STEM_LETTERS = range(4, 9)
+_BULK_RARITY = 0.5
 _SPACE_FOR_ASCII_SIGNS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 _OTHER_SIGN = re.compile(r"[^\x00-\x7f\w]")
 
 
-def terms_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Each occurrence of a term in UTF-8 texts: the text's place in the batch, and the term.
+class Frequencies(NamedTuple):
+    """How often the text in each of `rows` holds the term at each of `terms` in the vocabulary, sorted by both."""
 
-    Terms are the lower-case words, and the stems of the longer ones, which unseen inflections share.
-    """
-    split = pc.ascii_split_whitespace(pa.array([_only_words(text) for text in texts.to_pylist()], pa.string()))
-    rows, words = split.value_parent_indices().to_numpy(), split.flatten()
-    letters = pc.utf8_length(words).to_numpy()
-    is_word, has_stem = letters > 0, letters > _STEM_LETTERS
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.filter(has_stem), 0, _STEM_LETTERS), "-", "")
-    return np.append(rows[is_word], rows[has_stem]), pa.concat_arrays([words.filter(is_word), stems])
+    rows: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+    vocabulary: pa.Array
+    words_per_text: np.ndarray
 
 
-def count_pairs(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of row and term number, in that order, and how often each occurs."""
-    pairs, counts = np.unique(rows << 32 | terms, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+def term_frequencies(texts: pa.Array, vocabulary: list[str] | None = None) -> Frequencies:
+    """Count the given terms, or all, in UTF-8 texts.
 
-
-def term_frequencies(texts: pa.Array, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The `count_pairs` of texts, with terms numbered by their place in a vocabulary and others left out."""
-    rows, terms = terms_of(texts)
-    numbers = pc.index_in(terms, pa.array(vocabulary, pa.string())).fill_null(-1).to_numpy()
-    return count_pairs(rows[numbers >= 0], numbers[numbers >= 0])
+    Terms are the lower-case words and their stems of several lengths, which unseen inflections share.
+    """
+    split = pc.ascii_split_whitespace(pa.array([_only_words(text) for text in texts.to_pylist()], pa.string()))
+    words = split.flatten().dictionary_encode()
+    sources, spelled = _terms_of(words.dictionary)
+    known = spelled.unique() if vocabulary is None else pa.array(vocabulary, pa.string())
+    numbers = pc.index_in(spelled, known).fill_null(-1).to_numpy()
+    sources, numbers = sources[numbers >= 0], numbers[numbers >= 0]
+
+    terms_per_word, word = np.bincount(sources, minlength=len(words.dictionary)), words.indices.to_numpy()
+    firsts, sizes = np.cumsum(terms_per_word) - terms_per_word, terms_per_word[word]
+    rows = np.repeat(split.value_parent_indices().to_numpy(), sizes)
+    terms = numbers[np.argsort(sources, kind="stable")][ranges(firsts[word], sizes)]
+    pairs, counts = np.unique(rows << 32 | terms, return_counts=True)
+    return Frequencies(pairs >> 32, pairs & 0xFFFFFFFF, counts, known, split.value_lengths().to_numpy())
 
 
 @dataclass(frozen=True)
 class TermSpace:
-    """A vocabulary and its inverse document frequencies."""
+    """A vocabulary and its inverse document frequencies.
+
+    One more dimension stands for a text's bulk of ordinary words, so that a term in a short post and
+    the same term in a long book point in different directions.
+    """
 
     vocabulary: list[str]
     rarity: np.ndarray
 
+    @property
+    def dimensions(self) -> int:
+        return len(self.vocabulary) + 1
+
     def postings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, term and weight of the texts' unit TF-IDF vectors, with logarithmic term frequencies."""
-        rows, terms, counts = term_frequencies(texts, self.vocabulary)
-        weights = (1 + np.log(counts)) * self.rarity[terms]
+        """Row, dimension and weight of the unit TF-IDF vectors of the texts that hold any term."""
+        found = term_frequencies(texts, self.vocabulary)
+        holders = np.unique(found.rows)
+        ends = np.searchsorted(found.rows, holders, "right")
+        bulk = _BULK_RARITY * np.sqrt(found.words_per_text[holders])
+        weights = np.insert((1 + np.log(found.counts)) * self.rarity[found.terms], ends, bulk)
+        rows, terms = np.insert(found.rows, ends, holders), np.insert(found.terms, ends, len(self.vocabulary))
         return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
     def vectors(self, texts: pa.Array) -> list[SparseVector]:
@@ -60,6 +79,16 @@ class TermSpace:
         return [SparseVector(terms[start:stop], weights[start:stop]) for start, stop in pairwise(bounds)]
 
 
+def _terms_of(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each term of each word: the word's place, and the term."""
+    letters = pc.utf8_length(words).to_numpy()
+    sources, terms = [np.flatnonzero(letters)], [words.filter(letters > 0)]
+    for length in _STEM_LETTERS:
+        sources.append(np.flatnonzero(letters > length))
+        terms.append(pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.take(sources[-1]), 0, length), "-", ""))
+    return np.concatenate(sources), pa.concat_arrays(terms)
+
+
 def _only_words(text: bytes) -> bytes:
     lower = text.lower() if text.isascii() else _OTHER_SIGN.sub(" ", text.decode(errors="replace").lower()).encode()
-    return lower.translate(_SPACE_FOR_ASCII_SIGNS)
+    return lower.translate(_SPACE_FOR_ASCII_SIGNS).strip()

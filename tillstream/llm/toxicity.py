@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.block_max import BlockMaxIndex, SparseVector
 from tillstream.llm.frames import batch_function, map_batches, record_batch, store, text_bytes, with_fields
-from tillstream.llm.terms import TermSpace, count_pairs, term_frequencies, terms_of
+from tillstream.llm.terms import TermSpace, term_frequencies
 
 _CALIBRATION_ONE_IN = 5
 # A term is used if its toxic share, less this many standard errors, is this far from the overall share towards 1.
-_STANDARD_ERRORS, _MIN_LEANING = 2.0, 1 / 3
+_STANDARD_ERRORS, _MIN_LEANING = 2.0, 0.2
+# A long clean text holds many terms by chance, so it speaks fully against one only at this density.
+_WORDS_PER_FULL_USE = 400
 # A neighbour weighs its cosine to this power, and the overall share votes like one exact match.
 _CLOSENESS_POWER = 3
 
-_TERM_COUNTS = "term string, holders long, toxic long"
+_TERM_COUNTS = "term string, holders double, toxic double"
 _POSTINGS = "doc_id long, is_toxic boolean, calibrates boolean, term long, weight double"
 _VERDICT = "score double, evidence array<struct<doc_id: long, similarity: double, toxic: boolean>>"
 _EVIDENCE = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
@@ -115,18 +117,17 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> l
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, terms = terms_of(batch["text"])
-        numbered = terms.dictionary_encode()
-        rows, numbers, _ = count_pairs(rows, numbered.indices.to_numpy())
-        holders, is_toxic = np.bincount(numbers), batch["is_toxic"].to_numpy(zero_copy_only=False)
-        toxic = np.bincount(numbers[is_toxic[rows]], minlength=len(holders))
-        yield record_batch(_TERM_COUNTS, numbered.dictionary, holders, toxic)
+        found = term_frequencies(batch["text"])
+        is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[found.rows]
+        density = np.minimum(1, found.counts * _WORDS_PER_FULL_USE / found.words_per_text[found.rows])
+        sums = (np.bincount(found.terms, values).astype(float) for values in (np.maximum(density, is_toxic), is_toxic))
+        yield record_batch(_TERM_COUNTS, found.vocabulary, *sums)
 
 
 def _term_space(docs: DataFrame, vocabulary: list[str]) -> TermSpace:
     def terms_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield record_batch("term long", term_frequencies(batch[0], vocabulary)[1])
+            yield record_batch("term long", term_frequencies(batch[0], vocabulary).terms)
 
     counts = map_batches(docs.select(text_bytes()), terms_held, "term long").groupBy("term").count().toArrow()
     holders = np.bincount(counts["term"].to_numpy(), counts["count"].to_numpy(), len(vocabulary))
@@ -137,7 +138,7 @@ def _model(space: TermSpace, postings: pa.Table, toxic_share: float, neighbours:
     postings = postings.sort_by([("doc_id", "ascending"), ("term", "ascending")])
     ids, starts = np.unique(postings["doc_id"].to_numpy(), return_index=True)
     terms, weights = (np.split(postings[name].to_numpy(), starts)[1:] for name in ("term", "weight"))
-    index = BlockMaxIndex(list(map(SparseVector, terms, weights)), len(space.vocabulary))
+    index = BlockMaxIndex(list(map(SparseVector, terms, weights)), space.dimensions)
     return ToxicityModel(space, index, ids, postings["is_toxic"].to_numpy()[starts], toxic_share, neighbours)
 
 
