@@ -5,9 +5,11 @@ import math
 import os
 import re
 import struct
+import zlib
 from collections import defaultdict
 from collections.abc import Callable
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -40,6 +42,16 @@ def library_ids(name: str, text: str | None) -> list[int]:
     return library_tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
+def pieces(rows: list[tuple], tokenizer: str) -> list[tuple]:
+    """Id, piece number, start, length and checksum, for pieces of 2048 tokens counted from a document's end."""
+    result = []
+    for doc_id, text in rows:
+        ids = [*library_ids(tokenizer, text), 0]
+        for piece, (start, stop) in enumerate(pairwise([0, *range(len(ids), 0, -2048)[::-1]])):
+            result.append((doc_id, piece, start, stop - start, zlib.crc32(packed(ids[start:stop]))))
+    return result
+
+
 def without_repeated_lines(rows: list[tuple]) -> list[tuple]:
     """Id, remaining text, number of lines and number of dropped lines."""
 
