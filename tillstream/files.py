@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +32,17 @@ class SharedFiles:
         """The bytes in a file, or in all files below a folder; none if it does not exist."""
         return self._system.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
 
+    def read_text(self, path: str) -> str:
+        """The content of a small file; empty if it does not exist."""
+        if not self.exists(path):
+            return ""
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        with closing(self._system.create(self._path(path), True)) as stream:
+            stream.write(text.encode())
+
     def rename(self, old: str, new: str) -> None:
         if not self._system.rename(self._path(old), self._path(new)):
             raise OSError(f"could not rename {old} to {new}")

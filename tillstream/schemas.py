@@ -3,9 +3,11 @@
 Nothing in the library infers a schema: every read and every write goes through a `Table`.
 """
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from enum import Enum, auto
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -73,7 +75,7 @@ class Table:
 
     Writes append to a table without a `key` and upsert into one with a key. Only the key's first
     column has to be non-null. With `deletes`, written rows carry a flag `deleted` that removes
-    their key.
+    their key. If a table is `seldom_written`, a folder store checks for rows before it makes a commit.
     """
 
     name: str
@@ -82,6 +84,16 @@ class Table:
     keep: Keep = Keep.LAST_WRITE
     deletes: bool = False
     partition_by: tuple[str, ...] = ()
+    file_format: str = "parquet"
+    seldom_written: bool = False
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self) | {"keep": self.keep.name})
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        parts = {name: tuple(part) if isinstance(part, list) else part for name, part in json.loads(text).items()}
+        return cls(**parts | {"keep": Keep[parts["keep"]]})
 
     @property
     def by_arrival(self) -> bool:
@@ -114,7 +126,7 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 def reject_table(name: str) -> Table:
     """A table of messages that a job could not use, kept unchanged with the reason."""
-    return Table(name, {**ARRIVAL, "reason": "string", **PAYLOAD})
+    return Table(name, {**ARRIVAL, "reason": "string", **PAYLOAD}, seldom_written=True)
 
 
 TRANSACTION_TABLE = Table("transaction", RELATIONAL_FIELDS, ("transactionid",), Keep.FIRST_ARRIVAL)

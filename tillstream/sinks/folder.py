@@ -1,38 +1,26 @@
 """Tables kept as Parquet folders on shared storage.
 
-Each write goes to a hidden folder that is then renamed to `commit=<number>-<kind>-<write id>`, so
-readers see all of it or none, and a repeated write id is recognised and skipped. Like Spark's own
-checkpoints, this needs a file system that renames atomically.
+Each write goes to a hidden folder that is then renamed to a commit, so readers see all of it or none,
+and a repeated write id is recognised and skipped. Like Spark's own checkpoints, this needs a file
+system that renames atomically.
 
 An upsert costs as much as its batch, not its table: it only adds a commit, and reading picks each
 key's winner. Nothing is ever deleted; `superseded` lists what a retention policy may remove.
-A table has one writer at a time.
+A table is written by one store at a time.
 """
 
 import re
+import threading
 import uuid
-from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.commits import ADD, FULL, MERGED, Commit, CommitLog
 from tillstream.files import SharedFiles
 from tillstream.operators.keyed import last_per_key, winning_arrivals
 from tillstream.schemas import SchemaMismatch, Table, ddl
 
-_ADD, _FULL = "add", "full"
-_COMMIT_NAME = re.compile(rf"commit=(\d+)-({_ADD}|{_FULL})-([\w-]+)")
-
-
-class _Commit(NamedTuple):
-    """A full commit supersedes all that sort before it."""
-
-    number: int
-    kind: str
-    write_id: str
-
-    def __str__(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.write_id}"
+_DECLARATION = "_table.json"
 
 
 class FolderStore:
@@ -42,22 +30,30 @@ class FolderStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = SharedFiles(spark, root)
+        self._publishing = threading.Lock()
 
     def folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
+    def tables(self) -> list[Table]:
+        """The stored tables, each as its last writer declared it."""
+        logs = (CommitLog(self._files, f"{self.root}/{name}") for name in sorted(self._files.names(self.root)))
+        newest = (log.path(commit) for log in logs if (commit := log.newest()))
+        return [Table.from_json(self._files.read_text(f"{folder}/{_DECLARATION}")) for folder in newest]
+
     def write(self, table: Table, rows: DataFrame, write_id: str | None = None) -> None:
         """Append or upsert rows, unless a write with this id has been committed before."""
-        self._commit(table, _ADD, write_id, _saver(table, winning_arrivals(table.conform(rows), table)))
+        if not (table.seldom_written and rows.isEmpty()):
+            self._commit(table, ADD, write_id, winning_arrivals(table.conform(rows), table))
+
+    def fill(self, table: Table, rows: DataFrame, write_id: str | None = None) -> None:
+        """Write only the rows whose key the table lacks."""
+        winners = winning_arrivals(table.conform(rows), table)
+        self._commit(table, ADD, write_id, table.conform(winners.join(self.read(table), list(table.key), "left_anti")))
 
     def replace(self, table: Table, rows: DataFrame, write_id: str | None = None) -> None:
         """Make rows, which hold no key twice and may derive from the table, its whole content."""
-        self._commit(table, _FULL, write_id, _saver(table, table.conform(rows)))
-
-    def replace_text(self, table: Table, lines: DataFrame) -> str:
-        """Make text files the table's whole content, and return the folder that holds them."""
-        self._commit(table, _FULL, None, table.conform(lines).write.text)
-        return self.current(table)[0]
+        self._commit(table, FULL, write_id, table.conform(rows))
 
     def read(self, table: Table) -> DataFrame:
         """The table's present content."""
@@ -65,16 +61,20 @@ class FolderStore:
 
     def read_with_origin(self, table: Table) -> DataFrame:
         """The content with each row's `commit` and, where the table goes by it, its arrival."""
-        return self._merge(table, self._live(table))
+        return self._merge(table, self._log(table).live())
+
+    def stored_rows(self, table: Table) -> DataFrame:
+        """All that a reader has to go through, replaced and deleted rows included."""
+        return self._scan(table, self._log(table).live())
 
     def written_by(self, table: Table, write_id: str) -> DataFrame:
-        """The rows that one write added."""
-        commits = [commit for commit in self._commits(table) if (commit.kind, commit.write_id) == (_ADD, write_id)]
-        return self._merge(table, commits).selectExpr(*table.columns)
+        """The rows that one write brought."""
+        commit = self._log(table).of_write(write_id)
+        return self._merge(table, [commit] if commit else []).selectExpr(*table.columns)
 
     def version(self, table: Table) -> str:
-        """The newest commit, as text that sorts by age; empty if there is none."""
-        return str(max(self._commits(table), default=""))
+        """The newest write, as text that sorts by age; empty if there is none."""
+        return str(self._log(table).newest() or "")
 
     def check(self, table: Table) -> None:
         """Fail unless the stored files have the declared names, order and types."""
@@ -84,61 +84,53 @@ class FolderStore:
                 raise SchemaMismatch(f"{self.folder(table)} holds {ddl(dict(found))}")
 
     def compact(self, table: Table) -> None:
-        """Merge the commits into one, to speed up reading. The table's writer may keep running."""
-        commits = self._live(table)
-        if len(commits) > 1:
-            rows = table.conform(self._merge(table, commits))
-            self._publish(table, commits[-1]._replace(kind=_FULL), _saver(table, rows))
+        """Merge the commits into one of few files and no replaced rows. Writers and readers may keep running."""
+        log = self._log(table)
+        commits = log.live()
+        if commits and commits[-1].kind == ADD:
+            rows = table.conform(self._merge(table, commits)).hint("rebalance", *table.partition_by)
+            self._files.rename(self._stage(table, rows), log.path(commits[-1]._replace(kind=MERGED)))
 
     def current(self, table: Table) -> list[str]:
         """The folders that make up the table now."""
-        return [self._commit_folder(table, commit) for commit in self._live(table)]
+        log = self._log(table)
+        return list(map(log.path, log.live()))
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that new readers no longer open. A replay may need the last write, so it stays."""
-        commits = self._commits(table)
-        older = (commit for commit in commits[: _first_live(commits)] if commit.number < commits[-1].number)
-        return [self._commit_folder(table, commit) for commit in older]
+        log = self._log(table)
+        live = log.live()
+        return [log.path(commit) for commit in log.history() if commit < live[0] and commit.number < live[-1].number]
+
+    def _log(self, table: Table) -> CommitLog:
+        return CommitLog(self._files, self.folder(table))
 
-    def _merge(self, table: Table, commits: list[_Commit]) -> DataFrame:
+    def _scan(self, table: Table, commits: list[Commit]) -> DataFrame:
         columns = {**table.written_columns, "commit": "string"}
         if not commits:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.folder(table))
-        rows = reader.parquet(*(self._commit_folder(table, commit) for commit in commits))
+        folders = list(map(self._log(table).path, commits))
+        return self.spark.read.load(folders, table.file_format, ddl(columns), basePath=self.folder(table))
+
+    def _merge(self, table: Table, commits: list[Commit]) -> DataFrame:
+        rows = self._scan(table, commits)
         if table.key and len(commits) > 1:
             rows = winning_arrivals(rows, table) if table.by_arrival else last_per_key(rows, table.key, ["commit"])
         return rows.where("NOT deleted") if table.deletes else rows
 
-    def _commit(self, table: Table, kind: str, write_id: str | None, save: Callable[[str], None]) -> None:
+    def _commit(self, table: Table, kind: str, write_id: str | None, rows: DataFrame) -> None:
         write_id = write_id or uuid.uuid4().hex
-        if not re.fullmatch(r"[\w-]+", write_id):
+        if not re.fullmatch(r"[\w-]+", write_id, re.ASCII):
             raise ValueError(f"a write id consists of letters, digits, _ and -, unlike {write_id!r}")
-        commits = self._commits(table)
-        if all(commit.write_id != write_id for commit in commits):
-            self._publish(table, _Commit(commits[-1].number + 1 if commits else 0, kind, write_id), save)
+        log = self._log(table)
+        if not log.of_write(write_id):
+            staged = self._stage(table, rows)
+            with self._publishing:
+                log.publish(staged, kind, write_id)
 
-    def _publish(self, table: Table, commit: _Commit, save: Callable[[str], None]) -> None:
+    def _stage(self, table: Table, rows: DataFrame) -> str:
         staged = f"{self.folder(table)}/_staged-{uuid.uuid4().hex}"
-        save(staged)
-        self._files.rename(staged, self._commit_folder(table, commit))
-
-    def _commit_folder(self, table: Table, commit: _Commit) -> str:
-        return f"{self.folder(table)}/commit={commit}"
-
-    def _commits(self, table: Table) -> list[_Commit]:
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, self._files.names(self.folder(table))))
-        return sorted(_Commit(int(match[1]), match[2], match[3]) for match in matches)
-
-    def _live(self, table: Table) -> list[_Commit]:
-        commits = self._commits(table)
-        return commits[_first_live(commits) :]
-
-
-def _first_live(commits: list[_Commit]) -> int:
-    return max((place for place, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-
-
-def _saver(table: Table, rows: DataFrame) -> Callable[[str], None]:
-    return rows.write.partitionBy(*table.partition_by).parquet
+        rows.write.partitionBy(*table.partition_by).save(staged, table.file_format)
+        self._files.write_text(f"{staged}/{_DECLARATION}", table.to_json())
+        return staged

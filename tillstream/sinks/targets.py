@@ -22,6 +22,11 @@ class Sink(Protocol):
         """
 
 
+class Index(Sink, Protocol):
+    def fill(self, table: Table, rows: DataFrame, write_id: str | None = None) -> None:
+        """Write only the rows whose key the table lacks."""
+
+
 class Store(Sink, Protocol):
     def read(self, table: Table) -> DataFrame:
         """The table's present content; empty if it was never written."""
@@ -38,7 +43,7 @@ class Targets:
     """The places that jobs write to. `files` takes rejects, archives, reports and models."""
 
     database: Store
-    search: Sink
+    search: Index
     topics: Sink
     files: FolderStore
 

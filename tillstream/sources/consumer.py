@@ -1,6 +1,6 @@
 """A job's identity as a reader, and what it needs from a source."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Protocol, Self
 
@@ -20,13 +20,14 @@ class Consumer:
 
     `start` applies to the first start only; afterwards the position saved under `checkpoint`
     counts. A batch is taken every `interval`; without one, the job works off what is waiting and
-    stops.
+    stops. If it `takes_whole_backlog`, the source's limits on the size of a batch do not apply.
     """
 
     name: str
     checkpoint: str
     start: str = LATEST
     interval: timedelta | None = FLUSH_INTERVAL
+    takes_whole_backlog: bool = False
 
     def __post_init__(self):
         if self.start not in (EARLIEST, LATEST):
@@ -38,6 +39,13 @@ class Consumer:
         checkpoint = new_folder(spark)
         return cls(checkpoint.rpartition("/")[2], checkpoint, start, interval=None)
 
+    def from_earliest(self) -> Self:
+        return replace(self, start=EARLIEST)
+
+    def closing_windows(self) -> Self:
+        """How a job with a watermark reads: one part of a backlog would close the windows that the next part fills."""
+        return replace(self, takes_whole_backlog=True)
+
     def has_started(self, spark: SparkSession) -> bool:
         return SharedFiles(spark, self.checkpoint).exists(f"{self.checkpoint}/metadata")
 

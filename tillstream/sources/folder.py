@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.commits import CommitLog, is_replayed_from
 from tillstream.files import SharedFiles
 from tillstream.schemas import POSITION, Table, ddl
 from tillstream.sources.consumer import LATEST, Consumer
@@ -20,7 +21,8 @@ _BYTES_WORTH_A_TASK = 512 * 1024
 class FolderSource:
     """A Parquet file, or a folder to which complete files are added, with the columns of `table`.
 
-    A stream takes all waiting files as one batch, unless one of the two limits is set.
+    A stream takes all waiting files as one batch, unless one of the two limits is set and the job
+    closes no windows. Of a folder store's table, each row is read once, however often it was compacted.
     """
 
     spark: SparkSession
@@ -34,18 +36,18 @@ class FolderSource:
 
     def stream(self, consumer: Consumer) -> DataFrame:
         reader = self.spark.readStream.schema(ddl(self.table.columns))
-        if self.files_per_batch:
+        if self.files_per_batch and not consumer.takes_whole_backlog:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        if self.bytes_per_batch:
+        if self.bytes_per_batch and not consumer.takes_whole_backlog:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
-        rows = reader.parquet(self._pattern(), recursiveFileLookup=True)
-        if skipped := self._skipped_files(consumer):
-            rows = rows.where(~F.col("_metadata.file_path").isin(skipped))
+        rows = self._from_start(reader.parquet(self._pattern(), recursiveFileLookup=True), consumer)
         # What the folder holds now says nothing about the batches of a job that keeps running.
         return self._spread(rows) if consumer.interval is None else rows
 
     def _scan(self) -> DataFrame:
-        return self.spark.read.schema(ddl(self.table.columns)).parquet(self._pattern(), recursiveFileLookup=True)
+        log = CommitLog(SharedFiles(self.spark, self.path), self.path)
+        paths = [_escaped(log.path(commit)) for commit in log.live()] or [self._pattern()]
+        return self.spark.read.schema(ddl(self.table.columns)).parquet(*paths, recursiveFileLookup=True)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle messages whose files split into too few pieces to keep the cores busy parsing."""
@@ -58,20 +60,29 @@ class FolderSource:
         pieces = self._scan().select(F.spark_partition_id()).distinct().count() if size > _SMALLEST_SPLIT else 1
         return rows.repartition(tasks, *POSITION) if tasks > 2 * pieces else rows
 
-    def _skipped_files(self, consumer: Consumer) -> list[str]:
-        """What the folder held if the consumer first started at its end. These files are never opened.
+    def _from_start(self, rows: DataFrame, consumer: Consumer) -> DataFrame:
+        """Leave out what lay before the place at which the consumer first started."""
+        notes, tables = SharedFiles(self.spark, consumer.checkpoint), consumer.tables(self.spark)
+        first_commit, file_path = f"{consumer.checkpoint}/first_commit/{self.table.name}", F.col("_metadata.file_path")
+        if not (consumer.has_started(self.spark) or notes.exists(first_commit) or tables.version(_SKIPPED_FILES)):
+            live = CommitLog(SharedFiles(self.spark, self.path), self.path).live()
+            if live and consumer.start == LATEST:
+                notes.write_text(first_commit, live[-1].successor_prefix())
+            elif live and live[0].supersedes_others:
+                notes.write_text(first_commit, str(live[0]))
+            elif consumer.start == LATEST:
+                tables.replace(_SKIPPED_FILES, self._scan().select(file_path).distinct())
 
-        Only their names are fetched, which Spark's file source holds in memory anyway.
-        """
-        tables = consumer.tables(self.spark)
-        if not tables.version(_SKIPPED_FILES):
-            if consumer.start != LATEST or consumer.has_started(self.spark):
-                return []
-            tables.write(_SKIPPED_FILES, self._scan().select("_metadata.file_path").distinct())
-        return [row.file_path for row in tables.read(_SKIPPED_FILES).collect()]
+        rows = rows.where(is_replayed_from(notes.read_text(first_commit), file_path))
+        if tables.version(_SKIPPED_FILES):
+            return rows.select("*", file_path).join(tables.read(_SKIPPED_FILES), "file_path", "anti").drop("file_path")
+        return rows
 
     def _pattern(self) -> str:
         """The path as a glob matching only itself, the form in which a stream takes a single file."""
-        literal = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", self.path.rstrip("/"))
-        parent, slash, name = literal.rpartition("/")
+        parent, slash, name = _escaped(self.path.rstrip("/")).rpartition("/")
         return f"{parent}{slash}{{{name}}}"
+
+
+def _escaped(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)

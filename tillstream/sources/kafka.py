@@ -18,7 +18,7 @@ class KafkaSource:
     """The messages of one topic, with the same columns as a recorded topic.
 
     `options` go to the connector as they are: credentials, `minPartitions` to spread a hot log
-    partition over several tasks, or `maxOffsetsPerTrigger` to bound the size of a batch.
+    partition over several tasks, or `maxOffsetsPerTrigger` to bound the batches of jobs that close no windows.
     """
 
     spark: SparkSession
@@ -31,6 +31,8 @@ class KafkaSource:
 
     def stream(self, consumer: Consumer) -> DataFrame:
         options = self._options(startingOffsets=consumer.start, groupIdPrefix=consumer.name)
+        if consumer.takes_whole_backlog:
+            options = {name: value for name, value in options.items() if name.lower() != "maxoffsetspertrigger"}
         return _messages(self.spark.readStream.format(CONNECTOR).options(**options).load())
 
     def _options(self, **position: str) -> dict[str, str]:
