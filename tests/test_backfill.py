@@ -12,7 +12,7 @@ from tillstream.plans import backfill
 from tillstream.schemas import CATEGORY_WINDOWS, OVERALL_WINDOWS, TRANSACTION_TABLE, SchemaMismatch, Table
 from tillstream.servers import Servers
 from tillstream.sources.lines import read_lines
-from tillstream.sources.recorded import ARCHIVE
+from tillstream.sources.recorded import ARCHIVE, MESSAGES
 
 
 @pytest.fixture(params=["folder", "database"])
@@ -61,6 +61,22 @@ def test_a_rebuild_replaces_bulk_files_in_which_documents_follow_their_actions(s
     assert values(targets.files.read(backfill.UNINDEXED_ROWS), "log_offset") == [2]
 
 
+def test_a_replay_replaces_only_the_windows_of_its_dump(spark, either_targets):
+    database = either_targets.database
+    database.write(OVERALL_WINDOWS, frame(spark, OVERALL_WINDOWS, [(at(-5), 7, 7.0), (NOON, 9, 9.0)]))
+    for _ in range(2):
+        replayed = backfill.replay_lines(frame(spark, MESSAGES, logged([sale()])).select("msg_value"), either_targets)
+    assert values(replayed) == [(NOON, 1, 10.0)]
+    assert values(database.read(OVERALL_WINDOWS)) == [(at(-5), 7, 7.0), (NOON, 1, 10.0)]
+
+
+def test_a_message_that_starts_with_a_byte_order_mark_stays_malformed_at_the_top_of_a_dump(spark, targets):
+    messages = frame(spark, MESSAGES, logged(["\ufeff" + as_json(sale()), as_json(sale()) + "\r\n", None]))
+    folder = backfill.dump_lines(messages.coalesce(1), targets).first().folder
+    assert values(backfill.replay_lines(read_lines(spark, folder), targets)) == [(NOON, 1, 10.0)]
+    assert values(targets.files.read(backfill.REJECTED_LINES), "reason", "lines") == [("not_object", 1)]
+
+
 def test_unusable_lines_of_a_dump_are_kept_and_counted(spark, targets, tmp_path):
     good, undated = as_json(sale()), as_json(sale(transactiondate=None))
     (tmp_path / "dump.jsonl").write_text("\n".join([good, "", f"[{good}]", "", undated, good]))

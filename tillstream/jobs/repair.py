@@ -36,8 +36,13 @@ BEYOND_REPAIR = reject_table("beyond_repair")
 
 
 def repair_messages(rejects: DataFrame, targets: Targets) -> None:
-    """Sort the rows of a reject table into the recovered ones and those that stay quarantined."""
-    attempts = materialize(_attempt_repair(rejects))
+    """Sort the rows of a reject table into the recovered ones and those that stay quarantined.
+
+    Positions that an earlier run has sorted are left out, so this can be run again as the table grows.
+    """
+    recovered, hopeless = (targets.files.read(table).select(*POSITION) for table in (RECOVERED, BEYOND_REPAIR))
+    unsorted = rejects.dropDuplicates(list(POSITION)).join(recovered.union(hopeless), list(POSITION), "left_anti")
+    attempts = materialize(_attempt_repair(unsorted))
     write_all(
         None,
         (targets.files, RECOVERED, attempts.where("recovered").withColumn("msg_value", json_object(FIELDS))),

@@ -24,16 +24,19 @@ from tillstream.schemas import (
 )
 from tillstream.session import in_parallel, materialize
 from tillstream.sinks.targets import Targets, write_all
+from tillstream.sources.lines import message_lines, read_lines
 from tillstream.sources.recorded import (
     ARCHIVE,
     INDEXED_TRANSACTIONS,
+    MESSAGES,
     STORED_CATEGORY_WINDOWS,
     STORED_OVERALL_WINDOWS,
     STORED_TRANSACTIONS,
     recorded,
 )
 
-BULK_FILES = Table("bulk_files", {"lines": "string"})
+BULK_FILES = Table("bulk_files", {"lines": "string"}, file_format="text")
+DUMP = Table("dump", {"line": "string"}, file_format="text")
 UNINDEXED_ROWS = Table("unindexed_rows", ARCHIVE.columns)
 BACKFILL_REJECTS = Table("backfill_rejects", {**ARCHIVE.columns, "reason": "string"})
 REJECTED_LINES = Table("rejected_lines", {"reason": "string", "line": "string", "lines": "bigint"})
@@ -55,7 +58,7 @@ def rebuild_index_files(archive: DataFrame, targets: Targets, index: str = TRANS
     lines = entries.select(F.concat_ws("\n", "action_line", "document_line").alias("lines"))
     in_parallel(
         archive.sparkSession,
-        lambda: targets.files.replace_text(BULK_FILES, lines),
+        lambda: targets.files.replace(BULK_FILES, lines),
         lambda: targets.files.replace(UNINDEXED_ROWS, archive.where("transactionid IS NULL")),
     )
     return entries
@@ -74,10 +77,9 @@ def backfill_transactions(archive: DataFrame, targets: Targets, write_id: str |
     )
 
 
-def backfill_index(archive: DataFrame, indexed_ids: DataFrame, targets: Targets) -> None:
-    """Upsert the last archive row of each transaction that the index lacks, sparing it a full rebuild."""
-    latest = last_per_key(archive.where("transactionid IS NOT NULL"), ["transactionid"])
-    targets.search.write(TRANSACTION_INDEX, latest.join(indexed_ids, "transactionid", "left_anti"))
+def backfill_index(archive: DataFrame, targets: Targets, write_id: str | None = None) -> None:
+    """Add the last archive row of each transaction that the index lacks, and leave its documents alone."""
+    targets.search.fill(TRANSACTION_INDEX, archive.where("transactionid IS NOT NULL"), write_id)
 
 
 def backfill_windows(archive: DataFrame, targets: Targets) -> None:
@@ -105,8 +107,15 @@ def backfill_windows(archive: DataFrame, targets: Targets) -> None:
     )
 
 
+def dump_lines(messages: DataFrame, targets: Targets) -> DataFrame:
+    """Write the values of messages to text files, one per line, and report the folder that holds them."""
+    targets.files.replace(DUMP, message_lines(messages))
+    (folder,) = targets.files.current(DUMP)
+    return messages.sparkSession.sql("SELECT :folder AS folder", {"folder": folder})
+
+
 def replay_lines(lines: DataFrame, targets: Targets) -> DataFrame:
-    """Make the overall window table from dumped messages, one per line, and return it.
+    """Replace the overall windows that a dump of messages covers, and return them. Other windows stay.
 
     Unusable lines are kept with their reason and how often they occur. They form groups of their
     own in the same aggregation, so the dump is parsed only once.
@@ -115,12 +124,21 @@ def replay_lines(lines: DataFrame, targets: Targets) -> DataFrame:
     window = floor_time(F.col("event_time"), WINDOW_SIZE).alias("event_hour")
     groups = sales.groupBy(window, "reason", F.col("msg_value").alias("line"))
     totals = materialize(groups.agg(*order_totals(), F.count("*").alias("lines")))
+    replayed = OVERALL_WINDOWS.conform(accepted(totals))
+    others = targets.database.read(OVERALL_WINDOWS).join(replayed, "event_hour", "left_anti")
     in_parallel(
         lines.sparkSession,
-        lambda: targets.database.replace(OVERALL_WINDOWS, accepted(totals)),
+        lambda: targets.database.replace(OVERALL_WINDOWS, replayed.unionByName(others)),
         lambda: targets.files.replace(REJECTED_LINES, rejected(totals)),
     )
-    return targets.database.read(OVERALL_WINDOWS)
+    return targets.database.read(OVERALL_WINDOWS).join(replayed, "event_hour", "left_semi")
+
+
+def json_files_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump the recorded topic, then make the overall window table from the files alone."""
+    targets = Targets.in_folder(spark)
+    folder = dump_lines(recorded(spark, data_dir, MESSAGES), targets).first().folder
+    return replay_lines(read_lines(spark, folder), targets)
 
 
 def search_index_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,10 +155,11 @@ def transaction_table_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_index_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that a backfill from the recorded archive sends to the stored index."""
-    targets, indexed_ids = Targets.in_folder(spark), recorded(spark, data_dir, INDEXED_TRANSACTIONS)
-    backfill_index(recorded(spark, data_dir, ARCHIVE), indexed_ids, targets)
-    return targets.search.read(TRANSACTION_INDEX)
+    """Backfill a copy of the stored index from the recorded archive, and return the added documents."""
+    targets = Targets.in_folder(spark)
+    targets.search.replace(TRANSACTION_INDEX, without_arrival(recorded(spark, data_dir, INDEXED_TRANSACTIONS)))
+    backfill_index(recorded(spark, data_dir, ARCHIVE), targets, write_id="backfill")
+    return targets.search.written_by(TRANSACTION_INDEX, "backfill")
 
 
 def window_tables_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,20 @@
-"""JSON-lines dumps as a source."""
+"""JSON-lines dumps of a topic."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def message_lines(messages: DataFrame) -> DataFrame:
+    """Each non-null message value as one `line`, with spaces for its line breaks.
+
+    Readers drop a byte-order mark that opens a file, which would mend a malformed message if it
+    happened to come first. A space before the mark keeps it malformed wherever it stands.
+    """
+    flat = F.replace(F.replace("msg_value", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    indent = F.when(F.col("msg_value").startswith(_BYTE_ORDER_MARK), " ").otherwise("")
+    return messages.where("msg_value IS NOT NULL").select(F.concat(indent, flat).alias("line"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
