@@ -5,6 +5,7 @@ import json
 import urllib.error
 import urllib.request
 import uuid
+from dataclasses import replace
 from datetime import UTC
 from functools import partial
 from pathlib import Path
@@ -13,8 +14,10 @@ from unittest.mock import Mock
 import pytest
 
 from tests.builders import frame, logged, sale
+from tillstream.plans.backfill import backfill_index
 from tillstream.schemas import MEMBERS, OVERALL_WINDOWS, TRANSACTION_INDEX
 from tillstream.sinks.search import RequestRefused, SearchSettings, SearchSink, call_server
+from tillstream.sources.recorded import ARCHIVE
 
 settings = partial(SearchSettings, "https://search.invalid/", retry_wait_seconds=0)
 
@@ -28,6 +31,23 @@ def answer(*statuses: int) -> dict:
     return {"items": [{"index": {"status": status}} for status in statuses]}
 
 
+def keep_documents(folder: Path, _: SearchSettings, method: str, path: str, body: bytes) -> dict:
+    """Hold each document in a file, and enforce versions and `create` as a server does."""
+    lines, items = list(map(json.loads, body.splitlines())), []
+    for line, document in zip(lines[::2], lines[1::2]):
+        ((verb, action),) = line.items()
+        file, version = folder / action["_id"], action.get("version", 1)
+        is_refused = file.exists() and (verb == "create" or json.loads(file.read_text())["version"] > version)
+        if not is_refused:
+            file.write_text(json.dumps(document | {"version": version}))
+        items.append({verb: {"status": 409 if is_refused else 201}})
+    return {"items": items}
+
+
+def amounts_kept(folder: Path) -> dict[str, float]:
+    return {file.name: json.loads(file.read_text())["totalAmount"] for file in folder.iterdir()}
+
+
 class ScriptedServer:
     """Gives the listed answers, or raises them, and remembers the requests."""
 
@@ -50,12 +70,29 @@ def test_executors_post_each_ids_last_arrival_with_a_version(spark, tmp_path):
     sent = {document["transactionId"]: (action["index"], document) for action, document in zip(lines[::2], lines[1::2])}
     action, document = sent["a"]
     assert len(lines) == 6
-    arrival_micros = sales[1]["arrived_at"].replace(tzinfo=UTC).timestamp() * 1e6
-    assert action == {"_index": "sales-v2", "_id": "a", "version": arrival_micros, "version_type": "external_gte"}
+    version = int(sales[1]["arrived_at"].replace(tzinfo=UTC).timestamp()) * 10**6 * 2048
+    assert action == {"_index": "sales-v2", "_id": "a", "version": version, "version_type": "external_gte"}
     assert document == {name: sales[1][name.lower()] for name in MEMBERS}
     assert all(0 < len(action["_id"]) <= 512 for action, _ in sent.values())
 
 
+@pytest.mark.parametrize("partitions", [(1, 2), (2, 1)])
+def test_of_tied_arrivals_the_greater_log_partition_wins_in_either_batch_order(spark, tmp_path, partitions):
+    sink = SearchSink(settings(), partial(keep_documents, tmp_path))
+    for partition in partitions:
+        tied = logged([sale("a", totalamount=float(partition))], partition=partition)
+        sink.write(TRANSACTION_INDEX, frame(spark, TRANSACTION_INDEX, tied))
+    assert amounts_kept(tmp_path) == {"a": 2.0}
+
+
+def test_a_backfill_creates_only_the_documents_that_the_server_lacks(spark, targets, tmp_path):
+    sink = SearchSink(settings(), partial(keep_documents, tmp_path))
+    sales = logged([sale("held"), sale("held", totalamount=1.0), sale("lost"), sale("lost", totalamount=2.0)])
+    sink.write(TRANSACTION_INDEX, frame(spark, TRANSACTION_INDEX, sales[:1]))
+    backfill_index(frame(spark, ARCHIVE, sales), replace(targets, search=sink))
+    assert amounts_kept(tmp_path) == {"held": 10.0, "lost": 2.0}
+
+
 def test_an_index_is_declared_once_with_the_date_as_text():
     server = ScriptedServer(RequestRefused("resource_already_exists_exception"))
     sink = SearchSink(settings(), server)

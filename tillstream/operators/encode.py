@@ -30,10 +30,10 @@ def json_object(columns: Mapping[str, str], time_format: str = MESSAGE_TIME_FORM
     return F.to_json(F.struct(*members), options)
 
 
-def bulk_action(index: str, document_id: Column, *details: Column) -> Column:
+def bulk_action(index: str, document_id: Column, *details: Column, verb: str = "index") -> Column:
     """The line that tells a search server to store the next line as the document with this id."""
     address = F.struct(F.lit(index).alias("_index"), document_id.alias("_id"), *details)
-    return F.to_json(F.struct(address.alias("index")))
+    return F.to_json(F.struct(address.alias(verb)))
 
 
 def record_messages(sales: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Upserts into an Elasticsearch or OpenSearch index through its bulk interface.
 
 Spark builds the request lines and the executors post them. Documents are addressed by their key,
-so repeating a write changes nothing. Where the last arrival wins, the arrival time is sent as the
-document's version and the server itself refuses to go back to an older one.
+so repeating a write changes nothing. Where the last arrival wins, arrival time and log partition are
+sent as the document's version, and the server itself refuses to go back to an older one. Messages
+that tie in both come in the order of their offsets, so an equal version may replace a document.
 """
 
 import base64
@@ -24,11 +25,15 @@ from tillstream.schemas import TIME, Keep, Table
 from tillstream.sinks.retry import with_retries
 
 MAX_ID_BYTES = 512
+# The server takes exact values of up to 32,766 bytes, and a character may need three.
+MAX_KEYWORD_CHARACTERS = 32_766 // 3
 
 _BULK = "_bulk"
+# This fits 63 bits until the year 2112. Brokers count in milliseconds, which leaves room for two million partitions.
+_VERSIONS_PER_MICROSECOND = 2048
 # Text can be searched by word, and grouped by its exact value through `<field>.keyword`.
 _FIELD_TYPES = {
-    "string": {"type": "text", "fields": {"keyword": {"type": "keyword", "ignore_above": 256}}},
+    "string": {"type": "text", "fields": {"keyword": {"type": "keyword", "ignore_above": MAX_KEYWORD_CHARACTERS}}},
     "int": {"type": "integer"},
     "bigint": {"type": "long"},
     "double": {"type": "double"},
@@ -80,11 +85,20 @@ class SearchSink:
     _declared: set[str] = field(default_factory=set, init=False, repr=False)
 
     def write(self, table: Table, rows: DataFrame, write_id: str | None = None) -> None:
+        details = [_version().alias("version"), F.lit("external_gte").alias("version_type")] if table.by_arrival else []
+        self._post(table, rows, "index", *details)
+
+    def fill(self, table: Table, rows: DataFrame, write_id: str | None = None) -> None:
+        """Offer all rows, of which the server creates those whose key it lacks."""
+        self._post(table, rows, "create")
+
+    def _post(self, table: Table, rows: DataFrame, verb: str, *details: Column) -> None:
         if len(table.key) != 1 or table.keep is Keep.FIRST_ARRIVAL or table.deletes:
             raise ValueError(f"{table.name} is not an index: one key column whose latest row counts")
         self.declare(table)
         documents = winning_arrivals(table.conform(rows), table)
-        entry = F.concat(self._action(table), F.lit("\n"), json_object(table.columns), F.lit("\n"))
+        action = bulk_action(self._index(table), _document_id(F.col(table.key[0])), *details, verb=verb)
+        entry = F.concat(action, F.lit("\n"), json_object(table.columns), F.lit("\n"))
         documents.select(entry.cast("binary")).foreachPartition(lambda part: self.send(row[0] for row in part))
 
     def declare(self, table: Table) -> None:
@@ -111,7 +125,7 @@ class SearchSink:
     def _send_request(self, pending: list[bytes]) -> None:
         def attempt() -> None:
             items = self.call(self.settings, "POST", _BULK, b"".join(pending))["items"]
-            pending[:] = [entry for entry, item in zip(pending, items, strict=True) if _must_resend(item["index"])]
+            pending[:] = [entry for entry, item in zip(pending, items, strict=True) if _must_resend(*item.values())]
             if pending:
                 raise ConnectionError(f"the server was too busy for {len(pending)} documents")
 
@@ -123,16 +137,16 @@ class SearchSink:
     def _index(self, table: Table) -> str:
         return self.settings.names.get(table.name, table.name)
 
-    def _action(self, table: Table) -> Column:
-        key = F.col(table.key[0])
-        # The server takes neither empty nor very long ids; the document keeps the key as it was.
-        usable = F.octet_length(key).between(1, MAX_ID_BYTES)
-        document_id = F.when(usable, key).otherwise(F.concat(F.lit("sha256:"), F.sha2(key, 256)))
-        details = []
-        if table.by_arrival:
-            version = F.greatest(epoch_micros(F.col("arrived_at")), F.lit(0))
-            details = [version.alias("version"), F.lit("external_gte").alias("version_type")]
-        return bulk_action(self._index(table), document_id, *details)
+
+def _document_id(key: Column) -> Column:
+    """The server takes neither empty nor very long ids; the document keeps the key as it was."""
+    usable = F.octet_length(key).between(1, MAX_ID_BYTES)
+    return F.when(usable, key).otherwise(F.concat(F.lit("sha256:"), F.sha2(key, 256)))
+
+
+def _version() -> Column:
+    arrival = F.greatest(epoch_micros(F.col("arrived_at")), F.lit(0))
+    return arrival * _VERSIONS_PER_MICROSECOND + F.greatest("log_partition", F.lit(0))
 
 
 def _requests(entries: Iterable[bytes], settings: SearchSettings) -> Iterator[list[bytes]]:
