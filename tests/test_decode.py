@@ -94,6 +94,26 @@ def test_reading_fewer_fields_changes_no_verdict(messages, decoded):
     assert values(decode(messages, fields=()), "log_offset", "reason") == expected
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    numbers = ["12345678.90", "1e400", "-1E-400", "-0", "12345678901234567890.5", "12345678901234567891.5"]
+    nested = ['[1.50,{"a":2e0,"b":"3.0"}]', '{"x":[]}']
+    strings = ["1.0", "0", "[1.50]", '"Infinity"', 'a "1.0" \\', "two\n1.5", "long " * 20_000]
+    texts = [as_json(sale(), transactionId=spelled) for spelled in numbers + nested]
+    texts += [as_json(sale(text), productId="1.10") for text in strings]
+    rows = decode(frame(spark, MESSAGES, logged(texts))).orderBy("log_offset").collect()
+    assert [row.transactionid for row in rows] == numbers + nested + strings
+    assert {(row.productid, row.totalamount) for row in rows} == {("sku-1", 10.0), ("1.10", 10.0)}
+
+
+def test_the_parsers_own_limits_on_nesting_numbers_and_names_make_a_message_malformed(spark):
+    def extras(depth: int, digits: int, letters: int) -> list[dict]:
+        return [{"extra": "[" * depth + "]" * depth}, {"extra": "1" * digits}, {"n" * letters: "1"}]
+
+    texts = [as_json(sale(), **extra) for extra in extras(900, 1000, 40_000) + extras(1100, 1100, 60_000)]
+    reasons = values(decode(frame(spark, MESSAGES, logged(texts))), "log_offset", "reason")
+    assert reasons == list(enumerate([None] * 3 + ["not_object"] * 3))
+
+
 def test_values_may_be_bytes(spark):
     text = as_json(sale(), productName='"Th\u00e9i\u00e8re"')
     binary = frame(spark, MESSAGES, logged([text])).withColumn("msg_value", F.col("msg_value").cast("binary"))

@@ -6,7 +6,7 @@ hold the text's own hash. Both seals come back in place only if the text is exac
 and a message cannot imitate them without containing its own hash.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from tillstream.schemas import ddl
 
 STRING_MARK = " "
 
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d.eE+-]++)'
+# How a member read as text begins if the parser may have written a number in it anew.
+_REWRITTEN = r'(?md)^(?:-?\d++\.\d++(?:E-?\d++)?$|0$|"-?Infinity|[\[{])'
 _DAMAGE = "_damage"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
 
@@ -29,6 +32,23 @@ def is_damaged(parsed: Column) -> Column:
     return parsed[_DAMAGE].isNotNull()
 
 
+def may_be_respelled(*members: Column) -> Column:
+    """Whether any of these members, read as text, could be a number that was sent in another spelling."""
+    return F.concat_ws("\n", *members).rlike(_REWRITTEN)
+
+
+def parse_keeping_numbers(text: Column, members: Sequence[str]) -> Column:
+    """An array of the given members of a valid JSON object as text, with numbers spelled as they were sent.
+
+    Each number passes through the parser as a string, between two copies of the text's own hash.
+    """
+    mark, quote = F.concat(F.lit("#"), _hash(text), F.lit("#")), F.lit('"')
+    quoted = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, quote))
+    parsed = F.array(parse(quoted, dict.fromkeys(members, "string")))
+    values = F.flatten(F.transform(parsed, lambda found: F.array(*(found[member] for member in members))))
+    return F.transform(values, lambda value: F.regexp_replace(value, F.concat(F.lit('"?'), mark, F.lit('"?')), ""))
+
+
 def ends_at_first_brace(text: Column) -> Column:
     """A cheap proof that nothing follows an object, which holds for most flat ones."""
     return F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
