@@ -1,6 +1,7 @@
 """The paths that only large or lopsided data takes, forced here by tiny limits, and the shapes of plans."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -130,7 +131,28 @@ def test_reports_stay_distributed_and_read_no_long_texts(spark, odd_shop, name,
     assert [word for word in unwanted if word in text] == []
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [
+        ("consumer_group_lag", 3, 7),
+        ("watermark_delay_losses", 1, 5),
+        ("on_time_window_totals", 1, 4),
+        ("fast_clock_losses", 1, 4),
+        ("archive_offset_gaps", 1, 4),
+    ],
+)
+def test_ordered_scans_read_and_shuffle_their_rows_once(spark, odd_shop, capsys, name, scans, shuffles):
+    """Two of the shuffles carry only a row per block."""
+    rows = queries()[name](spark, odd_shop)
+    rows.collect()
+    rows.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan") == scans and "ReusedExchange" in executed
+    assert len(re.findall(r"- Exchange ", executed)) <= shuffles
+
+
 def test_filtering_decoded_messages_does_not_parse_them_again(spark, odd_shop, capsys):
     sales = queries()["decode_messages"](spark, odd_shop)
     filtered = sales.where("well_formed AND totalamount > 0 AND transactiondatetime IS NOT NULL")
-    assert plan(filtered, capsys).count("from_json") == plan(sales, capsys).count("from_json") == 2
+    assert plan(filtered, capsys).count("from_json") == plan(sales, capsys).count("from_json") == 3

@@ -15,6 +15,16 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def shuffled_once(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like `repartition`, for rows that several branches of one plan go on to read.
+
+    Each branch would push its own filters and choice of columns below the shuffle, and so compute
+    the rows again. Packed behind a generator they look the same to all, and Spark reuses the shuffle.
+    """
+    packed = rows.select(*keys, F.struct(*(name for name in rows.columns if name not in keys)).alias("_row"))
+    return packed.repartition(*keys).select(*keys, F.inline(F.array("_row")))
+
+
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Add `event_time`, read from the date text; null where that is unreadable."""
     return computed_once(rows, "event_time", event_time(F.col("transactiondate")))

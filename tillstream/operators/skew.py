@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.operators.columns import shuffled_once
 from tillstream.session import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -22,20 +23,32 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", is_small: bool | None = None
+) -> DataFrame:
     """An inner or left join to a stored table, in which one key may hold any share of `rows`.
 
     A table too large to broadcast is joined on the key and a salt. Its rows are repeated only for
     the salts that occur, so a hot key reaches all tasks while a rare one costs nothing extra.
-    That reads `rows` twice, so they must come out the same each time.
+    That reads `rows` twice, so they must come out the same each time. A caller that uses the table
+    again and again can pass what `fits_broadcast` found as `is_small`.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) if is_small is None else is_small:
         return rows.join(F.broadcast(lookup), list(key), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_PIECES_PER_TASK * _tasks(rows))))
     repeated = salted.select(*key, "_salt").distinct().join(lookup, list(key))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
+def in_blocks(rows: DataFrame, key: str, block: Column) -> DataFrame:
+    """Add `block`, and make the one shuffle that serves `over_earlier_rows` and any grouping within blocks.
+
+    Rows without a key or block are dropped up front, or one branch would infer that filter and differ.
+    """
+    placed = rows.withColumn("block", block).where(F.isnotnull(key) & F.isnotnull("block"))
+    return shuffled_once(placed, key, "block")
+
+
 def over_earlier_rows(
     rows: DataFrame,
     key: str,
@@ -47,7 +60,8 @@ def over_earlier_rows(
 
     `measures` maps each new column to `F.max` or `F.sum` and its input. A plain window would give
     a whole key to one task. Here a task gets one `block`, a value that must never fall along
-    `order`, plus a single row that sums up all earlier blocks.
+    `order`, plus a single row that sums up all earlier blocks. The rows are read twice, so they should
+    come from `in_blocks` or `in_stretches`.
     """
     rows = rows.withColumn("_block", block)
     earlier_blocks = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import CLOCK_TOLERANCE, elapsed, floor_time, interval
 from tillstream.operators.columns import timed
-from tillstream.operators.keyed import without_copies
 from tillstream.operators.positions import BLOCK_OFFSETS, offset_block
-from tillstream.operators.skew import fits_broadcast, over_earlier_rows
+from tillstream.operators.skew import fits_broadcast, in_blocks, over_earlier_rows
 from tillstream.operators.windows import WATERMARK_DELAY, WINDOW_SIZE, id_marker, period_start
 from tillstream.schemas import POSITION, TIME, Table
 from tillstream.session import materialize
@@ -24,18 +23,24 @@ from tillstream.sources.recorded import ARCHIVE, recorded
 
 CANDIDATE_DELAY_SECONDS = (0, 5, 15, 60, 300, 3600)
 
+_MAX_STRETCHES = 500_000
 _LATENESS = {"event_time": TIME, "event_hour": TIME, "watermark": TIME, "missed_by_ms": "bigint"}
 LATE_SALES = Table("late_sales", {**ARCHIVE.columns, **_LATENESS})
 
 
 def replay(archive: DataFrame, *columns: str | Column, block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
     """Each timed message with its window and `newest_before`, the greatest event time before it."""
-    messages = without_copies(timed(archive), "event_time", *columns)
-    newest = {"newest_before": (F.max, F.col("event_time"))}
-    replayed = over_earlier_rows(messages, "log_partition", ["log_offset"], offset_block(block_offsets), newest)
+    messages, newest = _timed_messages(archive, columns, block_offsets), {"newest_before": (F.max, F.col("event_time"))}
+    replayed = over_earlier_rows(messages, "log_partition", ["log_offset"], F.col("block"), newest)
     return replayed.withColumn("event_hour", period_start("event_time"))
 
 
+def _timed_messages(archive: DataFrame, columns: Sequence[str | Column], block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
+    """Copies meet in their block, so dropping them there takes no shuffle of its own."""
+    rows = timed(archive).select(*POSITION, "event_time", *columns)
+    return in_blocks(rows, "log_partition", offset_block(block_offsets)).distinct()
+
+
 def late_sales(archive: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
     """The late messages with all their fields, and by how much each missed its window.
 
@@ -47,7 +52,19 @@ def late_sales(archive: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFr
     late = materialize(late.select(*POSITION, *_LATENESS))
     if fits_broadcast(late):
         return archive.join(F.broadcast(late), list(POSITION)).distinct()
-    return archive.dropDuplicates(list(POSITION)).join(late, list(POSITION))
+    return _possibly_late(archive, late).dropDuplicates(list(POSITION)).join(late, list(POSITION))
+
+
+def _possibly_late(archive: DataFrame, late: DataFrame) -> DataFrame:
+    """Spare the shuffle all rows that are newer than any late one in their stretch of the log.
+
+    The stretches are just long enough for their number to stay within a bound, plus two per partition.
+    """
+    spans = late.groupBy("log_partition").agg((F.max("log_offset") - F.min("log_offset")).alias("offsets"))
+    stretch = offset_block(1 + (spans.agg(F.sum("offsets")).first()[0] or 0) // _MAX_STRETCHES).alias("stretch")
+    limits = late.groupBy("log_partition", stretch).agg(F.max("event_time").alias("newest_late"))
+    nearby = timed(archive).select("*", stretch).join(F.broadcast(limits), ["log_partition", "stretch"])
+    return nearby.where("event_time <= newest_late").select(*archive.columns)
 
 
 def on_time_totals(archive: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
@@ -87,8 +104,8 @@ def fast_clocks(archive: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataF
     time, the last is blamed.
     """
     sale = F.struct("event_time", "log_offset", "arrived_at")
-    messages = without_copies(timed(archive), "event_time", "arrived_at", "totalamount")
-    replayed = over_earlier_rows(messages, "log_partition", ["log_offset"], offset_block(), {"holder": (F.max, sale)})
+    messages = _timed_messages(archive, ["arrived_at", "totalamount"])
+    replayed = over_earlier_rows(messages, "log_partition", ["log_offset"], F.col("block"), {"holder": (F.max, sale)})
     replayed = replayed.withColumns(
         {"event_hour": floor_time(F.col("event_time"), WINDOW_SIZE), "newest_before": F.col("holder.event_time")}
     )

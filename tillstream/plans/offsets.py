@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import elapsed, floor_time
 from tillstream.operators.positions import BLOCK_OFFSETS, offset_block
-from tillstream.operators.skew import over_earlier_rows
+from tillstream.operators.skew import in_blocks, over_earlier_rows
 from tillstream.schemas import POSITION
 from tillstream.sources.recorded import ARCHIVE, MESSAGES, OFFSET_COMMITS, recorded
 
@@ -18,11 +18,12 @@ BLOCK_TIME = timedelta(minutes=1)
 def offset_gaps(archive: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
     """The maximal runs of offsets that an export skipped ('missing') or wrote again ('repeated')."""
     offset, is_repeated = F.col("log_offset"), F.col("copies") > 1
+    rows = in_blocks(archive.select(*POSITION), "log_partition", offset_block(block_offsets))
     positions = over_earlier_rows(
-        archive.groupBy(*POSITION).agg(F.count("*").alias("copies")),
+        rows.groupBy(*POSITION, "block").agg(F.count("*").alias("copies")),
         "log_partition",
         ["log_offset"],
-        offset_block(block_offsets),
+        F.col("block"),
         {"previous": (F.max, offset), "repeated_before": (F.sum, is_repeated.cast("bigint"))},
     )
     # Offset and number of earlier repeats rise in step along a run, so their difference names it.
@@ -53,12 +54,13 @@ def group_lag(commits: DataFrame, messages: DataFrame, block_time: timedelta = B
     marks = commits.join(next_messages, ["log_partition", "next_offset"], "left")
     arrivals = messages.groupBy("log_partition", F.col("arrived_at").alias("at"))
     arrivals = arrivals.agg((F.max("log_offset") + 1).alias("reached"))
+    events = marks.unionByName(arrivals, allowMissingColumns=True)
     # Arrivals have no group and nulls sort first, so a commit sees the arrivals of its own instant.
     time_line = over_earlier_rows(
-        marks.unionByName(arrivals, allowMissingColumns=True),
+        in_blocks(events, "log_partition", floor_time(F.col("at"), block_time)),
         "log_partition",
         ["at", "consumer_group"],
-        floor_time(F.col("at"), block_time),
+        F.col("block"),
         {"end_offset": (F.max, F.col("reached"))},
     )
     return time_line.where("committed_at IS NOT NULL").select(
