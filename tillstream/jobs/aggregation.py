@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.operators.decode import BAD_TIME, FUTURE_TIME, accepted, dated_sales, rejected, screen, undated_messages
-from tillstream.operators.windows import Windowing, closed_windows, overall_totals, window_totals
+from tillstream.operators.columns import shuffled_once
+from tillstream.operators.decode import BAD_TIME, FUTURE_TIME, accepted, dated_sales, rejected, screen
+from tillstream.operators.positions import offset_block
+from tillstream.operators.windows import Windowing, closed_windows, id_marker, overall_totals, window_totals
 from tillstream.schemas import CATEGORY_WINDOWS, OVERALL_WINDOWS, Table, reject_table
 from tillstream.sinks.targets import Store, Targets, write_all
 from tillstream.sources.consumer import Consumer, Source
@@ -17,6 +19,9 @@ WINDOW_FIELDS = ("transactionid", "productcategory")
 AGGREGATION_REJECTS = reject_table("aggregation_rejects")
 WINDOW_INDEX = Table("window_totals", {"document_id": "string", **CATEGORY_WINDOWS.columns}, key=("document_id",))
 
+# Neighbouring messages share their windows, so they fold best if they stay in one task.
+_OFFSETS_KEPT_TOGETHER = 1024
+
 
 def start_aggregation_job(
     source: Source, consumer: Consumer, targets: Targets, windowing: Windowing = Windowing()
@@ -25,9 +30,8 @@ def start_aggregation_job(
 
     Messages that are malformed or undated are kept aside; sales for a closed window are dropped.
     """
-    messages = source.stream(consumer)
-    sales, rejects = dated_sales(messages, WINDOW_FIELDS), undated_messages(messages)
-    return _start_windows(sales, rejects, consumer, targets, windowing)
+    messages = screen(source.stream(consumer.closing_windows()), BAD_TIME, fields=WINDOW_FIELDS)
+    return _start_windows(messages, consumer, targets, windowing)
 
 
 def start_guarded_aggregation(
@@ -38,20 +42,23 @@ def start_guarded_aggregation(
     A single such sale would move the watermark ahead of real time, and all sales would be dropped
     as late until real time had caught up.
     """
-    messages = screen(source.stream(consumer), BAD_TIME, FUTURE_TIME, fields=WINDOW_FIELDS)
-    return _start_windows(accepted(messages), rejected(messages), consumer, targets, windowing)
+    messages = screen(source.stream(consumer.closing_windows()), BAD_TIME, FUTURE_TIME, fields=WINDOW_FIELDS)
+    return _start_windows(messages, consumer, targets, windowing)
 
 
-def _start_windows(
-    sales: DataFrame, rejects: DataFrame, consumer: Consumer, targets: Targets, windowing: Windowing
-) -> StreamingQuery:
+def _start_windows(screened: DataFrame, consumer: Consumer, targets: Targets, windowing: Windowing) -> StreamingQuery:
     """Rejects travel in the same query as the windows, which leaves the job with one position.
 
-    All categories of a window close in the same batch, so the overall row is their sum and needs no
-    state of its own.
+    An aggregation has no side output, so both branch off a shuffle of the few columns that they need,
+    and the topic is read and parsed once. All categories of a window close in the same batch, so the
+    overall row is their sum and needs no state of its own.
     """
-    windows = closed_windows(sales, ["productcategory"], windowing=windowing)
-    rejects = count_rejects(AGGREGATION_REJECTS.conform(rejects))
+    kept = (F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in AGGREGATION_REJECTS.columns)
+    run = F.hash("log_partition", offset_block(_OFFSETS_KEPT_TOGETHER)).alias("run")
+    narrow = screened.select(run, *kept, "event_time", "productcategory", id_marker(), "totalamount")
+    messages = shuffled_once(narrow, "run")
+    windows = closed_windows(accepted(messages), ["productcategory"], windowing=windowing)
+    rejects = count_rejects(AGGREGATION_REJECTS.conform(rejected(messages)))
 
     def append(batch: DataFrame, write_id: str) -> None:
         has_windows, has_rejects = batch.selectExpr("any(reason IS NULL)", "any(reason IS NOT NULL)").first()

@@ -1,6 +1,5 @@
 """Starting the window job from archived history and carrying on with the live topic."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,26 +10,19 @@ from tillstream.jobs.aggregation import WINDOW_FIELDS
 from tillstream.operators.columns import timed
 from tillstream.operators.decode import dated_sales
 from tillstream.operators.keyed import join_nullable, without_copies
-from tillstream.operators.positions import POSITION_SET, except_positions, pack_positions, still_held
-from tillstream.operators.windows import (
-    Windowing,
-    closed_windows,
-    id_marker,
-    merged_totals,
-    order_totals,
-    window_totals,
-)
+from tillstream.operators.positions import end_offsets, except_positions, from_offsets, pack_positions
+from tillstream.operators.windows import Windowing, closed_windows, id_marker, merged_totals, window_totals
 from tillstream.schemas import CATEGORY_WINDOWS, ORDER_TOTALS, TIME, Table
 from tillstream.sinks.targets import Targets, write_all
-from tillstream.sources.consumer import EARLIEST, Consumer, Source
+from tillstream.sources.consumer import Consumer, Source
 from tillstream.sources.folder import FolderSource
 from tillstream.sources.recorded import ARCHIVE, MESSAGES, recorded
 from tillstream.streaming.runner import run_backlog, start_stream
 
 LIVE_SHARES = Table("cutover_live_orders", {"event_hour": TIME, "productcategory": "string", "live_orders": "bigint"})
 
-_HISTORY = Table("history", {"event_time": TIME, "productcategory": "string", **ORDER_TOTALS})
-_OVERLAP = Table("overlap", POSITION_SET)
+_HISTORY = Table("history", {"event_time": TIME, "productcategory": "string", **ORDER_TOTALS, "live_orders": "bigint"})
+_ARCHIVE_ENDS = Table("archive_ends", {"log_partition": "bigint", "next_offset": "bigint"})
 
 
 def start_cutover(
@@ -38,35 +30,38 @@ def start_cutover(
 ) -> StreamingQuery:
     """Append the closed windows of archive and topic together, counting each position once.
 
-    The first start boils the archive down to totals per window, which enter the stream with its
-    first batch, and to the set of its positions that the topic still holds. Both are kept with the
-    checkpoint, so the archive is never read again.
+    The first start boils the archive, and the messages that its export skipped, down to totals per
+    window. They are kept with the checkpoint and enter the stream with its first batch. The stream
+    takes up the topic where the archive ends, so it joins nothing and never reads the archive again.
     """
-    tables = consumer.tables(source.spark)
-    sales = without_copies(timed(archive), "event_time", "productcategory", id_marker(), "totalamount")
-    measures = [*order_totals(), F.max("event_time").alias("event_time")]
-    write_all(
-        "first-start",
-        (tables, _HISTORY, window_totals(sales, ["productcategory"], measures, windowing.size)),
-        (tables, _OVERLAP, still_held(pack_positions(archive), source.read())),
-    )
-
-    consumer = replace(consumer, start=EARLIEST)
-    history = FolderSource(source.spark, tables.folder(_HISTORY), _HISTORY).stream(consumer)
-    live = dated_sales(source.stream(consumer), WINDOW_FIELDS)
-    is_order = F.isnotnull("transactionid").cast("bigint")
-    live = except_positions(live, tables.read(_OVERLAP)).withColumns(
-        {"num_orders": is_order, "total_amount": F.col("totalamount"), "live_orders": is_order}
-    )
-    both = live.select(*_HISTORY.columns, "live_orders").unionByName(history.withColumn("live_orders", F.lit(0)))
+    tables, consumer = consumer.tables(source.spark), consumer.from_earliest().closing_windows()
+    tables.replace(_ARCHIVE_ENDS, end_offsets(archive), "first-start")
+    is_beyond_archive = from_offsets(dict(tables.read(_ARCHIVE_ENDS).collect()))
     measures = [*merged_totals(), F.sum("live_orders").alias("live_orders")]
 
+    archived = without_copies(timed(archive), "event_time", "productcategory", id_marker(), "totalamount")
+    skipped = except_positions(source.read().where(~is_beyond_archive), pack_positions(archive))
+    past = _orders(archived, are_live=False).union(_orders(dated_sales(skipped, WINDOW_FIELDS), are_live=True))
+    newest = F.max("event_time").alias("event_time")
+    tables.write(_HISTORY, window_totals(past, ["productcategory"], [*measures, newest], windowing.size), "first-start")
+
+    history = FolderSource(source.spark, tables.folder(_HISTORY), _HISTORY).stream(consumer)
+    live = dated_sales(source.stream(consumer).where(is_beyond_archive), WINDOW_FIELDS)
+    both = _orders(live, are_live=True).unionByName(history)
+
     def append(batch: DataFrame, write_id: str) -> None:
         write_all(write_id, (targets.database, CATEGORY_WINDOWS, batch), (targets.files, LIVE_SHARES, batch))
 
     return start_stream(closed_windows(both, ["productcategory"], measures, windowing), consumer, append)
 
 
+def _orders(sales: DataFrame, are_live: bool) -> DataFrame:
+    """Each sale as a total of its own."""
+    count = F.isnotnull("transactionid").cast("bigint")
+    totals = {"num_orders": count, "total_amount": F.col("totalamount"), "live_orders": count * int(are_live)}
+    return _HISTORY.conform(sales.withColumns(totals))
+
+
 def archive_to_live_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut over from the recorded archive to the recorded topic, and return the written windows."""
     cutover = partial(start_cutover, archive=recorded(spark, data_dir, ARCHIVE))

@@ -1,6 +1,5 @@
 """Taking over from consumer groups whose read positions were committed to the broker."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.keyed import last_per_key
-from tillstream.operators.skew import look_up
+from tillstream.operators.positions import end_offsets, from_offsets
+from tillstream.operators.skew import fits_broadcast, look_up
 from tillstream.schemas import ARRIVAL, PAYLOAD, POSITION, Table
 from tillstream.sinks.targets import Targets
-from tillstream.sources.consumer import EARLIEST, Consumer, Source
+from tillstream.sources.consumer import Consumer, Source
 from tillstream.sources.recorded import MESSAGES, OFFSET_COMMITS, recorded
 from tillstream.streaming.runner import run_backlog, start_stream
 
@@ -35,23 +35,37 @@ def committed_positions(commits: DataFrame) -> DataFrame:
 def start_group_takeover(source: Source, consumer: Consumer, targets: Targets, commits: DataFrame) -> StreamingQuery:
     """Deliver to a folder per group the messages that it has not read, and save its new offsets.
 
-    One read of the topic serves all groups. A group gets nothing from a log partition in which it
-    never committed. Offsets saved by an earlier takeover count too, so nothing is delivered again.
+    One read of the topic serves all groups. Where a group never committed, it starts at what is the
+    end of the log partition at the first start. Offsets saved by an earlier takeover count too, so
+    nothing is delivered again.
     """
     state = consumer.tables(source.spark)
-    known = _furthest(committed_positions(commits), targets.files.read(GROUP_OFFSETS))
-    state.replace(GROUP_OFFSETS, known, write_id="first-start")
+    if not state.version(GROUP_OFFSETS):
+        known = _furthest(committed_positions(commits), targets.files.read(GROUP_OFFSETS))
+        ends = _for_each_group(end_offsets(source.read()), known).drop("output")
+        state.replace(GROUP_OFFSETS, known.unionByName(ends.join(known, list(_READER), "left_anti")))
     starts = state.read(GROUP_OFFSETS)
+    are_few = fits_broadcast(starts)
+    least_needed = dict(starts.groupBy("log_partition").min("next_offset").collect())
 
     def deliver(batch: DataFrame, write_id: str) -> None:
-        addressed = look_up(batch, starts.withColumn("output", _folder_name()), ["log_partition"])
-        targets.files.write(GROUP_DELIVERIES, addressed.where("log_offset >= next_offset"), write_id)
+        addressed = look_up(batch, starts, _READER, "left", are_few)
+        unread = addressed.where("next_offset IS NULL OR log_offset >= next_offset")
+        targets.files.write(GROUP_DELIVERIES, unread, write_id)
         # Offsets are saved after the messages, so that they never claim more than was delivered.
         delivered = targets.files.written_by(GROUP_DELIVERIES, write_id)
         reached = delivered.selectExpr(*_READER, "log_offset + 1 AS next_offset").union(starts)
         targets.files.replace(GROUP_OFFSETS, _furthest(reached, targets.files.read(GROUP_OFFSETS)), write_id)
 
-    return start_stream(source.stream(replace(consumer, start=EARLIEST)), consumer, deliver, single_pass=True)
+    messages = source.stream(consumer.from_earliest()).where(from_offsets(least_needed))
+    return start_stream(_for_each_group(messages, starts), consumer, deliver, single_pass=True)
+
+
+def _for_each_group(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Address each row to every `consumer_group`, of which a topic has a handful, and to its `output`."""
+    outputs = offsets.select("consumer_group", _folder_name()).distinct().collect()
+    by_group = F.create_map(*(F.lit(name) for output in outputs for name in output)).cast("map<string, string>")
+    return rows.select("*", F.explode(by_group).alias("consumer_group", "output"))
 
 
 def _folder_name() -> Column:

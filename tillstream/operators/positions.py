@@ -1,9 +1,10 @@
 """Sets of log positions, packed 64 to a row because offsets are dense."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-POSITION_SET = {"log_partition": "bigint", "word": "bigint", "bits": "bigint"}
 BLOCK_OFFSETS = 65_536
 
 
@@ -12,24 +13,24 @@ def offset_block(offsets: int = BLOCK_OFFSETS) -> Column:
     return F.expr(f"log_offset DIV {offsets}")
 
 
-def pack_positions(rows: DataFrame) -> DataFrame:
-    """The set of the rows' positions."""
-    return rows.groupBy("log_partition", _word().alias("word")).agg(F.bit_or(_bit()).alias("bits"))
+def end_offsets(rows: DataFrame) -> DataFrame:
+    """For each log partition, the `next_offset` after its last row."""
+    return rows.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("next_offset"))
 
 
-def merge_position_sets(sets: DataFrame) -> DataFrame:
-    """The union of sets whose rows were appended to each other."""
-    return sets.groupBy("log_partition", "word").agg(F.bit_or("bits").alias("bits"))
+def from_offsets(starts: Mapping[int, int]) -> Column:
+    """Whether a row has reached its log partition's start, if that has one. Parquet scans skip by this."""
+    reached = (f"(log_partition != {partition}L OR log_offset >= {offset}L)" for partition, offset in starts.items())
+    return F.expr(" AND ".join(reached) or "true")
 
 
-def still_held(positions: DataFrame, messages: DataFrame) -> DataFrame:
-    """Leave out the part of a set that lies before a log partition's oldest message."""
-    oldest = messages.groupBy("log_partition").agg(F.min(_word()).alias("oldest"))
-    return positions.join(oldest, "log_partition", "left").where("oldest IS NULL OR word >= oldest").drop("oldest")
+def pack_positions(rows: DataFrame) -> DataFrame:
+    """The set of the rows' positions."""
+    return rows.groupBy("log_partition", _word().alias("word")).agg(F.bit_or(_bit()).alias("bits"))
 
 
 def except_positions(rows: DataFrame, positions: DataFrame) -> DataFrame:
-    """The rows, of a batch or a stream, whose position is not in the set."""
+    """The rows whose position is not in the set."""
     joined = rows.withColumn("word", _word()).join(positions, ["log_partition", "word"], "left")
     return joined.where(F.coalesce("bits", F.lit(0)).bitwiseAND(_bit()) == 0).drop("word", "bits")
 
