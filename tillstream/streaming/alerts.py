@@ -11,9 +11,11 @@ from tillstream.operators.columns import timed
 from tillstream.operators.keyed import matching
 from tillstream.operators.windows import WINDOW_SIZE, closed_windows, sliding_windows
 from tillstream.schemas import TIME, Table
+from tillstream.session import cached
 from tillstream.sinks.targets import Targets
 from tillstream.sources.consumer import Consumer, Source
 from tillstream.sources.recorded import ARCHIVE
+from tillstream.streaming.journal import Journal, day_number
 from tillstream.streaming.runner import run_backlog, start_stream, writing_to
 
 BURST_SPAN = timedelta(minutes=5)
@@ -32,9 +34,10 @@ BURST_ALERTS = Table(
     "burst_alerts",
     {"customerid": "string", "alert_time": TIME, "purchases": "bigint", "burst_start": TIME},
     key=("customerid", "alert_time"),
+    seldom_written=True,
 )
 
-PURCHASES = Table("purchases", {"customerid": "string", "transactionid": "string", "micros": "bigint"})
+PURCHASES = Table("purchases", {"customerid": "string", "transactionid": "string", "micros": "bigint", "day": "int"})
 
 
 def start_spike_watch(
@@ -45,7 +48,7 @@ def start_spike_watch(
     It is a spike if it has at least `min_orders` and more than `factor` times that mean. A window
     and its lookback form one sliding window, which closes at the same moment.
     """
-    windows = closed_windows(timed(sales.stream(consumer)), ["productcategory"])
+    windows = closed_windows(timed(sales.stream(consumer.closing_windows())), ["productcategory"])
     measures = [
         F.max("event_hour").alias("event_hour"),
         F.max_by("num_orders", "event_hour").alias("num_orders"),
@@ -64,26 +67,27 @@ def start_burst_watch(
 ) -> StreamingQuery:
     """Alert whenever a purchase is at least the customer's `min_purchases`th within `span`.
 
-    A late purchase can complete or enlarge a burst of any age, so all purchases are kept. A batch
-    recounts only its own customers around its own times, and upserts the alerts that it affects.
+    A late purchase can complete or enlarge a burst of any age, so all purchases are kept, by day. A
+    batch opens only its own days, recounts its own customers around its own times, and upserts the
+    alerts that it affects.
     """
-    state = consumer.tables(sales.spark)
+    journal = Journal(sales.spark, consumer, PURCHASES)
     span_micros = span // MICROSECOND
-    slot = _slot(span_micros)
+    slot, time = _slot(span_micros), from_epoch_micros(F.col("micros"))
+    days_in_reach = F.sequence(day_number(time - interval(span)), day_number(time + interval(span)))
 
-    def alert(batch: DataFrame, write_id: str) -> None:
-        earlier = state.read(PURCHASES)
-        state.write(PURCHASES, batch, write_id)
-        new = state.written_by(PURCHASES, write_id)
+    def alert(new: DataFrame, write_id: str) -> None:
+        earlier = journal.on_days(new.select(F.explode(days_in_reach)))
+        journal.add(new)
         around = new.select("customerid", F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"))
         nearby = matching(earlier.withColumn("slot", slot), around, ["customerid", "slot"]).drop("slot")
         purchases = new.withColumn("is_new", F.lit(True)).unionByName(nearby.withColumn("is_new", F.lit(False)))
-        counts = _trailing_purchases(purchases, span_micros)
-        targets.database.write(BURST_ALERTS, counts.where(F.col("purchases") >= min_purchases), write_id)
+        with cached(_trailing_purchases(purchases, span_micros).where(F.col("purchases") >= min_purchases)) as alerts:
+            targets.database.write(BURST_ALERTS, alerts, write_id)
 
     rows = timed(sales.stream(consumer).where("customerid IS NOT NULL AND transactionid IS NOT NULL"))
-    purchases = rows.withColumn("micros", epoch_micros(F.col("event_time")))
-    return start_stream(PURCHASES.conform(purchases), consumer, alert, single_pass=True)
+    purchases = rows.withColumns({"micros": epoch_micros(F.col("event_time")), "day": day_number(F.col("event_time"))})
+    return start_stream(PURCHASES.conform(purchases), consumer, alert)
 
 
 def _trailing_purchases(purchases: DataFrame, span_micros: int) -> DataFrame:
@@ -125,4 +129,4 @@ def order_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for five or more purchases within five minutes in the recorded archive."""
-    return run_backlog(start_burst_watch, spark, data_dir, ARCHIVE).database.read(BURST_ALERTS)
+    return run_backlog(start_burst_watch, spark, data_dir, ARCHIVE, in_batches=True).database.read(BURST_ALERTS)

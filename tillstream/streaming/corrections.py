@@ -1,8 +1,9 @@
 """Window totals that follow corrections, so that they agree with the upserted search index.
 
-A ledger records each version of a transaction that came to count, and each that was taken back. The
-windows that a batch touches are then summed afresh from the ledger. Subtracting from the stored
-totals instead would leave the rounding error of a mistyped, huge amount behind for good.
+The stream's state holds each transaction's latest version and the days on which it was ever booked. A
+ledger notes each new version on all those days, and the windows that a batch touches are summed afresh
+from their days alone. Subtracting from the stored totals instead would leave the rounding error of a
+mistyped, huge amount behind for good.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import floor_time
 from tillstream.operators.columns import with_event_time
-from tillstream.operators.keyed import last_per_key
-from tillstream.operators.skew import look_up
+from tillstream.operators.keyed import join_nullable, last_per_key, matching
 from tillstream.operators.windows import WINDOW_SIZE, order_totals
-from tillstream.schemas import ARRIVAL, CATEGORY_WINDOWS, POSITION, TIME, Table
+from tillstream.schemas import ARRIVAL, CATEGORY_WINDOWS, TIME, Table
 from tillstream.sinks.targets import Targets
 from tillstream.sources.consumer import Consumer, Source
 from tillstream.sources.recorded import ARCHIVE
+from tillstream.streaming.journal import Journal, day_number
 from tillstream.streaming.runner import run_backlog, start_stream
 
 _GROUP = ("event_hour", "productcategory")
 _VERSION = {**ARRIVAL, "event_hour": TIME, "productcategory": "string", "totalamount": "double"}
 
-LEDGER = Table("ledger", {"transactionid": "string", **_VERSION, "taken_back": "boolean"})
+LEDGER = Table("ledger", {"transactionid": "string", **_VERSION, "day": "int"})
 CORRECTED_WINDOWS = Table("corrected_windows", CATEGORY_WINDOWS.columns, _GROUP, deletes=True)
 
 
@@ -32,39 +33,31 @@ def start_corrected_totals(sales: Source, consumer: Consumer, targets: Targets)
 
     A correction may move a sale to another window or category; rows that it empties are deleted.
     """
-    state = consumer.tables(sales.spark)
+    ledger = Journal(sales.spark, consumer, LEDGER)
 
-    def correct(batch: DataFrame, write_id: str) -> None:
-        state.write(LEDGER, _ledger_entries(batch, state.read(LEDGER)), write_id)
-        totals = _recount(state.read(LEDGER), state.written_by(LEDGER, write_id))
-        targets.database.write(CORRECTED_WINDOWS, totals, write_id)
+    def correct(changed: DataFrame, write_id: str) -> None:
+        entries = changed.select("transactionid", "latest.*", F.explode("days").alias("day"))
+        ledger.add(entries)
+        targets.database.write(CORRECTED_WINDOWS, _recount(ledger.on_days(entries.select("day")), changed), write_id)
 
     rows = with_event_time(sales.stream(consumer).where("transactionid IS NOT NULL"))
     versions = rows.withColumn("event_hour", floor_time(F.col("event_time"), WINDOW_SIZE))
-    return start_stream(versions.select("transactionid", *_VERSION), consumer, correct, single_pass=True)
+    transactions = versions.groupBy("transactionid").agg(
+        F.max(F.struct(*_VERSION)).alias("latest"), F.collect_set(day_number(F.col("event_hour"))).alias("days")
+    )
+    return start_stream(transactions, consumer, correct, "update")
 
 
-def _ledger_entries(batch: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The batch's versions that arrived after the counted ones, and the counted ones they displace."""
-    latest = last_per_key(batch, ["transactionid"])
-    earlier = ledger.where("NOT taken_back").join(latest, "transactionid", "left_semi")
-    new = latest.select("transactionid", F.struct(*_VERSION).alias("new"))
-    old = earlier.groupBy("transactionid").agg(F.max(F.struct(*_VERSION)).alias("old"))
-    changes = new.join(old, "transactionid", "left").where("old IS NULL OR new > old")
-    entries = changes.selectExpr("transactionid", "stack(2, new, false, old, true) AS (version, taken_back)")
-    return entries.where("version IS NOT NULL").select("transactionid", "version.*", "taken_back")
-
-
-def _recount(ledger: DataFrame, entries: DataFrame) -> DataFrame:
-    """The present totals of the windows that new ledger entries touch."""
-    touched = entries.where("event_hour IS NOT NULL")
-    nearby = look_up(ledger, touched.select("event_hour").distinct(), ["event_hour"])
-    counted = nearby.where("NOT taken_back").join(nearby.where("taken_back"), list(POSITION), "left_anti")
-    maybe_empty = touched.where("taken_back").select(*_GROUP)
-    totals = counted.unionByName(maybe_empty, allowMissingColumns=True).groupBy(*_GROUP).agg(*order_totals())
-    return totals.withColumn("deleted", F.col("num_orders") == 0)
+def _recount(entries: DataFrame, changed: DataFrame) -> DataFrame:
+    """The present totals of the groups in which the changed transactions count, or once did."""
+    is_booked_here = day_number(F.col("event_hour")) == F.col("day")
+    touched = matching(entries.where(is_booked_here), changed, ["transactionid"]).select(*_GROUP).distinct()
+    counted = last_per_key(entries, ["day", "transactionid"]).where(is_booked_here)
+    totals = join_nullable(touched, counted.groupBy(*_GROUP).agg(*order_totals()), _GROUP, "left")
+    return totals.withColumn("deleted", F.isnull("num_orders"))
 
 
 def corrected_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows of the recorded archive after all its corrections."""
-    return run_backlog(start_corrected_totals, spark, data_dir, ARCHIVE).database.read(CORRECTED_WINDOWS)
+    targets = run_backlog(start_corrected_totals, spark, data_dir, ARCHIVE, in_batches=True)
+    return targets.database.read(CORRECTED_WINDOWS)

@@ -9,10 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.money import cents, exact_sum
 from tillstream.functions.times import duration
 from tillstream.operators.columns import timed
-from tillstream.operators.keyed import matching
-from tillstream.operators.positions import POSITION_SET, except_positions, merge_position_sets, pack_positions
 from tillstream.operators.windows import id_marker, watermarked
-from tillstream.schemas import ARRIVAL, MONEY_TOTAL, TIME, Table
+from tillstream.schemas import ARRIVAL, MONEY_TOTAL, POSITION, TIME, Table
 from tillstream.sinks.targets import Targets
 from tillstream.sources.consumer import Consumer, Source
 from tillstream.sources.recorded import ARCHIVE
@@ -20,7 +18,6 @@ from tillstream.streaming.runner import run_backlog, start_stream, writing_to
 
 SESSION_GAP = timedelta(minutes=30)
 
-# The arrival is that of the last purchase; it settles ties with sales in later batches.
 PROFILES = Table(
     "customer_profiles",
     {
@@ -31,7 +28,6 @@ PROFILES = Table(
         "first_purchase": TIME,
         "last_purchase": TIME,
         "last_paymentmethod": "string",
-        **ARRIVAL,
     },
     key=("customerid", "currency"),
 )
@@ -47,48 +43,25 @@ SESSIONS = Table(
     },
 )
 
-COUNTED_POSITIONS = Table("counted_positions", POSITION_SET)
-
 
 def start_profiles(sales: Source, consumer: Consumer, targets: Targets) -> StreamingQuery:
     """Keep a profile per customer and currency, counting each message once however late it comes.
 
-    A batch rewrites only its own customers' profiles. Copies are recognised by a set of counted
-    positions that takes about one bit per message. That set is written last, so a replayed batch
-    either finds it as it was or has nothing left to write.
+    The counted positions and the profiles are the stream's keyed state, so a batch touches only the
+    entries of its own rows and rewrites only its own customers' profiles.
     """
-    state = consumer.tables(sales.spark)
-
-    def update(batch: DataFrame, write_id: str) -> None:
-        positions = pack_positions(batch)
-        counted = merge_position_sets(matching(state.read(COUNTED_POSITIONS), positions, ["log_partition", "word"]))
-        purchases = except_positions(batch.distinct(), counted).selectExpr(
-            *PROFILES.key,
-            "nvl2(transactionid, 1L, 0L) AS num_orders",
-            "amount AS total_amount",
-            "event_time AS first_purchase",
-            "event_time AS last_purchase",
-            "paymentmethod AS last_paymentmethod",
-            *ARRIVAL,
-        )
-        stored = matching(targets.database.read(PROFILES), batch, ["customerid"])
-        targets.database.write(PROFILES, _merge_profiles(purchases.unionByName(stored)), write_id)
-        state.write(COUNTED_POSITIONS, positions, write_id)
-
     rows = timed(sales.stream(consumer).where("customerid IS NOT NULL"))
     amount = cents(F.col("totalamount")).alias("amount")
     narrow = rows.select(*ARRIVAL, *PROFILES.key, id_marker(), amount, "event_time", "paymentmethod")
-    return start_stream(narrow, consumer, update)
-
-
-def _merge_profiles(profiles: DataFrame) -> DataFrame:
-    merged = profiles.groupBy(*PROFILES.key).agg(
-        F.sum("num_orders").alias("num_orders"),
-        exact_sum(F.col("total_amount")).alias("total_amount"),
-        F.min("first_purchase").alias("first_purchase"),
-        F.max(F.struct("last_purchase", *ARRIVAL, "last_paymentmethod")).alias("last"),
+    profiles = narrow.dropDuplicates(list(POSITION)).groupBy(F.struct(*PROFILES.key).alias("owner")).agg(
+        F.count("transactionid").alias("num_orders"),
+        exact_sum(F.col("amount")).alias("total_amount"),
+        F.min("event_time").alias("first_purchase"),
+        F.max("event_time").alias("last_purchase"),
+        F.max_by("paymentmethod", F.struct("event_time", *ARRIVAL)).alias("last_paymentmethod"),
     )
-    return merged.select("*", "last.*")
+    changed = PROFILES.conform(profiles.select("owner.*", "*"))
+    return start_stream(changed, consumer, writing_to(targets.database, PROFILES), "update")
 
 
 def start_sessions(sales: Source, consumer: Consumer, targets: Targets, gap: timedelta = SESSION_GAP) -> StreamingQuery:
@@ -97,7 +70,7 @@ def start_sessions(sales: Source, consumer: Consumer, targets: Targets, gap: tim
     Each task merges its own rows into partial sessions before the shuffle. An open session holds
     its totals and its distinct product codes, so it is bounded by the catalogue, not by its sales.
     """
-    purchases = watermarked(timed(sales.stream(consumer).where("customerid IS NOT NULL")))
+    purchases = watermarked(timed(sales.stream(consumer.closing_windows()).where("customerid IS NOT NULL")))
     sessions = purchases.groupBy("customerid", F.session_window("clock", duration(gap))).agg(
         F.min("event_time").alias("first_purchase"),
         F.max("event_time").alias("last_purchase"),
@@ -110,7 +83,7 @@ def start_sessions(sales: Source, consumer: Consumer, targets: Targets, gap: tim
 
 def customer_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer profiles after the whole recorded archive."""
-    return run_backlog(start_profiles, spark, data_dir, ARCHIVE).database.read(PROFILES).drop(*ARRIVAL)
+    return run_backlog(start_profiles, spark, data_dir, ARCHIVE).database.read(PROFILES)
 
 
 def customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

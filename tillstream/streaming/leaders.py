@@ -33,7 +33,7 @@ VALUE_COUNTERS = Table("value_counters", {"field_name": "string", "field_value":
 
 def start_leaderboard(sales: Source, consumer: Consumer, targets: Targets, places: int = 5) -> StreamingQuery:
     """For each closed hour and category, the products with most units sold, net of refunds."""
-    sold = timed(sales.stream(consumer).where("productid IS NOT NULL AND productquantity IS NOT NULL"))
+    sold = timed(sales.stream(consumer.closing_windows()).dropna(subset=["productid", "productquantity"]))
     measures = [F.sum("productquantity").alias("units"), F.count("transactionid").alias("num_orders")]
     hours = closed_windows(sold, ["productcategory", "productid"], measures, Windowing(size=HOUR))
 

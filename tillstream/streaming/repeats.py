@@ -22,9 +22,11 @@ from tillstream.sources.recorded import ARCHIVE, MESSAGES
 from tillstream.streaming.runner import run_backlog, start_stream
 
 DISTINCT_SENDS = Table("distinct_sends", FIELDS)
-SENDS_WITHOUT_ID = Table("sends_without_id", {**ARRIVAL, **FIELDS})
+SENDS_WITHOUT_ID = Table("sends_without_id", {**ARRIVAL, **FIELDS}, seldom_written=True)
 DEDUPLICATED_WINDOWS = Table("deduplicated_windows", CATEGORY_WINDOWS.columns)
-DISCARDED_REPEATS = Table("discarded_repeats", {"transactionid": "string", "repeats": "bigint"}, ("transactionid",))
+DISCARDED_REPEATS = Table(
+    "discarded_repeats", {"transactionid": "string", "repeats": "bigint"}, ("transactionid",), seldom_written=True
+)
 
 _OPEN_WINDOWS = Table("open_windows", {**CATEGORY_WINDOWS.columns, "newest_event": TIME})
 
@@ -76,7 +78,7 @@ def start_deduplicated_totals(
             # The newest event may be a repeat in a window that just closed; it must not be forgotten.
             state.replace(_OPEN_WINDOWS, windows.where((closes_at > now) | (F.col("newest_event") == now)), write_id)
 
-    sales = dated_sales(messages.stream(consumer), ["transactionid", "productcategory"])
+    sales = dated_sales(messages.stream(consumer.closing_windows()), ["transactionid", "productcategory"])
     return start_stream(_first_messages(sales.where("transactionid IS NOT NULL")), consumer, advance, "update")
 
 

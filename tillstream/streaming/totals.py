@@ -52,7 +52,7 @@ def start_settlement_totals(messages: Source, consumer: Consumer, targets: Targe
     Totals too large to be stored are left out of the sum and counted as `oversized`.
     """
     keys = ["currency", "paymentmethod"]
-    sales = dated_sales(messages.stream(consumer), ["transactionid", *keys])
+    sales = dated_sales(messages.stream(consumer.closing_windows()), ["transactionid", *keys])
     measures = [
         F.count("transactionid").alias("num_orders"),
         exact_sum(cents(F.col("totalamount"))).alias("total_amount"),
@@ -66,7 +66,7 @@ def start_sliding_totals(
     sales: Source, consumer: Consumer, targets: Targets, length: timedelta = HOUR
 ) -> StreamingQuery:
     """Orders and revenue per category over the last `length`, refreshed every five minutes."""
-    windows = closed_windows(timed(sales.stream(consumer)), ["productcategory"])
+    windows = closed_windows(timed(sales.stream(consumer.closing_windows())), ["productcategory"])
     sliding = sliding_windows(windows, length, WINDOW_SIZE, ["productcategory"], merged_totals())
     return start_stream(sliding, consumer, writing_to(targets.database, SLIDING_WINDOWS))
 
@@ -81,7 +81,7 @@ def start_rollups(sales: Source, consumer: Consumer, targets: Targets) -> Stream
         start = floor_time(F.col("event_hour"), size)
         end = start + interval(size)
         periods.append(F.struct(F.lit(grain).alias("grain"), start.alias("period_start"), end.alias("period_end")))
-    windows = closed_windows(timed(sales.stream(consumer)), ["productcategory"])
+    windows = closed_windows(timed(sales.stream(consumer.closing_windows())), ["productcategory"])
     rollups = closed_periods(
         windows.select("*", F.inline(F.array(*periods))),
         F.col("period_end"),
@@ -113,7 +113,8 @@ def start_day_to_date(sales: Source, consumer: Consumer, targets: Targets) -> St
         steps = steps.union(carried.selectExpr(*DAY_TO_DATE.columns, "false"))
         targets.database.write(DAY_TO_DATE, steps.withColumns(totals).where("is_new"), write_id)
 
-    return start_stream(closed_windows(timed(sales.stream(consumer)), ["currency"]), consumer, append)
+    windows = closed_windows(timed(sales.stream(consumer.closing_windows())), ["currency"])
+    return start_stream(windows, consumer, append)
 
 
 def currency_payment_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
