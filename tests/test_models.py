@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
@@ -79,7 +80,7 @@ def test_the_forecast_is_no_worse_than_hourly_means(spark, data_dir, targets):
 
 def test_the_forecast_follows_a_sharp_daily_peak(spark, targets):
     sales = [sale(time=datetime(2025, 3, day, 9)) for day in range(3, 15) for _ in range(100)]
-    rows = forecast.backtest(frame(spark, ARCHIVE, logged(sales)), targets.files).collect()
+    rows = forecast.backtest(frame(spark, ARCHIVE, logged(sales)), anomalies.Norms(targets.files)).collect()
     assert all(row.predicted_orders == pytest.approx(100 * (row.hour_start.hour == 9), abs=1) for row in rows)
 
 
@@ -116,7 +117,8 @@ def test_recommendations_are_new_and_hit_about_as_often_as_best_sellers(spark, d
     assert values(targets.files.read(recommendations.RECOMMENDATION_HITS)) == [(model_hits, baseline_hits)]
 
 
-def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, targets):
+def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, targets, monkeypatch):
+    monkeypatch.setattr(recommendations, "_RANKS_PER_BLOCK", 3)
     bought = [("collector", number) for number in range(18)] + [("other", 18), ("other", 19)]
     rows = [stored(str(number), IN_TRAINING, customerid=name, productid=f"p{number}") for name, number in bought]
     rows.append(stored("after training", customerid="other", productid="unreleased"))
@@ -165,11 +167,21 @@ def test_each_kind_of_departure_raises_the_score_and_is_named(spark, targets):
         sale("amount", totalamount=-900.0),
         sale("currency", currency="XTS"),
     ]
-    rows = anomalies.score_sales(frame(spark, ARCHIVE, logged(sales)), targets.files).collect()
+    rows = anomalies.score_sales(frame(spark, ARCHIVE, logged(sales)), anomalies.Norms(targets.files)).collect()
     flagged = {row.transactionid: row.main_sign for row in rows if row.score > 2}
     assert len(rows) == len(sales) and flagged == {sign: sign for sign in ("price", "quantity", "amount", "currency")}
 
 
+def test_norms_are_measured_once_for_all_batches(spark, topic, targets, monkeypatch):
+    anomalies.learn_norms(frame(spark, STORED_TRANSACTIONS, [stored("a")]), targets)
+    measured = []
+    monkeypatch.setattr(anomalies, "fits_broadcast", lambda rows: measured.append(rows) or True)
+    topic.source = replace(topic.source, files_per_batch=1)
+    for name in "abc":
+        topic.send(sale(name))
+    assert len(topic.run(anomalies.start_scoring).recentProgress) == 3 and len(measured) == 2
+
+
 def test_every_well_formed_message_gets_a_finite_score(spark, odd_shop):
     scored = anomalies.unusual_transaction_scores(spark, odd_shop).collect()
     messages = [row for row in table_rows(odd_shop, MESSAGES) if not malformation(row["msg_value"])]
@@ -182,5 +194,6 @@ def test_sales_with_planted_faults_outscore_nearly_all_others(spark, samples, ta
     anomalies.learn_norms(recorded(spark, data_dir, STORED_TRANSACTIONS), targets)
     sales = recorded(spark, data_dir, ARCHIVE).where("transactiondate LIKE '2025-03-10%' AND totalamount > 0")
     inflated = sales.withColumns({name: sales[name] * 100 for name in ("productprice", "totalamount")})
-    usual, planted = (values(anomalies.score_sales(rows, targets.files), "score") for rows in (sales, inflated))
+    norms = anomalies.Norms(targets.files)
+    usual, planted = (values(anomalies.score_sales(rows, norms), "score") for rows in (sales, inflated))
     assert np.quantile(planted, 0.1) > np.quantile(usual, 0.95)

@@ -6,7 +6,7 @@ uses. The score is their Euclidean length, so about 4 is worth a look. Price nor
 which mistyped prices in the history do not move.
 """
 
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.sketches import percentiles
 from tillstream.operators.decode import accepted, decode
-from tillstream.operators.skew import look_up
+from tillstream.operators.skew import fits_broadcast, look_up
 from tillstream.schemas import POSITION, Table
 from tillstream.session import in_parallel
 from tillstream.sinks.folder import FolderStore
@@ -79,11 +79,23 @@ def learn_norms(transactions: DataFrame, targets: Targets) -> None:
     in_parallel(transactions.sparkSession, *(partial(targets.files.replace, table, rows) for table, rows in norms))
 
 
-def score_sales(sales: DataFrame, models: FolderStore) -> DataFrame:
+class Norms:
+    """The saved norms as they are now, with their tables measured once for all the batches that use them."""
+
+    def __init__(self, models: FolderStore):
+        self._shop = {name: models.read(SHOP_NORMS).select(name).scalar() for name in SHOP_NORMS.columns}
+        keyed = {("productid", "currency"): models.read(PRICE_NORMS), ("customerid",): models.read(CUSTOMER_NORMS)}
+        self._lookups = [(rows, key, fits_broadcast(rows)) for key, rows in keyed.items()]
+
+    def beside(self, sales: DataFrame) -> DataFrame:
+        for rows, key, is_small in self._lookups:
+            sales = look_up(sales, rows, key, "left", is_small)
+        return sales.withColumns(self._shop)
+
+
+def score_sales(sales: DataFrame, norms: Norms) -> DataFrame:
     """Add `score` and its `main_sign`. A sign that lacks a value or a norm counts as normal."""
-    shop = {name: models.read(SHOP_NORMS).select(name).scalar() for name in SHOP_NORMS.columns}
-    rows = look_up(_sizes(sales), models.read(PRICE_NORMS), ["productid", "currency"], "left")
-    rows = look_up(rows, models.read(CUSTOMER_NORMS), ["customerid"], "left").withColumns(shop)
+    rows = norms.beside(_sizes(sales))
 
     purchases = F.zeroifnull("purchases") + HABIT_PRIOR
     usual_square = F.col("amount_variance") + F.col("usual_amount") ** 2
@@ -118,8 +130,11 @@ def start_scoring(messages: Source, consumer: Consumer, targets: Targets) -> Str
     if not targets.files.version(SHOP_NORMS):
         raise ValueError(f"there are no norms in {targets.files.root}; learn them first")
 
+    norms_at = lru_cache(maxsize=1)(lambda *versions: Norms(targets.files))
+
     def append(batch: DataFrame, write_id: str) -> None:
-        targets.database.write(SCORED_SALES, score_sales(batch, targets.files), write_id)
+        norms = norms_at(*map(targets.files.version, (SHOP_NORMS, PRICE_NORMS, CUSTOMER_NORMS)))
+        targets.database.write(SCORED_SALES, score_sales(batch, norms), write_id)
 
     fields = ["transactionid", "customerid", "productid", "currency", "productprice", "productquantity", "totalamount"]
     sales = accepted(decode(messages.stream(consumer), fields)).select(*POSITION, *fields)

@@ -113,7 +113,9 @@ def backtest(
     split = begin + training_days * DAY
     last_hour = split + forecast_days * DAY - HOUR
     hour_start, key = F.col("hour_start"), ["productcategory", "hour_start"]
-    hours = materialize(hourly_orders(archive).where(hour_start.between(moment(begin), moment(last_hour))))
+    # Readable dates sort as their texts do, and a range of texts lets the scan skip other days.
+    in_range = F.col("transactiondate").between(start.isoformat(), (last_hour + HOUR).date().isoformat())
+    hours = materialize(hourly_orders(archive.where(in_range)))
     training = hours.where(hour_start < moment(split))
     models.replace(DEMAND_MODEL, fit_demand(training, start, training_days))
 

@@ -9,7 +9,7 @@ grows with the purchases, not with customers times products.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import moment
@@ -34,6 +34,7 @@ SHELVES = Table(
 RECOMMENDATION_HITS = Table("recommendation_hits", {"model_hits": "bigint", "baseline_hits": "bigint"})
 
 _WHOLE_SHOP = "shop"
+_RANKS_PER_BLOCK = 4096
 _PAIR = ["customerid", "productid"]
 
 
@@ -66,7 +67,7 @@ def candidates(owned: DataFrame, shelves: DataFrame, places: int) -> DataFrame:
     on_shop_shelf = F.col("shelf") == _WHOLE_SHOP
     tastes = look_up(owned, shelves, ["productid"]).groupBy("customerid", "shelf").agg(F.count("*").alias("on_shelf"))
     tastes = tastes.withColumn("in_all", F.max("on_shelf").over(Window.partitionBy("customerid")))
-    reach = tastes.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("on_shelf") + places)))
+    reach = _ranks_up_to(tastes, F.col("on_shelf") + places)
     own_taste = F.when(on_shop_shelf, 0).otherwise(F.col("on_shelf") * F.col("shelf_share"))
     score = (own_taste + TASTE_PRIOR * F.col("shop_share")) / (F.col("in_all") + TASTE_PRIOR)
     scored = look_up(reach, shelves, ["shelf", "rank"]).groupBy(*_PAIR).agg(
@@ -75,6 +76,14 @@ def candidates(owned: DataFrame, shelves: DataFrame, places: int) -> DataFrame:
     return scored.join(owned, _PAIR, "left_anti")
 
 
+def _ranks_up_to(tastes: DataFrame, last: Column) -> DataFrame:
+    """A row for each `rank` from 1 on. A shared account may own most of the shop, so blocks of ranks are dealt out."""
+    first = F.col("first_rank")
+    blocks = tastes.withColumn("first_rank", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK))))
+    ranks = F.sequence(first, F.least(last, first + _RANKS_PER_BLOCK - 1))
+    return blocks.repartition("customerid", "shelf", first).withColumn("rank", F.explode(ranks)).drop("first_rank")
+
+
 def recommend(
     transactions: DataFrame, models: FolderStore, training_end: datetime = TRAINING_END, places: int = 5
 ) -> DataFrame:
