@@ -1,7 +1,9 @@
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import NOON, arrow_table, as_json, at, logged, sale, values
+from tests.builders import NOON, arrow_table, as_json, at, frame, logged, sale, values
 from tillstream import catalog
 from tillstream.cli import main
 from tillstream.jobs.supervisor import target_counts
@@ -83,6 +85,20 @@ def test_every_task_can_read_its_input(task, places, tmp_path):
     assert list((tmp_path / "targets").rglob("commit=*"))
 
 
+def test_a_strict_load_reports_every_halt(topic, places, capsys):
+    topic.add([row for partition in range(30) for row in logged([sale(), "broken"], partition=partition)])
+    assert main(["task", "strict-load", "--input", str(topic.folder), *places[:2]]) == 0
+    halts = map(json.loads, capsys.readouterr().out.splitlines())
+    assert {halt["log_partition"]: halt["halted_at_offset"] for halt in halts} == dict.fromkeys(range(30), 1)
+
+
+def test_a_folder_can_be_compacted_by_itself(spark, targets, places, capsys):
+    for minute in (0, 5):
+        targets.database.write(OVERALL_WINDOWS, frame(spark, OVERALL_WINDOWS, [(at(minute), 1, 1.0)]))
+    assert main(["compact", *places[:2]]) == 0
+    assert list(json.loads(capsys.readouterr().out).values()) == ["database/order_by_window", 2, 2, 1, 2]
+
+
 def test_a_query_writes_its_whole_result(spark, odd_shop, tmp_path):
     assert main(["query", "amount_histogram", "--data", odd_shop, "--output", str(tmp_path / "result")]) == 0
     expected = catalog.queries()["amount_histogram"](spark, odd_shop)

@@ -6,7 +6,7 @@ whose writes are in place already, all of them or only the first.
 
 import random
 import sys
-from datetime import datetime
+from datetime import datetime, timedelta
 from operator import itemgetter
 
 import pytest
@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import plain_python
 from tests.builders import Pipeline
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tillstream.catalog import queries
 from tillstream.definitions import sql_definition
 from tillstream.schemas import ARRIVAL
@@ -31,16 +31,39 @@ def at_random(rows: list[dict]) -> tuple[list[dict], list[dict]]:
     return rows[::2], rows[1::2]
 
 
-def by_event_time(rows: list[dict]) -> tuple[list[dict], list[dict]]:
+def by_event_time(rows: list[dict], cut: datetime = CUT) -> tuple[list[dict], list[dict]]:
     """A cut after which no row is late."""
     parts = [], []
     for row in sorted(rows, key=itemgetter(*ARRIVAL)):
         members = plain_python.strict_object(row.get("msg_value")) or {}
         time = plain_python.event_time(row.get("transactiondate", members.get("transactionDate")))
-        parts[bool(time and time > CUT)].append(row)
+        parts[bool(time and time > cut)].append(row)
     return parts
 
 
+def log_ends_first(rows: list[dict]) -> tuple[list[dict], list[dict]]:
+    """A random cut, but each log partition's end is known from the first start on."""
+    ends = {row["log_partition"]: row for row in sorted(rows, key=itemgetter("log_offset"))}
+    first, second = at_random([row for row in rows if row is not ends[row["log_partition"]]])
+    return [*first, *ends.values()], second
+
+
+def by_transaction_and_event_time(rows: list[dict]) -> tuple[list[dict], list[dict]]:
+    """As `by_event_time`, without the transactions whose messages that cut would reorder."""
+
+    def transaction(row: dict) -> str:
+        return str((plain_python.strict_object(row["msg_value"]) or {}).get("transactionId"))
+
+    parts = by_event_time(rows)
+    in_both = set(map(transaction, parts[0])) & set(map(transaction, parts[1]))
+    return tuple([row for row in part if transaction(row) not in in_both] for part in parts)
+
+
+def beyond_the_archive(rows: list[dict]) -> tuple[list[dict], list[dict]]:
+    """As `by_event_time`, but late enough for the topic to have reached the archive's end."""
+    return by_event_time(rows, CUT + timedelta(days=1))
+
+
 CUTS = {
     "transaction_job": at_random,
     "transaction_table_merge": at_random,
@@ -48,7 +71,10 @@ CUTS = {
     "raw_insert_job": at_random,
     "quarantine_messages": at_random,
     "archive_topic_to_folder": at_random,
-    "resume_from_group_offsets": at_random,
+    "resume_from_group_offsets": log_ends_first,
+    "republish_job": at_random,
+    "print_parsed_records": at_random,
+    "approx_arrival_delays": at_random,
     "window_index_upsert": at_random,
     "feed_health_windows": at_random,
     "drop_producer_retries": at_random,
@@ -63,7 +89,11 @@ CUTS = {
     "top_products_per_hour": by_event_time,
     "customer_sessions": by_event_time,
     "order_spikes": by_event_time,
+    "deduplicated_window_totals": by_transaction_and_event_time,
+    "archive_to_live_cutover": beyond_the_archive,
 }
+# These are held to an unbroken run over the same rows, the others to their SQL.
+LIKE_AN_UNBROKEN_RUN = ("republish_job", "print_parsed_records", "approx_arrival_delays", "deduplicated_window_totals")
 
 
 def crash_after_batch(patch, module) -> None:
@@ -90,6 +120,7 @@ STEPWISE = (
     "aggregation_job",
     "corrected_window_totals",
     "customer_running_totals",
+    "deduplicated_window_totals",
     "purchase_burst_alerts",
     "resume_from_group_offsets",
 )
@@ -113,5 +144,18 @@ def test_a_stop_and_a_replayed_batch_change_nothing(spark, odd_shop, tmp_path, m
         pipeline.run(job)
         return pipeline.targets
 
+    def run_unbroken(job, spark, data_dir, table, in_batches=False):
+        pipeline = Pipeline(spark, tmp_path / "unbroken", table, Targets.in_folder(spark))
+        pipeline.add([row for part in CUTS[name](plain_python.table_rows(data_dir, table)) for row in part])
+        pipeline.run(job)
+        return pipeline.targets
+
     monkeypatch.setattr(module, "run_backlog", run_with_interruptions)
-    assert_matches_sql(query(spark, odd_shop), sql_definition(query), odd_shop)
+    result = query(spark, odd_shop)
+    if name in LIKE_AN_UNBROKEN_RUN:
+        monkeypatch.setattr(module, "run_backlog", run_unbroken)
+        expected = query(spark, odd_shop).collect()
+        assert expected
+        assert_same_rows(result.collect(), expected)
+    else:
+        assert_matches_sql(result, sql_definition(query), odd_shop)

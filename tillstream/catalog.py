@@ -14,6 +14,7 @@ from tillstream.jobs import (
     archiving,
     cutover,
     intake,
+    printing,
     publishing,
     repair,
     supervisor,
@@ -34,6 +35,7 @@ Task = Callable[[DataFrame, Targets], DataFrame | None]
 # Jobs whose source holds raw messages.
 MESSAGE_JOBS: dict[str, Job] = {
     **supervisor.DELIVERY_JOBS,
+    "print": printing.start_print_job,
     "republish": publishing.start_republish_job,
     "guarded-aggregation": aggregation.start_guarded_aggregation,
     "table-merge": transactions.start_table_merge,
@@ -74,7 +76,9 @@ HANDOVER_JOBS: dict[str, tuple[Callable[..., StreamingQuery], Table]] = {
 TASKS: dict[str, tuple[Task, Table | None]] = {
     "backfill-transactions": (backfill.backfill_transactions, ARCHIVE),
     "backfill-windows": (backfill.backfill_windows, ARCHIVE),
+    "backfill-index": (backfill.backfill_index, ARCHIVE),
     "rebuild-index": (backfill.rebuild_index_files, ARCHIVE),
+    "dump-lines": (backfill.dump_lines, MESSAGES),
     "replay-lines": (backfill.replay_lines, None),
     "refill-topic": (publishing.refill_topic, STORED_TRANSACTIONS),
     "repair": (repair.repair_messages, intake.QUARANTINE),

@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import catalog
 from tillstream.jobs.supervisor import DELIVERY_JOBS, JobsFailed, Supervisor
+from tillstream.plans.upkeep import compact_folders
 from tillstream.schemas import Table
 from tillstream.servers import Servers
 from tillstream.session import build_session
-from tillstream.sinks.console import ConsoleSink
+from tillstream.sinks.console import ConsoleSink, print_rows
+from tillstream.sinks.targets import Targets
 from tillstream.sources.consumer import EARLIEST, FLUSH_INTERVAL, LATEST, Consumer, Source
 from tillstream.sources.decoded import decoded, strict
 from tillstream.sources.folder import FolderSource
@@ -61,12 +63,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--messages", help="read this Parquet folder of messages instead of the broker")
     source.add_argument("--archive", help="read this Parquet folder of typed sales instead of the broker")
     stream.add_argument("--input", help="the archive for cutover, or the offset commits for takeover")
-    stream.add_argument("--files-per-batch", type=int, help="bound the batches taken from a folder")
+    stream.add_argument("--files-per-batch", type=int, help="bound the batches of jobs that close no windows")
     pace = stream.add_mutually_exclusive_group()
     pace.add_argument("--interval", type=_seconds, default=FLUSH_INTERVAL, help="seconds between batches")
     pace.add_argument("--once", action="store_true", help="work off what is waiting, then stop")
     stream.add_argument("--strict", action="store_true", help="fail on a malformed message instead of going on")
-    stream.add_argument("--print", action="store_true", help="let the raw job print its records")
+    stream.add_argument("--print", action="store_true", help="let the raw and print jobs write to the console")
     stream.set_defaults(run=_stream)
 
     task = commands.add_parser("task", parents=[targets], help="run a maintenance task on the targets")
@@ -74,6 +76,10 @@ def _parser() -> argparse.ArgumentParser:
     task.add_argument("--input", required=True, help="the file or folder to work from")
     task.set_defaults(run=_task)
 
+    compact = commands.add_parser("compact", help="merge the small files of all tables in a folder")
+    compact.add_argument("--folder", required=True, help="the shared folder that jobs and tasks write to")
+    compact.set_defaults(run=_compact)
+
     query = commands.add_parser("query", help="run a query over a folder of recorded tables")
     query.add_argument("query", choices=catalog.queries(), metavar="QUERY")
     query.add_argument("--data", required=True, help="the folder of recorded tables")
@@ -138,7 +144,7 @@ def _jobs(options: argparse.Namespace) -> dict[str, Job]:
     if options.input:
         jobs |= {name: _given(job, options.input, layout) for name, (job, layout) in catalog.HANDOVER_JOBS.items()}
     if options.print:
-        jobs["raw"] = partial(jobs["raw"], console=ConsoleSink())
+        jobs |= {name: partial(jobs[name], console=ConsoleSink()) for name in ("raw", "print")}
     return jobs
 
 
@@ -167,7 +173,11 @@ def _task(options: argparse.Namespace) -> None:
     task, layout = catalog.TASKS[options.task]
     report = task(_read(spark, options.input, layout), options.servers.targets(spark, options.folder))
     if report is not None:
-        report.show()
+        print_rows(report)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    print_rows(compact_folders(Targets.in_folder(build_session(), options.folder)))
 
 
 def _query(options: argparse.Namespace) -> None:

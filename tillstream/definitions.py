@@ -9,9 +9,15 @@ from importlib.resources import files
 
 
 def sql_definition(query: Callable) -> str | None:
-    """The statement that defines a query over the recorded tables, or None if there is none."""
+    """The statement that defines a query over the recorded sales, or None if there is none."""
+    statement = statement_beside(query)
+    return statement and over_decoded_tables(statement)
+
+
+def statement_beside(query: Callable) -> str | None:
+    """The content of a query's SQL file, or None if it has none."""
     definition = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
-    return over_decoded_tables(definition.read_text(encoding="utf-8")) if definition.is_file() else None
+    return definition.read_text(encoding="utf-8") if definition.is_file() else None
 
 
 def over_decoded_tables(statement: str) -> str:

@@ -29,7 +29,7 @@ TYPED_SALES = Table("sales", {**ARRIVAL, **FIELDS, "event_time": TIME})
 CLEAN_SALES = Table("clean_sales", TYPED_SALES.columns)
 STRICT_SALES = Table("strict_sales", TYPED_SALES.columns)
 QUARANTINE = reject_table("quarantine")
-QUARANTINE_COUNTS = Table("quarantine_counts", {"reason": "string", "messages": "bigint"})
+QUARANTINE_COUNTS = Table("quarantine_counts", {"reason": "string", "messages": "bigint"}, seldom_written=True)
 HALTS = Table("halts", dict.fromkeys(("log_partition", "halted_at_offset", "messages", "malformed"), "bigint"))
 
 

@@ -1,16 +1,15 @@
 """Inserting every complete message, as it came, into a table without a key."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.jobs.printing import record_lines
 from tillstream.operators.decode import MISSING_FIELD, accepted, rejected, screen
 from tillstream.operators.project import SNAKE_CASE_FIELDS, snake_case_rows
 from tillstream.schemas import Table, reject_table
-from tillstream.sinks.console import ConsoleSink
-from tillstream.sinks.targets import Targets, write_all
-from tillstream.sources.consumer import EARLIEST, Consumer, Source
+from tillstream.sinks.console import PRINTED_LINES
+from tillstream.sinks.targets import Sink, Targets, write_all
+from tillstream.sources.consumer import Consumer, Source
 from tillstream.sources.recorded import MESSAGES
 from tillstream.streaming.monitoring import count_rejects
 from tillstream.streaming.runner import run_backlog, start_stream
@@ -19,9 +18,7 @@ RAW_TABLE = Table("transactions", SNAKE_CASE_FIELDS)
 RAW_REJECTS = reject_table("raw_rejects")
 
 
-def start_raw_job(
-    source: Source, consumer: Consumer, targets: Targets, console: ConsoleSink | None = None
-) -> StreamingQuery:
+def start_raw_job(source: Source, consumer: Consumer, targets: Targets, console: Sink | None = None) -> StreamingQuery:
     """Append each message that has all twelve members, repeats included, under snake-case names.
 
     The table is meant to hold the whole topic, so a first start is always from the earliest offset.
@@ -31,10 +28,10 @@ def start_raw_job(
     def insert(batch: DataFrame, write_id: str) -> None:
         rows = snake_case_rows(accepted(batch))
         if console:
-            console.write(RAW_TABLE, rows)
+            console.write(PRINTED_LINES, record_lines(batch), write_id)
         write_all(write_id, (targets.database, RAW_TABLE, rows), (targets.files, RAW_REJECTS, rejected(batch)))
 
-    messages = source.stream(replace(consumer, start=EARLIEST))
+    messages = source.stream(consumer.from_earliest())
     return start_stream(count_rejects(screen(messages, MISSING_FIELD)), consumer, insert)
 
 

@@ -1,17 +1,25 @@
-"""Printing rows, to watch a job at work."""
-
-from dataclasses import dataclass
+"""Printing rows in full, one line each, to watch a job at work."""
 
 from pyspark.sql import DataFrame
 
+from tillstream.operators.encode import json_object
 from tillstream.schemas import Table
 
+PRINTED_LINES = Table("printed_lines", {"line": "string"}, file_format="text")
 
-@dataclass(frozen=True)
-class ConsoleSink:
-    """Prints up to `max_rows` rows of each batch in full; a terminal cannot keep up with more."""
 
-    max_rows: int = 200
+def as_lines(rows: DataFrame) -> DataFrame:
+    """Each row as a `line` of JSON, which escapes line breaks and tells null from any text."""
+    return rows.select(json_object(dict(rows.dtypes)).alias("line"))
+
+
+class ConsoleSink:
+    """Prints every row of a table of lines. Only one partition at a time passes through this process."""
 
     def write(self, table: Table, rows: DataFrame, write_id: str | None = None) -> None:
-        table.conform(rows).show(self.max_rows, truncate=False)
+        for (line,) in table.conform(rows).toLocalIterator():
+            print(line)
+
+
+def print_rows(rows: DataFrame) -> None:
+    ConsoleSink().write(PRINTED_LINES, as_lines(rows))
