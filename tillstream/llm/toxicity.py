@@ -26,7 +26,7 @@ _WORDS_PER_FULL_USE = 400
 _CLOSENESS_POWER = 3
 
 _TERM_COUNTS = "term string, holders double, toxic double"
-_POSTINGS = "doc_id long, is_toxic boolean, calibrates boolean, term long, weight double"
+_POSTINGS = "doc_id long, is_toxic boolean, term long, weight double"
 _VERDICT = "score double, evidence array<struct<doc_id: long, similarity: double, toxic: boolean>>"
 _EVIDENCE = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
 
@@ -64,20 +64,15 @@ def learn_toxicity(
     """
     examples = store(_examples(docs, labels, max_examples))
     teaching, calibrating = examples.where(~F.col("calibrates")), examples.where("calibrates")
-    count, toxic = teaching.agg(F.count("*"), F.count_if("is_toxic")).first()
+    count, toxic = examples.agg(F.count("*"), F.count_if("is_toxic")).first()
     toxic_share = (toxic + 0.1) / (count + 1)
-    space = _term_space(docs, _telling_terms(teaching, toxic_share, max_terms))
 
-    def postings(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, terms, weights = space.postings(batch["text"])
-        return record_batch(_POSTINGS, *batch.drop_columns("text").take(rows).columns, terms, weights)
-
-    texts = examples.select("doc_id", "is_toxic", "calibrates", text_bytes().alias("text"))
-    indexed = map_batches(texts, lambda batches: map(postings, batches), _POSTINGS).toArrow()
-    trial = _model(space, indexed.filter(~indexed["calibrates"].to_numpy()), toxic_share, neighbours)
+    # A trial model that never saw the calibrating examples shows how the full one's votes fare on new texts.
+    spaces = _term_spaces(docs, [_telling_terms(some, toxic_share, max_terms) for some in (teaching, examples)])
+    trial, full = (_model(some, space, toxic_share, neighbours) for some, space in zip((teaching, examples), spaces))
     votes = score_toxicity(calibrating, trial).select("score", "is_toxic").toArrow()
     slope, intercept = _calibration(votes["score"].to_numpy(), votes["is_toxic"].to_numpy())
-    return replace(_model(space, indexed, toxic_share, neighbours), slope=slope, intercept=intercept)
+    return replace(full, slope=slope, intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -124,17 +119,29 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield record_batch(_TERM_COUNTS, found.vocabulary, *sums)
 
 
-def _term_space(docs: DataFrame, vocabulary: list[str]) -> TermSpace:
+def _term_spaces(docs: DataFrame, vocabularies: list[list[str]]) -> list[TermSpace]:
+    """Weigh the terms of several vocabularies by one count over all documents."""
+    terms = sorted(set().union(*vocabularies))
+
     def terms_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield record_batch("term long", term_frequencies(batch[0], vocabulary).terms)
+            yield record_batch("term long", term_frequencies(batch[0], terms).terms)
 
-    counts = map_batches(docs.select(text_bytes()), terms_held, "term long").groupBy("term").count().toArrow()
-    holders = np.bincount(counts["term"].to_numpy(), counts["count"].to_numpy(), len(vocabulary))
-    return TermSpace(vocabulary, 1 + np.log((1 + docs.count()) / (1 + holders)))
+    counts = map_batches(docs.select(text_bytes()), terms_held, "term long").groupBy("term").count().collect()
+    holders, total = {terms[number]: count for number, count in counts}, docs.count()
+    return [
+        TermSpace(vocabulary, 1 + np.log([(1 + total) / (1 + holders.get(term, 0)) for term in vocabulary]))
+        for vocabulary in vocabularies
+    ]
 
 
-def _model(space: TermSpace, postings: pa.Table, toxic_share: float, neighbours: int) -> ToxicityModel:
+def _model(examples: DataFrame, space: TermSpace, toxic_share: float, neighbours: int) -> ToxicityModel:
+    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, terms, weights = space.postings(batch["text"])
+            yield record_batch(_POSTINGS, batch["doc_id"].take(rows), batch["is_toxic"].take(rows), terms, weights)
+
+    postings = map_batches(examples.withColumn("text", text_bytes()), vectorize, _POSTINGS).toArrow()
     postings = postings.sort_by([("doc_id", "ascending"), ("term", "ascending")])
     ids, starts = np.unique(postings["doc_id"].to_numpy(), return_index=True)
     terms, weights = (np.split(postings[name].to_numpy(), starts)[1:] for name in ("term", "weight"))
