@@ -44,7 +44,8 @@ def test_a_crowd_and_odd_rows_match_brute_force_beside_clashing_columns(spark):
     chain = [[math.cos(0.25 * n), math.sin(0.25 * n)] for n in range(6)]
     vectors = [*chance.normal(size=(200, 64)).tolist(), *crowd.tolist(), *crowd[:20].tolist(), *chain[::-1]]
     vectors += [None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [math.nan], [math.nan], [math.inf], [-math.inf, 1.0]]
-    rows = [*enumerate(vectors), (7, vectors[7]), (None, vectors[8]), (None, None), (9, [-1.0]), (-1, [3e100, 0.0, 0.0])]
+    rows = [*enumerate(vectors), (7, vectors[7]), (None, vectors[8]), (None, None)]
+    rows += [(9, [-1.0]), (-1, [3e100, 0.0, 0.0])]
     groups = similar_vector_groups(with_clashing_columns(embeddings(spark, rows)), block_rows=32)
     assert_same_rows(groups.collect(), cosine_groups(rows))
 

@@ -63,7 +63,8 @@ def test_impossible_capacities_and_pieces_are_refused():
 
 
 def test_only_overlong_documents_are_cut_and_their_first_piece_is_the_short_one(spark):
-    rows = [(1, packed([1, 2, 3])), (2, packed([1, 2, 3, 4])), (3, packed([1, 2, 3, 4, 5, 6, 7])), (4, b""), (None, None)]
+    rows = [(1, packed([1, 2, 3])), (2, packed([1, 2, 3, 4])), (3, packed([1, 2, 3, 4, 5, 6, 7]))]
+    rows += [(4, b""), (None, None)]
     expected = [
         (1, 0, 0, 4, packed([1, 2, 3, 0])),
         (2, 0, 0, 1, packed([1])),

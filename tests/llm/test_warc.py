@@ -42,7 +42,7 @@ def test_each_record_becomes_a_member_and_a_second_attempt_changes_nothing(tmp_p
     assert normalized(tmp_path, whole) == normalized(tmp_path, whole) == (records, None)
 
 
-@pytest.mark.parametrize("tail", [b"not a record", b"WARC/1.0\r\nWARC-Type: resource\r\n\r\n", record(1, b"x" * 99)[:-50]])
+@pytest.mark.parametrize("tail", [b"not a record", b"WARC/1.0\r\nNo: length\r\n\r\n", record(1, b"x" * 99)[:-50]])
 def test_records_before_made_up_damage_are_kept(tmp_path, tail):
     members, damage = normalized(tmp_path, gzip.compress(record(0, b"intact") + tail))
     assert members == [record(0, b"intact")] and damage
@@ -74,7 +74,7 @@ def test_odd_pages_survive_the_round_trip_and_equal_ones_revisit_the_first(spark
     urls = {3: None, 4: "http://example.com/\r\nWARC-Type: revisit"}
     rows = [(page_id, urls.get(page_id, "http://example.com/é"), html) for page_id, html, *_ in expected]
     whole, seekable = tmp_path / "whole files", str(tmp_path / "seekable files")
-    warc.write_archives(with_clashing_columns(pages(spark, rows)), str(whole), captured_at=datetime(2025, 3, 1, tzinfo=UTC))
+    warc.write_archives(with_clashing_columns(pages(spark, rows)), str(whole), 100, datetime(2025, 3, 1, tzinfo=UTC))
     report = warc.normalize_archives(spark, str(whole), seekable).collect()
     index = warc.read_index(spark, seekable)
     records = warc.resolve_revisits(warc.read_records(index)).select("page_id", "payload", "record_type", "refers_to")

@@ -52,8 +52,9 @@ class BytePairTokenizer:
         self._marks_word_ends = bool(suffix)
         letters = sorted(byte_of, key=byte_of.get)
         self._byte_ids = np.array([[vocabulary[letter + end] for letter in letters] for end in ("", suffix)], np.int32)
+        inner_pairs = {pair for token in token_bytes.values() for pair in pairwise(token)}
         self._forces_cut = np.ones(256 * 256, bool)
-        self._forces_cut[[a << 8 | b for a, b in {p for token in token_bytes.values() for p in pairwise(token)}]] = False
+        self._forces_cut[[first << 8 | second for first, second in inner_pairs]] = False
 
         rules = np.array([[vocabulary[a], vocabulary[b], vocabulary[a + b]] for a, b in merges], int).reshape(-1, 3)
         _check_merge_order(rules, max(token_bytes) + 1)
@@ -111,7 +112,8 @@ class BytePairTokenizer:
         ids, id_counts = self._encode_fragments(data, cuts, cut_starts_word[1:] & self._marks_word_ends)
 
         first_fragments = np.flatnonzero(cut_starts_word)[np.append(0, np.cumsum(word_counts))]
-        return [ids[start:stop].tobytes() for start, stop in pairwise(np.append(0, id_counts.cumsum())[first_fragments])]
+        first_ids = np.append(0, np.cumsum(id_counts))[first_fragments]
+        return [ids[start:stop].tobytes() for start, stop in pairwise(first_ids)]
 
     def _encode_fragments(self, data: np.ndarray, cuts: np.ndarray, ends_word: np.ndarray) -> tuple[np.ndarray, ...]:
         """The ids of all fragments in a row, and how many each has."""

@@ -8,7 +8,7 @@ from tillstream.llm.frames import store
 
 
 class Forest:
-    """Union-find over the rows of a batch. It lets a task report one link per row instead of all pairs."""
+    """Union-find over the rows of a batch. A task can link each row to its first relative, not to all."""
 
     def __init__(self, size: int):
         self.root = np.arange(size)
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if nodes.where((least < node) & (least != F.col("greatest"))).isEmpty():
             return roots
 
-        lifted = edges.join(roots, F.col("parent") == node).select("child", F.col("root").alias("parent"))
+        lifted = edges.join(roots, F.col("parent") == node).select("child", F.col("root").alias("parent")).distinct()
         lowest = lifted.groupBy("child").agg(F.min("parent").alias("lowest"))
         moved = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
         edges = lifted.join(lowest, "child").select(moved, "lowest").toDF("child", "parent")

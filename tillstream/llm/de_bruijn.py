@@ -61,7 +61,7 @@ def repeated_stretches(walks: DataFrame, hasher: WindowHasher) -> DataFrame:
 
     start = F.col("coordinate") % MAX_STEPS
     stop = start + F.col("edges") + hasher.window - 1
-    return repeats.select(F.shiftright("coordinate", _STEP_BITS).alias("walk"), start.alias("start"), stop.alias("stop"))
+    return repeats.select(F.shiftright("coordinate", _STEP_BITS), start, stop).toDF("walk", "start", "stop")
 
 
 def _steps(hasher: WindowHasher, walk: int, words: bytes) -> tuple[np.ndarray, ...]:

@@ -4,7 +4,7 @@ Decisions are made on narrow rows and joined back to the texts at the end. Both
 may meet a hot key are stored first, which is the shape in which Spark splits an oversized partition.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -50,14 +50,20 @@ def unused_name(rows: DataFrame) -> str:
     return "_" * (1 + max(map(len, rows.columns)))
 
 
-def with_facts(
-    docs: DataFrame, facts: DataFrame, columns: Callable[[Column], Mapping[str, Column]], how: str = "left"
-) -> DataFrame:
-    """Set columns of the documents from `facts`, which has at most one row for each identity."""
+def with_facts(docs: DataFrame, facts: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
+    """Set the fields of the struct that `derive` makes from each document's row of `facts`, which may be null."""
     name = unused_name(docs)
-    fact = F.col(name)
-    same_row = F.col("doc_id").eqNullSafe(fact["doc_id"]) & (F.xxhash64("text") == fact["text_hash"])
-    return docs.join(facts.select(F.struct("*").alias(name)), same_row, how).withColumns(columns(fact)).drop(name)
+    return with_fields(_joined_as(name, docs, facts, "left"), derive(F.col(name))).drop(name)
+
+
+def listed_in(docs: DataFrame, identities: DataFrame) -> DataFrame:
+    """The documents that have one of these identities."""
+    return _joined_as(unused_name(docs), docs, identities, "semi")
+
+
+def _joined_as(name: str, docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    same_row = F.col("doc_id").eqNullSafe(F.col(name)["doc_id"]) & (F.xxhash64("text") == F.col(name)["text_hash"])
+    return docs.join(facts.select(F.struct("*").alias(name)), same_row, how)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

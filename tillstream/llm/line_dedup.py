@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import IDENTITY, WHITE_SPACE, identified, store, text_or_empty, with_facts, with_fields
+from tillstream.llm.frames import IDENTITY, WHITE_SPACE, identified, store, text_or_empty, with_facts
 
 # 64 bits would collide among the lines of a web-sized corpus.
 _LINE_HASH = ["high", "low"]
@@ -23,12 +23,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_length: int
     length are processed whole, and an empty table gives an empty one.
     """
     dropped = _dropped_positions(store(_hashed_lines(docs, min_length)), min_documents)
-
-    def marked_lines(fact: Column) -> dict[str, Column]:
-        positions = F.coalesce(fact["positions"], F.array().cast("array<int>"))
-        return {"text": F.struct("text", _lines().alias("lines"), positions.alias("dropped"))}
-
-    return with_fields(with_facts(docs, store(dropped), marked_lines), _reassembled(F.col("text")))
+    return with_facts(docs, store(dropped), _reassembled)
 
 
 def _lines() -> Column:
@@ -57,11 +52,16 @@ def _dropped_positions(lines: DataFrame, min_documents: int) -> DataFrame:
     return losers.groupBy(IDENTITY).agg(F.collect_set("position").alias("positions"))
 
 
-def _reassembled(marked: Column) -> Column:
-    lines, dropped = marked["lines"], marked["dropped"]
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped), lambda at: lines[at])
-    return F.struct(
-        F.when(F.size(dropped) > 0, F.array_join(kept, "\n")).otherwise(marked["text"]).alias("text"),
-        F.size(lines).cast("long").alias("n_lines"),
-        F.size(dropped).cast("long").alias("n_dropped"),
-    )
+def _reassembled(fact: Column) -> Column:
+    dropped = F.coalesce(fact["positions"], F.array().cast("array<int>"))
+
+    def from_lines(lines: Column) -> Column:
+        kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped), lambda at: lines[at])
+        return F.struct(
+            F.when(F.size(dropped) > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
+            F.size(lines).cast("long").alias("n_lines"),
+            F.size(dropped).cast("long").alias("n_dropped"),
+        )
+
+    # As the argument of a lambda, the text is split once rather than for every line.
+    return F.transform(F.array(_lines()), from_lines)[0]

@@ -66,7 +66,8 @@ class VectorBestFit:
             raise ValueError(f"a piece must have 1 to {self._longest} tokens, not {length}")
         need = np.array([[length], [1], [length**2]])
         fitting = np.flatnonzero((self._room[:, : len(self._open)] >= need).all(axis=0))
-        slot = fitting[(self._weights @ (self._room[:, fitting] - need) ** 2.0).argmin()] if len(fitting) else self._add()
+        norms = self._weights @ (self._room[:, fitting] - need) ** 2.0
+        slot = fitting[norms.argmin()] if len(fitting) else self._add()
         placement = self._open[slot], int(self._limits[0] - self._room[0, slot])
         self._room[:, slot] -= need[:, 0]
         if not self._room[:, slot].all():
@@ -132,4 +133,5 @@ def _pack_shard(capacity: Capacity, batches: Iterator[pa.RecordBatch]) -> Iterat
     packer, first_id = VectorBestFit(capacity), TaskContext.get().partitionId() << 32
     for batch in batches:
         sequences, offsets = np.array([packer.place(length) for length in batch["length"].to_pylist()]).T
-        yield batch.append_column("sequence_id", pa.array(first_id + sequences)).append_column("offset", pa.array(offsets))
+        numbered = batch.append_column("sequence_id", pa.array(first_id + sequences))
+        yield numbered.append_column("offset", pa.array(offsets))

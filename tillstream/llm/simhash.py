@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillstream.llm.components import Forest, label_components
-from tillstream.llm.frames import IDENTITY, batch_function, identified, record_batch, store, text_bytes, with_facts
+from tillstream.llm.frames import IDENTITY, batch_function, identified, listed_in, record_batch, store, text_bytes
 from tillstream.llm.tiles import BLOCK_ROWS, compare_in_tiles
 
 _SEED = 42
@@ -80,11 +80,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root", "doc_id")
     keepers = store(firsts.agg(F.min("text_hash").alias("text_hash"), (F.count("*") > 1).alias("is_repeated")))
-    kept = with_facts(docs, keepers.where(~F.col("is_repeated")), lambda _: {}, "semi")
+    kept = listed_in(docs, keepers.where(~F.col("is_repeated")))
     repeated = keepers.where("is_repeated")
     if repeated.isEmpty():
         return kept
-    return kept.union(with_facts(docs, repeated, lambda _: {}, "semi").dropDuplicates(["doc_id", "text"]))
+    return kept.union(listed_in(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def _buckets(masks: list[int], nodes: DataFrame) -> DataFrame:

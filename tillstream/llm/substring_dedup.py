@@ -25,7 +25,6 @@ from tillstream.llm.frames import (
     store,
     text_bytes,
     with_facts,
-    with_fields,
 )
 
 _IS_WORD_BYTE = ~np.isin(np.arange(256), list(WHITE_SPACE.encode()))
@@ -42,7 +41,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, hash_bits: int = 63) -> Da
     walks = number_walks(excerpts.groupBy("digest", "words").agg(F.min("doc_id").alias("doc_id")))
     stretches = repeated_stretches(walks, WindowHasher(window, hash_bits))
     by_walk = stretches.groupBy("walk").agg(F.collect_list(F.struct("start", "stop")).alias("stretches"))
-    findings = store(walks.join(by_walk, "walk", "left").select("digest", F.col("doc_id").alias("first_id"), "stretches"))
+    findings = store(walks.select("walk", "digest", F.col("doc_id").alias("first_id")).join(by_walk, "walk", "left"))
 
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n_words").alias("stop")))
     repeated = F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("stretches"))
@@ -66,9 +65,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50, hash_bits: int = 63
 
     cut = batch_function(docs.sparkSession, shorten, "text string, n_words long, n_removed long")
     spans = store(repeated_spans(docs, window, hash_bits))
-    text = F.col("text")
-    shortened = with_facts(docs, spans, lambda fact: {"text": cut(text.cast("binary"), fact.spans.start, fact.spans.stop)})
-    return with_fields(shortened, text)
+    return with_facts(docs, spans, lambda fact: cut(F.col("text").cast("binary"), fact.spans.start, fact.spans.stop))
 
 
 def _excerpts(docs: DataFrame, window: int, hash_bits: int) -> DataFrame:

@@ -24,7 +24,7 @@ def compare_in_tiles(
     schema: str,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Run `compare` on batches of whole tiles, sorted by the column `tile`.
+    """Run `compare` on batches of whole tiles, sorted by the columns `tile` and `node`.
 
     `to_buckets` turns nodes into members with at least the columns `node` and `bucket`. The column
     `side` is 0 in a tile of one block, and -1 or 1 in a tile of two, so the pairs that belong to a tile
@@ -43,7 +43,7 @@ def compare_in_tiles(
         .withColumns({"tile": tile, "side": F.signum(own - other).cast("byte")})
         .drop("bucket", "blocks", "other")
     )
-    in_order = tiled.repartition("tile").sortWithinPartitions("tile")
+    in_order = tiled.repartition("tile").sortWithinPartitions("tile", "node")
     return map_batches(in_order, lambda batches: map(compare, _whole_tiles(batches)), schema)
 
 

@@ -67,9 +67,9 @@ def write_archives(
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": F.octet_length(http_head) + F.octet_length(body),
     }
-    records = payloads.join(store(shared), "digest", "left").select(F.concat(_head("WARC/1.1", fields), http_head, body))
+    record = F.concat(_head("WARC/1.1", fields), http_head, body)
     options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "lineSep": BLANK_LINE.decode()}
-    records.write.options(**options).text(folder)
+    payloads.join(store(shared), "digest", "left").select(record).write.options(**options).text(folder)
 
 
 def normalize_archives(spark: SparkSession, source: str, target: str, level: int = 1) -> DataFrame:
