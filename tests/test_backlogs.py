@@ -54,7 +54,7 @@ def test_a_batch_cap_loses_no_sale_of_a_backlog(spark, topic, targets, from_arch
 
 
 @pytest.mark.parametrize("name", sorted({*catalog.MESSAGE_JOBS, *catalog.SALES_JOBS} - {"scoring"}))
-def test_exactly_the_jobs_that_close_windows_ignore_batch_caps(spark, topic, archive, targets, monkeypatch, capsys, name):
+def test_just_the_jobs_that_close_windows_ignore_batch_caps(spark, topic, archive, targets, monkeypatch, capsys, name):
     job, folder = (catalog.MESSAGE_JOBS | catalog.SALES_JOBS)[name], topic if name in catalog.MESSAGE_JOBS else archive
     source = WatchedSource(spark, folder.source.path, folder.source.table)
     monkeypatch.setattr(import_module(job.__module__), "start_stream", lambda rows, *_, **__: rows.explain())

@@ -38,7 +38,7 @@ def test_the_fast_clock_is_blamed_for_the_loss_and_closes_the_window_early(race)
 
 
 def test_lag_counts_the_arrivals_of_a_commits_own_instant_and_is_never_negative(spark):
-    commits = [("before", 0, 0, at(-1)), ("behind", 0, 1, at(0, 2)), ("behind", 0, 1, at(0, 2)), ("beyond", 0, 9, at(1))]
+    commits = [("before", 0, 0, at(-1)), ("behind", 0, 1, at(0, 2)), ("beyond", 0, 9, at(1))] * 2
     lag = offsets.group_lag(frame(spark, OFFSET_COMMITS, commits), frame(spark, MESSAGES, logged("abcd")))
     expected = [("before", None, None, 0), ("behind", 3, 2, 1000), ("beyond", 4, 0, None)]
     assert values(lag, "consumer_group", "end_offset", "lag_offsets", "lag_ms") == expected
@@ -111,4 +111,5 @@ def test_refunds_of_a_shared_account_are_linked_across_the_seams_of_its_stretche
     configure("spark.sql.shuffle.partitions", "8")
     rows = [stored(f"{n:03}", at(n), productquantity=-1 if n % 100 else 1) for n in range(300)]
     links = returns.link_refunds(frame(spark, STORED_TRANSACTIONS, rows), stretch_rows=1)
-    assert values(links, "transactionid", "purchase_id") == [(f"{n:03}", f"{n // 100}00") for n in range(300) if n % 100]
+    expected = [(f"{n:03}", f"{n // 100}00") for n in range(300) if n % 100]
+    assert values(links, "transactionid", "purchase_id") == expected

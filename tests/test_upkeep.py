@@ -9,7 +9,7 @@ from tests.builders import frame, logged, sale, values
 from tillstream.files import SharedFiles
 from tillstream.plans.upkeep import compact_folders
 from tillstream.schemas import TRANSACTION_INDEX, Keep, Table
-from tillstream.sources.consumer import LATEST, Consumer
+from tillstream.sources.consumer import EARLIEST, LATEST, Consumer
 from tillstream.sources.folder import FolderSource
 from tillstream.sources.recorded import ARCHIVE
 from tillstream.streaming.runner import start_stream
@@ -33,7 +33,7 @@ def failing_rename(*_) -> None:
 def test_batch_and_stream_replays_see_each_row_once_across_compactions(spark, targets):
     files = targets.files
     source = FolderSource(spark, files.folder(ARCHIVE), ARCHIVE)
-    veteran, newcomer, joiner = Consumer.for_backlog(spark), Consumer.for_backlog(spark), Consumer.for_backlog(spark, LATEST)
+    veteran, newcomer, joiner = (Consumer.for_backlog(spark, start) for start in (EARLIEST, EARLIEST, LATEST))
     add(files, "a")
     assert streamed(source, veteran) == ["a"]
     add(files, "b")
@@ -51,7 +51,7 @@ def test_tables_are_compacted_as_their_writers_declared_them_and_only_once(targe
         add(store, "a", "b", table=table)
         add(store, "a", table=table, first_offset=2)
 
-    assert values(compact_folders(targets)) == [("database/transactions", 2, 3, 1, 2), ("search/transactions", 2, 3, 1, 2)]
+    assert values(compact_folders(targets)) == [(f"{at}/transactions", 2, 3, 1, 2) for at in ("database", "search")]
     assert [values(store.stored_rows(table), "log_offset") for store, table in stores.items()] == [[1, 2], [0, 1]]
     folders = targets.search.current(TRANSACTION_INDEX)
     compact_folders(targets)

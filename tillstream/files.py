@@ -36,11 +36,11 @@ class SharedFiles:
         """The content of a small file; empty if it does not exist."""
         if not self.exists(path):
             return ""
-        with closing(self._system.open(self._path(path))) as stream:
+        with closing(self._without_checksums().open(self._path(path))) as stream:
             return stream.readAllBytes().decode()
 
     def write_text(self, path: str, text: str) -> None:
-        with closing(self._system.create(self._path(path), True)) as stream:
+        with closing(self._without_checksums().create(self._path(path), True)) as stream:
             stream.write(text.encode())
 
     def rename(self, old: str, new: str) -> None:
@@ -56,3 +56,7 @@ class SharedFiles:
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in listing.splitlines()]
+
+    def _without_checksums(self):
+        """On a mounted file system a checksum is a second file, which a crash could leave out of step."""
+        return self._system.getRawFileSystem() if self.scheme == "file" else self._system

@@ -25,7 +25,9 @@ def record_lines(screened: DataFrame) -> DataFrame:
     return as_lines(accepted(screened).select(*FIELDS))
 
 
-def start_print_job(source: Source, consumer: Consumer, targets: Targets, console: Sink | None = None) -> StreamingQuery:
+def start_print_job(
+    source: Source, consumer: Consumer, targets: Targets, console: Sink | None = None
+) -> StreamingQuery:
     """Print each message that has all twelve members as one line, from the earliest offset on.
 
     Without a console, the same lines go to text files. Each batch notes how many it printed and rejected.

@@ -42,12 +42,12 @@ def decode(messages: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
     wanted = {*fields, "transactiondate"}
     members = {m: kind for m, kind in MEMBERS.items() if m.lower() in wanted or m in NUMBER_MEMBERS}
     rows = messages.withColumn("_typed", json_text.parse(message_text(), members))
-    rows = computed_once(rows.withColumn("_spelled", _second_reading()), "reason", _malformation())
     texts = tuple(member for member in members if member not in NUMBER_MEMBERS)
+    rows = rows.withColumns({"_spelled": _second_reading(), "_exact": _exact_texts(texts)})
+    rows = computed_once(rows, "reason", _malformation())
     values = {member: f"_typed.{member}" for member in members}
     values |= {member: f"coalesce(_exact[{place}], _typed.{member})" for place, member in enumerate(texts)}
     columns = (f"IF(reason IS NULL, {value}, NULL) AS {member.lower()}" for member, value in values.items())
-    rows = rows.withColumn("_exact", _exact_texts(texts))
     return with_event_time(rows.selectExpr("* EXCEPT (_typed, _spelled, _exact)", *columns))
 
 
@@ -77,7 +77,7 @@ def _second_reading() -> Column:
 def _exact_texts(members: tuple[str, ...]) -> Column:
     """The parser would turn an id of 12345678.90 into 1.23456789E7, so such rare messages are read again."""
     in_doubt = json_text.may_be_respelled(*(F.col("_typed")[member] for member in members))
-    return F.when(F.isnull("reason") & in_doubt, json_text.parse_keeping_numbers(message_text(), members))
+    return F.when(in_doubt, json_text.parse_keeping_numbers(message_text(), members))
 
 
 @cache

@@ -35,7 +35,7 @@ def replay(archive: DataFrame, *columns: str | Column, block_offsets: int = BLOC
     return replayed.withColumn("event_hour", period_start("event_time"))
 
 
-def _timed_messages(archive: DataFrame, columns: Sequence[str | Column], block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
+def _timed_messages(archive: DataFrame, columns: Sequence[str | Column], block_offsets: int) -> DataFrame:
     """Copies meet in their block, so dropping them there takes no shuffle of its own."""
     rows = timed(archive).select(*POSITION, "event_time", *columns)
     return in_blocks(rows, "log_partition", offset_block(block_offsets)).distinct()
@@ -104,7 +104,7 @@ def fast_clocks(archive: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataF
     time, the last is blamed.
     """
     sale = F.struct("event_time", "log_offset", "arrived_at")
-    messages = _timed_messages(archive, ["arrived_at", "totalamount"])
+    messages = _timed_messages(archive, ["arrived_at", "totalamount"], BLOCK_OFFSETS)
     replayed = over_earlier_rows(messages, "log_partition", ["log_offset"], F.col("block"), {"holder": (F.max, sale)})
     replayed = replayed.withColumns(
         {"event_hour": floor_time(F.col("event_time"), WINDOW_SIZE), "newest_before": F.col("holder.event_time")}

@@ -45,7 +45,7 @@ def clip_prices(transactions: DataFrame, deviations: int = 3, passes: int = 5) -
     counts = materialize(sales.groupBy("product", "cents").agg(F.count("*").alias("sales")))
     remaining = _moments(counts.withColumn("ranges", F.array().cast("array<struct<low: bigint, high: bigint>>")))
     for _ in range(passes):
-        prices = counts.join(remaining, "product")
+        prices = look_up(counts, materialize(remaining), ["product"])
         remaining = _moments(prices.where(_in_range(F.element_at("ranges", -1)) & ~_is_outlier(deviations)))
 
     # The first range holds all of a product's prices, and each pass adds the one that it left.

@@ -29,8 +29,9 @@ def compact_folders(targets: FolderTargets) -> DataFrame:
             store.compact(table)
             report.append((f"{place}/{table.name}", *before, *_size(store, table)))
             log.info("%s had %d files with %d rows, and has %d with %d", *report[-1])
-    targets.files.replace(COMPACTIONS, targets.files.spark.createDataFrame(report, ddl(COMPACTIONS.columns)).coalesce(1))
-    return targets.files.read(COMPACTIONS)
+    files = targets.files
+    files.replace(COMPACTIONS, files.spark.createDataFrame(report, ddl(COMPACTIONS.columns)).coalesce(1))
+    return files.read(COMPACTIONS)
 
 
 def _size(store: FolderStore, table: Table) -> tuple[int, int]:

@@ -28,6 +28,7 @@ class Journal:
 
     def on_days(self, days: DataFrame) -> DataFrame:
         """What has been added so far on the days in a column of day numbers."""
-        folders = list(filter(self._files.exists, (f"{self._folder}/day={day}" for (day,) in days.distinct().collect())))
+        wanted = (f"{self._folder}/day={day}" for (day,) in days.distinct().collect())
+        folders = list(filter(self._files.exists, wanted))
         reader = self._spark.read.schema(ddl(self._table.columns))
         return reader.option("basePath", self._folder).parquet(*folders) if folders else reader.parquet()
