@@ -85,7 +85,7 @@ def test_odd_rows_are_packed_under_every_limit_and_assemble_into_sequences(spark
     pieces = cut_into_pieces(docs.withColumnRenamed("own", "token_ids"), capacity)
     placed = pack_pieces(pieces.withColumn("offset", pieces.token_ids), 3, capacity)
 
-    result = placed.collect()
+    result = placed.coalesce(1).collect()
     assert_same_rows([row[:5] for row in result], pieces.collect())
     assert len({row.sequence_id >> 32 for row in result if row.doc_id == 7}) == 3
     expected = [

@@ -12,10 +12,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tillstream.llm.bpe import ID_TYPE
 from tillstream.llm.frames import map_batches
@@ -115,10 +113,10 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: Capacity = Capacity())
     packs its own. Pieces of equal length go in the order of their ids. Other columns are carried
     along, except those named like the two results. An empty table gives an empty one.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     longest_first = pieces.repartition(shards).sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-    return map_batches(longest_first, partial(_pack_shard, capacity), schema)
+    first_id = F.shiftleft(F.spark_partition_id().cast("long"), 32)
+    unplaced = longest_first.withColumns({"sequence_id": first_id, "offset": F.lit(0).cast("long")})
+    return map_batches(unplaced, partial(_pack_shard, capacity), unplaced.schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -130,8 +128,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pack_shard(capacity: Capacity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    packer, first_id = VectorBestFit(capacity), TaskContext.get().partitionId() << 32
+    packer = VectorBestFit(capacity)
     for batch in batches:
         sequences, offsets = np.array([packer.place(length) for length in batch["length"].to_pylist()]).T
-        numbered = batch.append_column("sequence_id", pa.array(first_id + sequences))
-        yield numbered.append_column("offset", pa.array(offsets))
+        placed = {"sequence_id": batch["sequence_id"].to_numpy() + sequences, "offset": offsets}
+        yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | placed, batch.schema)
