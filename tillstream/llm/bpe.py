@@ -168,7 +168,7 @@ def encode_texts(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         return pa.array(tokenizer.encode([text.decode(errors="replace") for text in texts.to_pylist()]), pa.binary())
 
-    return docs.withColumn("token_ids", batch_function(docs.sparkSession, encode, "binary")(text_bytes()))
+    return docs.withColumn("token_ids", batch_function(docs.sparkSession, encode, pa.binary())(text_bytes()))
 
 
 def decode_tokens(rows: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
@@ -177,7 +177,7 @@ def decode_tokens(rows: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     def decode(packed: pa.Array) -> pa.Array:
         return pa.array(tokenizer.decode(packed.fill_null(b"").to_pylist()), pa.string())
 
-    return rows.withColumn("decoded", batch_function(rows.sparkSession, decode, "string")("token_ids"))
+    return rows.withColumn("decoded", batch_function(rows.sparkSession, decode, pa.string())("token_ids"))
 
 
 def _stretches(text: str) -> Iterator[str]:

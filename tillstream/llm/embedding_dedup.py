@@ -53,8 +53,8 @@ def similar_vector_groups(
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     labelled = nodes.join(label_components(nodes, findings), "node").join(links, "node", "left")
-    verdicts = store(labelled.select(*_VECTOR_HASH, n_links.alias("n_links"), "component_id"))
-    linked = usable.join(verdicts, _VECTOR_HASH).select(vec_id, "n_links", "component_id")
+    outcomes = store(labelled.select(*_VECTOR_HASH, n_links.alias("n_links"), "component_id"))
+    linked = usable.join(outcomes, _VECTOR_HASH).select(vec_id, "n_links", "component_id")
     rows = linked.union(embeddings.where(~is_usable).select(vec_id, F.lit(0), vec_id))
     return rows.withColumn("kept", F.coalesce(vec_id == F.col("component_id"), F.lit(False)))
 

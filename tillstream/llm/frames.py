@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillstream.session import materialize
 
@@ -73,7 +74,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def batch_function(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def batch_function(spark: SparkSession, compute: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
     """A column function that runs `compute` on Arrow arrays of bounded size."""
     _bound_batches(spark)
 
@@ -81,7 +82,7 @@ def batch_function(spark: SparkSession, compute: Callable[..., pa.Array], result
         return compute(*columns)
 
     # The results are deterministic; the mark only keeps the optimizer from repeating the call for each use.
-    return F.arrow_udf(run, result_type).asNondeterministic()
+    return F.arrow_udf(run, from_arrow_type(result)).asNondeterministic()
 
 
 def map_batches(

@@ -71,16 +71,16 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """
     languages = list(models.trees)
 
-    def verdict(text: bytes, lengths: np.ndarray) -> tuple[str, float, float | None]:
+    def choose(text: bytes, lengths: np.ndarray) -> tuple[str, float, float | None]:
         if not text or not languages:
             return UNDETERMINED, 0.0, None
         return languages[lengths.argmin()], 1 / np.exp2(lengths.min() - lengths).sum(), lengths.min() / len(text)
 
     def predict(column: pa.Array) -> pa.Array:
         texts = column.fill_null(b"").to_pylist()
-        return pa.array(map(verdict, texts, models.code_lengths(texts)), _PREDICTION)
+        return pa.array(map(choose, texts, models.code_lengths(texts)), _PREDICTION)
 
-    prediction = batch_function(docs.sparkSession, predict, "lang_pred string, score double, bits_per_byte double")
+    prediction = batch_function(docs.sparkSession, predict, _PREDICTION)
     return with_fields(docs, prediction(F.when(F.col("text").rlike(r"\p{L}"), text_bytes())))
 
 

@@ -63,7 +63,7 @@ def near_duplicate_groups(
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text, shingle_words) for text in texts.to_pylist()], pa.int64())
 
-    node = batch_function(docs.sparkSession, fingerprints, "long")(text_bytes())
+    node = batch_function(docs.sparkSession, fingerprints, pa.int64())(text_bytes())
     rows = store(identified(docs).select(*IDENTITY, node.alias("node")))
     nodes = store(rows.groupBy("node").agg(F.min("doc_id").alias("least_id")))
     buckets, compare = partial(_buckets, covering_masks(max_distance)), partial(_spanning_links, max_distance)

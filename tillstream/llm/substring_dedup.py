@@ -63,7 +63,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50, hash_bits: int = 63
     def shorten(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
         return pa.array(map(_shortened, texts.to_pylist(), starts.to_pylist(), stops.to_pylist()), _SHORTENED)
 
-    cut = batch_function(docs.sparkSession, shorten, "text string, n_words long, n_removed long")
+    cut = batch_function(docs.sparkSession, shorten, _SHORTENED)
     spans = store(repeated_spans(docs, window, hash_bits))
     return with_facts(docs, spans, lambda fact: cut(F.col("text").cast("binary"), fact.spans.start, fact.spans.stop))
 

@@ -27,8 +27,8 @@ _CLOSENESS_POWER = 3
 
 _TERM_COUNTS = "term string, holders double, toxic double"
 _POSTINGS = "doc_id long, is_toxic boolean, calibrates boolean, term long, weight double"
-_VERDICT = "score double, evidence array<struct<doc_id: long, similarity: double, toxic: boolean>>"
 _EVIDENCE = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
+_JUDGEMENT = pa.struct({"score": pa.float64(), "evidence": pa.list_(_EVIDENCE)})
 
 
 @dataclass(frozen=True)
@@ -89,10 +89,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def judge(texts: pa.Array) -> pa.Array:
-        verdict = pa.struct({"score": pa.float64(), "evidence": pa.list_(_EVIDENCE)})
-        return pa.array(map(model.judge, model.space.vectors(texts)), verdict)
+        return pa.array(map(model.judge, model.space.vectors(texts)), _JUDGEMENT)
 
-    return with_fields(docs, batch_function(docs.sparkSession, judge, _VERDICT)(text_bytes()))
+    return with_fields(docs, batch_function(docs.sparkSession, judge, _JUDGEMENT)(text_bytes()))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
