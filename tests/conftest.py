@@ -16,10 +16,11 @@ from tillstream.sources.recorded import ARCHIVE, MESSAGES
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session that retries failed tasks, in a zone whose clocks change within the tested days."""
     scratch = tmp_path_factory.mktemp("spark")
+    quick_start = "-XX:TieredStopAtLevel=1"
     settings = {
         SHARED_FOLDER_SETTING: str(scratch / "shared"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} -XX:ReservedCodeCacheSize=512m {quick_start}",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "2",
