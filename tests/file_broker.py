@@ -36,7 +36,7 @@ class FileBroker(DataSource):
 
     def streamReader(self, schema):
         reader = _StreamReader(*self._address("subscribe"))
-        (reader.folder / "stream_options.json").write_text(json.dumps(dict(self.options)))
+        (reader.folder / f"{self.options['groupIdPrefix']}.json").write_text(json.dumps(dict(self.options)))
         return reader
 
     def writer(self, schema, overwrite):

@@ -83,8 +83,11 @@ def test_a_recording_goes_through_broker_and_database(spark, topic, tmp_path):
     assert values(database.read(OVERALL_WINDOWS)) == [(NOON, 2, 3.005)]
 
     assert values(broker.source(spark).read(), "log_offset", "arrived_at", "msg_key")[0] == (0, NOON, "a")
-    options = json.loads((tmp_path / "stream_options.json").read_text())
-    assert (options["startingoffsets"], options["maxoffsetspertrigger"]) == ("earliest", "100")
+    options = {file.stem.rpartition("-")[2]: json.loads(file.read_text()) for file in tmp_path.glob("*.json")}
+    assert {job: (given["startingoffsets"], given.get("maxoffsetspertrigger")) for job, given in options.items()} == {
+        **dict.fromkeys(("transaction", "raw", "republish"), ("earliest", "100")),
+        "aggregation": ("earliest", None),
+    }
     last = topic_records(tmp_path, "financial_transactions_sink")[-1]
     assert (last["key"], json.loads(last["value"])["transactionDatetime"]) == ("b", "2025-03-17 12:06:00.000")
     assert {"key": "log_offset", "value": b"3"} in last["headers"]
