@@ -22,7 +22,7 @@ from tillstream.llm.warc_files import BLANK_LINE, INDEX_SUFFIX, normalize_file,
 
 # The profile by which WARC 1.1 marks a revisit of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_SPLIT_BYTES = 4 * 1024 * 1024
+_SPLIT_BYTES, _TASK_BYTES = 1024 * 1024, 128 * 1024 * 1024
 _INDEX = "archive string, offset long, length long, record_id string, url string"
 _REPORT = pa.schema({"source": pa.string(), "archive": pa.string(), "records": pa.int64(), "damage": pa.string()})
 _FIELDS = {
@@ -105,8 +105,11 @@ def read_records(index: DataFrame) -> DataFrame:
     Returns `record_id`, `record_type`, `url`, `page_id`, the `original_id` that a revisit refers to, and
     the `payload` without its HTTP header. Fields that a record lacks are null.
     """
+    # Left to itself, Spark would size the tasks by the index rows rather than by the records behind them.
+    stored_bytes = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(stored_bytes // _TASK_BYTES, index.sparkSession.sparkContext.defaultParallelism)
     split = F.floor(F.col("offset") / _SPLIT_BYTES)
-    places = index.select("archive", "offset", "length").repartition("archive", split)
+    places = index.select("archive", "offset", "length").repartition(tasks, "archive", split)
     records = map_batches(places.sortWithinPartitions("archive", "offset"), _fetch, from_arrow_schema(_RECORDS))
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
