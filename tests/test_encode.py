@@ -1,12 +1,14 @@
 """Whatever is written as JSON must give back, under a strict parser, the values that went in."""
 
 import json
+from collections import Counter
 import math
 from datetime import datetime
 from operator import itemgetter
 
 from tests import plain_python
 from tests.plain_python import strict_object, table_rows
+from tillstream.jobs.printing import print_parsed_records
 from tillstream.jobs.publishing import publish_stored_transactions, republish_job
 from tillstream.plans.backfill import search_index_rebuild
 from tillstream.schemas import ARRIVAL, MEMBERS
@@ -35,6 +37,14 @@ def test_republished_records_hold_the_fields_of_their_messages(spark, odd_shop):
         assert row[3:] == itemgetter("transactionId", "transactionDatetime", "totalAmount")(expected)
 
 
+def test_printed_lines_show_the_fields_of_every_complete_message(spark, odd_shop):
+    texts = (row["msg_value"] for row in table_rows(odd_shop, MESSAGES))
+    sent = (strict_object(text) for text in texts if not plain_python.malformation(text))
+    complete = [members for members in sent if members.keys() >= MEMBERS.keys()]
+    expected = [[as_read(members[name], kind) for name, kind in MEMBERS.items()] for members in complete]
+    assert Counter(row[1:] for row in print_parsed_records(spark, odd_shop).collect()) == Counter(map(tuple, expected))
+
+
 def test_published_rows_decode_to_the_stored_ones(spark, odd_shop):
     stored = {row["transactionid"]: row for row in table_rows(odd_shop, STORED_TRANSACTIONS)}
     messages = publish_stored_transactions(spark, odd_shop).collect()
