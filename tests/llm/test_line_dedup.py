@@ -28,3 +28,10 @@ def test_boundary_lines_and_odd_rows_match_brute_force_beside_clashing_columns(s
 
 def test_an_empty_table_gives_an_empty_one(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_every_step_stays_in_the_jvm(spark, monkeypatch, capsys):
+    monkeypatch.setattr("tillstream.llm.line_dedup.store", lambda rows: rows)
+    drop_repeated_lines(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")).explain()
+    plan = capsys.readouterr().out
+    assert "Generate" in plan and not [word for word in ("Python", "Arrow", "Pandas", "RDD") if word in plan]
