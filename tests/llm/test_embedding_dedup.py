@@ -38,7 +38,8 @@ def test_tables_keep_their_recall_at_every_size_and_part_strangers(count):
     assert np.mean(strangers) <= 1000 / count + 1e-4
 
 
-def test_a_crowd_and_odd_rows_match_brute_force_beside_clashing_columns(spark):
+def test_a_crowd_and_odd_rows_match_brute_force_beside_clashing_columns(spark, monkeypatch):
+    monkeypatch.setattr("tillstream.llm.embedding_dedup._CELLS_PER_PASS", 1)
     chance = np.random.default_rng(1)
     crowd = chance.normal(size=64) + 0.05 * chance.normal(size=(150, 64))
     chain = [[math.cos(0.25 * n), math.sin(0.25 * n)] for n in range(6)]

@@ -5,7 +5,7 @@ first, so tasks can report link counts and spanning links instead of the pairs t
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +21,7 @@ from tillstream.llm.tiles import BLOCK_ROWS, compare_in_tiles
 
 _VECTOR_HASH = ["high", "low"]
 _FINDINGS = "node long, other long, links long"
+_CELLS_PER_PASS = 16
 
 
 def similar_vector_groups(
@@ -47,8 +48,7 @@ def similar_vector_groups(
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
     count, width = nodes.agg(F.count("*"), F.max(F.size(vector))).first()
     tables = LatticeTables(count, width or 1, min_cosine, recall)
-    compare = partial(_compare, tables, min_cosine)
-    findings = store(compare_in_tiles(nodes, partial(_members, tables), compare, _FINDINGS, block_rows))
+    findings = reduce(DataFrame.union, _findings_by_pass(nodes, tables, min_cosine, block_rows))
 
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
@@ -59,13 +59,23 @@ def similar_vector_groups(
     return rows.withColumn("kept", F.coalesce(vec_id == F.col("component_id"), F.lit(False)))
 
 
-def _members(tables: LatticeTables, nodes: DataFrame) -> DataFrame:
-    """A row for each cell of each node in each table."""
+def _findings_by_pass(
+    nodes: DataFrame, tables: LatticeTables, min_cosine: float, block_rows: int
+) -> Iterator[DataFrame]:
+    """A vector is sent to each of its cells, so only a few tables are worked on at once, to bound the disk in use."""
+    at_once = max(1, _CELLS_PER_PASS // tables.cells_per_table)
+    for first in range(0, tables.tables, at_once):
+        members = partial(_members, tables, range(tables.tables)[first : first + at_once])
+        yield store(compare_in_tiles(nodes, members, partial(_compare, tables, min_cosine), _FINDINGS, block_rows))
+
+
+def _members(tables: LatticeTables, chosen: range, nodes: DataFrame) -> DataFrame:
+    """A row for each cell of each node in each chosen table."""
 
     def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors, lengths = _vectors(batch, tables.width)
-            for table in range(tables.tables):
+            for table in chosen:
                 cells = tables.cells(vectors / lengths[:, None], table)
                 keys = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, cells.shape[1]), cells.ravel())
                 yield batch.append_column("table", pa.repeat(table, len(batch))).append_column("cells", keys)

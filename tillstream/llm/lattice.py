@@ -47,6 +47,7 @@ class LatticeTables:
         bits = math.log2(max(4, count / _CELL_POPULATION))
         self.width = width
         self._blocks = math.ceil(bits / _BITS_PER_BLOCK)
+        self.cells_per_table = 1 + _PROBES_PER_BLOCK * self._blocks
         # Unrelated vectors share a block's point with a probability of about (4 pi (scale^2 + error))^-4.
         self._scale = math.sqrt(2 ** (bits / self._blocks / 4) / (4 * math.pi) - _ROUNDING_ERROR)
         self._steps = shortest_vectors()
@@ -69,7 +70,7 @@ class LatticeTables:
         step_keys = (self._mixers @ (2 * self._steps).astype(np.int64).T).ravel()
         leaning = (np.rint((blocks - nearest) * _GRID) @ self._steps.T).reshape(len(points), len(step_keys))
         cells = [home]
-        for _ in range(_PROBES_PER_BLOCK * self._blocks):
+        while len(cells) < self.cells_per_table:
             step = leaning.argmax(axis=1)
             leaning[np.arange(len(points)), step] = -np.inf
             cells.append(home + step_keys[step])
