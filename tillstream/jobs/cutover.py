@@ -33,6 +33,7 @@ def start_cutover(
     The first start boils the archive, and the messages that its export skipped, down to totals per
     window. They are kept with the checkpoint and enter the stream with its first batch. The stream
     takes up the topic where the archive ends, so it joins nothing and never reads the archive again.
+    The archive must be an export of this topic, and so not ahead of it.
     """
     tables, consumer = consumer.tables(source.spark), consumer.from_earliest().closing_windows()
     tables.replace(_ARCHIVE_ENDS, end_offsets(archive), "first-start")
