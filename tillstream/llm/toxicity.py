@@ -20,6 +20,8 @@ from tillstream.llm.terms import TermSpace, term_frequencies
 _CALIBRATION_ONE_IN = 5
 # A term is used if its toxic share, less this many standard errors, is this far from the overall share towards 1.
 _STANDARD_ERRORS, _MIN_LEANING = 4.0, 0.1
+# The share itself must lean this far. Many examples would else admit common, weak terms, which slow every search.
+_MIN_OBSERVED_LEANING = 0.45
 # A long clean text holds many terms by chance, so it speaks fully against one only at this density.
 _WORDS_PER_FULL_USE = 200
 # A neighbour weighs its cosine to this power, and the overall share votes like one exact match.
@@ -109,8 +111,9 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> l
     partial_counts = map_batches(examples.select(text_bytes().alias("text"), "is_toxic"), _count_terms, _TERM_COUNTS)
     n, toxic, z = F.sum("holders"), F.sum("toxic"), _STANDARD_ERRORS
     at_least = (toxic + z**2 / 2 - z * F.sqrt(toxic * (n - toxic) / n + z**2 / 4)) / (n + z**2)
-    shares = partial_counts.groupBy("term").agg(at_least.alias("share"))
-    telling = shares.where(F.col("share") > toxic_share + (1 - toxic_share) * _MIN_LEANING)
+    shares = partial_counts.groupBy("term").agg(at_least.alias("share"), (toxic / n).alias("observed"))
+    sure, observed = ((F.col(name) - toxic_share) / (1 - toxic_share) for name in ("share", "observed"))
+    telling = shares.where((sure > _MIN_LEANING) & (observed > _MIN_OBSERVED_LEANING))
     return [row.term for row in telling.orderBy(F.desc("share"), "term").limit(max_terms).collect()]
 
 
