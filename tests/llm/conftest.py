@@ -2,6 +2,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.llm.corpora import FOREIGN_TEXT
+
 FIRST_ADDED_ID = 2**40 - 2**40 % 50
 
 
@@ -13,7 +15,7 @@ def corpus_rows(samples) -> dict[str, list[dict]]:
     long = max((doc["text"] for doc in rows["documents"]), key=len)
     vector, html = rows["embeddings"][1]["embedding"], rows["pages"][0]["html"]
 
-    texts = [None, "", "\n \t", "1234 ...", "It's İ ΟΣ é <|endoftext|> 漢", long.replace(" ", " \x0b")]
+    texts = [None, "", "\n \t", "1234 ...", FOREIGN_TEXT, long.replace(" ", " \x0b")]
     vectors = [vector, None, [0.0] * 64, [None] * 64, [float("nan")] * 64, [x + 0.01 for x in vector]]
     added = {
         "documents": ("doc_id", "text", texts),

@@ -4,7 +4,7 @@ import pytest
 import corpus_pipeline
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpora import CLASHING_NAMES, odd_rows, prose, table, with_clashing_columns
+from tests.llm.corpora import CLASHING_NAMES, FOREIGN_TEXT, odd_rows, prose, table, with_clashing_columns
 from tests.llm.test_packing import assert_valid_packing
 from tillstream.llm.frames import store
 from tillstream.llm.queries import SEQUENCE, TRAINING_TOKENIZER
@@ -23,7 +23,8 @@ def test_each_stage_does_to_its_input_what_brute_force_does(spark, corpus_dir, c
     identified, stripped, distinct, shortened = ([row[:2] for row in docs.collect()] for docs in results[:-1])
 
     given = [(doc["doc_id"], doc["text"]) for doc in corpus_rows["documents"]]
-    assert_same_rows(identified, [row for row in given if any(map(str.isalpha, row[1] or ""))])
+    with_letters = [row for row in given if any(map(str.isalpha, row[1] or ""))]
+    assert_same_rows(identified, [row for row in with_letters if row[1] != FOREIGN_TEXT])
     assert_same_rows(stripped, [row[:2] for row in brute_force.without_repeated_lines(identified)])
     firsts = {label for *_, label in brute_force.simhash_groups(stripped)}
     assert_same_rows(distinct, [row for row in stripped if row[0] in firsts])
@@ -34,7 +35,7 @@ def test_each_stage_does_to_its_input_what_brute_force_does(spark, corpus_dir, c
     assert len({frozenset(rows) for rows in (given, identified, stripped, distinct, shortened)}) == 5
 
 
-@pytest.mark.parametrize(("name", "rows_left"), list(zip(STAGES, [9, 13, 5, 13, 68], strict=True)))
+@pytest.mark.parametrize(("name", "rows_left"), list(zip(STAGES, [7, 13, 5, 13, 68], strict=True)))
 def test_a_stage_takes_odd_rows_and_leaves_clashing_columns_alone(spark, name, rows_left):
     shared = prose(1, 60)
     docs = with_clashing_columns(table(spark, [(1, shared, "xx"), (2, shared, "xx"), *odd_rows(3, shared)], **COLUMNS))

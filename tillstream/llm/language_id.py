@@ -17,6 +17,8 @@ from tillstream.llm.ppm import MAX_ORDER, STRETCH_BYTES, ContextTree, gram_stret
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
+# What a byte costs in an unknown language, of which nothing can be predicted.
+_UNKNOWN_BITS_PER_BYTE = 8
 _COUNTS = "lang string, gram long, count long"
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "bits_per_byte": pa.float64()})
 
@@ -64,17 +66,20 @@ def learn_languages(docs: DataFrame, order: int = 4, max_grams: int = 500_000) -
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add `lang_pred`, its `score` and the `bits_per_byte` that it needs, from each whole `text` alone.
 
-    The score is the language's probability among the learned ones, all equally likely beforehand; of
-    tied languages, the first by name wins. A text that is null or has no letter, or any text if no
-    language was learned, gets `und`, score 0 and no bits. Rows come back one for one, whatever their
-    other columns hold, and the three results replace columns of their names.
+    The score is the language's probability among the learned ones and an unknown one, all equally likely
+    beforehand. It is therefore near 0 for a text that no tree shortens, such as one in a foreign script
+    or of encoded data. Of tied languages, the first by name wins. A text that is null or has no letter,
+    or any text if no language was learned, gets `und`, score 0 and no bits. Rows come back one for one,
+    whatever their other columns hold, and the three results replace columns of their names.
     """
     languages = list(models.trees)
 
     def choose(text: bytes, lengths: np.ndarray) -> tuple[str, float, float | None]:
         if not text or not languages:
             return UNDETERMINED, 0.0, None
-        return languages[lengths.argmin()], 1 / np.exp2(lengths.min() - lengths).sum(), lengths.min() / len(text)
+        rivals = np.append(lengths, _UNKNOWN_BITS_PER_BYTE * len(text))
+        best, likelihoods = lengths.argmin(), np.exp2(rivals.min() - rivals)
+        return languages[best], likelihoods[best] / likelihoods.sum(), lengths[best] / len(text)
 
     def predict(column: pa.Array) -> pa.Array:
         texts = column.fill_null(b"").to_pylist()
