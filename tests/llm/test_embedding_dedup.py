@@ -7,6 +7,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.brute_force import cosine_groups
 from tests.llm.corpora import embeddings, with_clashing_columns
 from tillstream.llm.embedding_dedup import similar_vector_groups
+from tillstream.llm.hubs import Hubs
 from tillstream.llm.lattice import LatticeTables, nearest_points, shortest_vectors, visits
 
 
@@ -51,6 +52,23 @@ def test_a_crowd_and_odd_rows_match_brute_force_beside_clashing_columns(spark, m
     assert_same_rows(groups.collect(), cosine_groups(rows))
 
 
+def test_all_members_of_a_clique_are_within_the_threshold_of_each_other():
+    angles = np.linspace(0, 2, 500)
+    arc = np.column_stack([np.cos(angles), np.sin(angles)])
+    numbers = Hubs(arc[::3], 0.9).of(arc)
+    assert numbers.max() > 1 and (numbers == 0).any()
+    assert 0.9 <= (arc @ arc.T)[(numbers[:, None] == numbers) & (numbers > 0)].min() < 0.905
+
+
+def test_cliques_keep_their_links_to_their_fringes_and_to_each_other(spark):
+    chance = np.random.default_rng(2)
+    centres = np.repeat(np.vstack(pairs_at(0.88, 1)), 100, axis=0)
+    crowds = centres + chance.normal(size=(200, 64)) * chance.uniform(0.001, 0.04, (200, 1))
+    rows = list(enumerate([*crowds.tolist(), *crowds[::9].tolist()]))
+    groups = similar_vector_groups(embeddings(spark, rows), recall=1 - 1e-9, block_rows=32)
+    assert_same_rows(groups.collect(), cosine_groups(rows))
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
     (first, above), (_, below) = pairs_at(0.900001, 600), pairs_at(0.899999, 600)
     rows = list(enumerate(np.vstack([first[:300], above[:300], first[300:], below[300:]]).tolist()))

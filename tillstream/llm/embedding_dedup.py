@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found in the cells of lattice hash tables and verified by cosine.
 
-Equal vectors are one node. A pair of nodes may meet in several cells, and is counted only in the
-first, so tasks can report link counts and spanning links instead of the pairs themselves.
+Equal vectors are one node, and a large crowd of near copies is a clique whose pairs are never compared.
+Any other pair of nodes may meet in several cells, and is counted only in the first, so tasks can report
+link counts and spanning links instead of the pairs themselves.
 """
 
 from collections.abc import Iterator
@@ -10,12 +11,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import padded_matrix
 from tillstream.llm.components import Forest, label_components
-from tillstream.llm.frames import map_batches, record_batch, store
+from tillstream.llm.frames import batch_function, map_batches, record_batch, store
+from tillstream.llm.hubs import SAMPLE_ROWS, Hubs
 from tillstream.llm.lattice import LatticeTables, visits
 from tillstream.llm.tiles import BLOCK_ROWS, compare_in_tiles
 
@@ -31,7 +33,8 @@ def similar_vector_groups(
 
     No pair below the threshold is linked. One right at it is found with probability `recall`, and
     closer ones more surely. Returns for each input row `vec_id`, `n_links` (other rows linked to it),
-    `component_id` (the least id that it reaches) and `kept` (whether that is its own id).
+    `component_id` (the least id that it reaches) and `kept` (whether that is its own id). Crowds are
+    looked for in a sample of at most `SAMPLE_ROWS` vectors; all vectors enter the tables.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing. A
     shorter vector is taken to end in zeros. Rows link by their vectors alone, so repeated rows link
@@ -48,7 +51,8 @@ def similar_vector_groups(
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
     count, width = nodes.agg(F.count("*"), F.max(F.size(vector))).first()
     tables = LatticeTables(count, width or 1, min_cosine, recall)
-    findings = reduce(DataFrame.union, _findings_by_pass(nodes, tables, min_cosine, block_rows))
+    nodes = store(nodes.withColumn("clique", _clique(nodes, count, tables.width, min_cosine)))
+    findings = reduce(DataFrame.union, _findings_by_pass(nodes, tables, min_cosine, block_rows), _within_cliques(nodes))
 
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
@@ -59,14 +63,34 @@ def similar_vector_groups(
     return rows.withColumn("kept", F.coalesce(vec_id == F.col("component_id"), F.lit(False)))
 
 
+def _clique(nodes: DataFrame, count: int, width: int, min_cosine: float) -> Column:
+    """The hub of each node, or null. Hubs have negative numbers, so that they can be linked to like nodes."""
+    sample = nodes.select("embedding").sample(SAMPLE_ROWS / max(count, SAMPLE_ROWS), seed=0).limit(SAMPLE_ROWS)
+    hubs = Hubs(_directions(sample.toArrow()[0].combine_chunks(), width), min_cosine)
+
+    def find_hubs(embeddings: pa.Array) -> pa.Array:
+        numbers = hubs.of(_directions(embeddings, width))
+        return pa.array(-numbers, mask=numbers == 0)
+
+    return batch_function(nodes.sparkSession, find_hubs, pa.int64())("embedding")
+
+
+def _within_cliques(nodes: DataFrame) -> DataFrame:
+    """Tie each member of a clique to its hub, and count its links to the other members."""
+    members = nodes.where(F.isnotnull("clique"))
+    one_per_hub = members.groupBy("clique").agg(F.sum("copies").alias("rows"))
+    sized = members.join(F.broadcast(one_per_hub), "clique")
+    return sized.select("node", F.col("clique").alias("other"), (F.col("rows") - F.col("copies")).alias("links"))
+
+
 def _findings_by_pass(
     nodes: DataFrame, tables: LatticeTables, min_cosine: float, block_rows: int
 ) -> Iterator[DataFrame]:
     """A vector is sent to each of its cells, so only a few tables are worked on at once, to bound the disk in use."""
-    at_once = max(1, _CELLS_PER_PASS // tables.cells_per_table)
+    at_once, compare = max(1, _CELLS_PER_PASS // tables.cells_per_table), partial(_compare, tables, min_cosine)
     for first in range(0, tables.tables, at_once):
         members = partial(_members, tables, range(tables.tables)[first : first + at_once])
-        yield store(compare_in_tiles(nodes, members, partial(_compare, tables, min_cosine), _FINDINGS, block_rows))
+        yield store(compare_in_tiles(nodes, members, compare, _FINDINGS, block_rows, "clique"))
 
 
 def _members(tables: LatticeTables, chosen: range, nodes: DataFrame) -> DataFrame:
@@ -74,34 +98,40 @@ def _members(tables: LatticeTables, chosen: range, nodes: DataFrame) -> DataFram
 
     def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors, lengths = _vectors(batch, tables.width)
+            directions = _directions(batch["embedding"], tables.width)
             for table in chosen:
-                cells = tables.cells(vectors / lengths[:, None], table)
+                cells = tables.cells(directions, table)
                 keys = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, cells.shape[1]), cells.ravel())
                 yield batch.append_column("table", pa.repeat(table, len(batch))).append_column("cells", keys)
 
-    nodes = nodes.select("node", "copies", "embedding")
+    nodes = nodes.select("node", "copies", "clique", "embedding")
     hashed = map_batches(nodes, with_cells, f"{nodes.schema.toDDL()}, table long, cells array<long>")
     members = hashed.select(*nodes.columns, "table", F.posexplode("cells").alias("probe", "cell"))
     return members.withColumn("bucket", F.xxhash64("table", "cell")).drop("cell")
 
 
-def _vectors(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _vectors(embeddings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Vectors and their lengths, scaled by a power of two so that no square overflows or vanishes."""
-    vectors = padded_matrix(batch["embedding"], width).astype(float)
+    vectors = padded_matrix(embeddings, width).astype(float)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors, np.sqrt((vectors**2).sum(axis=1))
 
 
+def _directions(embeddings: pa.Array, width: int) -> np.ndarray:
+    vectors, lengths = _vectors(embeddings, width)
+    return vectors / lengths[:, None]
+
+
 def _compare(tables: LatticeTables, min_cosine: float, members: pa.RecordBatch) -> pa.RecordBatch:
     names = ("node", "copies", "table", "probe", "tile", "side")
     nodes, copies, table, probe, tile, side = (members[name].to_numpy() for name in names)
-    vectors, lengths = _vectors(members, tables.width)
+    cliques = members["clique"].fill_null(members["node"]).to_numpy()
+    vectors, lengths = _vectors(members["embedding"], tables.width)
     forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
     for start, stop in pairwise([0, *np.flatnonzero(tile[1:] != tile[:-1]) + 1, len(tile)]):
         hosts, guests = start + np.flatnonzero(probe[start:stop] == 0), slice(start, stop)
         is_near = vectors[hosts] @ vectors[guests].T / np.outer(lengths[hosts], lengths[guests]) >= min_cosine
-        is_pair = (side[hosts, None] == -side[guests]) & (nodes[hosts, None] != nodes[guests])
+        is_pair = (side[hosts, None] == -side[guests]) & (cliques[hosts, None] != cliques[guests])
         host, guest = np.nonzero(is_near & is_pair)
         if len(host):
             directions = vectors[guests] / lengths[guests, None]

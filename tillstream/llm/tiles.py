@@ -2,13 +2,16 @@
 
 A crowded bucket is cut into blocks, and each pair of its blocks is a *tile* that some task works on.
 Any two members meet in exactly one tile. An ordinary bucket is a single block and a single tile.
+
+Members of one *clique* are known to match, and need not meet. A bucket's largest clique gets blocks of
+its own, which are paired with the other blocks only, so its cost grows no faster than its size.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.frames import map_batches, store
@@ -23,30 +26,49 @@ def compare_in_tiles(
     compare: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: str,
     block_rows: int = BLOCK_ROWS,
+    clique_column: str | None = None,
 ) -> DataFrame:
     """Run `compare` on batches of whole tiles, sorted by the columns `tile` and `node`.
 
     `to_buckets` turns nodes into members with at least the columns `node` and `bucket`. The column
     `side` is 0 in a tile of one block, and -1 or 1 in a tile of two, so the pairs that belong to a tile
-    are those whose sides add up to 0. A sample only decides where buckets are cut, never the result.
+    are those whose sides add up to 0. Members with the same non-null value in `clique_column` may
+    or may not meet. A sample only decides where buckets are cut, never the result.
     """
+    clique = F.col(clique_column) if clique_column else F.lit(None).cast("long")
     share = min(1.0, _SAMPLED_ROWS_PER_BLOCK / block_rows)
-    sampled = to_buckets(nodes.sample(share, seed=0)).groupBy("bucket")
-    sizes = sampled.agg(F.ceil(F.count("*") / (share * block_rows)).alias("blocks"))
-    members = to_buckets(nodes).join(store(sizes.where(F.col("blocks") > 1)), "bucket", "left")
+    crowded = _crowded_buckets(to_buckets(nodes.sample(share, seed=0)), clique, share * block_rows)
+    members = to_buckets(nodes).join(store(crowded), "bucket", "left")
 
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other")
+    blocks, clique_blocks = F.coalesce("blocks", F.lit(1)), F.coalesce("clique_blocks", F.lit(0))
+    is_apart, spread, other = clique == F.col("largest_clique"), F.xxhash64("node"), F.col("other")
+    own = F.when(is_apart, blocks + F.pmod(spread, clique_blocks)).otherwise(F.pmod(spread, blocks))
+    partners = F.when(is_apart, blocks).otherwise(blocks + clique_blocks)
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     tiled = (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        members.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"tile": tile, "side": F.signum(own - other).cast("byte")})
-        .drop("bucket", "blocks", "other")
+        .drop(*crowded.columns, "other")
     )
     in_order = tiled.repartition("tile").sortWithinPartitions("tile", "node")
     return map_batches(in_order, lambda batches: map(compare, _whole_tiles(batches)), schema)
 
 
+def _crowded_buckets(sampled: DataFrame, clique: Column, rows_per_block: float) -> DataFrame:
+    """Each `bucket` of several blocks: its `largest_clique`, the `clique_blocks` for that, and the other `blocks`."""
+    rows = F.col("count")
+    by_clique = sampled.groupBy("bucket", clique.alias("clique")).count()
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct(rows, "clique")))
+    buckets = by_clique.groupBy("bucket").agg(F.sum(rows).alias("count"), largest.alias("largest"))
+    clique_rows = F.coalesce("largest.count", F.lit(0))
+    return buckets.where(rows > rows_per_block).select(
+        "bucket",
+        F.col("largest.clique").alias("largest_clique"),
+        F.ceil(clique_rows / rows_per_block).alias("clique_blocks"),
+        F.greatest(F.ceil((rows - clique_rows) / rows_per_block), F.lit(1)).alias("blocks"),
+    )
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold back each batch's last tile, which may go on in the next."""
     held = None
