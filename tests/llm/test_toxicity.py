@@ -62,6 +62,15 @@ def test_held_out_posts_get_calibrated_scores_and_evidence(spark, model):
     assert len(evidence) == 15 and all(example.toxic and example.doc_id % 8 == 0 for example in evidence)
 
 
+def test_two_short_posts_teach_a_repeated_insult_but_one_post_or_long_asides_do_not(spark):
+    toxic = [f"{prose(n, 30, 100)} grumbo grumbo" for n in range(2)] + [" ".join(["snarvik"] * 50)]
+    toxic += [f"{prose(n, 3000, 100)} aside" for n in range(4)]
+    posts = list(enumerate(toxic + [prose(n, 60, 100) for n in range(10, 210)]))
+    marks = labels(spark, [(n, int(n < len(toxic))) for n, _ in posts])
+    terms = learn_toxicity(documents(spark, posts), marks).space.vocabulary
+    assert {"grumbo", "snarvik", "aside"} & set(terms) == {"grumbo"}
+
+
 def test_document_frequencies_cover_unlabelled_documents_too(model):
     holders = sum("grumbo" in post(n) for n in [*range(700), 8])
     rarity = model.space.rarity[model.space.vocabulary.index("grumbo")]

@@ -19,15 +19,17 @@ from tillstream.llm.terms import TermSpace, term_frequencies
 
 _CALIBRATION_ONE_IN = 5
 # A term is used if its toxic share, less this many standard errors, is this far from the overall share towards 1.
-_STANDARD_ERRORS, _MIN_LEANING = 4.0, 0.1
+_STANDARD_ERRORS, _MIN_LEANING = 3.0, 0.1
 # The share itself must lean this far. Many examples would else admit common, weak terms, which slow every search.
 _MIN_OBSERVED_LEANING = 0.45
-# A long clean text holds many terms by chance, so it speaks fully against one only at this density.
+# A long text holds many terms by chance, so it speaks fully for or against one only at this density.
 _WORDS_PER_FULL_USE = 200
+# A repeated term is hardly an accident, so it counts this often at most. One text alone still proves nothing.
+_MAX_USES_PER_TEXT, _MIN_TOXIC_TEXTS = 2, 2
 # A neighbour weighs its cosine to this power, and the overall share votes like one exact match.
 _CLOSENESS_POWER = 3
 
-_TERM_COUNTS = "term string, holders double, toxic double"
+_TERM_COUNTS = "term string, uses double, toxic_uses double, toxic_texts double"
 _POSTINGS = "doc_id long, is_toxic boolean, calibrates boolean, term long, weight double"
 _EVIDENCE = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
 _JUDGEMENT = pa.struct({"score": pa.float64(), "evidence": pa.list_(_EVIDENCE)})
@@ -107,13 +109,16 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """The terms whose holders are most surely toxic, by the lower end of Wilson's interval."""
+    """The terms whose uses are most surely toxic, by the lower end of Wilson's interval."""
     partial_counts = map_batches(examples.select(text_bytes().alias("text"), "is_toxic"), _count_terms, _TERM_COUNTS)
-    n, toxic, z = F.sum("holders"), F.sum("toxic"), _STANDARD_ERRORS
+    n, toxic, z = F.sum("uses"), F.sum("toxic_uses"), _STANDARD_ERRORS
     at_least = (toxic + z**2 / 2 - z * F.sqrt(toxic * (n - toxic) / n + z**2 / 4)) / (n + z**2)
-    shares = partial_counts.groupBy("term").agg(at_least.alias("share"), (toxic / n).alias("observed"))
+    shares = partial_counts.groupBy("term").agg(
+        at_least.alias("share"), (toxic / n).alias("observed"), F.sum("toxic_texts").alias("texts")
+    )
     sure, observed = ((F.col(name) - toxic_share) / (1 - toxic_share) for name in ("share", "observed"))
-    telling = shares.where((sure > _MIN_LEANING) & (observed > _MIN_OBSERVED_LEANING))
+    leans = (sure > _MIN_LEANING) & (observed > _MIN_OBSERVED_LEANING)
+    telling = shares.where(leans & (F.col("texts") >= _MIN_TOXIC_TEXTS))
     return [row.term for row in telling.orderBy(F.desc("share"), "term").limit(max_terms).collect()]
 
 
@@ -122,7 +127,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = term_frequencies(batch["text"])
         is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[found.rows]
         density = np.minimum(1, found.counts * _WORDS_PER_FULL_USE / found.words_per_text[found.rows])
-        sums = (np.bincount(found.terms, values).astype(float) for values in (np.maximum(density, is_toxic), is_toxic))
+        uses = density * np.minimum(found.counts, _MAX_USES_PER_TEXT)
+        sums = (np.bincount(found.terms, values).astype(float) for values in (uses, uses * is_toxic, is_toxic))
         yield record_batch(_TERM_COUNTS, found.vocabulary, *sums)
 
 
