@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpora import documents, odd_rows, prose, table, with_clashing_columns
 from tillstream.llm.block_max import BlockMaxIndex, SparseVector
+from tillstream.llm.terms import term_frequencies
 from tillstream.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 
 # Made-up words that stand in for insults.
@@ -34,6 +35,12 @@ def model(spark) -> ToxicityModel:
     return learn_toxicity(with_clashing_columns(documents(spark, posts)), with_clashing_columns(labels(spark, marks)))
 
 
+def test_known_terms_are_counted_in_whole_words_and_in_stems():
+    texts = pa.array([text.encode() for text in ["Ox, ox! Oxen", "", "grümbo GRÜMBOS grüm grün", "nothing"]])
+    found = term_frequencies(texts, ["ox", "grüm", "grüm-", "grümbo-", "absent"])
+    assert list(zip(found.rows, found.terms, found.counts)) == [(0, 0, 2), (2, 1, 1), (2, 2, 2), (2, 3, 1)]
+
+
 def test_the_index_finds_the_exact_neighbours_without_opening_most_blocks():
     chance = np.random.default_rng(0)
     dense = chance.random((4000, 60)) * (chance.random((4000, 60)) < 0.05)

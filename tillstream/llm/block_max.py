@@ -57,19 +57,23 @@ class BlockMaxIndex:
         run_turns = turn[self._run_blocks[runs]]
 
         rows, similarities, opened, promising = np.empty(0, int), np.empty(0), 0, len(best_first)
+        to_reach = np.finfo(float).tiny
         while opened < promising:
             until = min(promising, max(_FIRST_BLOCKS, 3 * opened))
             now = (run_turns >= opened) & (run_turns < until)
-            more_rows, more_similarities = self._score(runs[now], factors[now])
+            more_rows, more_similarities = self._score(runs[now], factors[now], to_reach)
             rows, similarities = np.append(rows, more_rows), np.append(similarities, more_similarities)
             best = np.lexsort((rows, -similarities))[:k]
             rows, similarities, opened = rows[best], similarities[best], until
             if len(rows) == k:
-                promising = np.count_nonzero(bounds >= similarities[-1])
+                to_reach = similarities[-1]
+                promising = np.count_nonzero(bounds >= to_reach)
         return Neighbours(rows, similarities, opened)
 
-    def _score(self, runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _score(self, runs: np.ndarray, factors: np.ndarray, to_reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors in these runs whose similarity is at least `to_reach`, and their similarities."""
         sizes = self._run_sizes[runs]
         postings = ranges(self._run_starts[runs], sizes)
-        places, place = np.unique(self._places[postings], return_inverse=True)
-        return self._rows[places], np.bincount(place, np.repeat(factors, sizes) * self._weights[postings])
+        similarities = np.bincount(self._places[postings], np.repeat(factors, sizes) * self._weights[postings])
+        places = np.flatnonzero(similarities >= to_reach)
+        return self._rows[places], similarities[places]

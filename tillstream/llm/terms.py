@@ -35,14 +35,17 @@ def term_frequencies(texts: pa.Array, vocabulary: list[str] | None = None) -> Fr
     """
     split = pc.ascii_split_whitespace(pa.array([_only_words(text) for text in texts.to_pylist()], pa.string()))
     words = split.flatten().dictionary_encode()
-    sources, spelled = _terms_of(words.dictionary)
+    wanted = np.arange(len(words.dictionary)) if vocabulary is None else _beginning_like(vocabulary, words.dictionary)
+    sources, spelled = _terms_of(words.dictionary.take(wanted))
     known = spelled.unique() if vocabulary is None else pa.array(vocabulary, pa.string())
     numbers = pc.index_in(spelled, known).fill_null(-1).to_numpy()
-    sources, numbers = sources[numbers >= 0], numbers[numbers >= 0]
+    sources, numbers = wanted[sources[numbers >= 0]], numbers[numbers >= 0]
 
-    terms_per_word, word = np.bincount(sources, minlength=len(words.dictionary)), words.indices.to_numpy()
+    terms_per_word = np.bincount(sources, minlength=len(words.dictionary))
+    places = np.flatnonzero((terms_per_word > 0).take(words.indices.to_numpy()))
+    word = words.indices.to_numpy()[places]
     firsts, sizes = np.cumsum(terms_per_word) - terms_per_word, terms_per_word[word]
-    rows = np.repeat(split.value_parent_indices().to_numpy(), sizes)
+    rows = np.repeat(split.value_parent_indices().to_numpy()[places], sizes)
     terms = numbers[np.argsort(sources, kind="stable")][ranges(firsts[word], sizes)]
     pairs, counts = np.unique(rows << 32 | terms, return_counts=True)
     return Frequencies(pairs >> 32, pairs & 0xFFFFFFFF, counts, known, split.value_lengths().to_numpy())
@@ -79,6 +82,13 @@ class TermSpace:
         return [SparseVector(terms[start:stop], weights[start:stop]) for start, stop in pairwise(bounds)]
 
 
+def _beginning_like(vocabulary: list[str], words: pa.Array) -> np.ndarray:
+    """The places of the words that could yield a known term, since all terms of a word begin as it does."""
+    letters = min(_STEM_LETTERS)
+    beginnings = pa.array([term[:letters] for term in vocabulary], pa.string())
+    return np.flatnonzero(pc.is_in(pc.utf8_slice_codeunits(words, 0, letters), beginnings))
+
+
 def _terms_of(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Each term of each word: the word's place, and the term."""
     letters = pc.utf8_length(words).to_numpy()
