@@ -12,7 +12,6 @@ CLASHING_NAMES = (
     "words n_words n_removed token_ids decoded score evidence lang_pred piece length ids offset sequence_id row "
     "weights copies rank n_links kept payload digest size original clique"
 ).split()
-FOREIGN_TEXT = "It's İ ΟΣ é <|endoftext|> 漢"
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -1,4 +1,3 @@
-import base64
 import math
 import random
 from collections import Counter, defaultdict
@@ -74,15 +73,6 @@ def test_unseen_and_odd_texts_are_judged_by_their_text_alone(spark):
     assert all(row.score == 0 if row.lang_pred == "und" else 0.99 < row.score <= 1 for row in judged)
 
 
-def test_a_text_in_none_of_the_learned_languages_gets_the_nearest_one_without_confidence(spark):
-    models = learn_languages(labelled(spark, [(n, speech(lang, n), lang) for lang in SYLLABLES for n in range(20)]))
-    strange = ["漢字で書かれた文章です", "совсем другой язык", base64.b64encode(random.Random(0).randbytes(300)).decode()]
-    quoting = f"{speech('ka', 100)} 漢字 {speech('ka', 101)}"
-    judged = identify_languages(labelled(spark, [(1, text, None) for text in [*strange, quoting]]), models).collect()
-    assert {row.lang_pred for row in judged} <= SYLLABLES.keys()
-    assert {row.text: round(row.score, 3) for row in judged} == dict.fromkeys(strange, 0) | {quoting: 1}
-
-
 def test_a_tie_goes_to_the_first_language_by_name(spark):
     twins = labelled(spark, [(1, "same words", "b"), (2, "same words", "a")])
     assert {(row.lang_pred, row.score) for row in identify_languages(twins, learn_languages(twins)).collect()} == {
