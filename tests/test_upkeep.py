@@ -1,14 +1,18 @@
 """Folder tables that grow for a long time: writing to them, compacting them and replaying them."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.builders import frame, logged, sale, values
+from tests.builders import at, frame, logged, sale, values
 from tillstream.files import SharedFiles
-from tillstream.plans.upkeep import compact_folders
+from tillstream.operators import keyed
+from tillstream.plans.upkeep import compact_folders, compaction_drill
 from tillstream.schemas import TRANSACTION_INDEX, Keep, Table
+from tillstream.sinks import folder as folder_sink
 from tillstream.sources.consumer import EARLIEST, LATEST, Consumer
 from tillstream.sources.folder import FolderSource
 from tillstream.sources.recorded import ARCHIVE
@@ -30,6 +34,14 @@ def failing_rename(*_) -> None:
     raise OSError("crash made up for the test")
 
 
+def shuffled_bytes(rows: DataFrame, capsys) -> float:
+    """Compute rows, and add up the uncompressed sizes that their plan gives for its shuffles."""
+    rows.collect()
+    rows.explain("formatted")
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)", capsys.readouterr().out)
+    return sum(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes)
+
+
 def test_batch_and_stream_replays_see_each_row_once_across_compactions(spark, targets):
     files = targets.files
     source = FolderSource(spark, files.folder(ARCHIVE), ARCHIVE)
@@ -89,3 +101,51 @@ def test_a_write_after_very_many_commits_lists_nothing_and_looks_up_little(targe
     monkeypatch.delattr(SharedFiles, "names")
     add(targets.files, "a", write_id="next")
     assert (folder / f"commit={earlier:010d}-add-next").exists() and len(looked_up) < 45
+
+
+def test_loading_compacting_and_reading_shuffle_whole_rows_only_once(spark, targets, monkeypatch, capsys):
+    sales, name = 300, "kettle " * 1000
+    rows = logged(sale(f"t{n % 297}", productname=name, arrived_at=at(n // 100 * 24 * 60)) for n in range(sales))
+    start_writer, written = DataFrameWriter.__init__, []
+
+    def noting_writer(writer: DataFrameWriter, rows: DataFrame) -> None:
+        written.append(rows)
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting_writer)
+    monkeypatch.setattr(folder_sink, "FILE_BYTES", 4096)
+    compaction_drill(frame(spark, ARCHIVE, rows + rows[:2]), targets)
+    archive, index = targets.files.read(ARCHIVE), targets.search.read_with_origin(TRANSACTION_INDEX)
+    assert [values(held, "log_offset") for held in (archive, index)] == [[*range(sales)], [*range(3, sales)]]
+    shuffled = sum(shuffled_bytes(step, capsys) for step in [*written, archive, index])
+    assert 1 < shuffled / (sales * len(name)) < 1.5
+
+
+@pytest.mark.parametrize("words", [1, keyed.FILTER_WORDS])
+def test_folding_repeated_keys_equals_folding_all_however_full_the_filter(spark, monkeypatch, words):
+    monkeypatch.setattr(keyed, "FILTER_WORDS", words)
+    ids = [None, None, "", *["hot"] * 50, *(f"t{n % 170}" for n in range(200))]
+    rows = frame(spark, ARCHIVE, logged(sale(name, currency=None if n % 7 else "EUR") for n, name in enumerate(ids, 1)))
+    key = ["transactionid", "currency"]
+    folded = keyed.fold_repeated_keys(rows, key, lambda rivals: keyed.last_per_key(rivals, key))
+    assert values(folded) == values(keyed.last_per_key(rows, key))
+
+
+@pytest.mark.parametrize(
+    ("keep", "kept"), [(Keep.LAST_WRITE, [3, 4, 6]), (Keep.FIRST_ARRIVAL, [2, 3, 4, 6]), (Keep.LAST_ARRIVAL, [1, 3, 6])]
+)
+def test_a_large_table_keeps_its_winners_and_deletions_across_a_compaction(spark, targets, monkeypatch, keep, kept):
+    monkeypatch.setattr(folder_sink, "FILE_BYTES", 1024)
+    store, table = targets.database, Table("items", {"id": "string", "amount": "bigint"}, ("id",), keep, deletes=True)
+    first = [("a", 1, False, at(2)), ("b", 2, False, at(1)), ("c", 3, False, at(1))]
+    second = [("a", 4, False, at(1)), ("b", 5, True, at(2)), ("d", 6, False, at(2)), ("e", 7, True, at(2))]
+    for rows in (first, second):
+        named = (dict(zip(("id", "amount", "deleted", "arrived_at"), row)) for row in rows)
+        store.write(table, frame(spark, table, named))
+    assert values(store.read(table), "amount") == kept
+    store.compact(table)
+    assert values(store.stored_rows(table), "amount") == kept
+    for amount, name in enumerate("fg", 8):
+        offered = ({"id": key, "amount": amount, "deleted": False} for key in ("c", name))
+        store.fill(table, frame(spark, table, offered))
+    assert values(store.read(table), "amount") == [*kept, 8, 9]

@@ -1,12 +1,14 @@
 """Picking and matching rows by key. Rows are folded before the shuffle, so a hot key burdens no task."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.schemas import ARRIVAL, POSITION, Keep, Table
 
+FILTER_WORDS = 2**19
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Iterable[str] = ARRIVAL) -> DataFrame:
     """Each key's first row in the given order, in which nulls come first."""
@@ -24,6 +26,31 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: Iterable[str], pick
     return picked.selectExpr(*(name if name in key else f"row.{name}" for name in rows.columns))
 
 
+def fold_repeated_keys(rows: DataFrame, key: Sequence[str], fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of `fold`, which picks one row per key, without shuffling the rows that have no rival.
+
+    The hashes of repeated keys are packed into a Bloom filter of bounded size, and only the rows that
+    it matches are folded. A false match is shuffled in vain but changes no result. The rows are read
+    three times, once for their keys alone, so they should be stored ones.
+    """
+    hashes = rows.groupBy(F.xxhash64(*key).alias("hash")).count()
+    word, bits = _filter_place(F.col("hash"))
+    repeated = hashes.where("count > 1").groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+    word, bits = _filter_place(F.xxhash64(*key))
+    # With plain equality, one join would infer a filter for nulls, and the two would not share a broadcast.
+    matches = (F.col("_word") == word) & F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    alone, rivals = (rows.join(F.broadcast(repeated), matches, how) for how in ("left_anti", "left_semi"))
+    return alone.unionByName(fold(rivals))
+
+
+def _filter_place(key_hash: Column) -> tuple[Column, Column]:
+    """The number of a hash's 64-bit word in the filter, and its three bits there."""
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return key_hash.bitwiseAND(FILTER_WORDS - 1), first.bitwiseOR(second).bitwiseOR(third)
+
+
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], places: int) -> DataFrame:
     """Each key's first rows, numbered in `place`. Spark cuts each task's rows before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))

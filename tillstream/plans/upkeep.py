@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.operators.keyed import fold_repeated_keys
 from tillstream.schemas import FIELDS, POSITION, TRANSACTION_INDEX, Table, ddl
 from tillstream.session import materialize
 from tillstream.sinks.folder import FolderStore
@@ -16,6 +17,9 @@ log = logging.getLogger(__name__)
 _SIZES = dict.fromkeys(("files_before", "rows_before", "files_after", "rows_after"), "bigint")
 COMPACTIONS = Table("compactions", {"target": "string", **_SIZES})
 
+# A day that one task staged is still read by several.
+_STAGED_FILE_ROWS = 200_000
+
 
 def compact_folders(targets: FolderTargets) -> DataFrame:
     """Compact every table in the targets' folders, and report its files and stored rows before and after.
@@ -41,8 +45,9 @@ def _size(store: FolderStore, table: Table) -> tuple[int, int]:
 
 def compaction_drill(archive: DataFrame, targets: FolderTargets) -> None:
     """Load an archive and an index with one write per day of arrival, and compact both before the last."""
-    messages = archive.dropDuplicates(list(POSITION)).withColumn("day", F.unix_date(F.col("arrived_at").cast("date")))
-    by_day = materialize(messages.hint("rebalance", "day"), partition_by=["day"])
+    messages = fold_repeated_keys(archive, list(POSITION), lambda copies: copies.dropDuplicates(list(POSITION)))
+    dated = messages.withColumn("day", F.unix_date(F.col("arrived_at").cast("date")))
+    by_day = materialize(dated, partition_by=["day"], maxRecordsPerFile=_STAGED_FILE_ROWS)
     days = sorted(day for (day,) in by_day.select("day").distinct().collect())
     for day in days:
         if day == days[-1]:

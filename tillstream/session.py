@@ -53,15 +53,15 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillstream-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), **options: str | int) -> DataFrame:
+    """Write rows to the shared folder, with any options of Spark's writer, and read them back.
 
     This cuts their lineage in a way that survives the loss of executors, and tells the optimizer
     their true size.
     """
     spark = rows.sparkSession
     path = new_folder(spark)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

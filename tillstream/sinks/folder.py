@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.commits import ADD, FULL, MERGED, Commit, CommitLog
 from tillstream.files import SharedFiles
-from tillstream.operators.keyed import last_per_key, winning_arrivals
+from tillstream.operators.keyed import fold_repeated_keys, last_per_key, winning_arrivals
 from tillstream.schemas import SchemaMismatch, Table, ddl
 
+FILE_BYTES = 32 * 1024 * 1024
+
 _DECLARATION = "_table.json"
 
 
@@ -88,7 +90,11 @@ class FolderStore:
         log = self._log(table)
         commits = log.live()
         if commits and commits[-1].kind == ADD:
-            rows = table.conform(self._merge(table, commits)).hint("rebalance", *table.partition_by)
+            rows = table.conform(self._merge(table, commits))
+            if table.partition_by:
+                rows = rows.hint("rebalance", *table.partition_by)
+            else:
+                rows = rows.coalesce(self._files_needed(table, commits))
             self._files.rename(self._stage(table, rows), log.path(commits[-1]._replace(kind=MERGED)))
 
     def current(self, table: Table) -> list[str]:
@@ -113,10 +119,19 @@ class FolderStore:
         folders = list(map(self._log(table).path, commits))
         return self.spark.read.load(folders, table.file_format, ddl(columns), basePath=self.folder(table))
 
+    def _files_needed(self, table: Table, commits: list[Commit]) -> int:
+        """How many files of a good size the commits would fill."""
+        return sum(map(self._files.size, map(self._log(table).path, commits))) // FILE_BYTES + 1
+
     def _merge(self, table: Table, commits: list[Commit]) -> DataFrame:
+        def winners(rows: DataFrame) -> DataFrame:
+            return winning_arrivals(rows, table) if table.by_arrival else last_per_key(rows, table.key, ["commit"])
+
         rows = self._scan(table, commits)
         if table.key and len(commits) > 1:
-            rows = winning_arrivals(rows, table) if table.by_arrival else last_per_key(rows, table.key, ["commit"])
+            # A small table is shuffled whole sooner than it is searched for repeated keys.
+            is_small = self._files_needed(table, commits) == 1
+            rows = winners(rows) if is_small else fold_repeated_keys(rows, table.key, winners)
         return rows.where("NOT deleted") if table.deletes else rows
 
     def _commit(self, table: Table, kind: str, write_id: str | None, rows: DataFrame) -> None:
