@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,13 @@ def shuffled_bytes(rows: DataFrame, capsys) -> float:
     return sum(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes)
 
 
+def filler(spark, table: Table, count: int) -> DataFrame:
+    """Items of amount 0 whose ids hardly compress."""
+    arrival = ("CAST(NULL AS timestamp_ntz) AS arrived_at", "0L AS log_partition", "0L AS log_offset")
+    items = spark.range(count).selectExpr("sha2(string(id), 256) AS id", "0L AS amount", "false AS deleted", *arrival)
+    return table.conform(items)
+
+
 def test_batch_and_stream_replays_see_each_row_once_across_compactions(spark, targets):
     files = targets.files
     source = FolderSource(spark, files.folder(ARCHIVE), ARCHIVE)
@@ -149,3 +157,45 @@ def test_a_large_table_keeps_its_winners_and_deletions_across_a_compaction(spark
         offered = ({"id": key, "amount": amount, "deleted": False} for key in ("c", name))
         store.fill(table, frame(spark, table, offered))
     assert values(store.read(table), "amount") == [*kept, 8, 9]
+
+
+@pytest.mark.parametrize(
+    ("keep", "kept"), [(Keep.LAST_WRITE, [4, 6, 7]), (Keep.FIRST_ARRIVAL, [2, 3, 4, 7]), (Keep.LAST_ARRIVAL, [1, 6, 7])]
+)
+def test_compacted_rows_are_not_searched_for_repeated_keys_again(spark, targets, monkeypatch, capsys, keep, kept):
+    items = 5000
+    monkeypatch.setattr(folder_sink, "FILE_BYTES", 100_000)
+    store, table = targets.database, Table("items", {"id": "string", "amount": "bigint"}, ("id",), keep, deletes=True)
+
+    def write(*rows: tuple) -> None:
+        named = (dict(zip(("id", "amount", "deleted", "arrived_at"), row)) for row in rows)
+        store.write(table, frame(spark, table, named))
+
+    store.write(table, filler(spark, table, items))
+    write(("a", 1, False, at(2)), ("b", 2, False, at(1)), (None, 3, False, at(1)))
+    store.compact(table)
+    write(("a", 4, False, at(1)), ("b", 5, True, at(2)), (None, 6, False, at(2)), ("", 7, False, at(2)))
+    write(("", 7, False, at(2)), ("", 7, False, at(2)))
+    assert values(store.read(table), "amount") == [0] * items + kept
+    assert shuffled_bytes(store.read(table), capsys) < items
+
+
+def test_a_key_that_the_first_write_held_twice_is_folded_after_its_compaction(spark, targets, monkeypatch):
+    monkeypatch.setattr(folder_sink, "FILE_BYTES", 100_000)
+    store, table = targets.database, Table("items", {"id": "string", "amount": "bigint"}, ("id",))
+    store.write(table, filler(spark, table, 5000).union(frame(spark, table, [("a", 1), ("a", 1)])))
+    store.compact(table)
+    store.write(table, frame(spark, table, [("b", 2)]))
+    assert values(store.read(table).where("amount > 0")) == [("a", 1), ("b", 2)]
+
+
+@pytest.mark.parametrize("days", [[], [-1, 9, 10]])
+def test_days_are_loaded_oldest_first_without_a_query_to_list_them(spark, targets, monkeypatch, days):
+    sales = (sale(name, arrived_at=datetime(1970, 1, 1) + timedelta(day)) for day in days for name in ("a", None))
+    archive = frame(spark, ARCHIVE, logged(sales)[::-1] * 2)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(archive), "collect", lambda _: pytest.fail("rows were read to list their days"))
+        compaction_drill(archive, targets)
+    writes = sorted(Path(targets.files.folder(ARCHIVE)).glob("commit=*-add-*"))
+    assert [int(folder.name.partition("-day-")[2]) for folder in writes] == days
+    assert values(targets.files.read(ARCHIVE), "log_offset") == [*range(2 * len(days))]

compact_targets: skip scans that the folder layout answers

Symptom: Loading, compacting and reading the targets read 17.5 rows for each of the archive's 785,381.
Evidence: One scan went through 780,697 staged rows only to list 15 days; another hashed and shuffled all 750,159 index keys, although the compaction had left each key once.
Fix: Take the days from the staged folders' names, and when few rows were written since a compaction, look for rivals under their keys only.
Effect: at 1 GB of input CPU 1280 -> 854 s, shuffle 1.48 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 5.97 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 272 -> 272 MB; at 6 GB of input CPU 4329 -> 2996 s, shuffle 8.86 -> 8.86 GB, spill 0.00 -> 0.00 GB, read 37.27 -> 37.26 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 548 -> 548 MB; with hot keys, at 1 GB of input CPU 1196 -> 1223 s, shuffle 1.47 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 5.90 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 272 -> 272 MB.

@@ -26,16 +26,20 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: Iterable[str], pick
     return picked.selectExpr(*(name if name in key else f"row.{name}" for name in rows.columns))
 
 
-def fold_repeated_keys(rows: DataFrame, key: Sequence[str], fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def fold_repeated_keys(
+    rows: DataFrame, key: Sequence[str], fold: Callable[[DataFrame], DataFrame], suspects: DataFrame | None = None
+) -> DataFrame:
     """The result of `fold`, which picks one row per key, without shuffling the rows that have no rival.
 
     The hashes of repeated keys are packed into a Bloom filter of bounded size, and only the rows that
     it matches are folded. A false match is shuffled in vain but changes no result. The rows are read
-    three times, once for their keys alone, so they should be stored ones.
+    three times, once for their keys alone, so they should be stored ones. A caller who knows that
+    only the keys of a few `suspects` can repeat saves that search.
     """
-    hashes = rows.groupBy(F.xxhash64(*key).alias("hash")).count()
+    key_hash = F.xxhash64(*key).alias("hash")
+    hashes = rows.groupBy(key_hash).count().where("count > 1") if suspects is None else suspects.select(key_hash)
     word, bits = _filter_place(F.col("hash"))
-    repeated = hashes.where("count > 1").groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    repeated = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
 
     word, bits = _filter_place(F.xxhash64(*key))
     # With plain equality, one join would infer a filter for nulls, and the two would not share a broadcast.

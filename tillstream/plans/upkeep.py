@@ -1,6 +1,7 @@
 """Keeping folder targets quick to read after many small writes."""
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def compaction_drill(archive: DataFrame, targets: FolderTargets) -> None:
     messages = fold_repeated_keys(archive, list(POSITION), lambda copies: copies.dropDuplicates(list(POSITION)))
     dated = messages.withColumn("day", F.unix_date(F.col("arrived_at").cast("date")))
     by_day = materialize(dated, partition_by=["day"], maxRecordsPerFile=_STAGED_FILE_ROWS)
-    days = sorted(day for (day,) in by_day.select("day").distinct().collect())
+    days = _staged_days(by_day)
     for day in days:
         if day == days[-1]:
             compact_folders(targets)
@@ -56,6 +57,12 @@ def compaction_drill(archive: DataFrame, targets: FolderTargets) -> None:
         write_all(f"day-{day}", (targets.files, ARCHIVE, rows), (targets.search, TRANSACTION_INDEX, _with_id(rows)))
 
 
+def _staged_days(by_day: DataFrame) -> list[int | None]:
+    """The days in order, as the names of their folders give them."""
+    numbers = (re.search(r"/day=(-?\d+)/[^/]+$", path) for path in by_day.inputFiles())
+    return sorted({number and int(number[1]) for number in numbers})
+
+
 def _with_id(sales: DataFrame) -> DataFrame:
     return sales.where("transactionid IS NOT NULL")
 

@@ -23,6 +23,8 @@ from tillstream.schemas import SchemaMismatch, Table, ddl
 FILE_BYTES = 32 * 1024 * 1024
 
 _DECLARATION = "_table.json"
+# Shuffling a whole row costs about as much as shuffling this many hashes of keys.
+_HASHES_PER_ROW = 16
 
 
 class FolderStore:
@@ -119,9 +121,21 @@ class FolderStore:
         folders = list(map(self._log(table).path, commits))
         return self.spark.read.load(folders, table.file_format, ddl(columns), basePath=self.folder(table))
 
+    def _bytes(self, table: Table, commits: list[Commit]) -> int:
+        return sum(map(self._files.size, map(self._log(table).path, commits)))
+
     def _files_needed(self, table: Table, commits: list[Commit]) -> int:
         """How many files of a good size the commits would fill."""
-        return sum(map(self._files.size, map(self._log(table).path, commits))) // FILE_BYTES + 1
+        return self._bytes(table, commits) // FILE_BYTES + 1
+
+    def _since_compaction(self, table: Table, commits: list[Commit]) -> DataFrame | None:
+        """The rows written after a compaction, if they are few. It left each key once, so only theirs can repeat."""
+        oldest, *later = commits
+        # A compaction of nothing but the first write copies it as it is.
+        if oldest.kind != MERGED or oldest.number == 0:
+            return None
+        are_few = self._bytes(table, later) < min(FILE_BYTES, self._bytes(table, [oldest]) // _HASHES_PER_ROW)
+        return self._scan(table, later) if are_few else None
 
     def _merge(self, table: Table, commits: list[Commit]) -> DataFrame:
         def winners(rows: DataFrame) -> DataFrame:
@@ -130,8 +144,10 @@ class FolderStore:
         rows = self._scan(table, commits)
         if table.key and len(commits) > 1:
             # A small table is shuffled whole sooner than it is searched for repeated keys.
-            is_small = self._files_needed(table, commits) == 1
-            rows = winners(rows) if is_small else fold_repeated_keys(rows, table.key, winners)
+            if self._files_needed(table, commits) == 1:
+                rows = winners(rows)
+            else:
+                rows = fold_repeated_keys(rows, table.key, winners, self._since_compaction(table, commits))
         return rows.where("NOT deleted") if table.deletes else rows
 
     def _commit(self, table: Table, kind: str, write_id: str | None, rows: DataFrame) -> None:
