@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
@@ -34,6 +36,43 @@ def test_a_correction_moves_a_sale_and_leaves_no_rounding_error(archive, targets
     assert values(targets.database.read(CORRECTED_WINDOWS)) == [(NOON, "kitchen", 1, 0.1), (at(5), "kitchen", 1, 10.0)]
 
 
+def test_corrections_scan_earlier_days_once_and_new_days_not_at_all(archive, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scans = []
+
+    def note_scans(table, rows, write_id) -> None:
+        rows.collect()
+        rows.explain()
+        plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        scans.append((plan.count("FileScan"), len({path.rpartition("/")[0] for path in rows.inputFiles()})))
+
+    for sales in ([sale("a"), sale("b")], [sale("a", at(24 * 60)), sale("c", at(48 * 60))]):
+        archive.send(*sales)
+        archive.run(start_corrected_totals, database=SimpleNamespace(write=note_scans))
+    assert scans == [(0, 0), (1, 1)]
+
+
+def test_odd_sales_count_alike_on_new_and_on_corrected_days(archive, targets):
+    def odd_sales(name: str, time: datetime) -> list[dict]:
+        blank = sale(f"{name}-blank", time, productcategory=None, totalamount=None)
+        return [blank, blank, sale(None, time), sale(name, time), sale(name, transactiondate=None)]
+
+    tomorrow, long_ago = at(24 * 60), datetime(1969, 12, 31)
+    archive.send(*odd_sales("", NOON), sale("moved", long_ago), sale("stays", at(5)))
+    archive.run(start_corrected_totals)
+    outdated = sale("stays", at(48 * 60), arrived_at=at(-1))
+    archive.send(*odd_sales("a", NOON), *odd_sales("b", tomorrow), sale("moved", tomorrow), outdated)
+    archive.run(start_corrected_totals)
+    archive.send(sale("undated", transactiondate=None))
+    archive.run(start_corrected_totals)
+    assert values(targets.database.read(CORRECTED_WINDOWS)) == [
+        (NOON, None, 2, None),
+        (at(5), "kitchen", 1, 10.0),
+        (tomorrow, None, 1, None),
+        (tomorrow, "kitchen", 1, 10.0),
+    ]
+
+
 def test_a_late_purchase_completes_a_burst_from_before_a_restart(archive, targets):
     archive.send(*(sale(f"t{minute}", at(minute)) for minute in (3, 4, 6, 7, 7, 60)))
     archive.run(start_burst_watch)

corrected_window_totals: read the ledger at most once

Symptom: The job read three rows for each row of the archive and shuffled 185 MB for 40 MB of input.
Evidence: Each batch scanned and shuffled the ledger twice, 742,740 rows each time, to find the touched windows and to sum them, even on days that held only what the batch had just written.
Fix: Let both steps share one scan and shuffle of the days that have a history, and sum newly opened days straight from the batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1171 -> 860 s, shuffle 1.80 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.15 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 302 -> 36 MB; at 6 GB of input CPU 3042 -> 2263 s, shuffle 10.64 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 22.62 -> 12.57 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 303 -> 42 MB; with hot keys, at 1 GB of input CPU 1116 -> 956 s, shuffle 1.80 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.12 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 302 -> 36 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import floor_time
-from tillstream.operators.columns import with_event_time
+from tillstream.operators.columns import shuffled_once, with_event_time
 from tillstream.operators.keyed import join_nullable, last_per_key, matching
 from tillstream.operators.windows import WINDOW_SIZE, order_totals
 from tillstream.schemas import ARRIVAL, CATEGORY_WINDOWS, TIME, Table
@@ -37,8 +37,12 @@ def start_corrected_totals(sales: Source, consumer: Consumer, targets: Targets)
 
     def correct(changed: DataFrame, write_id: str) -> None:
         entries = changed.select("transactionid", "latest.*", F.explode("days").alias("day"))
+        has_history = ledger.has_day()
         ledger.add(entries)
-        targets.database.write(CORRECTED_WINDOWS, _recount(ledger.on_days(entries.select("day")), changed), write_id)
+        amending, opening = entries.where(has_history), entries.where(~has_history)
+        # A day that this batch opens holds only its entries, one per transaction, so it need not be read back.
+        totals = _recount(ledger.on_days(amending.select("day")), amending).unionByName(_totals(opening))
+        targets.database.write(CORRECTED_WINDOWS, totals.withColumn("deleted", F.isnull("num_orders")), write_id)
 
     rows = with_event_time(sales.stream(consumer).where("transactionid IS NOT NULL"))
     versions = rows.withColumn("event_hour", floor_time(F.col("event_time"), WINDOW_SIZE))
@@ -50,11 +54,20 @@ def start_corrected_totals(sales: Source, consumer: Consumer, targets: Targets)
 
 def _recount(entries: DataFrame, changed: DataFrame) -> DataFrame:
     """The present totals of the groups in which the changed transactions count, or once did."""
-    is_booked_here = day_number(F.col("event_hour")) == F.col("day")
-    touched = matching(entries.where(is_booked_here), changed, ["transactionid"]).select(*_GROUP).distinct()
-    counted = last_per_key(entries, ["day", "transactionid"]).where(is_booked_here)
-    totals = join_nullable(touched, counted.groupBy(*_GROUP).agg(*order_totals()), _GROUP, "left")
-    return totals.withColumn("deleted", F.isnull("num_orders"))
+    # Only the join would infer this filter, and the two branches would then not share one scan and shuffle.
+    entries = shuffled_once(entries.where("transactionid IS NOT NULL"), "transactionid")
+    touched = matching(_booked(entries), changed, ["transactionid"]).select(*_GROUP).distinct()
+    return join_nullable(touched, _totals(last_per_key(entries, ["transactionid", "day"])), _GROUP, "left")
+
+
+def _totals(latest: DataFrame) -> DataFrame:
+    """Sum up entries of which a transaction has at most one per day."""
+    return _booked(latest).groupBy(*_GROUP).agg(*order_totals())
+
+
+def _booked(entries: DataFrame) -> DataFrame:
+    """The entries whose version falls on the day under which it is noted."""
+    return entries.where(day_number(F.col("event_hour")) == F.col("day"))
 
 
 def corrected_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,11 @@ class Journal:
     def add(self, rows: DataFrame) -> None:
         self._table.conform(rows).write.parquet(self._folder, mode="append", partitionBy="day")
 
+    def has_day(self) -> Column:
+        """Whether anything has been added on a row's `day`, as of this call."""
+        days = [name.removeprefix("day=") for name in self._files.names(self._folder) if name.startswith("day=")]
+        return F.expr(f"day IN ({', '.join(days)})") if days else F.lit(False)
+
     def on_days(self, days: DataFrame) -> DataFrame:
         """What has been added so far on the days in a column of day numbers."""
         wanted = (f"{self._folder}/day={day}" for (day,) in days.distinct().collect())
